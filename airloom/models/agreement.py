@@ -12,7 +12,7 @@ from airloom.functions.registers import RPR0521_LUX_DIVISOR
 from airloom.functions.series import PRESSURE, PRESSURE_RANGE_PA, ROOM_TEMPERATURE_RANGE_C
 from airloom.functions.times import HOUR_S, slot_number
 from airloom.models.linear import TRAIN_UNTIL
-from airloom.operators.ranks import exact_median
+from airloom.operators.ranks import exact_median, sorted_groups
 from airloom.operators.timeline import Timeline, overall, running
 from airloom.operators.two_way import fit_offsets
 from airloom.sources.folders import checkpoint, stage
@@ -77,7 +77,7 @@ def fleet_pressure_offsets(spark: SparkSession, data_dir: str, *, ridge: float =
         .where(F.col("value").between(*PRESSURE_RANGE_PA))
         .select("seq", "device_id", slot_number("ts", HOUR_S).alias("hour"), "value")
     )
-    cells = exact_median(readings, ["device_id", "hour"], "value", row_id="seq")
+    cells = sorted_groups(readings, ["device_id", "hour"], "value", "seq").agg(exact_median("value"))
     offsets = fit_offsets(cells.toDF("unit", "period", "value"), ridge)
     return offsets.toDF("device_id", "n_hours", "offset_pa", "typical_pa")
 
@@ -95,22 +95,19 @@ def temperature_imputation(
     scd = in_range_or_null("scd_temperature", ROOM_TEMPERATURE_RANGE_C)
     dps = in_range_or_null("dps_temperature", ROOM_TEMPERATURE_RANGE_C)
     training = snapshots.where(F.col("ts") < train_until).withColumn("gap", scd - dps)
+    gaps = checkpoint(training.where(F.col("gap").isNotNull()))
     boards = stage(
-        exact_median(
-            checkpoint(training.where(F.col("gap").isNotNull())),
-            ["device_id"],
-            "gap",
-            F.avg(scd).alias("usual"),
-            row_id="snapshot_id",
+        sorted_groups(gaps, ["device_id"], "gap", "snapshot_id").agg(
+            exact_median("gap").alias("gap"), F.avg(scd).alias("usual")
         )
     )
     fleet_gap, fleet_usual = boards.agg(
-        F.zeroifnull(F.percentile_approx("median", 0.5)), F.percentile_approx("usual", 0.5)
+        F.zeroifnull(F.percentile_approx("gap", 0.5)), F.percentile_approx("usual", 0.5)
     ).first()
 
     measured = finite_or_null(F.col("scd_temperature"))
     estimate = F.coalesce(
-        dps + F.coalesce("median", F.lit(fleet_gap)), "usual", F.lit(fleet_usual), "dps_temperature"
+        dps + F.coalesce("gap", F.lit(fleet_gap)), "usual", F.lit(fleet_usual), "dps_temperature"
     )
     wanted = snapshots.where((F.col("ts") >= train_until) & is_finite("dps_temperature"))
     return wanted.join(boards, "device_id", "left").select(

@@ -11,7 +11,7 @@ from airloom.functions.numbers import all_finite
 from airloom.functions.times import MINUTE_S, slot_number
 from airloom.operators.components import connected_components
 from airloom.operators.overlaps import find_overlaps
-from airloom.operators.ranks import exact_median
+from airloom.operators.ranks import exact_median, sorted_groups
 from airloom.sources.folders import checkpoint
 from airloom.sources.tables import distinct_snapshots, read_table
 
@@ -71,7 +71,9 @@ def device_climate_clusters(
     quantities = [F.col(name).cast("double").alias(alias) for name, alias in _CLIMATE.items()]
     names = list(_CLIMATE.values())
     values = snapshots.unpivot(["snapshot_id", "device_id"], quantities, "quantity", "value")
-    medians = exact_median(values, ["device_id", "quantity"], "value", row_id="snapshot_id")
+    medians = sorted_groups(values, ["device_id", "quantity"], "value", "snapshot_id").agg(
+        exact_median("value").alias("median")
+    )
     boards = checkpoint(medians.groupBy("device_id").pivot("quantity", names).max("median"))
     if boards.isEmpty():
         return boards.withColumn("cluster_id", F.lit(0))

@@ -4,26 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from airloom.operators.timeline import Timeline, latest, overall, previous, running
+from airloom.operators.timeline import Scan, Timeline, latest, overall, previous, running
 
 
-def exact_median(
-    rows: DataFrame, by: Sequence[str], value: str, *others: Column, row_id: str
-) -> DataFrame:
-    """Per group, the ``median`` of the non-null column ``value``, beside any other aggregates.
+def sorted_groups(
+    rows: DataFrame, by: Sequence[str], value: str, row_id: str, **scans: Scan
+) -> GroupedData:
+    """Like ``groupBy``, but ``exact_median`` of the non-null column ``value`` can be aggregated.
 
-    Spark's own median holds a group's values in the memory of one task. This one ranks them with a
+    Spark's own median holds a group's values in the memory of one task. Here they are ranked by a
     distributed sort, in which the numeric ``row_id`` lets even a mass of equal values be split.
     """
-    ranked = Timeline.of(rows, by, [value, row_id]).scan(
-        _rank=running(F.lit(1)), _size=overall(F.lit(1))
-    )
+    timeline = Timeline.of(rows, by, [value, row_id])
+    ranked = timeline.scan(_rank=running(F.lit(1)), _size=overall(F.lit(1)), **scans)
+    return ranked.rows.groupBy(*by)
+
+
+def exact_median(value: str) -> Column:
+    """The middle value of each of the ``sorted_groups``, or the mean of the middle two."""
     in_middle = F.abs(2 * F.col("_rank") - F.col("_size") - 1) <= 1
-    median = F.avg(F.when(in_middle, F.col(value))).alias("median")
-    return ranked.rows.groupBy(*by).agg(median, *others)
+    return F.avg(F.when(in_middle, F.col(value)))
 
 
 def with_rank(rows: DataFrame, by: Sequence[str], score: str, name: str) -> DataFrame:

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from airloom.functions.numbers import is_finite
 from airloom.functions.series import PROXIMITY_METRIC, ROOM_TEMPERATURE_RANGE_C, SERIES_KEY
-from airloom.functions.times import DAY_S, HOUR_S, micros, seconds_between
+from airloom.functions.times import DAY_S, HOUR_S, seconds_between
 from airloom.operators.clipping import sigma_clip
-from airloom.operators.ranks import exact_median
+from airloom.operators.ranks import exact_median, sorted_groups
 from airloom.operators.sequences import last_per_time, number_runs
-from airloom.operators.timeline import Timeline, previous
+from airloom.operators.timeline import Fold, Timeline, overall, previous
 from airloom.sources.folders import checkpoint, output_folder
 from airloom.sources.sinks import write_by_date
 from airloom.sources.tables import distinct_snapshots, finite_readings, read_table
@@ -102,20 +102,17 @@ def thermometer_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(scd.between(*ROOM_TEMPERATURE_RANGE_C) & dps.between(*ROOM_TEMPERATURE_RANGE_C))
         .select("snapshot_id", "device_id", "ts", (scd - dps).alias("diff"))
     )
-    slope = F.regr_slope("diff", F.unix_micros("ts").cast("double")) * micros(DAY_S)
-    long_enough = seconds_between(F.min("ts"), F.max("ts")) >= HOUR_S
-    boards = exact_median(
-        differences,
-        ["device_id"],
-        "diff",
+    boards = sorted_groups(
+        differences, ["device_id"], "diff", "snapshot_id", first_ts=overall("ts", Fold.MIN)
+    )
+    age_s = seconds_between("first_ts", "ts")
+    return boards.agg(
         F.count("*").alias("n"),
         F.avg("diff").alias("mean_diff"),
+        exact_median("diff").alias("median_diff"),
         F.max(F.abs("diff")).alias("max_abs_diff"),
-        F.when(long_enough, slope).alias("drift_per_day"),
-        row_id="snapshot_id",
+        F.when(F.max(age_s) >= HOUR_S, F.regr_slope("diff", age_s / DAY_S)).alias("drift_per_day"),
     )
-    median = F.col("median").alias("median_diff")
-    return boards.select("device_id", "n", "mean_diff", median, "max_abs_diff", "drift_per_day")
 
 
 def clipped_baselines(

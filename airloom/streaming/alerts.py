@@ -106,9 +106,9 @@ def stream_occupancy_sessions(
     """
     job = StreamJob(spark, "occupancy_sessions", options)
     readings = parse_payloads(archived_records(job, data_dir, series_pattern(prefix)))
-    hits = readings.where(is_hit(hit_limit)).drop("sensor", "metric")
+    hits = job.with_event_time(readings, keep=is_hit(hit_limit)).drop("sensor", "metric")
     visits = (
-        without_copies(job.with_event_time(hits))
+        without_copies(hits)
         .groupBy("device_id", F.session_window("ts", interval(gap_s)))
         .agg(
             F.min("ts").alias("start_ts"),

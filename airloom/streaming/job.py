@@ -96,10 +96,17 @@ class StreamJob:
         )
         return stream.unionByName(marker, allowMissingColumns=True)
 
-    def with_event_time(self, stream: DataFrame) -> DataFrame:
-        """Put a watermark on ``ts``. It follows the newest row, so idle sources do not hold it up."""
-        timed = self.with_end_marker(stream).withWatermark("ts", interval(self.options.lateness_s))
-        return timed.where(F.unix_micros("ts") < END_OF_TIME_US)
+    def with_event_time(self, stream: DataFrame, keep: Column | None = None) -> DataFrame:
+        """Put a watermark on ``ts``. It follows the newest row, so idle sources do not hold it up.
+
+        Rows for which ``keep`` does not hold move the watermark on and are then dropped.
+        """
+        # Spark counts a row at the very watermark as late, hence the extra millisecond.
+        delay = interval(self.options.lateness_s + 0.001)
+        timed = self.with_end_marker(stream).withWatermark("ts", delay)
+        # Only a condition on the event time stays behind the watermark; others are pushed ahead.
+        ts = F.col("ts") if keep is None else F.when(keep, F.col("ts"))
+        return timed.where(F.unix_micros(ts) < END_OF_TIME_US)
 
     def append(self, table: str, stream: DataFrame, *partition_by: str) -> None:
         """Write each row of a stream exactly once; a window's row once the watermark closes it."""

@@ -98,9 +98,9 @@ def stream_approx_co2_spread(
     """
     job = StreamJob(spark, "co2_spread", options)
     readings = parsing.parse_payloads(archived_records(job, data_dir, series_pattern(prefix)))
-    co2 = readings.where(F.col("metric") == CO2_METRIC).drop(*POOLED)
+    co2 = job.with_event_time(readings.where(F.col("metric") == CO2_METRIC).drop(*POOLED))
     spread = (
-        without_copies(job.with_event_time(co2))
+        without_copies(co2)
         .groupBy(FIVE_MINUTES.of("ts"))
         .agg(
             F.count("*").alias("n"),

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -34,6 +35,51 @@ def seconds_of(ts: datetime) -> float:
     return (ts - EPOCH).total_seconds()
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def arrow_table(rows: Iterable[Sequence], ddl: str) -> pa.Table:
+    """Rows as a table. Times without a zone are UTC."""
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
+def frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
+    return spark.createDataFrame(arrow_table(rows, ddl))
+
+
+def series(
+    points: Iterable[tuple[float, float]], pair: tuple[str, str], device: str = "d1", seq: int = 0
+) -> list[tuple]:
+    """History rows of one series from (seconds, value), arriving in the order given."""
+    return [(seq + i, device, *pair, at(time), value) for i, (time, value) in enumerate(points)]
+
+
+def topic_records(points: Iterable[tuple[float, object]], topic: str, offset: int = 0) -> list[tuple]:
+    """Broker records of one topic from (seconds, payload), at consecutive offsets."""
+    return [
+        (topic, 0, offset + i, at(time), str(value).encode()) for i, (time, value) in enumerate(points)
+    ]
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text; after an action on ``result``, the plan that really ran."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 class DataFolder:
     """A folder of input tables that a test fills file by file."""
 
@@ -44,9 +90,7 @@ class DataFolder:
 
     def add(self, table: str, rows: Iterable[Sequence] | pa.Table) -> None:
         if not isinstance(rows, pa.Table):
-            schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))
-            named = [dict(zip(schema.names, row, strict=True)) for row in rows]
-            rows = pa.Table.from_pylist(named, schema)
+            rows = arrow_table(rows, SCHEMAS[table])
         folder = Path(self.path, f"{table}.parquet")
         name = f"part-{len(list(folder.iterdir())):04d}.parquet"
         pq.write_table(rows, folder / f".{name}")
@@ -108,9 +152,10 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert len(found) == len(wanted)
 
 
-def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> None:
-    """The same columns, types and rows as the plain SQL statement of that name gives."""
+def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> int:
+    """The same columns, types and rows as the SQL statement of that name. Returns their number."""
     actual, expected = result.toArrow(), run_sql(sql_definition(name), data_dir)
     assert actual.column_names == expected.column_names
     assert _without_zones(actual).schema.types == _without_zones(expected).schema.types
     assert_same_rows(actual, expected)
+    return len(actual)
