@@ -58,7 +58,7 @@ def lux_factor_fit(
     gain = F.least(
         F.max_by(zero, F.when(falling, F.struct(*order))), F.min(F.when(~falling, F.col("bend")))
     )
-    fits = summed.rows.groupBy("device_id").agg(
+    fits = summed.to_frame().groupBy("device_id").agg(
         F.count_if(F.col("slope_step") > 0).alias("n"),
         gain.alias("gain"),
         (RPR0521_LUX_DIVISOR * gain).alias("divisor"),

@@ -7,11 +7,8 @@ failing rate. A few events on a board with little data then weigh less than many
 
 from __future__ import annotations
 
-import json
-import math
 import operator
-from collections.abc import Iterable, Mapping
-from dataclasses import astuple, dataclass
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +17,7 @@ from pyspark.sql import functions as F
 from airloom.functions import registers
 from airloom.functions.numbers import all_finite, finite_or_null, in_range_or_null
 from airloom.functions.series import CYCLE_SERIES, ROOM_TEMPERATURE_RANGE_C
+from airloom.models.mixtures import with_failing_probability
 from airloom.operators.decoding import is_ready
 from airloom.operators.ranks import with_rank
 from airloom.operators.timeline import Timeline, following, previous
@@ -38,25 +36,6 @@ _SPIKE_SIZES = {
 }
 # How far the gap between a board's thermometers may stray from the fleet's usual gap.
 _DRIFT_C = 1.5
-_MAX_STEPS = 30
-_SETTLED = 0.01
-
-
-@dataclass(frozen=True)
-class Mixture:
-    """One symptom's rate on healthy and on failing boards, and the share of failing boards."""
-
-    healthy_rate: float
-    failing_rate: float
-    failing_share: float
-
-    def evidence(self) -> list[float]:
-        """Log-odds of failing: beforehand, added by each event, and added by each clean check."""
-        return [
-            math.log(self.failing_share / (1 - self.failing_share)),
-            math.log(self.failing_rate / self.healthy_rate),
-            math.log((1 - self.failing_rate) / (1 - self.healthy_rate)),
-        ]
 
 
 def _any(conditions: Iterable[Column]) -> Column:
@@ -102,7 +81,7 @@ def _snapshot_symptoms(snapshots: DataFrame) -> DataFrame:
         return ((up > size) & (down > size)) | ((up < -size) & (down < -size))
 
     return _tally(
-        timeline.scan(before=previous("now"), after=following("now")).rows,
+        timeline.scan(before=previous("now"), after=following("now")).to_frame(),
         drift=F.abs(F.col("gap") - F.lit(usual_gap)) > _DRIFT_C,
         frozen=_any((before[name] == now[name]) & (now[name] == after[name]) for name in _SPIKE_SIZES),
         spike=_any(is_spike(name, size) for name, size in _SPIKE_SIZES.items()),
@@ -115,48 +94,6 @@ def _frame_symptoms(frames: DataFrame) -> DataFrame:
     return _tally(frames, damaged=damaged, unready=~is_ready())
 
 
-def _by_symptom(values: Mapping[str, list[float]]) -> Column:
-    return F.from_json(F.lit(json.dumps(values)), "map<string, array<double>>")[F.col("symptom")]
-
-
-def _failing_probability(mixtures: Mapping[str, Mixture]) -> Column:
-    evidence = _by_symptom({name: mixture.evidence() for name, mixture in mixtures.items()})
-    events, checks = F.col("events"), F.col("checks")
-    return 1 / (1 + F.exp(-(evidence[0] + evidence[1] * events + evidence[2] * (checks - events))))
-
-
-def _refit(tallies: DataFrame, failing: Column) -> dict[str, Mixture]:
-    """The mixtures that best fit the tallies, if each board is failing with the given probability."""
-
-    def share(part: Column, whole: Column) -> Column:
-        return (F.sum(part) + 0.5) / (F.sum(whole) + 1)
-
-    events, checks = F.col("events"), F.col("checks")
-    healthy_rate = share((1 - failing) * events, (1 - failing) * checks)
-    fits = tallies.groupBy("symptom").agg(
-        healthy_rate,
-        F.greatest(share(failing * events, failing * checks), healthy_rate),
-        share(failing, F.lit(1)),
-    )
-    return {symptom: Mixture(*fit) for symptom, *fit in fits.collect()}
-
-
-def fit_mixtures(tallies: DataFrame) -> dict[str, Mixture]:
-    """Expectation-maximisation, starting from the boards at over twice the fleet's mean rate."""
-    rate = F.col("events") / F.col("checks")
-    means = {symptom: [mean] for symptom, mean in tallies.groupBy("symptom").agg(F.avg(rate)).collect()}
-    mixtures = _refit(tallies, (rate > 2 * _by_symptom(means)[0]).cast("double"))
-    for _ in range(_MAX_STEPS):
-        before, mixtures = mixtures, _refit(tallies, _failing_probability(mixtures))
-        if all(
-            math.isclose(old, new, rel_tol=_SETTLED)
-            for symptom, mixture in mixtures.items()
-            for old, new in zip(astuple(before[symptom]), astuple(mixture), strict=True)
-        ):
-            break
-    return mixtures
-
-
 def sensor_fault_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the boards for service from drift, frozen values, spikes, dropouts and damaged frames.
 
@@ -167,13 +104,12 @@ def sensor_fault_model(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshots = distinct_snapshots(spark, data_dir, *CYCLE_SERIES)
     frames = read_table(spark, data_dir, "sensor_frames")
     tallies = checkpoint(_snapshot_symptoms(snapshots).unionByName(_frame_symptoms(frames)))
-    mixtures = fit_mixtures(tallies)
+    judged = with_failing_probability(tallies)
 
-    rate, failing = F.col("events") / F.col("checks"), _failing_probability(mixtures)
-    healthy = _by_symptom({name: [mixture.healthy_rate] for name, mixture in mixtures.items()})[0]
-    loss = failing * F.greatest(rate - healthy, F.lit(0.0))
-    worst = F.max(F.struct(loss.alias("loss"), failing.alias("failing"), "symptom"))
-    boards = tallies.groupBy("device_id").agg(
+    rate, failing = F.col("events") / F.col("checks"), F.col("failing")
+    loss = failing * F.greatest(rate - F.col("healthy_rate"), F.lit(0.0))
+    worst = F.max(F.struct(loss.alias("loss"), failing, "symptom"))
+    boards = judged.groupBy("device_id").agg(
         F.sum(loss).alias("fault_score"),
         F.when(worst["loss"] > 0, worst["symptom"]).alias("main_symptom"),
         worst["failing"].alias("fault_probability"),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airloom.operators.pieces import cut_long_groups, in_cut_group
+from airloom.operators.pieces import cut_long_groups
 from airloom.operators.tasks import apply_to_groups
 from airloom.sources.folders import checkpoint, stage
 
@@ -27,14 +27,13 @@ def sigma_clip(readings: DataFrame, by: Sequence[str], sigmas: float, passes: in
     A pass removes the values more than ``sigmas`` sample deviations from the mean of those kept so
     far. ``n_rounds`` counts the passes, at most ``passes``, that removed any.
     """
-    pieces = cut_long_groups(readings.select(*by, "value"), by, [])
+    short, long = cut_long_groups(readings.select(*by, "value"), by, [])
     schema = StructType([*readings.select(*by).schema, *StructType.fromDDL(_RESULT)])
-    short = pieces.rows.where(~in_cut_group())
     clipped = apply_to_groups(short, by, _clip_group, schema, sigmas=sigmas, passes=passes)
-    if not pieces.any_cut:
+    if long is None:
         return clipped
-    long = stage(pieces.rows.where(in_cut_group()).select(*by, "value"))
-    return clipped.unionByName(_clip_long_groups(long, by, sigmas, passes).select(*schema.names))
+    clipped_long = _clip_long_groups(stage(long.select(*by, "value")), by, sigmas, passes)
+    return clipped.unionByName(clipped_long.select(*schema.names))
 
 
 def _clip_group(table: pa.Table, sigmas: float, passes: int) -> pa.Table:

@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airloom.operators.overlaps import both_ways
-from airloom.operators.pieces import piece_rows
+from airloom.operators.pieces import max_group_rows
 from airloom.operators.tasks import apply_to_groups
 from airloom.sources.folders import checkpoint
 
 
 def connected_components(edges: DataFrame, depth: int = 0) -> DataFrame:
     """Each ``node`` of the edges (``a``, ``b``) with its ``component``, named after any member."""
-    if edges.count() <= piece_rows(edges.sparkSession):
+    if edges.count() <= max_group_rows(edges.sparkSession):
         schema = edges.select(F.col("a").alias("node"), F.col("a").alias("component")).schema
         return apply_to_groups(edges.withColumn("depth", F.lit(depth)), ["depth"], _unite, schema)
 

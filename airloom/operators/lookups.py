@@ -96,7 +96,7 @@ def trailing(
 
     merged = asking.unionByName(offered, allowMissingColumns=True)
     scanned = Timeline.of(merged, [*by, "_block"], ["_offset", "_side", "_tie"]).scan(**scans)
-    return scanned.where(F.col("_side") == _PROBE).rows.select(*probes.columns, *results)
+    return scanned.where(F.col("_side") == _PROBE).to_frame().select(*probes.columns, *results)
 
 
 def with_trailing_mean(

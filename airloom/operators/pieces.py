@@ -12,102 +12,114 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, NumericType, StructType, TimestampType
+from pyspark.sql.types import ArrayType, NumericType, TimestampType
+
+from airloom.sources.folders import cached, stage
 
 PIECE = "_piece"
-PIECE_ROWS_SETTING = "spark.airloom.pieceRows"
-DEFAULT_PIECE_ROWS = 50_000
+GROUP_ROWS_SETTING = "spark.airloom.maxGroupRows"
+DEFAULT_GROUP_ROWS = 400_000
 
-# Pieces grow beyond their set size rather than beyond this number. Whatever has one row per piece
-# of a cut group is therefore small enough to broadcast at any scale.
+# Pieces grow beyond their usual size rather than beyond this number. Whatever has one row per piece
+# or per long group is therefore small enough to broadcast at any scale.
 MAX_CUTS = 32_768
 
-_SAMPLES_PER_PIECE = 32
-_WHOLE = -1
+# A group of the greatest size appears this often in the sample and makes this many pieces.
+_SAMPLES_PER_GROUP = 512
+_PIECES_PER_GROUP = 4
+# A group that appears less often than this is done sooner whole, whatever its share of the rows.
+_FEWEST_SAMPLES = 16
+_SAMPLES_PER_CUT = 32
 
 
-def piece_rows(spark: SparkSession) -> int:
+def max_group_rows(spark: SparkSession) -> int:
     """About how many rows of one group a task may be handed."""
-    return int(spark.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
-
+    return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
 
-def in_cut_group() -> Column:
-    """Whether a row's group was cut into pieces."""
-    return F.col(PIECE) != _WHOLE
 
+class Pieces(NamedTuple):
+    """The rows of the ``short`` groups, and if there are any, those of the ``long`` ones.
 
-@dataclass(frozen=True)
-class Pieces:
-    """Rows with a ``PIECE`` column that never falls along the order of a group."""
+    The long ones have a ``PIECE`` column, which never falls along the order of a group.
+    """
 
-    rows: DataFrame
-    any_cut: bool
+    short: DataFrame
+    long: DataFrame | None
 
 
 def cut_long_groups(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Pieces:
-    """Number the pieces of each group of ``by`` along ``order``. Reads ``rows`` once, now.
+    """Set the long groups of ``by`` apart and cut them along ``order``. Reads ``rows`` once, now.
 
-    Cuts are made on the leading numeric and timestamp columns of ``order``; rows that are equal in
+    A group is long if it is too much for a task, or well over one core's share of all rows. Cuts
+    are made on the leading numeric and timestamp columns of ``order``, so rows that are equal in
     all of those stay together.
     """
     position = _position(rows, by, order)
-    named = [column.alias(name) for name, column in position.items()]
-    cuts = _find_cuts(rows, named)
+    cuts = _find_cuts(rows, position)
     if cuts.empty:
-        return Pieces(rows.withColumn(PIECE, F.lit(_WHOLE)), any_cut=False)
-    is_cut = F.expr(f"_key IN ({', '.join(f'{key}L' for key in cuts['key'].unique())})")
-    number = _count_cuts_through(F.struct(*named), cuts, rows.select(*named).schema)
-    numbered = rows.withColumn("_key", position["key"])
-    numbered = numbered.withColumn(PIECE, F.when(is_cut, number).otherwise(_WHOLE))
-    return Pieces(numbered.drop("_key"), any_cut=True)
+        return Pieces(rows, None)
+    placed = rows.withColumn("_position", F.struct(*position))
+    is_long = F.expr(f"_position.key IN ({', '.join(f'{key}L' for key in cuts['key'].unique())})")
+    long = _number_pieces(placed.where(is_long), cuts)
+    return Pieces(placed.where(~is_long).drop("_position"), long.drop("_position"))
 
 
-def _position(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> dict[str, Column]:
+def _position(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> list[Column]:
     """A row's place in the whole table as numbers: its key's hash, then its order."""
-    position = {"key": F.xxhash64(*by, F.lit(0))}
+    position = [F.xxhash64(*by, F.lit(0)).alias("key")]
     for index, name in enumerate(order):
         kind = rows.schema[name].dataType
         if not isinstance(kind, NumericType | TimestampType):
             break
-        is_time = isinstance(kind, TimestampType)
-        position[f"order{index}"] = F.unix_micros(name) if is_time else F.col(name)
+        number = F.unix_micros(name) if isinstance(kind, TimestampType) else F.col(name)
+        position.append(number.alias(f"order{index}"))
     return position
 
 
 def _find_cuts(rows: DataFrame, position: list[Column]) -> pd.DataFrame:
     """The sorted positions at which a new piece starts."""
-    size = piece_rows(rows.sparkSession)
-    stride = min(size, _SAMPLES_PER_PIECE)
-    sample = rows.sample(stride / size, seed=1).select(*position).dropna().persist()
-    try:
-        sampled = sample.count()
-        if sampled <= stride:
-            return pd.DataFrame()
-        bounded = sample.sample(min(1.0, MAX_CUTS * stride / sampled), seed=2)
-        points = bounded.toArrow().to_pandas()
-    finally:
-        sample.unpersist()
+    points, longest = _sample_positions(rows, position)
+    stride = max(longest // _PIECES_PER_GROUP, len(points) // MAX_CUTS + 1)
     points = points.sort_values(list(points.columns))
-    before = points.groupby("key").cumcount()
-    after = points.groupby("key").cumcount(ascending=False)
-    return points[(before > 0) & (before % stride == 0) & (after >= stride // 2)].drop_duplicates()
-
-
-def _count_cuts_through(position: Column, cuts: pd.DataFrame, schema: StructType) -> Column:
-    """How many cuts lie at or before ``position``, by binary search."""
-    table = F.from_json(F.lit(json.dumps(cuts.to_dict("records"))), ArrayType(schema))
-    steps = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
-
-    def search(place: Column) -> Column:
-        def advance(count: Column, step: Column) -> Column:
-            return F.when(F.get(table, count + step - 1) <= place, count + step).otherwise(count)
-
-        return F.aggregate(steps, F.lit(0), advance)
-
-    # Passing the position as a lambda argument computes it once instead of at every step.
-    return F.transform(F.array(position), search)[0]
+    groups = points.groupby("key")["key"]
+    is_long = groups.transform("size") > max(longest, stride)
+    return points[is_long & (groups.cumcount() % stride == stride - 1)].drop_duplicates()
+
+
+def _sample_positions(rows: DataFrame, position: list[Column]) -> tuple[pd.DataFrame, int]:
+    """A sample of bounded size, and how often a group may appear in it and still be short."""
+    spark = rows.sparkSession
+    longest = min(max_group_rows(spark), _SAMPLES_PER_GROUP)
+    drawn = rows.sample(longest / max_group_rows(spark), seed=1).select(*position).dropna()
+    with cached(drawn) as sample:
+        size = sample.count()
+        straggler = 1.5 * size / spark.sparkContext.defaultParallelism
+        longest = min(longest, max(int(straggler), _FEWEST_SAMPLES))
+        if size <= longest:
+            return pd.DataFrame(columns=["key"]), longest
+        limit = MAX_CUTS * _SAMPLES_PER_CUT
+        if size > limit:
+            frequent = sample.groupBy("key").count().where(F.col("count") > longest)
+            sample = sample.join(stage(frequent), "key", "left_semi")
+            kept = limit / max(sample.count(), limit)
+            sample, longest = sample.sample(kept, seed=2), int(kept * longest)
+        return sample.toArrow().to_pandas(), longest
+
+
+def _number_pieces(rows: DataFrame, cuts: pd.DataFrame) -> DataFrame:
+    """Count the cuts at or before each row's position.
+
+    This is a binary search with one projection per step, which Spark compiles into plain code.
+    """
+    places, kind = cuts.to_dict("records"), ArrayType(rows.schema["_position"].dataType)
+    rows = rows.withColumn(PIECE, F.lit(0))
+    for bit in reversed(range(len(places).bit_length())):
+        midpoints = F.from_json(F.lit(json.dumps(places[(1 << bit) - 1 :: 2 << bit])), kind)
+        is_beyond = F.get(midpoints, PIECE) <= F.col("_position")
+        rows = rows.withColumn(PIECE, 2 * F.col(PIECE) + F.when(is_beyond, 1).otherwise(0))
+    return rows

@@ -20,7 +20,7 @@ def sorted_groups(
     """
     timeline = Timeline.of(rows, by, [value, row_id])
     ranked = timeline.scan(_rank=running(F.lit(1)), _size=overall(F.lit(1)), **scans)
-    return ranked.rows.groupBy(*by)
+    return ranked.to_frame().groupBy(*by)
 
 
 def exact_median(value: str) -> Column:
@@ -37,4 +37,4 @@ def with_rank(rows: DataFrame, by: Sequence[str], score: str, name: str) -> Data
     )
     leads_its_score = ~F.col(score).eqNullSafe(F.col("_ahead"))
     ranked = numbered.scan(_rank=latest(F.when(leads_its_score, F.col("_place"))))
-    return ranked.rows.select(*rows.columns, F.col("_rank").cast("int").alias(name))
+    return ranked.to_frame().select(*rows.columns, F.col("_rank").cast("int").alias(name))

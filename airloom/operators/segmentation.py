@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airloom.functions.times import floor_div
-from airloom.operators.pieces import MAX_CUTS, in_cut_group, piece_rows
+from airloom.operators.pieces import MAX_CUTS, max_group_rows
 from airloom.operators.tasks import apply_to_groups
 from airloom.operators.timeline import Timeline, running
 from airloom.sources.folders import stage
@@ -50,11 +50,11 @@ def segment(readings: DataFrame, by: Sequence[str], rule: CutRule) -> DataFrame:
         curves = rows.select(*groups, "ts", "seq", "value")
         return apply_to_groups(curves, groups, _segment_curve, schema, rule=rule)
 
-    short = in_tasks(timeline.rows.where(~in_cut_group()), *by)
-    if not timeline.any_cut:
+    short = in_tasks(timeline.short, *by)
+    if timeline.long is None:
         return short
-    summed = timeline.where(in_cut_group()).scan(place=running(F.lit(1)), sum=running("value"))
-    parts = _cut_until_parts_fit(stage(summed.to_frame()), by, rule)
+    summed = timeline.scan(place=running(F.lit(1)), sum=running("value"))
+    parts = _cut_until_parts_fit(stage(summed.long), by, rule)
     uncuttable = (
         parts.where(F.col("final"))
         .groupBy(*by, "after")
@@ -72,7 +72,7 @@ def segment(readings: DataFrame, by: Sequence[str], rule: CutRule) -> DataFrame:
 
 def _cut_until_parts_fit(rows: DataFrame, by: Sequence[str], rule: CutRule) -> DataFrame:
     """Give each row its part: the places in (``after``, ``through``], ``final`` if it has no cut."""
-    size = max(piece_rows(rows.sparkSession), rows.count() // MAX_CUTS, 2 * rule.min_rows)
+    size = max(max_group_rows(rows.sparkSession), rows.count() // MAX_CUTS, 2 * rule.min_rows)
     after, through, place = F.col("after"), F.col("through"), F.col("place")
     is_open = ~F.col("final") & (through - after > size)
 

@@ -59,7 +59,7 @@ def active_stretches(timeline: Timeline, active: Column, *measures: Column) -> D
     scanned = timeline.scan(
         _run=running((~active).cast("int")), _next=following(F.struct("ts", active.alias("active")))
     )
-    runs = scanned.rows.where(active).groupBy(*timeline.by, "_run")
+    runs = scanned.to_frame().where(active).groupBy(*timeline.by, "_run")
     stretches = runs.agg(
         F.min_by("seq", F.struct(*timeline.order)).alias("first_seq"),
         F.min("ts").alias("start_ts"),

@@ -38,12 +38,12 @@ def exponential_average(timeline: Timeline, tau_s: float) -> DataFrame:
         for back in range(1, _ERAS_REMEMBERED + 1)
     ]
     openings = (
-        weighed.rows.groupBy(*by, "_era")
+        weighed.to_frame().groupBy(*by, "_era")
         .agg(F.sum("_share").alias("_total"))
         .select(*by, "_era", sum(F.zeroifnull(part) for part in left_over).alias("_opening"))
     )
 
-    summed = weighed.within("_era").scan(_sum=running("_share")).rows.join(openings, [*by, "_era"])
+    summed = weighed.within("_era").scan(_sum=running("_share")).to_frame().join(openings, [*by, "_era"])
     smoothed = (F.col("_opening") + F.col("_sum")) / to_era_end
     # Rounding must not carry an average outside the values that went into it.
     bounded = F.least(F.greatest(smoothed, "_low"), "_high")

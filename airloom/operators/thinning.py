@@ -27,8 +27,12 @@ def thin(timeline: Timeline, allowed_error: str) -> DataFrame:
     pieces are independent and the bound also holds across the cuts.
     """
     schema = timeline.to_frame().drop(allowed_error).schema
-    groups = [*timeline.by, PIECE]
-    return apply_to_groups(timeline.rows, groups, _thin_piece, schema, allowed_error=allowed_error)
+
+    def in_tasks(rows: DataFrame, *finer: str) -> DataFrame:
+        groups = [*timeline.by, *finer]
+        return apply_to_groups(rows, groups, _thin_piece, schema, allowed_error=allowed_error)
+
+    return timeline.transform(in_tasks, lambda long: in_tasks(long, PIECE)).to_frame()
 
 
 def _thin_piece(table: pa.Table, allowed_error: str) -> pa.Table:
@@ -39,23 +43,31 @@ def _thin_piece(table: pa.Table, allowed_error: str) -> pa.Table:
 
 def kept_points(at: np.ndarray, values: np.ndarray, allowed: float) -> np.ndarray:
     """The indices to keep. Each pass refines all stretches that still miss the bound at once."""
-    kept = np.unique([0, len(at) - 1])
-    unsettled = np.arange(1, len(at) - 1)
+    kept = np.zeros(len(at), dtype=bool)
+    kept[[0, -1]] = True
+    left, right = np.array([0]), np.array([len(at) - 1])
     for passes in itertools.count():
-        if not len(unsettled):
-            return kept
-        stretch = np.searchsorted(kept, unsettled)
-        left, right = kept[stretch - 1], kept[stretch]
-        share = (at[unsettled] - at[left]) / (at[right] - at[left])
-        error = np.abs(values[unsettled] - (values[left] * (1 - share) + values[right] * share))
-
-        _, firsts, member_of = np.unique(stretch, return_index=True, return_inverse=True)
-        worst = np.maximum.reduceat(error, firsts)[member_of]
-        failing = worst > allowed
-        pick = error == worst if passes < _GREEDY_PASSES else unsettled == (left + right) // 2
-        candidates = np.flatnonzero(failing & pick)
-        chosen = candidates[np.unique(member_of[candidates], return_index=True)[1]]
-
-        kept = np.sort(np.append(kept, unsettled[chosen]))
-        failing[chosen] = False
-        unsettled = unsettled[failing]
+        has_inside = right - left > 1
+        left, right = left[has_inside], right[has_inside]
+        if not len(left):
+            return np.flatnonzero(kept)
+        worst, error = _worst_fitted(at, values, left, right)
+        failing = error > allowed
+        chosen = (worst if passes < _GREEDY_PASSES else (left + right) // 2)[failing]
+        kept[chosen] = True
+        left, right = np.append(left[failing], chosen), np.append(chosen, right[failing])
+
+
+def _worst_fitted(
+    at: np.ndarray, values: np.ndarray, left: np.ndarray, right: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each stretch, the inner point farthest from the line between its ends, and how far."""
+    sizes = right - left - 1
+    firsts = sizes.cumsum() - sizes
+    inner = np.arange(sizes.sum()) + (left + 1 - firsts).repeat(sizes)
+    share = (at[inner] - at[left].repeat(sizes)) / (at[right] - at[left]).repeat(sizes)
+    line = values[left].repeat(sizes) * (1 - share) + values[right].repeat(sizes) * share
+    errors = np.abs(values[inner] - line)
+    greatest = np.maximum.reduceat(errors, firsts)
+    reaching = np.flatnonzero(errors == greatest.repeat(sizes))
+    return inner[reaching[reaching.searchsorted(firsts)]], greatest

@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airloom.functions.times import micros, slot_number
-from airloom.operators.pieces import PIECE, cut_long_groups, in_cut_group
+from airloom.functions.times import floor_div, micros
+from airloom.operators.pieces import PIECE, cut_long_groups
 from airloom.operators.tasks import apply_to_groups
 
 THROTTLE_GAP_S = 30.0
@@ -33,31 +33,34 @@ def clock_starts(
 
     ``ties`` are the columns that order rows of equal time. ``emits`` is false for a key's first row.
     """
-    if micros(gap_s) <= 0:
+    gap = micros(gap_s)
+    if gap <= 0:
         raise ValueError("the gap must be positive")
-    stretch = slot_number("ts", gap_s * _GAPS_PER_PIECE).alias("_stretch")
-    pieces = cut_long_groups(rows.select(*by, "ts", *ties, stretch), by, ["_stretch"])
-    groups, gap = [*by, PIECE], micros(gap_s)
-    instants = pieces.rows.groupBy(*groups, F.unix_micros("ts").alias("at")).agg(
-        F.min(F.struct(*ties)).alias("first")
-    )
-    if pieces.any_cut:
-        entered = _with_entry_clocks(instants, by, gap)
-    else:
-        entered = instants.withColumn("clock", F.lit(None).cast("long"))
-    schema = instants.withColumn("emits", F.lit(True)).schema
-    starts = apply_to_groups(entered, groups, _walk_piece, schema, gap=gap)
-    return starts.select(*by, F.timestamp_micros("at").alias("ts"), "first.*", "emits")
+    times = rows.select(*by, F.unix_micros("ts").alias("at"), *ties)
+    stretch = floor_div(F.col("at"), gap * _GAPS_PER_PIECE)
+    short, long = cut_long_groups(times.withColumn("stretch", stretch), by, ["stretch"])
+    schema = times.withColumn("emits", F.lit(True)).schema
+
+    def walk(entered: DataFrame, *finer: str) -> DataFrame:
+        starts = apply_to_groups(entered, [*by, *finer], _walk_piece, schema, gap=gap, ties=ties)
+        return starts.select(*by, F.timestamp_micros("at").alias("ts"), *ties, "emits")
+
+    found = walk(short.drop("stretch").withColumn("clock", F.lit(None).cast("long")))
+    if long is None:
+        return found
+    instants = long.groupBy(*by, PIECE, "at").agg(F.min(F.struct(*ties)).alias("first"))
+    entered = _with_entry_clocks(instants.select(*by, PIECE, "at", "first.*"), by, gap)
+    return found.unionByName(walk(entered, PIECE))
 
 
 def _with_entry_clocks(instants: DataFrame, by: Sequence[str], gap: int) -> DataFrame:
     """Add ``clock``: the last start before the row's piece, null in a key's first piece."""
     groups = [*by, PIECE]
-    long_keys = instants.where(in_cut_group()).drop("first")
-    schema = long_keys.withColumn("clock", F.col("at")).schema
-    outcomes = apply_to_groups(long_keys, groups, _piece_outcomes, schema, gap=gap)
+    times = instants.select(*groups, "at")
+    schema = times.withColumn("clock", F.col("at")).schema
+    outcomes = apply_to_groups(times, groups, _piece_outcomes, schema, gap=gap)
     clocks = apply_to_groups(outcomes, by, _chain_outcomes, schema, gap=gap, piece=PIECE)
-    # One row for each piece of a cut key, which ``pieces`` bounds.
+    # One row for each piece, and ``pieces`` bounds their number.
     return instants.join(F.broadcast(clocks.drop("at")), groups, "left")
 
 
@@ -89,9 +92,9 @@ def _chain_outcomes(table: pa.Table, gap: int, piece: str) -> pa.Table:
     return entries.append_column("clock", pa.array(found, pa.int64()))
 
 
-def _walk_piece(table: pa.Table, gap: int) -> pa.Table:
+def _walk_piece(table: pa.Table, gap: int, ties: Sequence[str]) -> pa.Table:
     """The rows of a piece that start the clock."""
-    table = table.sort_by("at")
+    table = table.sort_by([(name, "ascending") for name in ("at", *ties)])
     at, clock = table["at"].to_numpy(), table["clock"][0].as_py()
     successor = np.searchsorted(at, at + gap, side="right")
     index = 0 if clock is None else np.searchsorted(at, clock + gap, side="right")

@@ -1,7 +1,7 @@
 """Window functions per key that stay parallel however many rows one key has.
 
-A long key is cut into pieces (see ``pieces``). Each piece runs an ordinary Spark window, and what
-it needs from the other pieces of its key arrives as one row of partial aggregates::
+Short keys get an ordinary Spark window. A long key is cut into pieces (see ``pieces``). Each piece
+runs that window too, and what it needs from the rest of its key arrives as one row of aggregates::
 
     changes = (
         Timeline.of(flags, by=["device_id"], order=["ts", "seq"])
@@ -10,7 +10,7 @@ it needs from the other pieces of its key arrives as one row of partial aggregat
         .to_frame()
     )
 
-Chained scans share one shuffle. If no key is long, the plan is the plain window.
+Chained scans share one shuffle.
 """
 
 from __future__ import annotations
@@ -22,7 +22,9 @@ from enum import Enum, auto
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from airloom.operators.pieces import PIECE, cut_long_groups, in_cut_group
+from airloom.operators.pieces import PIECE, cut_long_groups
+
+Step = Callable[[DataFrame], DataFrame]
 
 
 class Fold(Enum):
@@ -93,7 +95,7 @@ def combine(fold: Fold, near: Column, far: Column) -> Column:
 _AGGREGATES = {Fold.SUM: F.sum, Fold.MIN: F.min, Fold.MAX: F.max}
 
 
-def _windowed(scan: Scan, groups: WindowSpec, order: Sequence[str], own_row: bool) -> Column:
+def _windowed(scan: Scan, groups: WindowSpec, order: Sequence[str], own_row: bool = True) -> Column:
     """A scan as a window function. Frames only ever grow, which Spark runs in linear time."""
     if scan.reach is Reach.NEXT:
         return F.lead(scan.value).over(groups.orderBy(*order))
@@ -118,97 +120,98 @@ def _piece_summary(scan: Scan, order: Sequence[str]) -> Column:
     return outermost(scan.value, F.when(F.isnotnull(scan.value), F.struct(*order)))
 
 
+def _scan_groups(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[str], scans: dict[str, Scan]
+) -> DataFrame:
+    window = Window.partitionBy(*groups)
+    return rows.withColumns({name: _windowed(scan, window, order) for name, scan in scans.items()})
+
+
+def _scan_pieces(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], scans: dict[str, Scan]
+) -> DataFrame:
+    """Scan within each piece, then combine that with the same scans over the pieces' summaries."""
+    summaries = rows.groupBy(*by, PIECE).agg(
+        *[_piece_summary(scan, order).alias(name) for name, scan in scans.items()]
+    )
+    keys = Window.partitionBy(*by)
+    carried = [
+        _windowed(replace(scan, value=name), keys, [PIECE], own_row=False).alias(name)
+        for name, scan in scans.items()
+    ]
+    outside = summaries.select(
+        F.struct(*by, PIECE).alias("_of"),
+        F.struct(*carried).alias("_outside"),
+        F.count("*").over(keys).alias("_pieces"),
+    )
+    # Only pieces beside a cut keep their row, so there are at most twice MAX_CUTS.
+    outside = F.broadcast(outside.where(F.col("_pieces") > 1))
+
+    def completed(name: str, scan: Scan) -> Column:
+        near, far = F.col(name), F.col("_outside")[name]
+        return F.coalesce(far, near) if scan.reach is Reach.ALL else combine(scan.fold, near, far)
+
+    return (
+        _scan_groups(rows, [*by, PIECE], order, scans)
+        .join(outside, F.struct(*by, PIECE) == F.col("_of"), "left")
+        .withColumns({name: completed(name, scan) for name, scan in scans.items()})
+        .drop(*outside.columns)
+    )
+
+
 @dataclass(frozen=True)
 class Timeline:
     """Rows grouped by the columns ``by`` and ordered within each group by the columns ``order``."""
 
-    rows: DataFrame
     by: tuple[str, ...]
     order: tuple[str, ...]
-    any_cut: bool
+    short: DataFrame
+    long: DataFrame | None
 
     @classmethod
     def of(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Timeline:
         """Lay out ``rows``. They are sampled now, so apply costly steps after this one."""
-        pieces = cut_long_groups(rows, by, order)
-        return cls(pieces.rows, tuple(by), tuple(order), pieces.any_cut)
+        return cls(tuple(by), tuple(order), *cut_long_groups(rows, by, order))
 
     def to_frame(self) -> DataFrame:
-        """The rows, with the columns that were added along the way."""
-        return self.rows.drop(PIECE)
+        """All rows, with the columns that were added along the way."""
+        return self.short if self.long is None else self.short.unionByName(self.long.drop(PIECE))
 
-    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Timeline:
-        """Apply a step that keeps the key, order and piece columns."""
-        return replace(self, rows=step(self.rows))
+    def transform(self, step: Step, long_step: Step | None = None) -> Timeline:
+        """Apply a step that drops no column; to long keys ``long_step`` instead, if it is given."""
+        long = None if self.long is None else (long_step or step)(self.long)
+        return replace(self, short=step(self.short), long=long)
 
     def where(self, condition: Column) -> Timeline:
         """Keep the rows that meet a condition."""
-        return replace(self, rows=self.rows.where(condition))
+        return self.transform(lambda rows: rows.where(condition))
 
     def within(self, period: str) -> Timeline:
-        """Restart all scans whenever ``period``, a column that never falls along a key, changes."""
+        """Restart all scans when ``period``, a column that never falls along a key, changes."""
         return replace(self, by=(*self.by, period))
 
     def scan(self, **scans: Scan) -> Timeline:
         """Add one column for each named scan."""
-        pieces = Window.partitionBy(*self.by, PIECE)
-        rows = self.rows.withColumns(
-            {name: _windowed(scan, pieces, self.order, True) for name, scan in scans.items()}
-        )
-        if not self.any_cut:
-            return replace(self, rows=rows)
-
-        def completed(name: str, scan: Scan) -> Column:
-            inside, outside = F.col(name), F.col("_outside")[name]
-            if scan.reach is Reach.ALL:
-                return F.coalesce(outside, inside)
-            return combine(scan.fold, inside, outside)
-
-        # Only pieces beside a cut have a row here, so there are at most twice MAX_CUTS.
-        outside = F.broadcast(self._outside_pieces(scans))
-        same_piece = [F.col(name).eqNullSafe(F.col("_of")[name]) for name in (*self.by, PIECE)]
-        rows = rows.join(outside, same_piece, "left")
-        rows = rows.withColumns({name: completed(name, scan) for name, scan in scans.items()})
-        return replace(self, rows=rows.drop("_of", "_outside"))
-
-    def _outside_pieces(self, scans: dict[str, Scan]) -> DataFrame:
-        """For each piece of a cut key, the scans over that key's other pieces."""
-        summaries = (
-            self.rows.where(in_cut_group())
-            .groupBy(*self.by, PIECE)
-            .agg(*[_piece_summary(scan, self.order).alias(name) for name, scan in scans.items()])
+        return self.transform(
+            lambda short: _scan_groups(short, self.by, self.order, scans),
+            lambda long: _scan_pieces(long, self.by, self.order, scans),
         )
-        # The last term is always true. It gives a timeline without key columns a partitioning too.
-        keys = Window.partitionBy(*self.by, in_cut_group())
-        carried = [
-            _windowed(replace(scan, value=name), keys, [PIECE], False).alias(name)
-            for name, scan in scans.items()
-        ]
-        outside = summaries.select(
-            F.struct(*self.by, PIECE).alias("_of"),
-            F.struct(*carried).alias("_outside"),
-            F.count("*").over(keys).alias("_pieces"),
-        )
-        return outside.where(F.col("_pieces") > 1).drop("_pieces")
-
-    def neighbourhoods(self, value: str, reach: int, name: str) -> DataFrame:
-        """Add the array of the values from ``reach`` rows before to ``reach`` rows after.
-
-        Rows close to a cut are done apart, among only the rows near the cuts of their key.
-        """
-
-        def around(*groups: str) -> Column:
-            frame = Window.partitionBy(*groups).orderBy(*self.order).rowsBetween(-reach, reach)
-            return F.collect_list(value).over(frame)
-
-        if not self.any_cut:
-            return self.rows.withColumn(name, around(*self.by, PIECE)).drop(PIECE)
-        piece = Window.partitionBy(*self.by, PIECE).orderBy(*self.order)
-        whole_piece = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        rank, size = F.row_number().over(piece), F.count("*").over(whole_piece)
-        rows = self.rows.withColumn("_margin", F.least(rank - 1, size - rank))
-        at_seam = in_cut_group() & (F.col("_margin") < reach)
-        inner = rows.withColumn(name, around(*self.by, PIECE)).where(~at_seam)
-        seams = rows.where(in_cut_group() & (F.col("_margin") < 2 * reach))
-        seams = seams.withColumn(name, around(*self.by)).where(at_seam)
-        return inner.unionByName(seams).drop("_margin", PIECE)
+
+    def neighbourhoods(self, value: str, reach: int, name: str) -> Timeline:
+        """Add the array of the values from ``reach`` rows before to ``reach`` rows after."""
+
+        def with_around(rows: DataFrame, *finer: str) -> DataFrame:
+            ordered = Window.partitionBy(*self.by, *finer).orderBy(*self.order)
+            around = F.collect_list(value).over(ordered.rowsBetween(-reach, reach))
+            return rows.withColumn(name, around)
+
+        def across_cuts(rows: DataFrame) -> DataFrame:
+            """Rows close to a cut are done apart, among only the rows near their key's cuts."""
+            places = {"_rank": running(F.lit(1)), "_size": overall(F.lit(1))}
+            placed = _scan_groups(rows, [*self.by, PIECE], self.order, places)
+            margin = F.least(F.col("_rank") - 1, F.col("_size") - F.col("_rank"))
+            inner = with_around(placed, PIECE).where(margin >= reach)
+            seams = with_around(placed.where(margin < 2 * reach)).where(margin < reach)
+            return inner.unionByName(seams).drop(*places)
+
+        return self.transform(with_around, across_cuts)

@@ -63,7 +63,7 @@ def calibration_versions(
         before=previous("content"), next_ts=following("ts")
     )
     numbered = number_runs(reads, ~F.col("content").eqNullSafe(F.col("before")))
-    versions = numbered.rows.groupBy("device_id", "run", "content").agg(
+    versions = numbered.to_frame().groupBy("device_id", "run", "content").agg(
         F.min("ts").alias("valid_from"),
         F.max_by("next_ts", "ts").alias("valid_to"),
         F.count("*").alias("n_reads"),

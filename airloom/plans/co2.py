@@ -29,7 +29,7 @@ def co2_flag_backfill(
 ) -> DataFrame:
     """Every change of each board's CO2 flag in the history, starting with its first reading."""
     flags = threshold_flag(finite_readings(spark, data_dir, CO2), limit_ppm)
-    return state_changes(_per_board(flags)).rows.select(*_FLAG_COLUMNS)
+    return state_changes(_per_board(flags)).to_frame().select(*_FLAG_COLUMNS)
 
 
 def co2_hysteresis_flags(
@@ -47,7 +47,7 @@ def co2_hysteresis_flags(
         last_verdict=previous(verdict), last_ts=previous("ts")
     )
     held = F.coalesce("last_verdict", F.lit(NO))
-    flags = readings.rows.withColumn("flag", F.coalesce(verdict, held))
+    flags = readings.to_frame().withColumn("flag", F.coalesce(verdict, held))
     return flags.where(F.col("last_ts").isNull() | (F.col("flag") != held)).select(*_FLAG_COLUMNS)
 
 
@@ -76,7 +76,7 @@ def co2_daily_exposure(
 
     A value holds until the next reading, for at most ``hold_s``; time is split at UTC midnight.
     """
-    readings = _per_board(finite_readings(spark, data_dir, CO2)).scan(next_ts=following("ts")).rows
+    readings = _per_board(finite_readings(spark, data_dir, CO2)).scan(next_ts=following("ts")).to_frame()
     start = F.unix_micros("ts")
     end = F.least(start + micros(hold_s), F.unix_micros("next_ts"))
     days = F.sequence(slot_number("ts", DAY_S), slot_number(F.timestamp_micros(end), DAY_S))
@@ -107,7 +107,7 @@ def co2_limit_sweep(
     level = sum((F.col("value") > limit).cast("int") for limit in limits).alias("level")
     readings = finite_readings(spark, data_dir, CO2).select("device_id", "ts", "seq", level)
     scanned = _per_board(readings).scan(level_before=previous("level"))
-    steps = scanned.rows.groupBy("device_id", "level_before", "level").count()
+    steps = scanned.to_frame().groupBy("device_id", "level_before", "level").count()
 
     each_limit = F.posexplode(F.lit(limits)).alias("limit_no", "limit_ppm")
     above = F.col("level") > F.col("limit_no")

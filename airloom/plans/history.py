@@ -45,27 +45,24 @@ def reassemble_cycles(spark: SparkSession, data_dir: str, *, pause_s: float = 1.
 
     A pause of more than ``pause_s`` starts a new cycle. Each column takes its first value in it.
     """
-    pair = F.struct(F.upper("sensor").alias("sensor"), "metric")
-    pairs = F.array(
-        *[
-            F.struct(F.lit(sensor).alias("sensor"), F.lit(metric).alias("metric"))
-            for sensor, metric in CYCLE_SERIES.values()
-        ]
-    )
+    matches = [
+        F.when((F.col("metric") == metric) & (F.upper("sensor") == sensor), number)
+        for number, (sensor, metric) in enumerate(CYCLE_SERIES.values())
+    ]
     readings = (
         finite_readings(spark, data_dir)
-        .select("device_id", "ts", "seq", "value", F.array_position(pairs, pair).alias("column_no"))
-        .where(F.col("column_no") > 0)
+        .select("device_id", "ts", "seq", "value", F.coalesce(*matches).alias("column_no"))
+        .where(F.col("column_no").isNotNull())
     )
     timeline = Timeline.of(readings, ["device_id"], ["ts", "seq"]).scan(before=previous("ts"))
     after_pause = F.col("before").isNull() | (F.col("ts") > shifted("before", pause_s))
     first_values = [
         F.min_by("value", F.when(F.col("column_no") == number, F.struct("ts", "seq"))).alias(name)
-        for number, name in enumerate(CYCLE_SERIES, start=1)
+        for number, name in enumerate(CYCLE_SERIES)
     ]
     cycles = (
         number_runs(timeline, after_pause)
-        .rows.groupBy("device_id", "run")
+        .to_frame().groupBy("device_id", "run")
         .agg(F.min("ts").alias("cycle_ts"), *first_values, F.count("*").alias("n_readings"))
     )
     n_series = sum(F.col(name).isNotNull().cast("int") for name in CYCLE_SERIES).alias("n_series")
@@ -77,7 +74,7 @@ def resample_series(
 ) -> DataFrame:
     """Align every series to a one-minute grid, interpolating across short gaps only."""
     timeline = Timeline.of(finite_readings(spark, data_dir), SERIES_KEY, ["ts", "seq"])
-    readings = last_per_time(timeline).scan(before=previous(F.struct("ts", "value"))).rows
+    readings = last_per_time(timeline).scan(before=previous(F.struct("ts", "value"))).to_frame()
 
     # A reading answers for the grid times since the one before it, or after a long gap for its own.
     step, start, end = micros(step_s), F.unix_micros("before.ts"), F.unix_micros("ts")

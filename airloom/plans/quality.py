@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airloom.functions.evaluation import computed_once
 from airloom.functions.numbers import is_finite
 from airloom.functions.series import PROXIMITY_METRIC, ROOM_TEMPERATURE_RANGE_C, SERIES_KEY
 from airloom.functions.times import DAY_S, HOUR_S, seconds_between
@@ -54,7 +55,7 @@ def stuck_sensor_runs(spark: SparkSession, data_dir: str, *, min_readings: int =
     # Only repeats are grouped, which are few. A run's first reading is known through the second.
     runs = (
         number_runs(readings, ~repeats)
-        .rows.where(repeats & (F.col("value") != 0))
+        .to_frame().where(repeats & (F.col("value") != 0))
         .groupBy(*SERIES_KEY, "run")
         .agg(
             F.min("before.ts").alias("start_ts"),
@@ -77,8 +78,9 @@ def reading_spikes(
     judged = (
         Timeline.of(readings, SERIES_KEY, ["ts", "seq"])
         .neighbourhoods("value", reach, "around")
+        .to_frame()
         .where(F.size("around") == 2 * reach + 1)
-        .withColumn("around", F.sort_array("around"))
+        .withColumn("around", computed_once(F.sort_array("around")))
     )
     around = F.col("around")
     median = around[reach]

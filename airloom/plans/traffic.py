@@ -68,7 +68,7 @@ def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         .scan(before=previous(F.struct("offset_no", "ts")))
     )
     lower, higher = F.col("before.offset_no"), F.col("offset_no")
-    return neighbours.rows.where(higher - lower > 1).select(
+    return neighbours.to_frame().where(higher - lower > 1).select(
         "topic",
         "partition_no",
         (lower + 1).alias("first_missing"),
@@ -156,7 +156,7 @@ def actuation_latency(
         .withColumn("flag", payload.cast("string"))
         .where(F.col("flag").isin(YES, NO))
     )
-    asked = checkpoint(changes.rows.select(*flags.columns))
+    asked = checkpoint(changes.to_frame().select(*flags.columns))
     command_ts = _reply_within(within_s)
     return _with_next_reply(asked, answers, ["device_id", "flag"]).select(
         *flags.columns,

@@ -6,6 +6,8 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,6 +42,15 @@ def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
     return out_dir.rstrip("/") if out_dir else f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows for several uses in a row. Blocks lost with an executor are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, safe from the loss of executors."""
     shared_folder(rows.sparkSession)
@@ -69,6 +80,11 @@ class Folder:
     def _resolve(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    @property
+    def is_local(self) -> bool:
+        """Whether the folder is on this machine's own file system."""
+        return self._files.getUri().getScheme() == "file"
+
     def create(self) -> None:
         """Make the folder if it is missing."""
         self._files.mkdirs(self._resolve(""))

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from airloom.functions.times import utc_date
@@ -12,19 +16,23 @@ from airloom.sources.folders import Folder
 DATE = "date"
 
 
-def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """A table without rows, which the optimiser removes from unions and joins."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
-    return spark.range(1).select(*nulls).limit(0)
+def as_schema(schema: StructType | str) -> StructType:
+    """A schema given either way."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+    """A few rows, or none, as a table whose size the optimiser knows. Naive times are UTC."""
+    fields = to_arrow_schema(as_schema(schema))
+    named = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, fields))
 
 
 def read_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A table that a job writes, with the columns of ``schema``; empty before the first write."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     if not Folder(spark, path).exists():
-        return empty_table(spark, fields)
-    return spark.read.schema(fields).parquet(path).select(*fields.names)
+        return small_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(path).select(*as_schema(schema).names)
 
 
 def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airloom.functions.numbers import is_finite
 from airloom.functions.series import is_series
+from airloom.sources.folders import Folder
 
 SCHEMAS = {
     "sensor_readings": (
@@ -48,6 +49,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """One input table as a stream of its files, present and future."""
+    if not Folder(spark, data_dir).exists(f"{name}.parquet"):
+        raise FileNotFoundError(f"{data_dir} has no table {name}.parquet")
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airloom.sources.folders import WorkFolder
-from airloom.sources.sinks import empty_table
+from airloom.sources.sinks import as_schema, small_table
 
 _COMPLETE = "_COMPLETE"
 
@@ -35,7 +35,7 @@ class UpsertTable:
     ) -> None:
         self._spark = spark
         self._folder = WorkFolder(spark, path)
-        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._schema = as_schema(schema)
         self._date_column = date_column
 
     def last_load(self) -> int | None:
@@ -92,7 +92,7 @@ class UpsertTable:
 
     def _read(self, partitions: dict[str, str]) -> DataFrame:
         if not partitions:
-            return empty_table(self._spark, self._schema)
+            return small_table(self._spark, [], self._schema)
         root = self._folder.path
         paths = [f"{root}/{load}/{partition}" for partition, load in partitions.items()]
         reader = self._spark.read.schema(self._schema).option("basePath", root)

@@ -44,7 +44,7 @@ def _flag_changes(turn: Turn, flags: DataFrame, order: Sequence[str]) -> DataFra
     known = turn.with_recalled("flags", flags)
     turn.remember("flags", last_rows(known, _BOARD, order))
     changes = state_changes(Timeline.of(known, _BOARD, order))
-    return changes.rows.where(F.col("ts") >= turn.since).select(*flags.columns)
+    return changes.to_frame().where(F.col("ts") >= turn.since).select(*flags.columns)
 
 
 def _throttled_means(turn: Turn, light: DataFrame, span_s: float, gap_s: float) -> DataFrame:
@@ -139,7 +139,7 @@ def warm_start_co2_flags(
             .scan(handover=overall(F.when(~is_new, F.col("ts")), Fold.MAX))
             .where(~is_new | F.col("handover").isNull() | (F.col("ts") > F.col("handover")))
         )
-        turn.remember("flags", last_rows(flags.rows.select(*turn.rows.columns), _BOARD, TOPIC_ORDER))
+        turn.remember("flags", last_rows(flags.to_frame().select(*turn.rows.columns), _BOARD, TOPIC_ORDER))
         changes = state_changes(flags).where(is_new).to_frame().drop("is_new", "handover")
         job.write_batch("changes", changes, turn.batch_id)
 

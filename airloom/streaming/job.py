@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from airloom.functions.times import interval
 from airloom.functions.topics import folder_name
 from airloom.sources import broker
-from airloom.sources.folders import Folder, output_folder
+from airloom.sources.folders import Folder, cached, output_folder
 from airloom.sources.sinks import read_written, replace_partitions
 from airloom.sources.tables import stream_table
 
@@ -37,6 +37,15 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+# For checkpoints on a local disk, where renames are atomic and Hadoop keeps checksums of its own.
+# The defaults would start several processes there for every small file.
+_LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -125,14 +134,17 @@ class StreamJob:
         replace_partitions(numbered, self.path(table), *partition_by, BATCH)
 
     def send(
-        self, table: str, messages: DataFrame, batch_id: int, route: Column | None = None
+        self, table: str, messages: DataFrame, batch_id: int, family: Column | None = None
     ) -> None:
         """Write messages to one folder per topic, and publish them if the job has a broker.
 
-        Where every board has its own topics, ``route`` names a folder for a whole family of them.
+        Where every board has its own topics, ``family`` names one folder for all of a kind.
         """
-        folder = folder_name(F.col("topic") if route is None else route)
-        routed = messages.withColumn(ROUTE, folder).hint("rebalance", ROUTE)
+        if family is None:
+            # A fleet-wide topic has one message per window, few enough for one task and one file.
+            routed = messages.withColumn(ROUTE, folder_name(F.col("topic"))).repartition(ROUTE)
+        else:
+            routed = messages.withColumn(ROUTE, folder_name(family))
         if not self.options.publish_to:
             self.write_batch(table, routed, batch_id, ROUTE)
             return
@@ -168,8 +180,9 @@ class StreamJob:
 
     def _run_queries(self) -> None:
         running: list[StreamingQuery] = []
+        on_local_disk = _LOCAL_DISK_SETTINGS if self._end_of_input.is_local else {}
         try:
-            with _defaults(self.spark, _STATE_SETTINGS):
+            with _defaults(self.spark, _STATE_SETTINGS | on_local_disk):
                 for writer in self._writers.values():
                     running.append(writer.start())
             while running:
@@ -179,15 +192,6 @@ class StreamJob:
                 query.stop()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for several uses in a row. Blocks lost with an executor are computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session lacks. A query copies them as it starts."""

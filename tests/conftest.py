@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from airloom.operators.pieces import PIECE_ROWS_SETTING
+from airloom.operators.pieces import GROUP_ROWS_SETTING
 from airloom.session import get_session
 from airloom.sources.folders import SHARED_FOLDER_SETTING
 from tests.odd_fleet import odd_tables
@@ -60,7 +60,7 @@ def out(tmp_path: Path) -> str:
 @pytest.fixture
 def small_pieces(spark: SparkSession) -> Iterator[None]:
     """Make a few dozen rows a long key, so that small tests cross many cuts."""
-    with settings(spark, {PIECE_ROWS_SETTING: "16"}):
+    with settings(spark, {GROUP_ROWS_SETTING: "24"}):
         yield
 
 

@@ -296,6 +296,11 @@ def test_a_run_keeps_only_the_memory_of_its_last_two_batches(spark, data, out, c
     assert rows_of(spark.read.parquet(str(memory / "3" / "recent")), "ts") == [(400,)]
 
 
+def test_a_missing_table_is_not_taken_for_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="mqtt_messages"):
+        relay.broker_relay_job(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize("wrong", [{"mode": "forever"}, {"lateness_s": -1}])
 def test_bad_options_are_refused(wrong):
     with pytest.raises(ValueError):

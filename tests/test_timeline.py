@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airloom.operators import pieces
-from airloom.operators.pieces import PIECE, PIECE_ROWS_SETTING, cut_long_groups
+from airloom.operators.pieces import GROUP_ROWS_SETTING, PIECE, cut_long_groups
 from airloom.operators.timeline import (
     Fold,
     Timeline,
@@ -87,7 +87,7 @@ def test_a_filter_between_scans_may_empty_whole_pieces(spark, any_pieces):
 @pytest.mark.parametrize("reach", [2, 30])
 def test_neighbourhoods_reach_across_cuts(spark, any_pieces, reach):
     timeline = Timeline.of(frame(spark, skewed_rows(), DDL), ["key"], ["ts", "seq"])
-    found = records(timeline.neighbourhoods("seq", reach, "around"))
+    found = records(timeline.neighbourhoods("seq", reach, "around").to_frame())
     assert len(found) == len(skewed_rows())
     for rows in by_key(found):
         ids = [row["seq"] for row in rows]
@@ -100,15 +100,15 @@ def test_a_key_with_a_third_of_the_rows_is_cut_evenly_however_dense(spark, hot_t
     rows = spark.range(90_000).selectExpr(
         "if(id % 3 = 0, -1, id % 1000) AS key", f"timestamp_seconds({hot_time}) AS ts", "id AS seq"
     )
-    with settings(spark, {PIECE_ROWS_SETTING: "1000"}):
-        sizes = cut_long_groups(rows, ["key"], ["ts", "seq"]).rows.groupBy("key", PIECE).count()
-    assert sizes.agg(F.max("count")).first()[0] < 2_000
-    assert sizes.where("key >= 0").count() == 1_000
+    with settings(spark, {GROUP_ROWS_SETTING: "4000"}):
+        short, long = cut_long_groups(rows, ["key"], ["ts", "seq"])
+    assert (short.count(), long.count()) == (60_000, 30_000)
+    assert long.groupBy(PIECE).count().agg(F.max("count")).first()[0] < 2_000
 
 
 def test_pieces_grow_rather_than_exceed_their_greatest_number(spark, small_pieces, monkeypatch):
     monkeypatch.setattr(pieces, "MAX_CUTS", 20)
-    numbered = cut_long_groups(spark.range(20_000), [], ["id"]).rows
+    numbered = cut_long_groups(spark.range(20_000), [], ["id"]).long
     assert 15 <= numbered.select(PIECE).distinct().count() <= 21
 
 
