@@ -27,7 +27,7 @@ def _calibration_fields() -> list[Column]:
     return [column.alias(name) for name, column in fields.items()]
 
 
-def decode_dps310_calibration(blocks: DataFrame) -> DataFrame:
+def decode_blocks(blocks: DataFrame) -> DataFrame:
     """The valid blocks with their nine coefficients and two scales as columns."""
     return blocks.where(is_valid_block()).select(
         "device_id", "block_id", "ts", *_calibration_fields()
@@ -39,7 +39,7 @@ def with_calibration(frames: DataFrame, blocks: DataFrame) -> DataFrame:
 
     It is null where there is none. Blocks grow with the fleet, so they are not broadcast.
     """
-    decoded = decode_dps310_calibration(blocks)
+    decoded = decode_blocks(blocks)
     calibration = F.struct(*decoded.drop("device_id", "ts").columns)
     values = {"calibration": calibration}
     return as_of(frames, decoded, ["device_id"], values, probe_id="frame_id", mark_id="block_id")

@@ -13,6 +13,7 @@ from airloom.functions.series import CYCLE_SERIES, WHOLE_NUMBER_COLUMNS
 from airloom.functions.topics import LOG_SEPARATOR, PREFIX, PUBLISHER_ID, topic_name
 
 STATS = ("avg", "min", "max")
+CSV_TOPIC = topics.analytics_topic("output")
 
 # The formats of the published texts.
 STAT_TOPIC_FORMAT = "%s_%s_%s-%s_new"
@@ -54,6 +55,11 @@ def stats_csv() -> Column:
     )
 
 
+def csv_messages(stats: DataFrame, topic: str = CSV_TOPIC) -> DataFrame:
+    """Each window's average, minimum and maximum as one ``stats_csv`` message on a fixed topic."""
+    return on_topic(stats.drop("n", "sum_value"), topic).withColumn("payload", stats_csv())
+
+
 def alert_text(template: str = ALERT_FORMAT) -> Column:
     """The alert line of a pair of hits, from its device and the time of its first hit."""
     return F.format_string(template, "device_id", F.unix_millis("first_ts"))

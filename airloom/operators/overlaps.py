@@ -43,7 +43,7 @@ class Overlaps:
             .agg(F.sum("n_twins").alias("n_reached"))
         )
         n_links = F.col("n_twins") - 1 + F.zeroifnull("n_reached")
-        return self.twins.join(reached, "leader", "left").withColumn("n_links", n_links)
+        return self.twins.join(checkpoint(reached), "leader", "left").withColumn("n_links", n_links)
 
 
 def both_ways(edges: DataFrame) -> DataFrame:

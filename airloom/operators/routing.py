@@ -38,15 +38,13 @@ def filter_topics(
     return messages.where((topic == stem) | topic.startswith(stem + separator))
 
 
-def _matching_filters(topic: Column) -> Column:
-    """Every filter that matches a topic: itself, and each of its prefixes with the wildcard."""
-    levels = F.split(topic, MQTT_SEPARATOR)
-
-    def through(depth: Column) -> Column:
-        stem = F.call_function("substring_index", topic, F.lit(MQTT_SEPARATOR), depth)
-        return F.concat(stem, F.lit(MQTT_SEPARATOR + _WILDCARD))
-
-    return F.array_union(F.array(topic), F.transform(F.sequence(F.lit(1), F.size(levels)), through))
+def _with_matching_filters(topics: DataFrame) -> DataFrame:
+    """A row for each ``topic_filter`` that matches: the topic, and each prefix with the wildcard."""
+    topic, depth, ending = F.col("topic"), F.col("depth"), MQTT_SEPARATOR + _WILDCARD
+    stem = F.call_function("substring_index", topic, F.lit(MQTT_SEPARATOR), depth)
+    matching = F.when(depth > 0, F.concat(stem, F.lit(ending))).when(~topic.endswith(ending), topic)
+    depths = F.sequence(F.lit(0), F.size(F.split(topic, MQTT_SEPARATOR)))
+    return topics.withColumn("depth", F.explode(depths)).withColumn("topic_filter", matching)
 
 
 def deliveries(messages: DataFrame, subscriptions: DataFrame) -> DataFrame:
@@ -58,7 +56,7 @@ def deliveries(messages: DataFrame, subscriptions: DataFrame) -> DataFrame:
     seen = messages.select("origin", "topic").distinct()
     wanted = subscriptions.select("client_id", F.col("broker").alias("origin"), "topic_filter")
     receivers = (
-        seen.withColumn("topic_filter", F.explode(_matching_filters(F.col("topic"))))
+        _with_matching_filters(seen)
         .join(wanted.distinct(), ["origin", "topic_filter"])
         .groupBy("origin", "topic", "client_id")
         .agg(F.count("*").alias("n_filters"))

@@ -9,6 +9,9 @@ from airloom.functions.series import CO2_LIMIT_PPM, HIT_LIMIT, flag_of, is_hit
 from airloom.functions.times import seconds_between, shifted
 from airloom.operators.timeline import Timeline, following, previous, running
 
+PAIR_WITHIN_S = 10.0
+PAIR_COLUMNS = ("first_ts", "second_ts", "first_value", "second_value")
+
 
 def threshold_flag(readings: DataFrame, limit: float = CO2_LIMIT_PPM) -> DataFrame:
     """Add ``flag``: ``yes`` where ``value`` is strictly above the limit, otherwise ``no``."""
@@ -26,14 +29,16 @@ def state_changes(timeline: Timeline, state: str = "flag") -> Timeline:
     return timeline.scan(**{before: previous(state)}).where(~F.col(state).eqNullSafe(F.col(before)))
 
 
-def consecutive_pairs(timeline: Timeline, within_s: float) -> DataFrame:
+def consecutive_pairs(timeline: Timeline, within_s: float = PAIR_WITHIN_S) -> DataFrame:
     """The hits whose very next row is a hit less than ``within_s`` later. Pairs may overlap.
 
-    ``second`` holds that next row's ``value`` and order columns, ``ts`` among them.
+    Adds ``PAIR_COLUMNS``, and as ``second`` a struct with that next row's order columns.
     """
     paired = timeline.scan(second=following(F.struct("hit", "value", *timeline.order)))
     in_time = F.col("second.ts") < shifted("ts", within_s)
-    return paired.where(F.col("hit") & F.col("second.hit") & in_time).to_frame()
+    pairs = paired.where(F.col("hit") & F.col("second.hit") & in_time).to_frame()
+    sources = map(F.col, ("ts", "second.ts", "value", "second.value"))
+    return pairs.withColumns(dict(zip(PAIR_COLUMNS, sources, strict=True)))
 
 
 def last_per_time(timeline: Timeline) -> Timeline:

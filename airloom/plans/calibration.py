@@ -23,6 +23,11 @@ def _newest_blocks(calibrations: DataFrame) -> DataFrame:
     return last_rows(calibrations, ["device_id"], _BLOCK_ORDER)
 
 
+def decode_dps310_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nine coefficients and two scales of every valid calibration block ever uploaded."""
+    return decoding.decode_blocks(read_table(spark, data_dir, "calibration_blocks"))
+
+
 def calibration_table_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, loads: int = 3
 ) -> DataFrame:
@@ -34,7 +39,7 @@ def calibration_table_upsert(
     out = output_folder(spark, out_dir, "calibration_table")
     blocks = read_table(spark, data_dir, "calibration_blocks")
     write_by_date(blocks.where(~decoding.is_valid_block()), f"{out}/quarantine")
-    decoded = decoding.decode_dps310_calibration(blocks)
+    decoded = decoding.decode_blocks(blocks)
     table = UpsertTable(spark, f"{out}/calibration", decoded.schema)
     for load_id, load in pending_loads(decoded, "block_id", table, loads):
         table.merge(load_id, load, lambda stored, new: _newest_blocks(stored.unionByName(new)))
@@ -102,8 +107,14 @@ def recalibration_backfill(
 
     as_measured = history_rows(decoded.where(F.col("old_pressure").isNotNull()), "old")
     table = UpsertTable(spark, f"{out}/pressure_history", as_measured.schema, DATE)
-    table.merge(0, as_measured, replace_frames)
-    table.merge(table.next_load(), history_rows(changes, "new"), replace_frames)
+    if table.last_load() is None:
+        table.merge(table.next_load(), as_measured, replace_frames)
+        outdated = history_rows(changes, "new")
+    else:
+        # Frames and blocks may have been added since, so go by what is really stored.
+        wanted = history_rows(decoded, "new")
+        outdated = stage(wanted.join(table.read(), wanted.columns, "left_anti"))
+    table.merge(table.next_load(), outdated, replace_frames)
     return changes
 
 
@@ -115,7 +126,7 @@ def _decode_both_ways(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(registers.registers_intact("dps_p", "dps_t"))
         .select("frame_id", "device_id", "ts", *decoding.pressure_counts())
     )
-    newest_blocks = _newest_blocks(decoding.decode_dps310_calibration(blocks))
+    newest_blocks = _newest_blocks(decoding.decode_blocks(blocks))
     newest_blocks = stage(newest_blocks.select("device_id", F.struct("*").alias("newest")))
 
     in_force, newest = F.col("calibration"), F.col("newest")

@@ -8,12 +8,34 @@ from pyspark.sql import functions as F
 from airloom.functions.series import CO2, HIT_LIMIT, LIGHT, PROXIMITY_METRIC, is_hit, is_series
 from airloom.functions.times import shifted, slot_start, utc_date
 from airloom.operators.lookups import as_of
-from airloom.operators.sequences import consecutive_pairs, mark_hits
+from airloom.operators.messages import alert_text
+from airloom.operators.sequences import PAIR_COLUMNS, PAIR_WITHIN_S, consecutive_pairs, mark_hits
 from airloom.operators.timeline import Timeline
 from airloom.sources.folders import checkpoint
 from airloom.sources.tables import finite_readings
 
 
+def _pairs_of_hits(readings: DataFrame, hit_limit: float, within_s: float) -> DataFrame:
+    timeline = Timeline.of(mark_hits(readings, hit_limit), ["device_id"], ["ts", "seq"])
+    ids = [F.col("seq").alias("first_seq"), F.col("second.seq").alias("second_seq")]
+    return consecutive_pairs(timeline, within_s).select(*ids, "device_id", *PAIR_COLUMNS)
+
+
+def occupancy_alert_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    hit_limit: float = HIT_LIMIT,
+    within_s: float = PAIR_WITHIN_S,
+) -> DataFrame:
+    """The alerts that the live rule would have raised over the history, for trying out its limits.
+
+    As in the live job, a reading of any other series between two hits breaks their pair.
+    """
+    pairs = _pairs_of_hits(finite_readings(spark, data_dir), hit_limit, within_s)
+    return pairs.withColumn("alert", alert_text())
+
+
 def proximity_pairs(
     spark: SparkSession, data_dir: str, *, hit_limit: float = HIT_LIMIT, within_s: float = 30.0
 ) -> DataFrame:
@@ -27,16 +49,7 @@ def proximity_pairs(
         .groupBy("device_id", "sensor", "metric", "ts")
         .agg(F.max("seq").alias("seq"), F.max_by("value", "seq").alias("value"))
     )
-    marked = checkpoint(mark_hits(readings, hit_limit).drop("sensor", "metric"))
-    return consecutive_pairs(Timeline.of(marked, ["device_id"], ["ts", "seq"]), within_s).select(
-        F.col("seq").alias("first_seq"),
-        F.col("second.seq").alias("second_seq"),
-        "device_id",
-        F.col("ts").alias("first_ts"),
-        F.col("second.ts").alias("second_ts"),
-        F.col("value").alias("first_value"),
-        F.col("second.value").alias("second_value"),
-    )
+    return _pairs_of_hits(checkpoint(readings), hit_limit, within_s)
 
 
 def hits_with_ambient(

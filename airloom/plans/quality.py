@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airloom.functions.evaluation import computed_once
 from airloom.functions.numbers import is_finite
 from airloom.functions.series import PROXIMITY_METRIC, ROOM_TEMPERATURE_RANGE_C, SERIES_KEY
-from airloom.functions.times import DAY_S, HOUR_S, seconds_between
+from airloom.functions.times import DAY_S, HOUR_S, MINUTE_S, seconds_between, slot_number, utc_date
 from airloom.operators.clipping import sigma_clip
 from airloom.operators.ranks import exact_median, sorted_groups
 from airloom.operators.sequences import last_per_time, number_runs
@@ -47,6 +47,24 @@ def validate_readings(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
+def board_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per board and day: the minutes in which it reported anything, and the outages between them."""
+    minutes = (
+        read_table(spark, data_dir, "sensor_readings")
+        .select("device_id", utc_date("ts"), slot_number("ts", MINUTE_S))
+        .toDF("device_id", "reading_date", "minute")
+        .distinct()
+    )
+    # A day has 1,440 minutes however densely a board reports, so a plain window will do.
+    day = Window.partitionBy("device_id", "reading_date").orderBy("minute")
+    gaps = minutes.withColumn("missed", F.zeroifnull(F.col("minute") - F.lag("minute").over(day) - 1))
+    return gaps.groupBy("device_id", "reading_date").agg(
+        F.count("*").alias("active_minutes"),
+        F.count_if(F.col("missed") > 0).alias("n_outages"),
+        F.max("missed").alias("longest_outage_minutes"),
+    )
+
+
 def stuck_sensor_runs(spark: SparkSession, data_dir: str, *, min_readings: int = 12) -> DataFrame:
     """Find frozen chips: long runs of one value. Zeros are left out, as darkness is normal."""
     timeline = Timeline.of(finite_readings(spark, data_dir), SERIES_KEY, ["ts", "seq"])

@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from airloom.functions.series import LIGHT, SERIES_KEY
 from airloom.functions.times import DAY_S, HOUR_S, slot_start, utc_date
+from airloom.functions.topics import PREFIX, PUBLISHER_ID, series_pattern
 from airloom.operators.lookups import TRAILING_SPAN_S, with_trailing_mean
+from airloom.operators.messages import CSV_TOPIC, csv_messages, stats_to_rows
+from airloom.operators.parsing import parse_payloads
 from airloom.operators.throttle import THROTTLE_GAP_S, clock_starts
 from airloom.operators.windows import (
     FIVE_MINUTES,
@@ -20,9 +23,10 @@ from airloom.operators.windows import (
     totals,
     with_average,
 )
+from airloom.sources.broker import read_topic_pattern
 from airloom.sources.folders import checkpoint, output_folder, stage
-from airloom.sources.sinks import DATE, write_by_date, write_table
-from airloom.sources.tables import finite_readings
+from airloom.sources.sinks import DATE, read_written, write_by_date, write_routed, write_table
+from airloom.sources.tables import finite_readings, read_table
 from airloom.sources.upserts import UpsertTable, pending_loads
 
 # The summary tiers from fine to coarse, with the length of their slots.
@@ -48,6 +52,33 @@ def sliding_stats_backfill(
     return write_by_date(stats, f"{out}/stats", "window_end", gather=True)
 
 
+def stat_messages_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    prefix: str = PREFIX,
+    publisher_id: str = PUBLISHER_ID,
+) -> DataFrame:
+    """Rebuild the five-minute statistics topics from the broker archive, as ``stat_messages``.
+
+    Gives what replaying the live job gives, without holding every record in streaming state.
+    """
+    path = f"{output_folder(spark, out_dir, 'stat_messages')}/stat_messages"
+    records = read_topic_pattern(read_table(spark, data_dir, "kafka_records"), series_pattern(prefix))
+    stats = sliding_stats(parse_payloads(records.distinct()), FIVE_MINUTES)
+    messages = stats_to_rows(stats, prefix, publisher_id)
+    write_routed(messages, path)
+    return read_written(spark, path, messages.schema)
+
+
+def short_window_csv_backfill(
+    spark: SparkSession, data_dir: str, *, topic: str = CSV_TOPIC
+) -> DataFrame:
+    """The fleet's 30-second statistics over the whole history, as the CSV messages of one topic."""
+    return csv_messages(sliding_stats(finite_readings(spark, data_dir), THIRTY_SECONDS), topic)
+
+
 def device_sliding_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thirty-second statistics every 10 seconds for each series of each board on its own."""
     readings = finite_readings(spark, data_dir)

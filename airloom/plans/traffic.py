@@ -26,6 +26,22 @@ from airloom.sources.folders import checkpoint
 from airloom.sources.tables import read_table
 
 
+def subscriber_log(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    broker: str = routing.REMOTE,
+    topic_filter: str = f"{PREFIX}/{SENSORS}/#",
+) -> DataFrame:
+    """What a client with one filter would have seen on a broker, for debugging a board or a relay.
+
+    ``text`` is null where the payload is null or not UTF-8.
+    """
+    messages = read_table(spark, data_dir, "mqtt_messages").where(F.col("origin") == broker)
+    text = F.try_validate_utf8(F.col("payload").cast("string")).alias("text")
+    return routing.filter_topics(messages, topic_filter).select("seq", "ts", "topic", text)
+
+
 def subscription_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the archived messages through every client's filters, to see who receives which."""
     messages = read_table(spark, data_dir, "mqtt_messages")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from airloom.functions.topics import matches_pattern
 
+CONNECTOR = "kafka"
 RECORD_ID = ("topic", "partition_no", "offset_no")
 
 
@@ -26,29 +27,22 @@ def read_topics(records: DataFrame, topics: Sequence[str]) -> DataFrame:
 
 
 def subscribe(
-    spark: SparkSession,
-    servers: str,
-    *,
-    pattern: str | None = None,
-    topics: Sequence[str] = (),
-    starting_offsets: str = "latest",
-    records_per_task: int = 1_000_000,
+    spark: SparkSession, servers: str, topics: str | Sequence[str], starting_offsets: str = "latest"
 ) -> DataFrame:
-    """A live stream of the topics that match or are named, with the columns of the archive.
-
-    A busy broker partition is read by as many tasks as ``records_per_task`` calls for.
-    """
-    if bool(pattern) == bool(topics):
-        raise ValueError("give either a topic pattern or a list of topics")
-    subscription = {"subscribePattern": pattern} if pattern else {"subscribe": ",".join(topics)}
+    """A live stream of a topic pattern or a list of topics, with the columns of the archive."""
     options = {
         "kafka.bootstrap.servers": servers,
         # Find the topics of a new board within seconds instead of minutes.
         "kafka.metadata.max.age.ms": "5000",
         "startingOffsets": starting_offsets,
-        "maxRecordsPerPartition": str(records_per_task),
+        # A busy broker partition is then read by several tasks.
+        "maxRecordsPerPartition": "1000000",
     }
-    records = spark.readStream.format("kafka").options(**options, **subscription).load()
+    if isinstance(topics, str):
+        options["subscribePattern"] = topics
+    else:
+        options["subscribe"] = ",".join(topics)
+    records = spark.readStream.format(CONNECTOR).options(**options).load()
     return records.select(
         "topic",
         F.col("partition").alias("partition_no"),
@@ -61,4 +55,4 @@ def subscribe(
 def publish(messages: DataFrame, servers: str) -> None:
     """Send each row's ``payload`` to its ``topic``, without a key. Delivery is at least once."""
     records = messages.select("topic", F.col("payload").cast("binary").alias("value"))
-    records.write.format("kafka").mode("append").option("kafka.bootstrap.servers", servers).save()
+    records.write.format(CONNECTOR).mode("append").option("kafka.bootstrap.servers", servers).save()

@@ -5,15 +5,19 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from airloom.functions.times import utc_date
+from airloom.functions.topics import folder_name
 from airloom.sources.folders import Folder
 
 DATE = "date"
+ROUTE = "route"
+
+_LANES_PER_DATE = 8
 
 
 def as_schema(schema: StructType | str) -> StructType:
@@ -53,10 +57,28 @@ def write_by_date(rows: DataFrame, path: str, ts: str = "ts", *, gather: bool =
     """Write with one partition per UTC date of the column ``ts`` and return the stored table.
 
     After a shuffle every task holds every date and would write a small file for each. ``gather``
-    first regroups the rows by date; Spark splits a large date over as many tasks as it needs.
+    first regroups each date's rows into a few lanes, which Spark splits or merges by their size.
     """
     dated = rows.withColumn(DATE, utc_date(ts))
-    return write_table(dated.hint("rebalance", DATE) if gather else dated, path, DATE).drop(DATE)
+    if gather:
+        lane = F.pmod(F.xxhash64(ts), F.lit(_LANES_PER_DATE))
+        dated = dated.withColumn("_lane", lane).hint("rebalance", DATE, "_lane").drop("_lane")
+    return write_table(dated, path, DATE).drop(DATE)
+
+
+def write_routed(
+    messages: DataFrame, path: str, *partition_by: str, family: Column | None = None
+) -> None:
+    """Write messages to one folder per ``topic``, with ``replace_partitions``.
+
+    Where every board has its own topics, ``family`` names one folder for all of a kind instead.
+    """
+    if family is None:
+        # A fleet-wide topic has one message per window, few enough for one task and one file.
+        routed = messages.withColumn(ROUTE, folder_name(F.col("topic"))).repartition(ROUTE)
+    else:
+        routed = messages.withColumn(ROUTE, folder_name(family))
+    replace_partitions(routed, path, ROUTE, *partition_by)
 
 
 def write_console(rows: DataFrame, column: str) -> None:

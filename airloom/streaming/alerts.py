@@ -11,15 +11,13 @@ from airloom.functions.topics import PREFIX, analytics_topic, series_fields, ser
 from airloom.operators.lookups import last_rows, trailing
 from airloom.operators.messages import alert_text, on_topic
 from airloom.operators.parsing import parse_payloads
-from airloom.operators.sequences import consecutive_pairs, mark_hits
+from airloom.operators.sequences import PAIR_COLUMNS, PAIR_WITHIN_S, consecutive_pairs, mark_hits
 from airloom.operators.timeline import Fold, Timeline, following
-from airloom.sources.broker import RECORD_ID, publish
+from airloom.sources.broker import RECORD_ID
 from airloom.sources.sinks import write_console
 from airloom.streaming.job import REPLAY, StreamJob, StreamOptions
 from airloom.streaming.ordered import Turn, in_event_order
-from airloom.streaming.records import RECORD_ORDER, archived_records, readings_of, without_copies
-
-PAIR_WITHIN_S = 10.0
+from airloom.streaming.records import RECORD_ORDER, subscribed_records, readings_of, without_copies
 
 ALERTS = "alerts"
 ALERTS_SCHEMA = (
@@ -44,19 +42,11 @@ def add_occupancy_alerts(
         recent = known.where(shifted("ts", within_s) > turn.until)
         turn.remember("open_hits", last_rows(recent, ["device_id"], RECORD_ORDER).where("hit"))
         pairs = consecutive_pairs(Timeline.of(known, ["device_id"], RECORD_ORDER), within_s)
-        alerts = pairs.select(
-            *RECORD_ID,
-            "device_id",
-            F.col("ts").alias("first_ts"),
-            F.col("second.ts").alias("second_ts"),
-            F.col("value").alias("first_value"),
-            F.col("second.value").alias("second_value"),
-        ).withColumn("alert", alert_text())
-        if console or job.options.publish_to:
+        alerts = pairs.select(*RECORD_ID, "device_id", *PAIR_COLUMNS, alert_text().alias("alert"))
+        if console or job.options.servers:
             alerts = turn.stage("alerts", alerts)
         job.write_batch(ALERTS, alerts, turn.batch_id)
-        if job.options.publish_to:
-            publish(alert_messages(alerts, alert_topic), job.options.publish_to)
+        job.publish(alert_messages(alerts, alert_topic))
         if console:
             write_console(alerts, "alert")
 
@@ -84,7 +74,7 @@ def occupancy_alert_job(
     ``console`` also prints them. Payloads that are no number go to ``quarantine``.
     """
     job = StreamJob(spark, "occupancy_alerts", options)
-    readings = readings_of(job, archived_records(job, data_dir, series_pattern(prefix)))
+    readings = readings_of(job, subscribed_records(job, data_dir, series_pattern(prefix)))
     topic = analytics_topic(ALERTS, prefix)
     add_occupancy_alerts(job, readings, topic, hit_limit, within_s, console)
     job.run()
@@ -105,7 +95,7 @@ def stream_occupancy_sessions(
     A lone hit is no visit.
     """
     job = StreamJob(spark, "occupancy_sessions", options)
-    readings = parse_payloads(archived_records(job, data_dir, series_pattern(prefix)))
+    readings = parse_payloads(subscribed_records(job, data_dir, series_pattern(prefix)))
     hits = job.with_event_time(readings, keep=is_hit(hit_limit)).drop("sensor", "metric")
     visits = (
         without_copies(hits)
@@ -139,7 +129,7 @@ def stream_occupied_high_co2(
     Writes ``warnings``, with the number of hits in that span and the time of the last.
     """
     job = StreamJob(spark, "occupied_high_co2", options)
-    readings = parse_payloads(archived_records(job, data_dir, series_pattern(prefix)))
+    readings = parse_payloads(subscribed_records(job, data_dir, series_pattern(prefix)))
     is_high = (F.col("metric") == CO2_METRIC) & (F.col("value") > limit_ppm)
     relevant = mark_hits(readings, hit_limit).where(F.col("hit") | is_high).drop("sensor", "metric")
     folds = {"n_hits": (F.lit(1), Fold.SUM), "last_hit_ts": (F.col("ts"), Fold.MAX)}
@@ -175,7 +165,7 @@ def stream_silence_alerts(
     """
     job = StreamJob(spark, "silence_alerts", options)
     device = series_fields(F.col("topic"))["device_id"].alias("device_id")
-    signs_of_life = archived_records(job, data_dir, series_pattern(prefix)).select(device, "ts")
+    signs_of_life = subscribed_records(job, data_dir, series_pattern(prefix)).select(device, "ts")
 
     def report_silences(turn: Turn) -> None:
         known = turn.with_recalled("last_seen", turn.rows)

@@ -28,7 +28,7 @@ from airloom.sources.tables import finite_readings
 from airloom.streaming.job import REPLAY, StreamJob, StreamOptions
 from airloom.streaming.landing import keep_latest
 from airloom.streaming.ordered import Turn, in_event_order
-from airloom.streaming.records import TOPIC_ORDER, archived_records, readings_of
+from airloom.streaming.records import TOPIC_ORDER, subscribed_records, readings_of
 
 BOARD_MESSAGES = "board_messages"
 BOARD_MESSAGES_SCHEMA = (
@@ -100,7 +100,7 @@ def light_co2_consumer_job(
     would mean millions of tiny files. Payloads that are no number go to ``quarantine``.
     """
     job = StreamJob(spark, "light_co2_consumer", options)
-    records = archived_records(job, data_dir, exact_series_pattern(LIGHT, CO2, prefix=prefix))
+    records = subscribed_records(job, data_dir, exact_series_pattern(LIGHT, CO2, prefix=prefix))
     add_light_co2_consumer(job, readings_of(job, records), prefix, span_s, gap_s, limit_ppm)
     job.run()
     return job.read(BOARD_MESSAGES, BOARD_MESSAGES_SCHEMA)
@@ -120,7 +120,7 @@ def warm_start_co2_flags(
     The history is read only on the very first start.
     """
     job = StreamJob(spark, "warm_start_flags", options)
-    records = archived_records(job, data_dir, exact_series_pattern(CO2, prefix=prefix))
+    records = subscribed_records(job, data_dir, exact_series_pattern(CO2, prefix=prefix))
     readings = parse_payloads(records).select(*_BOARD, *TOPIC_ORDER, "value")
     is_new = F.col("is_new")
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from typing import Literal, get_args
 
@@ -13,16 +13,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from airloom.functions.times import interval
-from airloom.functions.topics import folder_name
 from airloom.sources import broker
 from airloom.sources.folders import Folder, cached, output_folder
-from airloom.sources.sinks import read_written, replace_partitions
+from airloom.sources.sinks import read_written, replace_partitions, write_routed
 from airloom.sources.tables import stream_table
 
 Mode = Literal["live", "catch_up", "drain"]
 
 BATCH = "batch"
-ROUTE = "route"
 
 # 9999-12-31T00:00:00Z, the time of the marker that tells a job that its input has ended.
 END_OF_TIME_US = 253_402_214_400_000_000
@@ -61,7 +59,9 @@ class StreamOptions:
         lateness_s: How far behind the newest event time a row may arrive and still count.
         files_per_batch: Limits a micro-batch. Without it a backlog is one batch, and none of it late.
         trigger_s: The interval between micro-batches in ``live`` mode.
-        publish_to: Log broker servers to which messages are also sent.
+        servers: The live log broker, as ``host:port``. Jobs that read its records then subscribe
+            there instead of reading the archive, and jobs that send it messages publish them.
+        starting_offsets: Where a first subscription starts: ``latest`` or ``earliest``.
     """
 
     out_dir: str | None = None
@@ -70,7 +70,8 @@ class StreamOptions:
     lateness_s: float = 30.0
     files_per_batch: int | None = None
     trigger_s: float = 10.0
-    publish_to: str | None = None
+    servers: str | None = None
+    starting_offsets: str = "latest"
 
     def __post_init__(self) -> None:
         if self.mode not in get_args(Mode):
@@ -136,21 +137,16 @@ class StreamJob:
     def send(
         self, table: str, messages: DataFrame, batch_id: int, family: Column | None = None
     ) -> None:
-        """Write messages to one folder per topic, and publish them if the job has a broker.
-
-        Where every board has its own topics, ``family`` names one folder for all of a kind.
-        """
-        if family is None:
-            # A fleet-wide topic has one message per window, few enough for one task and one file.
-            routed = messages.withColumn(ROUTE, folder_name(F.col("topic"))).repartition(ROUTE)
-        else:
-            routed = messages.withColumn(ROUTE, folder_name(family))
-        if not self.options.publish_to:
-            self.write_batch(table, routed, batch_id, ROUTE)
-            return
-        with cached(routed):
-            self.write_batch(table, routed, batch_id, ROUTE)
-            broker.publish(routed, self.options.publish_to)
+        """Write a micro-batch's messages with ``write_routed``; on a live broker, publish too."""
+        numbered = messages.withColumn(BATCH, F.lit(batch_id))
+        with cached(numbered) if self.options.servers else nullcontext():
+            write_routed(numbered, self.path(table), BATCH, family=family)
+            self.publish(numbered)
+
+    def publish(self, messages: DataFrame) -> None:
+        """Send messages to the live broker, if the job has one."""
+        if self.options.servers:
+            broker.publish(messages, self.options.servers)
 
     def path(self, table: str) -> str:
         """Where one of the job's tables lies."""

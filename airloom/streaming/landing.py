@@ -12,11 +12,11 @@ from airloom.functions.times import utc_date
 from airloom.functions.topics import PREFIX, series_pattern
 from airloom.operators.lookups import last_rows
 from airloom.operators.parsing import READING_COLUMNS, parse_payloads, unreadable_payloads
-from airloom.sources.broker import RECORD_ID, read_topic_pattern, read_topics
+from airloom.sources.broker import RECORD_ID, read_topic_pattern
 from airloom.sources.folders import Folder
 from airloom.sources.upserts import UpsertTable
 from airloom.streaming.job import BATCH, REPLAY, StreamJob, StreamOptions
-from airloom.streaming.records import RECORD_ORDER, archived_records
+from airloom.streaming.records import RECORD_ORDER, subscribed_records
 
 _DATE = "reading_date"
 
@@ -81,11 +81,8 @@ def ingest_readings_job(
     if topics and pattern:
         raise ValueError("give either a topic pattern or a list of topics, not both")
     job = StreamJob(spark, "ingest_readings", options)
-    records = archived_records(job, data_dir, series_pattern(prefix))
-    if topics:
-        records = read_topics(records, topics)
-    if pattern:
-        records = read_topic_pattern(records, pattern)
+    subscribed = subscribed_records(job, data_dir, topics or pattern or series_pattern(prefix))
+    records = read_topic_pattern(subscribed, series_pattern(prefix))
     readings = parse_payloads(records).select(*RECORD_ID, *READING_COLUMNS)
     land_once(job, "readings", readings)
     land_once(job, "quarantine", unreadable_payloads(records))
@@ -101,7 +98,7 @@ def latest_value_upsert(
     An older reading that arrives later replaces nothing, and neither does a bad payload.
     """
     job = StreamJob(spark, "latest_values", options)
-    readings = parse_payloads(archived_records(job, data_dir, series_pattern(prefix)))
+    readings = parse_payloads(subscribed_records(job, data_dir, series_pattern(prefix)))
     latest = keep_latest(job, "latest_values", readings, SERIES_KEY, RECORD_ORDER)
     job.run()
     return latest.read().select(*READING_COLUMNS)

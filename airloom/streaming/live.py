@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +15,10 @@ from airloom.functions.topics import (
     exact_series_pattern,
     series_pattern,
 )
-from airloom.sources import broker
+from airloom.sources.broker import read_topic_pattern
 from airloom.streaming import alerts, control, windowed
 from airloom.streaming.job import REPLAY, StreamJob, StreamOptions
-from airloom.streaming.records import archived_records, readings_of
+from airloom.streaming.records import subscribed_records, readings_of
 
 
 def live_broker_job(
@@ -27,33 +26,23 @@ def live_broker_job(
     data_dir: str,
     options: StreamOptions = REPLAY,
     *,
-    servers: str | None = None,
-    starting_offsets: str = "latest",
     prefix: str = PREFIX,
     publisher_id: str = PUBLISHER_ID,
 ) -> DataFrame:
     """Run window statistics, occupancy alerts and the light and CO2 consumer on the log broker.
 
-    With ``servers`` it subscribes there to all series topics and publishes its results back; its
-    own topics are left out of the subscription. Without, it makes a dry run over the archive in
-    ``data_dir``. Event time follows the newest record, so idle partitions hold nothing up. Returns
-    every message sent so far.
+    With ``servers`` in the options it subscribes there to all series topics, which leaves out its
+    own, and publishes its results back. Without, it makes a dry run over the archive. Event time
+    follows the newest record, so idle partitions hold nothing up. Returns every message sent.
     """
-    job = StreamJob(spark, "live_broker", replace(options, publish_to=options.publish_to or servers))
-    pattern = series_pattern(prefix)
-    if servers:
-        records = broker.subscribe(
-            spark, servers, pattern=pattern, starting_offsets=starting_offsets
-        )
-    else:
-        records = archived_records(job, data_dir, pattern)
-    readings = readings_of(job, records)
+    job = StreamJob(spark, "live_broker", options)
+    readings = readings_of(job, subscribed_records(job, data_dir, series_pattern(prefix)))
     light_and_co2 = exact_series_pattern(LIGHT, CO2, prefix=prefix)
     alert_topic = analytics_topic(alerts.ALERTS, prefix, publisher_id)
 
     windowed.add_window_stats(job, readings, prefix, publisher_id)
     alerts.add_occupancy_alerts(job, readings, alert_topic)
-    control.add_light_co2_consumer(job, broker.read_topic_pattern(readings, light_and_co2), prefix)
+    control.add_light_co2_consumer(job, read_topic_pattern(readings, light_and_co2), prefix)
     job.run()
 
     def sent(source: str, messages: DataFrame, ts: str) -> DataFrame:

@@ -7,15 +7,15 @@ the rows that no on-time row can precede any more, and keeps what it must know a
 as each board's last flag, in small tables beside the checkpoint. Live results and backfills thus
 come from the same code.
 
-A micro-batch reads only its predecessor's tables and writes only its own, so repeating it after a
-stop gives the same outcome.
+A micro-batch reads only what earlier ones wrote and writes only folders of its own, so repeating it
+after a stop gives the same outcome.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Callable
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,10 +30,23 @@ _START_OF_TIME_US = -62_135_596_800_000_000
 
 @dataclass(frozen=True)
 class _Clock:
-    """The newest event time seen, and the time before which all rows have been handed out."""
+    """How far event time has come.
+
+    All rows before ``settled_us`` have had their turn. ``waiting`` names the folders of arrivals
+    that also hold later rows, with the newest time in each.
+    """
 
     newest_us: int = _START_OF_TIME_US
     settled_us: int = _START_OF_TIME_US
+    waiting: dict[str, int] = field(default_factory=dict)
+
+    def after(self, folder: str, newest_us: int, has_ended: bool, lateness_s: float) -> _Clock:
+        """The clock once the rows in ``folder`` have arrived."""
+        reached_us = END_OF_TIME_US if has_ended else newest_us - micros(lateness_s)
+        settled_us = max(self.settled_us, reached_us)
+        arrived = self.waiting | {folder: newest_us}
+        waiting = {name: time_us for name, time_us in arrived.items() if time_us >= settled_us}
+        return _Clock(max(self.newest_us, newest_us), settled_us, waiting)
 
 
 def _at(time_us: int) -> Column:
@@ -63,7 +76,7 @@ class Turn:
 
     def recall(self, name: str, like: DataFrame) -> DataFrame:
         """What the turn before left under ``name``, with the columns of ``like``."""
-        return _left_in(self.earlier_folder, name, like)
+        return like.limit(0) if self.is_first else _read_like(like, f"{self.earlier_folder}/{name}")
 
     def with_recalled(self, name: str, rows: DataFrame) -> DataFrame:
         """``rows`` together with those that the turn before left under ``name``."""
@@ -76,74 +89,74 @@ class Turn:
 
     def stage(self, name: str, rows: DataFrame) -> DataFrame:
         """Compute rows once for several uses. They are discarded together with the turn."""
-        rows.write.parquet(f"{self.own_folder}/{name}", "overwrite")
-        return _left_in(self.own_folder, name, rows)
+        return _store(rows, f"{self.own_folder}/{name}")
 
 
-def _left_in(folder: str | None, name: str, like: DataFrame) -> DataFrame:
-    if folder is None:
-        return like.limit(0)
-    return like.sparkSession.read.schema(like.schema).parquet(f"{folder}/{name}")
+Rule = Callable[[Turn], None]
 
 
-def in_event_order(
-    job: StreamJob,
-    name: str,
-    stream: DataFrame,
-    rule: Callable[[Turn], None],
-    *,
-    drop_copies: bool = False,
-) -> None:
-    """Add a query that calls ``rule`` with one turn after another, in the order of ``ts``.
+def _read_like(like: DataFrame, *paths: str) -> DataFrame:
+    return like.sparkSession.read.schema(like.schema).parquet(*paths)
 
-    Rows that come after their turn are set aside in the table ``<name>_late``.
-    """
-    memory = WorkFolder(job.spark, f"{job.checkpoint_dir}/{name}_memory")
-    ts = F.col("ts")
 
-    def handle(arrivals: DataFrame, batch_id: int) -> None:
-        own, earlier = str(batch_id), str(batch_id - 1)
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path, "overwrite")
+    return _read_like(rows, path)
+
+
+class _TurnTaker:
+    """Handles the micro-batches of one query."""
+
+    def __init__(self, job: StreamJob, name: str, rule: Rule, drop_copies: bool) -> None:
+        self._job = job
+        self._late_table = f"{name}_late"
+        self._rule = rule
+        self._drop_copies = drop_copies
+        self._memory = WorkFolder(job.spark, f"{job.checkpoint_dir}/{name}_memory")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        memory, ts = self._memory, F.col("ts")
+        inbox, own, earlier = f"arrivals-{batch_id}", f"turn-{batch_id}", f"turn-{batch_id - 1}"
+        before = _Clock(**json.loads(memory.read_text(f"{earlier}/clock")) if batch_id else {})
         own_folder = memory.subfolder(own)
-        earlier_folder = f"{memory.path}/{earlier}" if batch_id else None
-        before = _Clock(**json.loads(memory.read_text(f"{earlier}/clock"))) if batch_id else _Clock()
-        since = _at(before.settled_us)
-
-        waiting = _left_in(earlier_folder, "pending", arrivals).where(ts >= since)
-        pending = arrivals.unionByName(waiting)
-        (pending.distinct() if drop_copies else pending).write.parquet(
-            f"{own_folder}/pending", "overwrite"
-        )
-        pending = job.spark.read.schema(arrivals.schema).parquet(f"{own_folder}/pending")
-
-        clock, any_late = _advance(before, pending, job.options.lateness_s)
+
+        arrivals = _store(batch.distinct() if self._drop_copies else batch, memory.subfolder(inbox))
+        newest_us, has_ended, any_late = _overview(arrivals, before)
+        clock = before.after(inbox, newest_us, has_ended, self._job.options.lateness_s)
+        since, until = _at(before.settled_us), _at(clock.settled_us)
         if any_late:
-            job.write_batch(f"{name}_late", pending.where(ts < since), batch_id)
+            self._job.write_batch(self._late_table, arrivals.where(ts < since), batch_id)
+
         if before.settled_us < END_OF_TIME_US:
-            until = _at(clock.settled_us)
-            turn = Turn(
-                batch_id=batch_id,
-                rows=pending.where((ts >= since) & (ts < until)),
-                since=since,
-                until=until,
-                newest=_at(clock.newest_us),
-                is_last=clock.settled_us == END_OF_TIME_US,
-                own_folder=own_folder,
-                earlier_folder=earlier_folder,
+            inboxes = [f"{memory.path}/{name}" for name in (*before.waiting, inbox)]
+            due = _read_like(arrivals, *inboxes).where((ts >= since) & (ts < until))
+            if before.waiting:
+                due = _store(due.distinct() if self._drop_copies else due, f"{own_folder}/due")
+            earlier_folder = f"{memory.path}/{earlier}" if batch_id else None
+            newest = _at(clock.newest_us)
+            self._rule(
+                Turn(batch_id, due, since, until, newest, has_ended, own_folder, earlier_folder)
             )
-            rule(turn)
-        memory.write_text(f"{own}/clock", json.dumps(asdict(clock)))
-        memory.discard_own(keep={own, earlier})
 
-    job.each_batch(name, job.with_end_marker(stream), handle)
+        memory.write_text(f"{own}/clock", json.dumps(asdict(clock)))
+        memory.discard_own(keep={own, earlier, inbox, *before.waiting})
 
 
-def _advance(before: _Clock, pending: DataFrame, lateness_s: float) -> tuple[_Clock, bool]:
-    """The clock after these rows, and whether any of them came too late."""
+def _overview(arrivals: DataFrame, before: _Clock) -> tuple[int, bool, bool]:
+    """The newest event time, whether the input has ended, and whether any row came too late."""
     at = F.unix_micros("ts")
-    newest_us, has_ended, any_late = pending.agg(
-        F.greatest(F.max(F.when(at < END_OF_TIME_US, at)), F.lit(before.newest_us)),
-        F.bool_or(at == END_OF_TIME_US),
-        F.bool_or(at < before.settled_us),
+    return arrivals.agg(
+        F.coalesce(F.max(F.when(at < END_OF_TIME_US, at)), F.lit(_START_OF_TIME_US)),
+        F.count_if(at == END_OF_TIME_US) > 0,
+        F.count_if(at < before.settled_us) > 0,
     ).first()
-    settled_us = END_OF_TIME_US if has_ended else newest_us - micros(lateness_s)
-    return _Clock(newest_us, max(settled_us, before.settled_us)), bool(any_late)
+
+
+def in_event_order(
+    job: StreamJob, name: str, stream: DataFrame, rule: Rule, *, drop_copies: bool = False
+) -> None:
+    """Add a query that calls ``rule`` with one turn after another, in the order of ``ts``.
+
+    Rows that come after their turn are set aside in the table ``<name>_late``.
+    """
+    job.each_batch(name, job.with_end_marker(stream), _TurnTaker(job, name, rule, drop_copies))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from airloom.operators.parsing import parse_payloads, unreadable_payloads
-from airloom.sources.broker import read_topic_pattern
+from airloom.sources.broker import read_topic_pattern, read_topics, subscribe
 from airloom.streaming.job import StreamJob
 
 # Records of equal time are ordered by their place in the log.
@@ -13,9 +15,12 @@ RECORD_ORDER = ("ts", "offset_no", "topic", "partition_no")
 TOPIC_ORDER = ("ts", "offset_no", "partition_no")
 
 
-def archived_records(job: StreamJob, data_dir: str, pattern: str) -> DataFrame:
-    """The archive as a stream, as a subscription to ``pattern`` would deliver it."""
-    return read_topic_pattern(job.source(data_dir, "kafka_records"), pattern)
+def subscribed_records(job: StreamJob, data_dir: str, topics: str | Sequence[str]) -> DataFrame:
+    """The records of a topic pattern or a list of topics: live, or replayed from the archive."""
+    if job.options.servers:
+        return subscribe(job.spark, job.options.servers, topics, job.options.starting_offsets)
+    select = read_topic_pattern if isinstance(topics, str) else read_topics
+    return select(job.source(data_dir, "kafka_records"), topics)
 
 
 def readings_of(job: StreamJob, records: DataFrame) -> DataFrame:

@@ -40,6 +40,9 @@ def mqtt_kafka_bridge(
     refused = bridged.where(F.col("error").isNotNull()).drop("kafka_topic")
     job.append("messages", accepted)
     job.append("quarantine", refused)
+    if options.servers:
+        records = accepted.withColumnRenamed("kafka_topic", "topic")
+        job.each_batch("publish", records, lambda batch, _: job.publish(batch))
     job.run()
     both = job.read("messages", accepted.schema).unionByName(
         job.read("quarantine", refused.schema), allowMissingColumns=True

@@ -12,10 +12,10 @@ from airloom.functions.numbers import is_finite
 from airloom.functions.series import CO2_METRIC, LIGHT, is_series
 from airloom.functions.sketches import count_of, distinct_sketch, quantiles
 from airloom.functions.times import shifted
-from airloom.functions.topics import PREFIX, PUBLISHER_ID, analytics_topic, series_pattern
+from airloom.functions.topics import PREFIX, PUBLISHER_ID, series_pattern
 from airloom.operators import decoding, parsing
 from airloom.operators.lookups import TRAILING_SPAN_S, with_trailing_mean
-from airloom.operators.messages import on_topic, stats_csv, stats_to_rows
+from airloom.operators.messages import CSV_TOPIC, csv_messages, stats_to_rows
 from airloom.operators.windows import (
     FIVE_MINUTES,
     POOLED,
@@ -29,7 +29,7 @@ from airloom.sources.broker import RECORD_ID
 from airloom.sources.tables import read_table
 from airloom.streaming.job import REPLAY, StreamJob, StreamOptions
 from airloom.streaming.ordered import Turn, in_event_order
-from airloom.streaming.records import archived_records, readings_of, without_copies
+from airloom.streaming.records import subscribed_records, readings_of, without_copies
 
 STAT_MESSAGES = "stat_messages"
 STAT_MESSAGES_SCHEMA = (
@@ -60,7 +60,7 @@ def window_stats_job(
     ``stat_messages``. Payloads that are no number go to ``quarantine``.
     """
     job = StreamJob(spark, "window_stats", options)
-    records = archived_records(job, data_dir, series_pattern(prefix))
+    records = subscribed_records(job, data_dir, series_pattern(prefix))
     add_window_stats(job, readings_of(job, records), prefix, publisher_id)
     job.run()
     return job.read(STAT_MESSAGES, STAT_MESSAGES_SCHEMA)
@@ -71,19 +71,24 @@ def short_window_csv_job(
     data_dir: str,
     options: StreamOptions = REPLAY,
     *,
-    topic: str = analytics_topic("output"),
+    topic: str = CSV_TOPIC,
+    prefix: str = PREFIX,
 ) -> DataFrame:
     """Publish 30-second statistics of text lines every 10 seconds, as CSV on one topic.
 
     A late line still counts in those of its windows that are open. Writes ``messages``; bad lines
-    go to ``quarantine`` with the check they failed.
+    go to ``quarantine`` with the check they failed. On a live broker, the lines are made from the
+    records of the series topics under ``prefix``.
     """
     job = StreamJob(spark, "short_window_csv", options)
-    lines = job.source(data_dir, "envelope_lines")
+    if options.servers:
+        records = subscribed_records(job, data_dir, series_pattern(prefix))
+        lines = records.select(parsing.envelope_line().alias("line"))
+    else:
+        lines = job.source(data_dir, "envelope_lines")
     job.append("quarantine", parsing.bad_lines(lines))
     readings = job.with_event_time(parsing.good_lines(lines).select(*POOLED, "ts", "value"))
-    stats = sliding_stats(readings, THIRTY_SECONDS).drop("n", "sum_value")
-    messages = on_topic(stats, topic).withColumn("payload", stats_csv())
+    messages = csv_messages(sliding_stats(readings, THIRTY_SECONDS), topic)
     job.each_batch("messages", messages, partial(job.send, "messages"))
     job.run()
     return job.read("messages", messages.schema)
@@ -97,7 +102,7 @@ def stream_approx_co2_spread(
     Writes ``spread`` with the median, the 95th percentile and the number of reporting boards.
     """
     job = StreamJob(spark, "co2_spread", options)
-    readings = parsing.parse_payloads(archived_records(job, data_dir, series_pattern(prefix)))
+    readings = parsing.parse_payloads(subscribed_records(job, data_dir, series_pattern(prefix)))
     co2 = job.with_event_time(readings.where(F.col("metric") == CO2_METRIC).drop(*POOLED))
     spread = (
         without_copies(co2)

@@ -82,15 +82,18 @@ def test_a_crash_between_writing_and_committing_repeats_nothing(spark, data, out
     for start in range(0, len(rows), 600):
         data.add("kafka_records", rows[start : start + 600])
     options = StreamOptions(out, mode="drain", lateness_s=MAX_DELAY_S, files_per_batch=1)
-    write_batch = StreamJob.write_batch
+    each_batch = StreamJob.each_batch
 
-    def write_then_crash(job, table, rows, batch_id, *partition_by):
-        write_batch(job, table, rows, batch_id, *partition_by)
-        if batch_id == 1:
-            raise OSError("power cut")
+    def each_batch_until_crash(job, query, stream, handle):
+        def handle_then_crash(batch, batch_id):
+            handle(batch, batch_id)
+            if batch_id == 1:
+                raise OSError("power cut")
+
+        each_batch(job, query, stream, handle_then_crash)
 
     with monkeypatch.context() as patch:
-        patch.setattr(StreamJob, "write_batch", write_then_crash)
+        patch.setattr(StreamJob, "each_batch", each_batch_until_crash)
         with pytest.raises(StreamingQueryException, match="power cut"):
             JOBS[name](spark, data.path, options)
     assert not spark.streams.active
@@ -292,8 +295,9 @@ def test_a_run_keeps_only_the_memory_of_its_last_two_batches(spark, data, out, c
         data.add("sensor_readings", series([(200 * seq, 1.0)], LIGHT, seq=seq))
     windowed.stream_trailing_mean(spark, data.path, replace(catch_up, files_per_batch=1))
     memory = Path(out, "checkpoints", "trailing_mean", "means_memory")
-    assert sorted(path.name for path in memory.iterdir()) == ["2", "3"]
-    assert rows_of(spark.read.parquet(str(memory / "3" / "recent")), "ts") == [(400,)]
+    kept = sorted(path.name for path in memory.iterdir())
+    assert kept == ["arrivals-2", "arrivals-3", "turn-2", "turn-3"]
+    assert rows_of(spark.read.parquet(str(memory / "turn-3" / "recent")), "ts") == [(400,)]
 
 
 def test_a_missing_table_is_not_taken_for_an_empty_stream(spark, tmp_path):
@@ -305,3 +309,20 @@ def test_a_missing_table_is_not_taken_for_an_empty_stream(spark, tmp_path):
 def test_bad_options_are_refused(wrong):
     with pytest.raises(ValueError):
         StreamOptions(**wrong)
+
+
+STARTS_AT_EPOCH = pytest.mark.xfail(reason="Spark's own watermark starts in 1970", strict=True)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "occupancy_alert_job",
+        pytest.param("window_stats_job", marks=STARTS_AT_EPOCH),
+        pytest.param("stream_occupancy_sessions", marks=STARTS_AT_EPOCH),
+    ],
+)
+def test_a_board_whose_clock_was_never_set_is_not_late(spark, data, name):
+    epoch = -aware(0).timestamp()
+    data.add("kafka_records", topic_records([(epoch + s, 9) for s in (-900, -1, 0, 1)], PROXIMITY_TOPIC))
+    assert assert_matches_definition(JOBS[name](spark, data.path), name, data.path) > 0
