@@ -64,7 +64,10 @@ def build_parser() -> argparse.ArgumentParser:
         )
         command.add_argument("data_dir", help="the folder of the input tables")
         command.add_argument("--cores", type=int, help="run on this machine with so many threads")
-        command.add_argument("--save", help="write the result to this new folder, not to the screen")
+        command.add_argument("--save", help="write the whole result to this new Parquet folder")
+        command.add_argument(
+            "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+        )
         _add_options(command, job)
     return parser
 
@@ -76,7 +79,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     if "options" in inspect.signature(JOBS[name]).parameters:
         fields = inspect.signature(StreamOptions).parameters
         arguments["options"] = StreamOptions(**{field: arguments.pop(field) for field in fields})
-    result = JOBS[name](get_session(f"airloom {name}", cores), **arguments)
+    settings = dict(setting.split("=", 1) for setting in arguments.pop("conf"))
+    result = JOBS[name](get_session(f"airloom {name}", cores, settings), **arguments)
     if save:
         result.write.parquet(save)
     else:

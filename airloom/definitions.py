@@ -1,8 +1,8 @@
 """Plain SQL statements of what the jobs compute, in DuckDB's dialect.
 
 They make no attempt to scale, which keeps them short enough to check by eye, and the tests compare
-each job with its statement. A statement lies in the ``sql`` folder of its job's package and pulls in
-others as ``${name}``. All of them give times as UTC without a zone.
+each job with its statement. A statement lies in the ``sql`` folder of its job's package and pulls
+in others as ``${name}``. All of them give times as UTC without a zone.
 """
 
 from __future__ import annotations

@@ -133,7 +133,7 @@ def scd41_checksum_fails(scd: Column) -> Column:
 
 
 def ready_poll(polls: Column) -> Column:
-    """The position, from 1, of the first reply that says "data ready"; null if none came in time."""
+    """The position, from 1, of the first reply that says "data ready"; null without one."""
     return F.coalesce(
         *[
             F.when(_unsigned(F.get(polls, index), 1).bitwiseAND(0x07) != 0, index + 1)

@@ -35,7 +35,7 @@ def topic_name(*fields: Column | str, separator: str = LOG_SEPARATOR) -> Column:
 
 
 def analytics_topic(ending: str, prefix: str = PREFIX, publisher_id: str = PUBLISHER_ID) -> str:
-    """The log topic of a fleet-wide result. It bears the publisher's id, whichever boards reported."""
+    """The log topic of a fleet-wide result. It bears the publisher's id, not a board's."""
     return LOG_SEPARATOR.join((prefix, SENSORS, publisher_id, STATISTICS_FIELD, ending))
 
 

@@ -67,7 +67,7 @@ def lux_factor_fit(
 
 
 def fleet_pressure_offsets(spark: SparkSession, data_dir: str, *, ridge: float = 0.01) -> DataFrame:
-    """Separate each board's own pressure offset from the weather, though they run at different hours.
+    """Separate each board's own pressure offset from the weather, whatever hours it runs.
 
     Hourly medians are modelled as a level for the hour plus an offset for the board. ``typical_pa``
     is what the board reads in average weather.
@@ -77,8 +77,8 @@ def fleet_pressure_offsets(spark: SparkSession, data_dir: str, *, ridge: float =
         .where(F.col("value").between(*PRESSURE_RANGE_PA))
         .select("seq", "device_id", slot_number("ts", HOUR_S).alias("hour"), "value")
     )
-    cells = sorted_groups(readings, ["device_id", "hour"], "value", "seq").agg(exact_median("value"))
-    offsets = fit_offsets(cells.toDF("unit", "period", "value"), ridge)
+    hours = sorted_groups(readings, ["device_id", "hour"], "value", "seq")
+    offsets = fit_offsets(hours.agg(exact_median("value")).toDF("unit", "period", "value"), ridge)
     return offsets.toDF("device_id", "n_hours", "offset_pa", "typical_pa")
 
 

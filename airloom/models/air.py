@@ -81,7 +81,7 @@ def co2_forecast(
     *,
     train_until: datetime = TRAIN_UNTIL,
 ) -> DataFrame:
-    """Predict each board's mean CO2 in the next five minutes, for every slot from ``train_until`` on.
+    """Predict each board's mean CO2 in the next five minutes, from ``train_until`` on.
 
     One robust linear model for the fleet predicts the change. It is saved in ``model``, and later
     runs on the same folder forecast without training.

@@ -29,7 +29,8 @@ def _board_models(snapshots: DataFrame, ridge: float, min_snapshots: int) -> Dat
     models = snapshots.groupBy("device_id").agg(F.count("*").alias("n"), *means, *covariances)
     models = models.where(F.col("n") >= min_snapshots)
     for row, column in _LOWER_TRIANGLE:
-        rest = _factor(row, column) - sum(_factor(row, k) * _factor(column, k) for k in range(column))
+        explained = sum(_factor(row, k) * _factor(column, k) for k in range(column))
+        rest = _factor(row, column) - explained
         if row == column:
             # Only rounding could take a pivot below the ridge.
             entry = F.sqrt(F.greatest(rest, F.lit(0.0)) + ridge)
@@ -59,6 +60,5 @@ def snapshot_anomaly_scores(
         surprise = (F.col(name) - F.col(f"mean_{name}") - explained) / _factor(row, row)
         scored = scored.withColumn(f"surprise_{row}", surprise)
     score = sum(F.col(f"surprise_{row}") ** 2 for row in range(_SIZE))
-    return scored.select(
-        "snapshot_id", "device_id", "ts", score.alias("score"), (score > threshold).alias("anomalous")
-    )
+    anomalous = (score > threshold).alias("anomalous")
+    return scored.select("snapshot_id", "device_id", "ts", score.alias("score"), anomalous)

@@ -2,7 +2,7 @@
 
 Nobody has labelled failures, and even sound chips show each symptom now and then. So the fleet
 teaches the model: for each symptom, the boards' counts are fitted as a mixture of a healthy and a
-failing rate. A few events on a board with little data then weigh less than many on a well-known one.
+failing rate. A few events on a board with little data then weigh less than many on a busy one.
 """
 
 from __future__ import annotations
@@ -61,21 +61,24 @@ def _snapshot_symptoms(snapshots: DataFrame) -> DataFrame:
         in_range_or_null(name, ROOM_TEMPERATURE_RANGE_C)
         for name in ("scd_temperature", "dps_temperature")
     )
-    values = F.struct(*[finite_or_null(F.col(name).cast("double")).alias(name) for name in _SPIKE_SIZES])
+    values = [finite_or_null(F.col(name).cast("double")).alias(name) for name in _SPIKE_SIZES]
     cycles = checkpoint(
         snapshots.select(
             "snapshot_id",
             "device_id",
             "ts",
-            values.alias("now"),
+            F.struct(*values).alias("now"),
             (scd - dps).alias("gap"),
-            _any([all_finite(*CYCLE_SERIES)]).alias("complete"),
+            all_finite(*CYCLE_SERIES).eqNullSafe(True).alias("complete"),
         )
     )
     (usual_gap,) = cycles.agg(F.percentile_approx("gap", 0.5)).first()
     timeline = Timeline.of(cycles, ["device_id"], ["ts", "snapshot_id"])
     now, before, after = F.col("now"), F.col("before"), F.col("after")
 
+    def is_frozen(name: str) -> Column:
+        return (before[name] == now[name]) & (now[name] == after[name])
+
     def is_spike(name: str, size: float) -> Column:
         up, down = now[name] - before[name], now[name] - after[name]
         return ((up > size) & (down > size)) | ((up < -size) & (down < -size))
@@ -83,7 +86,7 @@ def _snapshot_symptoms(snapshots: DataFrame) -> DataFrame:
     return _tally(
         timeline.scan(before=previous("now"), after=following("now")).to_frame(),
         drift=F.abs(F.col("gap") - F.lit(usual_gap)) > _DRIFT_C,
-        frozen=_any((before[name] == now[name]) & (now[name] == after[name]) for name in _SPIKE_SIZES),
+        frozen=_any(map(is_frozen, _SPIKE_SIZES)),
         spike=_any(is_spike(name, size) for name, size in _SPIKE_SIZES.items()),
         dropout=~F.col("complete"),
     )
@@ -99,7 +102,7 @@ def sensor_fault_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``fault_score`` is the share of a board's data that service is expected to save: each symptom's
     excess over the healthy rate, weighted by the probability that it marks a failing chip.
-    ``main_symptom`` contributes most, with ``fault_probability``. Each symptom's rate is listed too.
+    ``main_symptom`` contributes most, with ``fault_probability``. All rates are listed too.
     """
     snapshots = distinct_snapshots(spark, data_dir, *CYCLE_SERIES)
     frames = read_table(spark, data_dir, "sensor_frames")

@@ -54,7 +54,8 @@ def load_or_fit(spark: SparkSession, path: str, fit: Callable[[], LinearModel])
 def _fit(estimator, rows: DataFrame, features: Sequence[str]) -> LinearModel:
     assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
     fitted = estimator.fit(assembled)
-    return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.tolist(), strict=True)))
+    weights = dict(zip(features, fitted.coefficients.tolist(), strict=True))
+    return LinearModel(fitted.intercept, weights)
 
 
 def fit_logistic(rows: DataFrame, features: Sequence[str], label: str) -> LinearModel:

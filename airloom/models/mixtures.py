@@ -46,7 +46,8 @@ def _fit(histogram: pd.DataFrame) -> Mixture:
         failing_rate = max(share(failing, events, checks), healthy_rate)
         mixture = Mixture(healthy_rate, failing_rate, share(np.ones(len(units)), failing, 1))
         prior, per_event, per_clean = mixture.log_odds()
-        failing = (1 + np.tanh((prior + per_event * events + per_clean * (checks - events)) / 2)) / 2
+        log_odds = prior + per_event * events + per_clean * (checks - events)
+        failing = (1 + np.tanh(log_odds / 2)) / 2
     return mixture
 
 

@@ -40,8 +40,9 @@ def _with_recent_past(snapshots: DataFrame) -> DataFrame:
         "co2_count": (F.col("co2").isNotNull().cast("int"), Fold.SUM),
         "brightest": (F.col("log_lux"), Fold.MAX),
     }
-    strictly_earlier = present.withColumn("ts", shifted("ts", 1e-6))
-    return trailing(present, strictly_earlier, ["device_id"], _MEMORY_S, folds, row_id="snapshot_id")
+    # The shift keeps a snapshot, and others of the same instant, out of its own past.
+    past = present.withColumn("ts", shifted("ts", 1e-6))
+    return trailing(present, past, ["device_id"], _MEMORY_S, folds, row_id="snapshot_id")
 
 
 def _features() -> dict[str, Column]:
@@ -52,7 +53,7 @@ def _features() -> dict[str, Column]:
         "hit_share": F.try_divide("hit_sum", "hit_count"),
         "hit_freshness": F.exp(-since_hit_s / 60),
         "hit_lately": since_hit_s.isNotNull(),
-        "polls_without_hit": F.when(since_hit_s.isNull(), F.least(F.zeroifnull("hit_count"), F.lit(10))),
+        "polls_without_hit": F.when(since_hit_s.isNull(), clamp(F.col("hit_count"), 0, 10)),
         "light": F.col("log_lux"),
         "light_unknown": F.col("log_lux").isNull(),
         "dimming": clamp(F.col("brightest") - F.col("log_lux"), -2, 2),
@@ -84,8 +85,8 @@ def occupancy_classifier(
     snapshots = distinct_snapshots(spark, data_dir, "bh_lux", "rpr_lux", "rpr_proximity", "scd_co2")
     labels = _agreed_labels(read_table(spark, data_dir, "occupancy_labels"))
     features, described_by = _features(), ["snapshot_id", "device_id", "ts", "actual"]
-    described = _with_recent_past(snapshots).withColumns(features).join(labels, "snapshot_id", "left")
-    examples = stage(described.select(*described_by, *features))
+    labelled = _with_recent_past(snapshots).join(labels, "snapshot_id", "left")
+    examples = stage(labelled.withColumns(features).select(*described_by, *features))
 
     def fit() -> LinearModel:
         training = examples.where((F.col("ts") < train_until) & F.col("actual").isNotNull())

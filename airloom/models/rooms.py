@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from airloom.functions.numbers import all_finite
 from airloom.functions.times import MINUTE_S, slot_number
 from airloom.operators.components import connected_components
-from airloom.operators.overlaps import find_overlaps
+from airloom.operators.overlaps import find_links
 from airloom.operators.ranks import exact_median, sorted_groups
 from airloom.sources.folders import checkpoint
 from airloom.sources.tables import distinct_snapshots, read_table
@@ -34,21 +34,20 @@ def colocated_device_groups(
     Two boards are linked if their air matched in ``min_minutes`` different minutes. A group is all
     that chains of links join, and bears its smallest device id.
     """
-    snapshots = read_table(spark, data_dir, "cycle_snapshots").withColumnRenamed("device_id", "node")
+    snapshots = read_table(spark, data_dir, "cycle_snapshots")
+    node = F.col("device_id").alias("node")
     air = [_rounded_down(F.col(name) / step).alias(name) for name, step in _AIR_STEPS.items()]
     mark = F.struct(slot_number("ts", MINUTE_S).alias("occasion"), *air).alias("mark")
-    overlaps = find_overlaps(snapshots.where(all_finite(*_AIR_STEPS)).select("node", mark), min_minutes)
+    marks = snapshots.where(all_finite(*_AIR_STEPS)).select(node, mark)
 
-    components = connected_components(overlaps.links).withColumnRenamed("node", "leader")
-    members = checkpoint(
-        overlaps.degrees()
-        .join(components, "leader", "left")
-        .select("node", "n_links", F.coalesce("component", "leader").alias("component"))
+    degrees, edges = find_links(marks, min_minutes)
+    members = checkpoint(connected_components(edges).join(degrees, "node"))
+    groups = members.groupBy("component").agg(
+        F.min("node").alias("first"), F.count("*").alias("size")
     )
-    groups = members.groupBy("component").agg(F.min("node").alias("first"), F.count("*").alias("size"))
     grouped = members.join(checkpoint(groups), "component")
     return (
-        snapshots.select("node")
+        snapshots.select(node)
         .distinct()
         .join(grouped, "node", "left")
         .select(
@@ -67,7 +66,8 @@ def device_climate_clusters(
 
     Runs k-means on the standardised medians from several starts and keeps the tightest result.
     """
-    snapshots = checkpoint(distinct_snapshots(spark, data_dir, *_CLIMATE).where(all_finite(*_CLIMATE)))
+    snapshots = distinct_snapshots(spark, data_dir, *_CLIMATE)
+    snapshots = checkpoint(snapshots.where(all_finite(*_CLIMATE)))
     quantities = [F.col(name).cast("double").alias(alias) for name, alias in _CLIMATE.items()]
     names = list(_CLIMATE.values())
     values = snapshots.unpivot(["snapshot_id", "device_id"], quantities, "quantity", "value")

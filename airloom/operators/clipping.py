@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -70,7 +70,7 @@ def _clip_long_groups(rows: DataFrame, by: Sequence[str], sigmas: float, passes:
         F.max(value).alias("high"),
     ]
 
-    def is_far(name: str):
+    def is_far(name: str) -> Column:
         return F.abs(F.col(name) - F.col("mean_value")) > sigmas * F.col("stddev_value")
 
     start = rows.groupBy(*by).agg(F.count("*").alias("n"), F.lit(0).alias("n_rounds"), *statistics)

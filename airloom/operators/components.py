@@ -11,7 +11,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airloom.operators.overlaps import both_ways
 from airloom.operators.pieces import max_group_rows
 from airloom.operators.tasks import apply_to_groups
 from airloom.sources.folders import checkpoint
@@ -27,7 +26,8 @@ def connected_components(edges: DataFrame, depth: int = 0) -> DataFrame:
         return F.struct(F.xxhash64(F.lit(depth), node).alias("lot"), F.col(node).alias("node"))
 
     lowest = F.least(F.min(drawn("b")), drawn("a"))["node"].alias("merged")
-    merges = checkpoint(both_ways(edges).groupBy("a").agg(lowest).withColumnRenamed("a", "node"))
+    both_ways = edges.select("a", "b").union(edges.select("b", "a"))
+    merges = checkpoint(both_ways.groupBy("a").agg(lowest).withColumnRenamed("a", "node"))
     contracted = (
         edges.join(merges.toDF("a", "new_a"), "a")
         .join(merges.toDF("b", "new_b"), "b")

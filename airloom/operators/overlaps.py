@@ -1,101 +1,136 @@
-"""Linking nodes that left the same marks on enough different occasions.
+"""Linking nodes that left the same marks on enough different occasions, without listing pairs.
 
-The links are exact. Two reductions keep the work from growing with the square of a crowd:
-
-* Nodes with identical marks, such as a batch of boards stuck on one value, are handled as one.
-* Two linked nodes still share a mark after each has set its ``needed - 1`` most crowded marks aside
-  (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006). So those marks never form pairs; they
-  are only looked up for the pairs that the rarer marks propose.
-
-What remains is joined in tiles of bounded size, so no task gets a whole crowd.
+Joining the marks with themselves would turn a room of 10,000 boards into 50 million rows a minute.
+Instead the nodes are hashed into blocks, and each two blocks that have a mark in common meet in one
+task, a tile. There the holders of a mark are one bit set, so a few bitwise operations compare a
+node with a whole block. A tile reports only how many links each node has in it, and just enough of
+them to keep linked nodes connected.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
+from collections import defaultdict
+from collections.abc import Hashable, Iterator
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airloom.sources.folders import checkpoint
+from airloom.operators.pieces import max_group_rows
+from airloom.operators.tasks import apply_to_groups
+from airloom.sources.folders import checkpoint, stage
 
-_TILE_SIDE = 512
+# The marks of each node of a block, by occasion.
+Block = dict[Hashable, dict[int, list[int]]]
 
 
-@dataclass(frozen=True)
-class Overlaps:
-    """``twins`` gives each node that might be linked its ``leader`` and their number ``n_twins``.
+def find_links(marks: DataFrame, needed: int) -> tuple[DataFrame, DataFrame]:
+    """Link the nodes that share marks of at least ``needed`` occasions. The result is exact.
 
-    Nodes of one leader are all linked to each other. ``links`` joins leaders ``a`` < ``b``, and with
-    them all their twins.
+    ``marks`` has the columns ``node`` and ``mark``, a struct with the field ``occasion``. Returns
+    ``n_links`` for each linked ``node``, and edges (``a``, ``b``) that connect what the links do.
     """
-
-    twins: DataFrame
-    links: DataFrame
-
-    def degrees(self) -> DataFrame:
-        """``twins`` with ``n_links``, the number of nodes that each is directly linked to."""
-        sizes = self.twins.where(F.col("node") == F.col("leader"))
-        reached = (
-            both_ways(self.links)
-            .join(sizes.select(F.col("leader").alias("b"), "n_twins"), "b")
-            .groupBy(F.col("a").alias("leader"))
-            .agg(F.sum("n_twins").alias("n_reached"))
-        )
-        n_links = F.col("n_twins") - 1 + F.zeroifnull("n_reached")
-        return self.twins.join(checkpoint(reached), "leader", "left").withColumn("n_links", n_links)
-
-
-def both_ways(edges: DataFrame) -> DataFrame:
-    """Each edge (``a``, ``b``) and its reverse."""
-    reverse = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
-    return edges.select(F.inline(F.array(F.struct("a", "b"), reverse)))
+    distinct = checkpoint(marks.distinct())
+    block = F.pmod(F.xxhash64("node"), F.lit(_block_count(distinct)))
+    shared = stage(
+        distinct.groupBy("mark", block.alias("other"))
+        .count()
+        .groupBy("mark")
+        .agg(F.collect_list(F.struct("other", "count")).alias("blocks"), F.sum("count").alias("n"))
+        .where(F.col("n") > 1)
+        .withColumn("mark_id", F.monotonically_increasing_id())
+    )
+    tiled = (
+        distinct.join(shared, "mark")
+        .select("node", "mark.occasion", "mark_id", block.alias("block"), F.inline("blocks"))
+        .where((F.col("other") != F.col("block")) | (F.col("count") > 1))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .drop("other", "count")
+    )
+    report = ["node", F.lit(0).cast("long").alias("n_links"), F.array("node").alias("others")]
+    schema = distinct.select(*report).schema
+    found = checkpoint(apply_to_groups(tiled, ["low", "high"], _link_tile, schema, needed=needed))
+    return (
+        found.groupBy("node").agg(F.sum("n_links").alias("n_links")),
+        found.select(F.col("node").alias("a"), F.explode("others").alias("b")),
+    )
 
 
-def find_overlaps(marks: DataFrame, needed: int) -> Overlaps:
-    """Link the nodes that share marks of at least ``needed`` occasions.
+def _block_count(marks: DataFrame) -> int:
+    """Enough blocks for a tile per core, and for each tile to be a small group.
 
-    ``marks`` has the columns ``node`` and ``mark``, a struct with the field ``occasion``.
+    A mark's holders are sent to the tiles of its other holders, but at most to one tile per block.
     """
-    distinct = marks.distinct()
-    crowds = checkpoint(distinct.groupBy("mark").agg(F.count("*").alias("crowd")).where("crowd > 1"))
-    shared = checkpoint(marks.join(crowds, "mark").distinct())
-    twins = checkpoint(_twins(shared, needed))
-    led = shared.join(twins.where(F.col("node") == F.col("leader")), "node", "left_semi")
-
-    by_crowd = Window.partitionBy("node").orderBy(F.desc("crowd"), F.desc("mark"))
-    set_aside = led.withColumn("rank", F.row_number().over(by_crowd)).where(F.col("rank") < needed)
-    proposed = checkpoint(_meetings(led.join(set_aside, ["node", "mark"], "left_anti")))
-    looked_up = (
-        both_ways(proposed.select("a", "b").distinct())
-        .join(set_aside.select(F.col("node").alias("a"), "mark"), "a")
-        .join(shared.select(F.col("node").alias("b"), "mark"), ["b", "mark"], "left_semi")
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "mark.occasion")
-    )
-    counted = proposed.unionByName(looked_up).distinct().groupBy("a", "b").count()
-    return Overlaps(twins, checkpoint(counted.where(F.col("count") >= needed).drop("count")))
-
-
-def _twins(shared: DataFrame, needed: int) -> DataFrame:
-    """Group the nodes that have enough occasions by a 128-bit digest of their set of marks."""
-    digest = F.array(*[F.bit_xor(F.xxhash64(F.lit(seed), "mark")) for seed in (1, 2)])
-    nodes = (
-        shared.groupBy("node")
-        .agg(digest.alias("digest"), F.count_distinct("mark.occasion").alias("occasions"))
-        .where(F.col("occasions") >= needed)
-    )
-    leaders = nodes.groupBy("digest", "occasions").agg(
-        F.min("node").alias("leader"), F.count("*").alias("n_twins")
-    )
-    return nodes.join(leaders, "digest").select("node", "leader", "n_twins")
-
-
-def _meetings(marks: DataFrame) -> DataFrame:
-    """A row (``a``, ``b``, ``occasion``) for each mark that two nodes share."""
-    side = F.ceil(F.col("crowd") / _TILE_SIDE)
-    own = F.pmod(F.xxhash64("node"), side)
-    every = F.explode(F.sequence(F.lit(0), side - 1))
-    left = marks.select("mark", F.col("node").alias("a"), own.alias("row"), every.alias("column"))
-    right = marks.select("mark", F.col("node").alias("b"), every.alias("row"), own.alias("column"))
-    tiles = left.join(right, ["mark", "row", "column"])
-    return tiles.where(F.col("a") < F.col("b")).select("a", "b", "mark.occasion")
+    crowd = F.col("count").cast("double")
+    crowds = marks.groupBy("mark").count().where(crowd > 1)
+    rows, meetings = crowds.agg(F.sum(crowd), F.sum(crowd * crowd)).fillna(0).first()
+    side_rows = max_group_rows(marks.sparkSession) / 8
+    for_size = min(rows / side_rows, math.sqrt(meetings / side_rows))
+    for_cores = math.sqrt(2 * marks.sparkSession.sparkContext.defaultParallelism)
+    return math.ceil(max(for_size, for_cores))
+
+
+def _link_tile(tile: pa.Table, needed: int) -> pa.Table:
+    blocks: dict[int, Block] = defaultdict(lambda: defaultdict(lambda: defaultdict(list)))
+    columns = [tile[name].to_pylist() for name in ("block", "node", "occasion", "mark_id")]
+    for block, node, occasion, mark in zip(*columns, strict=True):
+        blocks[block][node][occasion].append(mark)
+
+    def able(block: int) -> Block:
+        return {node: marks for node, marks in blocks[block].items() if len(marks) >= needed}
+
+    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
+    found = [
+        link
+        for own, other in {(low, high), (high, low)}
+        for link in _links_into(able(own), able(other), needed)
+    ]
+    names = ("node", "n_links", "others")
+    return pa.table({name: [link[index] for link in found] for index, name in enumerate(names)})
+
+
+def _links_into(own: Block, other: Block, needed: int) -> Iterator[tuple[Hashable, int, list]]:
+    """Each node of ``own`` with its number of links into ``other``, and those that join groups."""
+    nodes = list(other)
+    bit_of = {node: 1 << index for index, node in enumerate(nodes)}
+    holders: dict[int, int] = defaultdict(int)
+    for node, occasions in other.items():
+        for marks in occasions.values():
+            for mark in marks:
+                holders[mark] |= bit_of[node]
+
+    groups = _Groups()
+    for node, occasions in own.items():
+        # met[k] is the set of nodes that this one has met on at least k occasions.
+        met = [~bit_of.get(node, 0), *[0] * needed]
+        for marks in occasions.values():
+            present = 0
+            for mark in marks:
+                present |= holders[mark]
+            for count in range(needed, 0, -1):
+                met[count] |= met[count - 1] & present
+        if linked := met[needed]:
+            yield node, linked.bit_count(), [nodes[index] for index in groups.join(linked)]
+
+
+class _Groups:
+    """Disjoint sets of bit positions. Each position starts out alone."""
+
+    def __init__(self) -> None:
+        self._members: dict[int, int] = {}
+        self._merged_into: dict[int, int] = {}
+
+    def join(self, bits: int) -> list[int]:
+        """Merge the groups that ``bits`` touches, and return one position from each."""
+        touched = {}
+        while bits:
+            head = bits.bit_length() - 1
+            while head in self._merged_into:
+                head = self._merged_into[head]
+            touched[head] = self._members.pop(head, 1 << head)
+            bits &= ~touched[head]
+        largest = max(touched, key=lambda head: touched[head].bit_count())
+        self._members[largest] = sum(touched.values())
+        self._merged_into |= {head: largest for head in touched if head != largest}
+        return list(touched)

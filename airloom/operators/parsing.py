@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airloom.functions.evaluation import computed_once
 from airloom.functions.numbers import is_number, to_number
 from airloom.functions.topics import has_series_fields, series_fields
 
 READING_COLUMNS = ("device_id", "sensor", "metric", "ts", "value")
 
+_PARTS = "_parts"
+
 
 def parse_payloads(records: DataFrame) -> DataFrame:
     """One reading, with the sensor in upper case, per series record whose payload is a number."""
@@ -29,14 +32,17 @@ def envelope_line() -> Column:
     return F.concat("topic", F.lit(","), F.unix_millis("ts").cast("string"), F.lit(","), text)
 
 
-def _line_parts() -> list[Column]:
-    parts = F.split("line", ",", 3)
-    return [F.get(parts, index) for index in range(3)]
+def _split(lines: DataFrame) -> DataFrame:
+    return lines.withColumn(_PARTS, computed_once(F.split("line", ",", 3)))
+
+
+def _parts() -> list[Column]:
+    return [F.get(_PARTS, index) for index in range(3)]
 
 
-def line_error() -> Column:
-    """The first check that ``line`` fails: fields, timestamp, value or topic. Null if it is good."""
-    topic, epoch_ms, payload = _line_parts()
+def _error() -> Column:
+    """The first check that a split line fails; null if it passes all four."""
+    topic, epoch_ms, payload = _parts()
     return (
         F.when(payload.isNull(), "fields")
         .when(~epoch_ms.rlike(r"\A[0-9]{1,13}\z"), "timestamp")
@@ -45,36 +51,46 @@ def line_error() -> Column:
     )
 
 
-def _line_reading() -> dict[str, Column]:
-    topic, epoch_ms, payload = _line_parts()
-    ts = F.timestamp_millis(epoch_ms.try_cast("decimal(13, 0)").cast("long"))
+def _reading() -> dict[str, Column]:
+    topic, epoch_ms, payload = _parts()
+    ts = F.timestamp_millis(F.when(F.length(epoch_ms) <= 13, epoch_ms.try_cast("long")))
     return {**series_fields(topic), "ts": ts, "value": to_number(payload)}
 
 
+def _with_upper_case_reading(split_lines: DataFrame) -> DataFrame:
+    reading = _reading()
+    typed = split_lines.withColumns({**reading, "sensor": F.upper(reading["sensor"])})
+    return typed.drop("line", _PARTS)
+
+
 def parse_readings_lenient(lines: DataFrame) -> DataFrame:
-    """Add to each line its reading, with names as written, or else the ``error`` that rejects it."""
+    """Add to each line its reading, with names as written, or the ``error`` that rejects it.
+
+    The error is the first failed check of ``fields``, ``timestamp``, ``value`` and ``topic``.
+    """
     good = F.col("error").isNull()
-    reading = {name: F.when(good, column) for name, column in _line_reading().items()}
-    return lines.withColumn("error", line_error()).withColumns(reading)
+    reading = {name: F.when(good, column) for name, column in _reading().items()}
+    checked = _split(lines).withColumn("error", computed_once(_error()))
+    return checked.withColumns(reading).drop(_PARTS)
 
 
 def good_lines(lines: DataFrame) -> DataFrame:
     """The readings of the lines that pass every check, with names as written."""
-    return lines.where(line_error().isNull()).withColumns(_line_reading()).drop("line")
+    return parse_readings_lenient(lines).where(F.col("error").isNull()).drop("line", "error")
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
     """The other lines, each with the ``error`` that rejects it."""
-    return lines.withColumn("error", line_error()).where(F.col("error").isNotNull())
+    return parse_readings_lenient(lines).where(F.col("error").isNotNull()).drop(*READING_COLUMNS)
 
 
 def trusted_readings(lines: DataFrame) -> DataFrame:
     """The readings, with the sensor in upper case, of lines that are known to be good."""
-    reading = _line_reading()
-    return lines.withColumns({**reading, "sensor": F.upper(reading["sensor"])}).drop("line")
+    return _with_upper_case_reading(_split(lines))
 
 
 def parse_readings(lines: DataFrame) -> DataFrame:
     """Like ``trusted_readings``, but the first bad line fails the query."""
-    complaint = F.format_string("line fails the %s check: %s", line_error(), "line")
-    return trusted_readings(lines.where(F.assert_true(line_error().isNull(), complaint).isNull()))
+    complaint = F.format_string("line fails the %s check: %s", _error(), "line")
+    passes = F.assert_true(_error().isNull(), complaint).isNull()
+    return _with_upper_case_reading(_split(lines).where(passes))

@@ -39,7 +39,7 @@ def filter_topics(
 
 
 def _with_matching_filters(topics: DataFrame) -> DataFrame:
-    """A row for each ``topic_filter`` that matches: the topic, and each prefix with the wildcard."""
+    """A row for each ``topic_filter`` that matches: the topic, and each prefix plus ``/#``."""
     topic, depth, ending = F.col("topic"), F.col("depth"), MQTT_SEPARATOR + _WILDCARD
     stem = F.call_function("substring_index", topic, F.lit(MQTT_SEPARATOR), depth)
     matching = F.when(depth > 0, F.concat(stem, F.lit(ending))).when(~topic.endswith(ending), topic)
@@ -88,7 +88,7 @@ def other_broker(broker: Column) -> Column:
 def actuator_commands(
     messages: DataFrame, prefix: str = PREFIX, separator: str = MQTT_SEPARATOR
 ) -> DataFrame:
-    """The messages on actuator topics, with the ``device_id`` and the ``command`` it carries out."""
+    """The messages on actuator topics, with their ``device_id`` and its ``command``."""
     topic = F.col("topic")
     return messages.where(is_device_topic(topic, ACTUATORS, prefix, separator)).withColumns(
         {

@@ -1,4 +1,4 @@
-"""Binary segmentation: cut a curve where that lowers its squared error most, and again in each part.
+"""Binary segmentation: cut a curve where that lowers its squared error most, then each part.
 
 A curve that fits in a task is segmented there. For a longer one, the cluster finds the cuts from
 running sums, one level per pass, until the parts fit.
@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,7 +26,7 @@ _RESULT = "first_seq bigint, start_ts timestamp, end_ts timestamp, n bigint, mea
 
 @dataclass(frozen=True)
 class CutRule:
-    """A cut must leave ``min_rows`` on each side and lower the squared error by over ``min_gain``."""
+    """A cut must leave ``min_rows`` on each side and save over ``min_gain`` of squared error."""
 
     min_rows: int
     min_gain: float
@@ -71,7 +71,7 @@ def segment(readings: DataFrame, by: Sequence[str], rule: CutRule) -> DataFrame:
 
 
 def _cut_until_parts_fit(rows: DataFrame, by: Sequence[str], rule: CutRule) -> DataFrame:
-    """Give each row its part: the places in (``after``, ``through``], ``final`` if it has no cut."""
+    """Give each row its part: the places in (``after``, ``through``], ``final`` if uncuttable."""
     size = max(max_group_rows(rows.sparkSession), rows.count() // MAX_CUTS, 2 * rule.min_rows)
     after, through, place = F.col("after"), F.col("through"), F.col("place")
     is_open = ~F.col("final") & (through - after > size)
@@ -82,7 +82,7 @@ def _cut_until_parts_fit(rows: DataFrame, by: Sequence[str], rule: CutRule) -> D
         joined = located.join(parts.withColumn("block", blocks), [*by, "block"])
         return joined.where(place.between(after + 1, through))
 
-    def part(start: str, end: str, final: bool):
+    def part(start: str, end: str, final: bool) -> Column:
         return F.struct(
             F.col(start).alias("after"),
             F.col(f"sum_{start}").alias("sum_after"),

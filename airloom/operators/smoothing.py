@@ -1,8 +1,8 @@
 """An exponential average for unevenly spaced readings, without a loop over the rows.
 
-Unrolled, the recurrence ``s = w * s_before + (1 - w) * value`` with ``w = exp(-gap / tau)`` is a sum
-in which each reading's share fades with its age. Discounting all shares to one common time turns
-that into a running sum. To stay within the range of a double, the common time moves on every
+Unrolled, the recurrence ``s = w * s_before + (1 - w) * value`` with ``w = exp(-gap / tau)`` is a
+sum in which each reading's share fades with its age. Discounting all shares to one common time
+turns that into a running sum. To stay within the range of a double, the common time moves on every
 ``_ERA`` time constants, and each era opens with what is left of the eras before it.
 """
 
@@ -43,8 +43,8 @@ def exponential_average(timeline: Timeline, tau_s: float) -> DataFrame:
         .select(*by, "_era", sum(F.zeroifnull(part) for part in left_over).alias("_opening"))
     )
 
-    summed = weighed.within("_era").scan(_sum=running("_share")).to_frame().join(openings, [*by, "_era"])
+    summed = weighed.within("_era").scan(_sum=running("_share")).to_frame()
     smoothed = (F.col("_opening") + F.col("_sum")) / to_era_end
     # Rounding must not carry an average outside the values that went into it.
     bounded = F.least(F.greatest(smoothed, "_low"), "_high")
-    return summed.select(*columns, bounded.alias("smoothed"))
+    return summed.join(openings, [*by, "_era"]).select(*columns, bounded.alias("smoothed"))

@@ -31,7 +31,7 @@ def clock_starts(
 ) -> DataFrame:
     """The key, ``ts`` and ``ties`` of the rows that start or restart their key's clock.
 
-    ``ties`` are the columns that order rows of equal time. ``emits`` is false for a key's first row.
+    The columns ``ties`` order rows of equal time. ``emits`` is false for a key's first row.
     """
     gap = micros(gap_s)
     if gap <= 0:

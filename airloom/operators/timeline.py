@@ -104,8 +104,8 @@ def _windowed(scan: Scan, groups: WindowSpec, order: Sequence[str], own_row: boo
     else:
         folded = _AGGREGATES[scan.fold](scan.value)
     if scan.reach is Reach.ALL:
-        ordered = groups.orderBy(*order)
-        return folded.over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        whole = groups.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return folded.over(whole.orderBy(*order))
     direction = F.desc if scan.reach is Reach.ONWARD else F.asc
     end = Window.currentRow if own_row and scan.reach is not Reach.BEFORE else -1
     ordered = groups.orderBy(*map(direction, order))

@@ -26,7 +26,7 @@ _UNITS_AT_ONCE = 256
 
 
 def fit_offsets(cells: DataFrame, ridge: float, direct_periods: int = DIRECT_PERIODS) -> DataFrame:
-    """Fit ``value = level[period] + offset[unit]``, with ``ridge`` times the squared offsets as cost.
+    """Fit ``value = level[period] + offset[unit]``, penalising the offsets by ``ridge``.
 
     ``cells`` has one row per ``unit`` and whole-numbered ``period``. The result has, per unit, the
     count ``n_periods``, the ``offset``, and as ``typical`` the offset plus the mean of all levels.
@@ -53,7 +53,7 @@ def fit_offsets(cells: DataFrame, ridge: float, direct_periods: int = DIRECT_PER
     def times_matrix(vectors: np.ndarray) -> np.ndarray:
         return counts[:, None] * vectors - _coupled(units, periods, vectors)
 
-    # Solving for the distance from the overall mean keeps the large common part out of the rounding.
+    # Solving for the distance from the overall mean keeps rounding errors small.
     centre = values.sum() / max(counts.sum(), 1)
     target = target - centre * ridge * weights
     if len(periods) <= direct_periods:

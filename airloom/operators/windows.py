@@ -13,7 +13,7 @@ from airloom.functions.times import interval, micros, slot_start
 POOLED = ("sensor", "metric")
 STAT_COLUMNS = ("avg_value", "min_value", "max_value")
 
-# Up to this many windows per reading, copying the reading into each is cheaper than a second shuffle.
+# Up to this many windows per reading, copying it into each is cheaper than a second shuffle.
 _FEW_WINDOWS = 3
 
 

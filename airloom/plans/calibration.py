@@ -33,8 +33,8 @@ def calibration_table_upsert(
 ) -> DataFrame:
     """Keep the table ``calibration`` of each board's newest valid block, decoded.
 
-    Blocks that the table has not seen are merged in upload order, in ``loads`` steps. An older block
-    that is uploaded later replaces nothing. Broken blocks go to ``quarantine``.
+    Blocks that the table has not seen are merged in upload order, in ``loads`` steps. An older
+    block that is uploaded later replaces nothing. Broken blocks go to ``quarantine``.
     """
     out = output_folder(spark, out_dir, "calibration_table")
     blocks = read_table(spark, data_dir, "calibration_blocks")
@@ -137,7 +137,8 @@ def _decode_both_ways(spark: SparkSession, data_dir: str) -> DataFrame:
         F.struct(*[block[name] for name in registers.DPS310_COEFFICIENT_BITS])
         for block in (in_force, newest)
     )
-    action = F.when(in_force.isNull(), "insert").when(old_coefficients != new_coefficients, "update")
+    is_outdated = old_coefficients != new_coefficients
+    action = F.when(in_force.isNull(), "insert").when(is_outdated, "update")
     old_pressure, old_temperature = decoding.compensated(in_force)
     new_pressure, new_temperature = decoding.compensated(newest, scales)
     both = decoding.with_calibration(frames, blocks).join(newest_blocks, "device_id")

@@ -76,14 +76,15 @@ def co2_daily_exposure(
 
     A value holds until the next reading, for at most ``hold_s``; time is split at UTC midnight.
     """
-    readings = _per_board(finite_readings(spark, data_dir, CO2)).scan(next_ts=following("ts")).to_frame()
+    readings = _per_board(finite_readings(spark, data_dir, CO2)).scan(next_ts=following("ts"))
     start = F.unix_micros("ts")
     end = F.least(start + micros(hold_s), F.unix_micros("next_ts"))
     days = F.sequence(slot_number("ts", DAY_S), slot_number(F.timestamp_micros(end), DAY_S))
     midnight = F.col("day") * micros(DAY_S)
     held = F.least(end, midnight + micros(DAY_S)) - F.greatest(start, midnight)
     daily = (
-        readings.withColumn("day", F.explode(days))
+        readings.to_frame()
+        .withColumn("day", F.explode(days))
         .where(held > 0)
         .groupBy("device_id", F.date_from_unix_date(F.col("day").cast("int")).alias("reading_date"))
         .agg(

@@ -98,7 +98,8 @@ def frames_to_messages_job(
     """
     out = output_folder(spark, out_dir, "frames_to_messages")
     frames = read_table(spark, data_dir, "sensor_frames")
-    cycles = stage(decoding.decode_cycles(frames, read_table(spark, data_dir, "calibration_blocks")))
+    blocks = read_table(spark, data_dir, "calibration_blocks")
+    cycles = stage(decoding.decode_cycles(frames, blocks))
     is_sound = F.col("reason").isNull()
     unsound = cycles.where(~is_sound).select(*FRAME_KEY, *registers.REGISTER_BYTES, "reason")
     write_by_date(unsound, f"{out}/quarantine", gather=True)

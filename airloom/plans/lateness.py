@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from airloom.functions.times import seconds_between
@@ -51,7 +51,7 @@ def lateness_profile(
     readings = read_table(spark, data_dir, "sensor_readings").select("seq", "device_id", "ts")
     delay = F.explode(F.lit(sorted(set(delays_s)))).alias("delay_s")
 
-    def late_rows(*by: str):
+    def late_rows(*by: str) -> GroupedData:
         lag_s = seconds_between("ts", "clock")
         behind = _with_clock(readings, by).where(lag_s > min(delays_s)).select("*", delay)
         return behind.where(lag_s > F.col("delay_s")).groupBy("delay_s")

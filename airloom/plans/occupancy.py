@@ -82,7 +82,7 @@ def daily_room_use(
     lit_lux: float = 200.0,
     slot_s: float = 300.0,
 ) -> DataFrame:
-    """Per board and day, how often somebody was near, and how often it was bright with nobody near."""
+    """Per board and day, how often somebody was near, and how often the light burnt for nobody."""
     is_proximity = F.col("metric") == PROXIMITY_METRIC
     slots = (
         finite_readings(spark, data_dir)

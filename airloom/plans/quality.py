@@ -48,7 +48,7 @@ def validate_readings(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def board_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per board and day: the minutes in which it reported anything, and the outages between them."""
+    """Per board and day: the minutes in which it reported, and the outages between them."""
     minutes = (
         read_table(spark, data_dir, "sensor_readings")
         .select("device_id", utc_date("ts"), slot_number("ts", MINUTE_S))
@@ -57,7 +57,8 @@ def board_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # A day has 1,440 minutes however densely a board reports, so a plain window will do.
     day = Window.partitionBy("device_id", "reading_date").orderBy("minute")
-    gaps = minutes.withColumn("missed", F.zeroifnull(F.col("minute") - F.lag("minute").over(day) - 1))
+    missed = F.col("minute") - F.lag("minute").over(day) - 1
+    gaps = minutes.withColumn("missed", F.zeroifnull(missed))
     return gaps.groupBy("device_id", "reading_date").agg(
         F.count("*").alias("active_minutes"),
         F.count_if(F.col("missed") > 0).alias("n_outages"),
@@ -103,9 +104,8 @@ def reading_spikes(
     around = F.col("around")
     median = around[reach]
     # The values nearest to the median are adjacent in sorted order, so no second sort is needed.
-    mad = F.least(
-        *[F.greatest(median - around[low], around[low + reach] - median) for low in range(reach + 1)]
-    )
+    runs = [(around[first], around[first + reach]) for first in range(reach + 1)]
+    mad = F.least(*[F.greatest(median - low, high - median) for low, high in runs])
     scored = judged.select(*readings.columns, median.alias("local_median"), mad.alias("local_mad"))
     distance = F.abs(F.col("value") - F.col("local_median"))
     return scored.where((F.col("local_mad") > 0) & (distance > max_deviations * F.col("local_mad")))

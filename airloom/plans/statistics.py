@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airloom.functions.series import LIGHT, SERIES_KEY
@@ -24,7 +24,7 @@ from airloom.operators.windows import (
     with_average,
 )
 from airloom.sources.broker import read_topic_pattern
-from airloom.sources.folders import checkpoint, output_folder, stage
+from airloom.sources.folders import checkpoint, output_folder
 from airloom.sources.sinks import DATE, read_written, write_by_date, write_routed, write_table
 from airloom.sources.tables import finite_readings, read_table
 from airloom.sources.upserts import UpsertTable, pending_loads
@@ -65,7 +65,8 @@ def stat_messages_backfill(
     Gives what replaying the live job gives, without holding every record in streaming state.
     """
     path = f"{output_folder(spark, out_dir, 'stat_messages')}/stat_messages"
-    records = read_topic_pattern(read_table(spark, data_dir, "kafka_records"), series_pattern(prefix))
+    archive = read_table(spark, data_dir, "kafka_records")
+    records = read_topic_pattern(archive, series_pattern(prefix))
     stats = sliding_stats(parse_payloads(records.distinct()), FIVE_MINUTES)
     messages = stats_to_rows(stats, prefix, publisher_id)
     write_routed(messages, path)
@@ -115,20 +116,23 @@ def rollup_tiers(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     out = output_folder(spark, out_dir, "rollup_tiers")
     finest, *coarser = TIERS
 
-    def slots(ts: str, tier: str):
+    def slots(ts: str, tier: str) -> Column:
         return slot_start(ts, TIERS[tier]).alias("slot_start")
 
     def write_tier(summaries: DataFrame, tier: str) -> DataFrame:
         rows = with_average(summaries).withColumn("tier", F.lit(tier))
         return write_table(rows, f"{out}/{tier}", "scope")
 
-    readings = finite_readings(spark, data_dir)
-    boards = stage(readings.groupBy(*SERIES_KEY, slots("ts", finest)).agg(*totals()))
-    fleet = boards.groupBy("sensor", "metric", "slot_start").agg(*merged_totals())
-    both = boards.withColumn("scope", F.lit("device")).unionByName(
-        fleet.withColumns({"device_id": F.lit(""), "scope": F.lit("fleet")})
+    readings = finite_readings(spark, data_dir).withColumn("scope", F.lit("device"))
+    boards = readings.groupBy("scope", *SERIES_KEY, slots("ts", finest)).agg(*totals())
+    fleet = (
+        write_tier(boards, finest)
+        .where(F.col("scope") == "device")
+        .withColumns({"scope": F.lit("fleet"), "device_id": F.lit("")})
+        .groupBy("scope", *SERIES_KEY, "slot_start")
+        .agg(*merged_totals())
     )
-    tables = [write_tier(both, finest)]
+    tables = [write_tier(fleet, finest)]
     for tier in coarser:
         finer = tables[-1].groupBy("scope", *SERIES_KEY, slots("slot_start", tier))
         tables.append(write_tier(finer.agg(*merged_totals()), tier))

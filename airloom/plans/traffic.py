@@ -51,7 +51,7 @@ def subscription_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_inventory(spark: SparkSession, data_dir: str, *, prefix: str = PREFIX) -> DataFrame:
-    """Take stock of every log topic: its kind, traffic, copies and how many payloads are numbers."""
+    """Take stock of every log topic: its kind, traffic, copies and readable payloads."""
     records = read_table(spark, data_dir, "kafka_records").groupBy(
         *RECORD_ID,
         "ts",

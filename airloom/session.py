@@ -28,6 +28,7 @@ def local_settings(cores: int) -> dict[str, str]:
     """Settings for running on one machine with ``cores`` threads."""
     return {
         "spark.master": f"local[{cores}]",
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": str(256 * 1024),
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",

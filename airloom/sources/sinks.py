@@ -25,7 +25,9 @@ def as_schema(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A few rows, or none, as a table whose size the optimiser knows. Naive times are UTC."""
     fields = to_arrow_schema(as_schema(schema))
     named = [dict(zip(fields.names, row, strict=True)) for row in rows]

@@ -139,7 +139,8 @@ def warm_start_co2_flags(
             .scan(handover=overall(F.when(~is_new, F.col("ts")), Fold.MAX))
             .where(~is_new | F.col("handover").isNull() | (F.col("ts") > F.col("handover")))
         )
-        turn.remember("flags", last_rows(flags.to_frame().select(*turn.rows.columns), _BOARD, TOPIC_ORDER))
+        current = last_rows(flags.to_frame().select(*turn.rows.columns), _BOARD, TOPIC_ORDER)
+        turn.remember("flags", current)
         changes = state_changes(flags).where(is_new).to_frame().drop("is_new", "handover")
         job.write_batch("changes", changes, turn.batch_id)
 

@@ -57,7 +57,7 @@ class StreamOptions:
             open windows for the next run. ``drain`` also declares the input finished, which closes
             every window for good.
         lateness_s: How far behind the newest event time a row may arrive and still count.
-        files_per_batch: Limits a micro-batch. Without it a backlog is one batch, and none of it late.
+        files_per_batch: Limits a micro-batch. Otherwise a backlog is one batch, none of it late.
         trigger_s: The interval between micro-batches in ``live`` mode.
         servers: The live log broker, as ``host:port``. Jobs that read its records then subscribe
             there instead of reading the archive, and jobs that send it messages publish them.
@@ -174,11 +174,18 @@ class StreamJob:
             writer = writer.trigger(availableNow=True)
         self._writers[name] = writer.option("checkpointLocation", f"{self.checkpoint_dir}/{name}")
 
+    def _settings(self) -> dict[str, str]:
+        context = self.spark.sparkContext
+        if not (context.master.startswith("local") and self._end_of_input.is_local):
+            return _STATE_SETTINGS
+        # State is never coalesced, and Spark's default of 200 stores would swamp one machine.
+        one_store_per_core = {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+        return _STATE_SETTINGS | _LOCAL_DISK_SETTINGS | one_store_per_core
+
     def _run_queries(self) -> None:
         running: list[StreamingQuery] = []
-        on_local_disk = _LOCAL_DISK_SETTINGS if self._end_of_input.is_local else {}
         try:
-            with _defaults(self.spark, _STATE_SETTINGS | on_local_disk):
+            with _defaults(self.spark, self._settings()):
                 for writer in self._writers.values():
                     running.append(writer.start())
             while running:

@@ -47,8 +47,8 @@ def land_once(job: StreamJob, table: str, records: DataFrame) -> None:
     id_schema = records.select(*RECORD_ID, "ts", F.lit(0).cast("long").alias(BATCH)).schema
 
     def without_landed(rows: DataFrame, batch_id: int) -> DataFrame:
-        at = F.unix_micros("ts")
-        dates, *ends = rows.agg(F.collect_set(F.col(_DATE).cast("string")), F.min(at), F.max(at)).first()
+        at, day = F.unix_micros("ts"), F.col(_DATE).cast("string")
+        dates, *ends = rows.agg(F.collect_set(day), F.min(at), F.max(at)).first()
         partitions = [name for date in dates if folder.exists(name := f"{_DATE}={date}")]
         if not partitions:
             return rows

@@ -46,7 +46,8 @@ def live_broker_job(
     job.run()
 
     def sent(source: str, messages: DataFrame, ts: str) -> DataFrame:
-        return messages.select(F.lit(source).alias("job"), "topic", F.col(ts).alias("ts"), "payload")
+        columns = [F.lit(source).alias("job"), "topic", F.col(ts).alias("ts"), "payload"]
+        return messages.select(*columns)
 
     stats = job.read(windowed.STAT_MESSAGES, windowed.STAT_MESSAGES_SCHEMA)
     raised = alerts.alert_messages(job.read(alerts.ALERTS, alerts.ALERTS_SCHEMA), alert_topic)

@@ -29,7 +29,7 @@ def broker_relay_job(
 def mqtt_kafka_bridge(
     spark: SparkSession, data_dir: str, options: StreamOptions = REPLAY, *, prefix: str = PREFIX
 ) -> DataFrame:
-    """Carry the remote broker's sensor messages to log topics, refusing names that would be misread.
+    """Carry the remote broker's sensor messages to log topics, refusing unfit names.
 
     Writes ``messages`` and ``quarantine``. The result lists both, with payloads in hexadecimal.
     """

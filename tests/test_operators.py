@@ -4,15 +4,15 @@ import itertools
 import math
 import random
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from airloom.operators import overlaps
 from airloom.operators.components import connected_components
 from airloom.operators.lookups import as_of, with_trailing_mean
+from airloom.operators.overlaps import find_links
 from airloom.operators.ranks import exact_median, sorted_groups, with_rank
 from airloom.operators.smoothing import exponential_average
 from airloom.operators.thinning import kept_points
@@ -124,39 +124,45 @@ def test_components_of_a_long_chain_a_star_and_pairs(spark, any_pieces):
     assert all(component in nodes for component, nodes in members.items())
 
 
-def marks_table(spark, marks):
-    rows = [(node, {"occasion": o, "air": air}) for node, own in marks.items() for o, air in own]
-    return frame(spark, rows, "node long, mark struct<occasion: long, air: long>")
+def groups_of(edges):
+    groups = []
+    for edge in map(set, edges):
+        touched = [group for group in groups if group & edge]
+        groups = [group for group in groups if not group & edge] + [edge.union(*touched)]
+    return sorted(map(sorted, groups))
 
 
-def test_links_with_twins_crowds_and_several_marks_per_occasion(spark, monkeypatch):
-    monkeypatch.setattr(overlaps, "_TILE_SIDE", 4)
+def test_links_equal_a_comparison_of_all_pairs(spark, any_pieces):
     rng = random.Random(7)
-    marks = {node: {(rng.randrange(9), rng.randrange(2)) for _ in range(9)} for node in range(60)}
-    marks |= {node: marks[node % 3] for node in range(60, 80)}
-    marks = {node: own | {(100, 0)} for node, own in marks.items()}
-    expected = {
-        node: sum(
-            other != node and len({occasion for occasion, _ in own & theirs}) >= 5
-            for other, theirs in marks.items()
-        )
-        for node, own in marks.items()
+    marks = {
+        node: {(100, 0), *[(rng.randrange(9), node % 3 * 10 + rng.randrange(2)) for _ in range(8)]}
+        for node in range(90)
     }
-    degrees = overlaps.find_overlaps(marks_table(spark, marks), 5).degrees()
-    assert dict.fromkeys(marks, 0) | dict(rows_of(degrees, "node", "n_links")) == expected
-    assert 0 < min(filter(None, expected.values())) < max(expected.values())
+    links = [
+        (a, b)
+        for a, b in itertools.permutations(marks, 2)
+        if len({occasion for occasion, _ in marks[a] & marks[b]}) >= 5
+    ]
+    rows = [(node, mark) for node, own in marks.items() for mark in own]
+    degrees, edges = find_links(
+        frame(spark, rows * 2, "node long, mark struct<occasion: long, air: long>"), 5
+    )
+    assert dict(rows_of(degrees)) == Counter(a for a, _ in links)
+    assert groups_of(rows_of(edges)) == groups_of(links)
+    assert len(groups_of(links)) >= 3
 
 
-def test_crowds_are_not_expanded_into_pairs(spark):
-    """All 60,000 nodes share four marks, and a third are twins: billions of pairs if expanded."""
-    air = "CASE WHEN occasion < 4 THEN 0 WHEN id < 20000 THEN 1 ELSE id div 2 END"
+def test_a_crowd_is_not_expanded_into_pairs(spark):
+    """Each of 30,000 nodes misses one of six occasions: 1.9 billion pairs if they were listed."""
     marks = (
-        spark.range(60_000)
-        .selectExpr("id", "explode(sequence(0, 4)) AS occasion")
-        .selectExpr("id AS node", f"struct(occasion, {air} AS air) AS mark")
+        spark.range(30_000)
+        .selectExpr("id AS node", "explode(sequence(0, 5)) AS occasion")
+        .where("occasion <> node % 6")
+        .selectExpr("node", "struct(occasion) AS mark")
     )
-    degrees = overlaps.find_overlaps(marks, 5).degrees()
-    assert rows_of(degrees.groupBy("n_links").count()) == [(1, 40_000), (19_999, 20_000)]
+    degrees, edges = find_links(marks, 5)
+    assert rows_of(degrees.groupBy("n_links").count()) == [(4_999, 30_000)]
+    assert edges.count() < 10 * 30_000
 
 
 @pytest.mark.parametrize("direct_periods", [100, 0], ids=["direct", "iterative"])
