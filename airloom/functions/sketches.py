@@ -7,15 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A quantile's rank is off by at most one row in this many.
-_QUANTILE_ACCURACY = 1_000
 # 2 ** 14 registers give a standard error of 0.8 percent in at most 16 kB.
 _REGISTER_BITS = 14
 
 
-def quantiles(value: str, percents: Sequence[int]) -> list[Column]:
-    """Aggregates named like ``p05`` and ``p95``. They share one sketch, so they never cross."""
-    found = F.percentile_approx(value, [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
+def quantiles(value: str, percents: Sequence[int], rank_error: float) -> list[Column]:
+    """Aggregates named like ``p05`` and ``p95``, off by at most the share ``rank_error`` of rows.
+
+    They come from one sketch, so they never cross.
+    """
+    shares = [percent / 100 for percent in percents]
+    found = F.percentile_approx(value, shares, round(1 / rank_error))
     return [found[index].alias(f"p{percent:02d}") for index, percent in enumerate(percents)]
 
 

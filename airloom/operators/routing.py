@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airloom.functions.evaluation import computed_once
 from airloom.functions.series import command_of, is_series
 from airloom.functions.topics import (
     ACTUATORS,
@@ -108,6 +109,7 @@ def bridge_topics(messages: DataFrame, prefix: str = PREFIX) -> DataFrame:
     error = F.when(~topic.rlike(r"\A[^/]++(?:/[^/]++){4}\z"), "levels").when(
         topic.rlike(r"[^A-Za-z0-9._/]"), "characters"
     )
-    checked = messages.where(is_device_topic(topic, SENSORS, prefix)).withColumn("error", error)
+    from_sensors = messages.where(is_device_topic(topic, SENSORS, prefix))
+    checked = from_sensors.withColumn("error", computed_once(error))
     renamed = F.replace(topic, F.lit(MQTT_SEPARATOR), F.lit(LOG_SEPARATOR))
     return checked.withColumn("kafka_topic", F.when(F.col("error").isNull(), renamed))

@@ -9,7 +9,7 @@ from airloom.functions.series import CYCLE_SERIES, SERIES_KEY
 from airloom.functions.times import MINUTE_S, floor_div, micros, shifted
 from airloom.operators.sequences import last_per_time, number_runs
 from airloom.operators.thinning import thin
-from airloom.operators.timeline import Timeline, previous
+from airloom.operators.timeline import Timeline, previous, running
 from airloom.sources.folders import output_folder
 from airloom.sources.sinks import write_by_date
 from airloom.sources.tables import finite_readings
@@ -54,10 +54,12 @@ def reassemble_cycles(spark: SparkSession, data_dir: str, *, pause_s: float = 1.
         .select("device_id", "ts", "seq", "value", F.coalesce(*matches).alias("column_no"))
         .where(F.col("column_no").isNotNull())
     )
-    timeline = Timeline.of(readings, ["device_id"], ["ts", "seq"]).scan(before=previous("ts"))
+    timeline = Timeline.of(readings, ["device_id"], ["ts", "seq"]).scan(
+        before=previous("ts"), place=running(F.lit(1))
+    )
     after_pause = F.col("before").isNull() | (F.col("ts") > shifted("before", pause_s))
     first_values = [
-        F.min_by("value", F.when(F.col("column_no") == number, F.struct("ts", "seq"))).alias(name)
+        F.min_by("value", F.when(F.col("column_no") == number, F.col("place"))).alias(name)
         for number, name in enumerate(CYCLE_SERIES)
     ]
     cycles = (

@@ -21,7 +21,8 @@ def approx_daily_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     days = finite_readings(spark, data_dir).groupBy(
         F.upper("sensor").alias("sensor"), "metric", utc_date("ts").alias("reading_date")
     )
-    return days.agg(F.count("*").alias("n"), *quantiles("value", _DAILY_PERCENTILES))
+    percentiles = quantiles("value", _DAILY_PERCENTILES, rank_error=0.001)
+    return days.agg(F.count("*").alias("n"), *percentiles)
 
 
 def approx_active_devices(

@@ -8,15 +8,17 @@ partition.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airloom.sources.folders import WorkFolder
+from airloom.sources.folders import Folder, WorkFolder
 from airloom.sources.sinks import as_schema, small_table
 
+_LAYOUT = "_layout.json"
 _COMPLETE = "_COMPLETE"
 
 
@@ -38,6 +40,15 @@ class UpsertTable:
         self._schema = as_schema(schema)
         self._date_column = date_column
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> UpsertTable:
+        """An existing table, with the layout that its newest load recorded."""
+        last = cls(spark, path, StructType()).last_load()
+        if last is None:
+            raise FileNotFoundError(f"{path} holds no complete load")
+        layout = json.loads(Folder(spark, path).read_text(f"load={last}/{_LAYOUT}"))
+        return cls(spark, path, StructType.fromJson(layout["schema"]), layout["date_column"])
+
     def last_load(self) -> int | None:
         """The id of the newest complete load."""
         return max(self._complete_loads(), default=None)
@@ -64,6 +75,8 @@ class UpsertTable:
         merged = combine(self._read(self._touched(before, rows)), rows).select(*self._schema.names)
         name = f"load={load_id}"
         merged.write.parquet(self._folder.subfolder(name), "overwrite", self._date_column)
+        layout = {"schema": self._schema.jsonValue(), "date_column": self._date_column}
+        self._folder.write_text(f"{name}/{_LAYOUT}", json.dumps(layout))
         self._folder.write_text(f"{name}/{_COMPLETE}", "")
         # The state before this load stays readable for queries that are still running on it.
         self._folder.discard_own(keep={name, *before.values()})

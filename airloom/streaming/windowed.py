@@ -109,7 +109,7 @@ def stream_approx_co2_spread(
         .groupBy(FIVE_MINUTES.of("ts"))
         .agg(
             F.count("*").alias("n"),
-            *quantiles("value", (50, 95)),
+            *quantiles("value", (50, 95), rank_error=0.002),
             count_of(distinct_sketch("device_id")).alias("n_devices"),
         )
         .select(window_end(), "n", "p50", "p95", "n_devices")

@@ -13,6 +13,9 @@ from airloom.sources.folders import SHARED_FOLDER_SETTING
 from tests.odd_fleet import odd_tables
 from tests.support import DataFolder, settings
 
+# Tiny tables never repay the optimising compiler.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -22,7 +25,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         cores=min(os.cpu_count(), 8),
         settings={
             "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "4",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
+            "spark.sql.shuffle.partitions": "3",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
         },

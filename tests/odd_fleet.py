@@ -121,7 +121,8 @@ def _lines(rng: random.Random) -> list[tuple]:
         ms = str(int(ts.replace(tzinfo=UTC).timestamp() * 1000))
         ms = _sometimes(rng, ms, "", "soon", f"-{ms}", f"0{ms}", f" {ms}", f"{ms[1:]}\n", "١٢٣")
         line = f"{topic},{ms},{(_payload(rng, metric) or b'').decode(errors='replace')}"
-        rows.append((seq, seq // 3, _sometimes(rng, line, None, "", "701", ",,", line[:30], line * 2)))
+        line = _sometimes(rng, line, None, "", "701", ",,", line[:30], line * 2)
+        rows.append((seq, seq // 3, line))
     return rows
 
 
@@ -143,7 +144,8 @@ def _subscriptions(rng: random.Random) -> list[tuple]:
         *("iot/#", "iot/sensors/#", "iot/sensors/d1/#", "iot/sensors/d1", "iot/sensors/d1#", "#"),
         *("iot/sensors/d1/SCD41/co2", "iot/sensors/+/SCD41/co2", "iot/sensors//#", "/#", "", None),
     ]
-    return [(rng.choice("abcd"), rng.choice(["local", "remote"]), rng.choice(filters)) for _ in range(40)]
+    brokers = ["local", "remote"]
+    return [(rng.choice("abcd"), rng.choice(brokers), rng.choice(filters)) for _ in range(40)]
 
 
 def _register(rng: random.Random, content: bytes) -> bytes | None:
@@ -152,17 +154,19 @@ def _register(rng: random.Random, content: bytes) -> bytes | None:
 
 def _frames(rng: random.Random) -> list[tuple]:
     busy, ready = b"\x80\x08\x00", b"\x80\x06\x04"
-    odd_polls = [None, [], [None, b"\x07", b"", ready[:2]], [busy] * 9 + [ready], [busy] * 10 + [ready]]
+    slow_polls = [[busy] * count + [ready] for count in (9, 10)]
+    odd_polls = [None, [], [None, b"\x07", b"", ready[:2]], *slow_polls]
+    sound_checksums, rounding_ties = b"\xbe\xef\x92" * 3, bytes.fromhex("032000600000080000")
     rows = []
     for frame_id, ts in enumerate(_times(rng, 600)):
-        channels = (rng.randrange(65536), rng.choice([0, 100, 100]), rng.choice([44, 45, 64, 84, 85]))
+        channels = list(map(rng.choice, [range(65536), [0, 100, 100], [44, 45, 64, 84, 85]]))
         co2 = int(_value(rng, "co2")).to_bytes(2) + rng.randbytes(7)
         contents = [
             rng.randbytes(2),
             rng.randbytes(3),
             rng.randbytes(3),
             b"".join(word.to_bytes(2, "little") for word in channels),
-            _sometimes(rng, co2, b"\xbe\xef\x92" * 3, bytes.fromhex("032000600000080000"), share=0.2),
+            _sometimes(rng, co2, sound_checksums, rounding_ties, share=0.2),
         ]
         polls = _sometimes(rng, [busy] * rng.randrange(3) + [ready], *odd_polls, share=0.2)
         registers = [_register(rng, content) for content in contents]
@@ -210,6 +214,10 @@ def _snapshots(rng: random.Random) -> list[tuple]:
     return _with_copies(rng, rows)
 
 
+def _labels(rng: random.Random) -> list[tuple]:
+    return [(rng.randrange(950), rng.choice([True, False, None])) for _ in range(700)]
+
+
 @cache
 def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
     """The rows of every input table."""
@@ -223,6 +231,6 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "sensor_frames": _frames(rng),
         "calibration_blocks": _blocks(rng),
         "cycle_snapshots": _snapshots(rng),
-        "occupancy_labels": [(rng.randrange(950), rng.choice([True, False, None])) for _ in range(700)],
+        "occupancy_labels": _labels(rng),
         "series_catalog": [(*pair, "unit", 0.0, 1500.0) for pair in CYCLE_SERIES.values()],
     }

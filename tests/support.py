@@ -68,10 +68,13 @@ def series(
     return [(seq + i, device, *pair, at(time), value) for i, (time, value) in enumerate(points)]
 
 
-def topic_records(points: Iterable[tuple[float, object]], topic: str, offset: int = 0) -> list[tuple]:
+def topic_records(
+    points: Iterable[tuple[float, object]], topic: str, offset: int = 0
+) -> list[tuple]:
     """Broker records of one topic from (seconds, payload), at consecutive offsets."""
     return [
-        (topic, 0, offset + i, at(time), str(value).encode()) for i, (time, value) in enumerate(points)
+        (topic, 0, offset + i, at(time), str(value).encode())
+        for i, (time, value) in enumerate(points)
     ]
 
 
@@ -130,7 +133,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table, ddl in SCHEMAS.items():
             schema = to_arrow_schema(StructType.fromDDL(ddl))
-            connection.register("source", pq.read_table(f"{data_dir}/{table}.parquet", schema=schema))
+            rows = pq.read_table(f"{data_dir}/{table}.parquet", schema=schema)
+            connection.register("source", rows)
             connection.execute(f"CREATE TABLE {table} AS FROM source")
         return connection.sql(sql).to_arrow_table()
 

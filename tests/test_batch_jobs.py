@@ -46,7 +46,8 @@ def test_the_strict_parser_upper_cases_and_fails_on_any_bad_line(spark):
 
 
 def test_one_bad_line_fails_its_file_or_on_request_the_run(spark, data, out):
-    data.add("envelope_lines", [(1, 1, GOOD_LINE), (2, 2, GOOD_LINE), (4, 2, None), (3, 2, "a,b,c")])
+    data.add("envelope_lines", [(1, 1, GOOD_LINE)])
+    data.add("envelope_lines", [(2, 2, GOOD_LINE), (4, 2, None), (3, 2, "a,b,c")])
     with pytest.raises(lines.LoadFailed):
         lines.parse_lines_strict(spark, data.path, out, fail_run=True)
     assert not Path(out, "readings").exists()
@@ -89,8 +90,8 @@ def test_hysteresis_holds_the_flag_between_its_limits(spark, data):
 
 def test_exposure_is_split_at_midnight(spark, data):
     data.add("sensor_readings", series([(-100, 400), (-20, 900)], CO2))
-    days = rows_of(co2.co2_daily_exposure(spark, data.path), "covered_s", "above_s", "weighted_mean")
-    assert days == [(40, 40, 900), (80, 20, 525)]
+    days = co2.co2_daily_exposure(spark, data.path)
+    assert rows_of(days, "covered_s", "above_s", "weighted_mean") == [(40, 40, 900), (80, 20, 525)]
 
 
 def test_a_filter_matches_whole_levels(spark):
@@ -128,7 +129,8 @@ def test_every_frame_is_either_published_or_quarantined(spark, odd_fleet, out):
     quarantine = spark.read.parquet(f"{out}/quarantine")
     both = published.select("frame_id").distinct().union(quarantine.select("frame_id"))
     assert rows_of(both) == [row[:1] for row in odd_tables()["sensor_frames"]]
-    assert set(rows_of(quarantine, "reason")) == {("not_ready",), ("bad_length",), ("no_calibration",)}
+    reasons = {reason for (reason,) in rows_of(quarantine, "reason")}
+    assert reasons == {"not_ready", "bad_length", "no_calibration"}
     assert ("lab-sensors-d1-SCD41-co2",) in rows_of(published, "topic")
 
 
@@ -142,9 +144,12 @@ def test_every_reading_is_either_clean_or_quarantined(spark, odd_fleet, out):
 
 @pytest.mark.parametrize(
     ("name", "table"),
-    [("hourly_rollup_merge", "sensor_readings"), ("calibration_table_upsert", "calibration_blocks")],
+    [
+        ("hourly_rollup_merge", "sensor_readings"),
+        ("calibration_table_upsert", "calibration_blocks"),
+    ],
 )
-def test_a_merge_resumes_after_a_stop_and_picks_up_new_rows(spark, data, out, monkeypatch, name, table):
+def test_a_merge_resumes_and_picks_up_new_rows(spark, data, out, monkeypatch, name, table):
     rows = odd_tables()[table]
     data.add(table, rows[: len(rows) // 2])
     before = JOBS[name](spark, data.path, out).toArrow()
@@ -161,14 +166,16 @@ def test_a_merge_resumes_after_a_stop_and_picks_up_new_rows(spark, data, out, mo
     assert assert_matches_definition(after, name, data.path) >= len(before)
 
 
-def test_recalibration_changes_only_the_affected_frames_and_only_once(spark, odd_fleet, out):
-    values = ["frame_id", "pressure", "temperature"]
-    stored = UpsertTable(
-        spark, f"{out}/pressure_history", "frame_id long, pressure double, temperature double", "date"
-    )
-    as_measured = frames.compensate_dps310(spark, odd_fleet).dropna()
-    expected = {row[0]: row for row in rows_of(as_measured, *values)}
-    for _ in range(2):
-        changes = calibration.recalibration_backfill(spark, odd_fleet, out)
-        expected |= {row[0]: row for row in rows_of(changes, "frame_id", "new_pressure", "new_temperature")}
-        assert rows_of(stored.read(), *values) == sorted(expected.values())
+def test_recalibration_changes_only_the_affected_frames_however_often_it_runs(spark, data, out):
+    def by_frame(table, prefix=""):
+        rows = rows_of(table, "frame_id", f"{prefix}pressure", f"{prefix}temperature")
+        return {frame_id: values for frame_id, *values in rows}
+
+    for added in (slice(0, 100), slice(100, None), slice(0)):
+        for name in ("sensor_frames", "calibration_blocks"):
+            data.add(name, odd_tables()[name][added])
+        changes = by_frame(calibration.recalibration_backfill(spark, data.path, out), "new_")
+        expected = by_frame(frames.compensate_dps310(spark, data.path).dropna()) | changes
+        stored = UpsertTable.open(spark, f"{out}/pressure_history").read()
+        assert 0 < len(changes) < len(expected) == stored.count()
+        assert by_frame(stored) == expected

@@ -99,10 +99,11 @@ def test_the_service_publishes_what_it_logs_and_ignores_its_own_topics(
 ):
     logged = live_broker_job(spark, "unused", from_the_start)
     assert published() == rows_of(logged, "topic", "payload")
+    alert = "ALERT: student d1 detected occupancy at 1704067200000"
     assert [message for message in published() if not message[0].endswith("_new")] == [
         ("iot-actuators-d1-co2_threshold-crossed", "yes"),
         ("iot-sensors-d1-BH1750_avg-illumination", "15.00"),
-        ("iot-sensors-d1-analytics-alerts", "ALERT: student d1 detected occupancy at 1704067200000"),
+        ("iot-sensors-d1-analytics-alerts", alert),
         ("iot-sensors-d1-co2_threshold-crossed", "yes"),
     ]
     assert len({topic for topic, _ in published() if topic.endswith("_new")}) == 9

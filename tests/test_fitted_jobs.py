@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from airloom.definitions import sql_definition
+from airloom.functions.series import CO2
 from airloom.models.agreement import fleet_pressure_offsets, lux_factor_fit, temperature_imputation
 from airloom.models.air import co2_forecast
 from airloom.models.anomalies import CLIMATE_COLUMNS, snapshot_anomaly_scores
@@ -30,6 +31,7 @@ from airloom.streaming.windowed import stream_approx_co2_spread
 from tests.support import assert_same_rows, at, aware, records, rows_of, run_sql, series
 
 SERIES = ["device_id", "sensor", "metric"]
+FIVE_MINUTES = pd.Timedelta(minutes=5)
 CUTOFF = TRAIN_UNTIL.replace(tzinfo=None)
 
 
@@ -73,7 +75,8 @@ def test_clipping_stops_after_ten_passes_and_spares_equal_values(spark, data, an
     ladder = [*[0.1] * 100, *[10.0**power for power in range(1, 13)]]
     data.add("sensor_readings", series(enumerate(ladder), ("A", "x")))
     data.add("sensor_readings", series(enumerate([0.1] * 99), ("B", "x"), seq=500))
-    found = rows_of(clipped_baselines(spark, data.path), "sensor", "n_kept", "n_rounds", "stddev_value")
+    baselines = clipped_baselines(spark, data.path)
+    found = rows_of(baselines, "sensor", "n_kept", "n_rounds", "stddev_value")
     assert found == [("A", 102, 10, pytest.approx(np.std(ladder[:102], ddof=1))), ("B", 99, 0, 0.0)]
 
 
@@ -90,17 +93,17 @@ def test_change_points(spark, data_dir):
         cut = cuts[np.argmax(gains)]
         return segments(rows.iloc[:cut]) + segments(rows.iloc[cut:])
 
-    readings = load("co2_readings", data_dir).query("300 <= value <= 5000").sort_values(["ts", "seq"])
+    readings = load("co2_readings", data_dir).query("300 <= value <= 5000")
     expected = [
         (int(part.seq.iloc[0]), device, part.ts.min(), part.ts.max(), len(part), part.value.mean())
         for (device, _), day in readings.groupby(["device_id", readings.ts.dt.date])
-        for part in segments(day)
+        for part in segments(day.sort_values(["ts", "seq"]))
     ]
     assert_rows(co2_change_points(spark, data_dir), expected)
 
 
 def test_of_equally_good_cuts_the_earliest_wins(spark, data, any_pieces):
-    data.add("sensor_readings", series(enumerate([400] * 25 + [900] * 10 + [1400] * 25), ("SCD41", "co2")))
+    data.add("sensor_readings", series(enumerate([400] * 25 + [900] * 10 + [1400] * 25), CO2))
     assert rows_of(co2_change_points(spark, data.path), "first_seq", "n") == [(0, 25), (25, 35)]
 
 
@@ -127,7 +130,8 @@ def test_thinned_series_keep_their_bound_with_few_readings(spark, data_dir):
 
 
 def test_lux_gain_is_the_first_zero_of_the_gradient(spark, data_dir):
-    usable = load("distinct_snapshots", data_dir).query("10 <= bh_lux <= 2000 and 10 <= rpr_lux <= 2000")
+    snapshots = load("distinct_snapshots", data_dir)
+    usable = snapshots.query("10 <= bh_lux <= 2000 and 10 <= rpr_lux <= 2000")
     expected = []
     for device, rows in usable.groupby("device_id"):
         low, high = 0.0, 300.0
@@ -156,7 +160,8 @@ def test_anomaly_scores(spark, data_dir):
             centred = values - values.mean(axis=0)
             inverse = np.linalg.inv(np.cov(values.T) + 0.01 * np.eye(5))
             scores = (centred @ inverse * centred).sum(axis=1)
-            expected += zip(rows.snapshot_id, rows.device_id, rows.ts, scores, scores > 25, strict=True)
+            columns = rows.snapshot_id, rows.device_id, rows.ts, scores, scores > 25
+            expected += zip(*columns, strict=True)
     assert_rows(snapshot_anomaly_scores(spark, data_dir), expected)
 
 
@@ -202,7 +207,7 @@ def test_co2_spread_keeps_its_error_bounds(spark, data_dir):
     assert sum(row["n"] for row in found) == 10 * len(readings)
     for row in found:
         end = row["window_end"]
-        window = readings[readings.ts.between(end - pd.Timedelta(minutes=5), end, "left")]
+        window = readings[readings.ts.between(end - FIVE_MINUTES, end, "left")]
         assert row["n"] == len(window)
         assert row["n_devices"] == pytest.approx(window.device_id.nunique(), abs=1)
         assert_quantile(window.value, row["p50"], 0.5, 0.002)
@@ -213,7 +218,8 @@ def test_active_devices_for_any_range_of_hours_come_from_the_sketches(spark, dat
     active = {0: range(30_000), 1: range(20_000, 40_000), 23: range(5), 24: range(50_000, 50_003)}
     rows = [(0, f"d{n}", "S", "m", at(3600 * hour), None) for hour in active for n in active[hour]]
     data.add("sensor_readings", rows)
-    hours, counts, own, day = zip(*rows_of(approx_active_devices(spark, data.path, out)), strict=True)
+    found = rows_of(approx_active_devices(spark, data.path, out))
+    hours, counts, own, day = zip(*found, strict=True)
     assert hours == (0, 3600, 23 * 3600, 24 * 3600)
     assert counts == (30_000, 20_000, 5, 3)
     assert own == pytest.approx(counts, rel=0.03)
@@ -226,7 +232,8 @@ def test_active_devices_for_any_range_of_hours_come_from_the_sketches(spark, dat
 def test_climate_clusters_are_tight_and_stable(spark, sample_data, size):
     data_dir, names = str(sample_data / size), ["scd_temperature", "scd_humidity", "scd_co2"]
     snapshots = load("distinct_snapshots", data_dir)
-    medians = snapshots[np.isfinite(snapshots[names]).all(axis=1)].groupby("device_id")[names].median()
+    complete = snapshots[np.isfinite(snapshots[names]).all(axis=1)]
+    medians = complete.groupby("device_id")[names].median()
     found = as_pandas(device_climate_clusters(spark, data_dir)).set_index("device_id").sort_index()
     assert found[["temperature", "humidity", "co2"]].to_numpy() == pytest.approx(medians.to_numpy())
 
@@ -269,7 +276,7 @@ def test_the_forecast_beats_assuming_no_change(spark, sample_data, size, share):
     means = usable.groupby(["device_id", usable.ts.dt.floor("5min")]).scd_co2.mean().to_dict()
     found = as_pandas(co2_forecast(spark, data_dir)).set_index(["device_id", "slot_start"])
     assert found.current_mean.to_dict() == pytest.approx(means)
-    following = [means.get((board, slot + pd.Timedelta("5min")), np.nan) for board, slot in found.index]
+    following = [means.get((board, slot + FIVE_MINUTES), np.nan) for board, slot in found.index]
     assert found.next_mean.tolist() == pytest.approx(following, nan_ok=True)
     assert np.isfinite(found.forecast).all()
     errors = found[["forecast", "current_mean"]].sub(found.next_mean, axis=0).abs().mean()
@@ -280,7 +287,8 @@ def test_imputed_temperatures_are_close_to_the_measured_ones(spark, sample_data)
     data_dir = str(sample_data / "sf0.1")
     later = load("distinct_snapshots", data_dir).query("ts >= @CUTOFF")
     found = as_pandas(temperature_imputation(spark, data_dir))
-    assert sorted(found.snapshot_id) == sorted(later.snapshot_id[np.isfinite(later.dps_temperature)])
+    wanted = later[np.isfinite(later.dps_temperature)]
+    assert sorted(found.snapshot_id) == sorted(wanted.snapshot_id)
     assert np.isfinite(found.estimate).all()
     assert (found.filled == found.measured.fillna(found.estimate)).all()
     assert (found.estimate - found.measured).abs().median() < 0.2
@@ -304,8 +312,8 @@ def test_what_is_to_be_predicted_does_not_leak_in(spark, sample_data, data, job,
             wrong = pc.if_else(is_later, pa.scalar(1).cast(table[column].type), table[column])
             table = table.set_column(table.column_names.index(column), column, wrong)
         data.add(name, table)
-    honest, blind = (job(spark, path).select("snapshot_id", output) for path in (str(source), data.path))
-    assert_same_rows(blind, honest)
+    honest, blind = job(spark, str(source)), job(spark, data.path)
+    assert_same_rows(blind.select("snapshot_id", output), honest.select("snapshot_id", output))
 
 
 def test_a_forecast_uses_nothing_after_its_slot(spark, sample_data, data):
@@ -313,8 +321,10 @@ def test_a_forecast_uses_nothing_after_its_slot(spark, sample_data, data):
     full = co2_forecast(spark, str(source)).drop("next_mean")
     slots = full.toArrow()["slot_start"].sort()
     now = slots[len(slots) // 2].as_py()
-    data.add("cycle_snapshots", pq.read_table(source / "cycle_snapshots.parquet", filters=[("ts", "<", now)]))
-    assert_same_rows(co2_forecast(spark, data.path).drop("next_mean"), full.where(full.slot_start < now))
+    so_far = pq.read_table(source / "cycle_snapshots.parquet", filters=[("ts", "<", now)])
+    data.add("cycle_snapshots", so_far)
+    early = co2_forecast(spark, data.path).drop("next_mean")
+    assert_same_rows(early, full.where(full.slot_start < now))
 
 
 @pytest.mark.parametrize("job", [occupancy_classifier, co2_forecast])
@@ -322,14 +332,18 @@ def test_a_saved_model_scores_without_training_data(spark, sample_data, data, ou
     source = sample_data / "sf0.01"
     trained = job(spark, str(source), out).drop("actual").toArrow()
     assert Path(out, "model", "model.json").exists()
-    recent = [("ts", ">=", TRAIN_UNTIL - pd.Timedelta("5min"))]
+    recent = [("ts", ">=", TRAIN_UNTIL - FIVE_MINUTES)]
     data.add("cycle_snapshots", pq.read_table(source / "cycle_snapshots.parquet", filters=recent))
     assert_same_rows(job(spark, data.path, out).drop("actual"), trained)
 
 
 @pytest.mark.parametrize(
     ("job", "output"),
-    [(occupancy_classifier, "probability"), (co2_forecast, "forecast"), (temperature_imputation, "estimate")],
+    [
+        (occupancy_classifier, "probability"),
+        (co2_forecast, "forecast"),
+        (temperature_imputation, "estimate"),
+    ],
 )
 @pytest.mark.parametrize("train_until", [aware(-9_000), aware(1_200)], ids=["untrained", "trained"])
 def test_odd_rows_get_finite_predictions(spark, odd_fleet, job, output, train_until):

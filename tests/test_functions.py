@@ -47,7 +47,8 @@ def test_short_decimal_rounds_the_shortest_form_to_even(spark, x, drawn):
         rounded = Decimal(repr(value)).quantize(Decimal("0.01"), ROUND_HALF_EVEN, Context(400))
         return f"{rounded if rounded else abs(rounded):f}".removesuffix("0")
 
-    assert evaluate(spark, "double", values, numbers.short_decimal(x)) == list(map(expected, values))
+    texts = evaluate(spark, "double", values, numbers.short_decimal(x))
+    assert texts == [expected(value) for value in values]
 
 
 def test_two_decimals_is_plain_and_ignores_summing_noise(spark, x):
@@ -121,7 +122,8 @@ def test_proximity_chip_switches_formula_exactly_at_the_ratio_limits(spark, x):
 
 
 def test_co2_chip(spark, x):
-    values = F.array(registers.scd41_co2(x), registers.scd41_temperature(x), registers.scd41_humidity(x))
+    conversions = (registers.scd41_co2, registers.scd41_temperature, registers.scd41_humidity)
+    values = F.array(*[convert(x) for convert in conversions])
     assert decode(spark, values, "032000600000080000", "0320006000000800") == [
         [800, 20.625, 3.125],
         [None, None, None],

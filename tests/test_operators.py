@@ -116,7 +116,8 @@ def test_thinning_a_long_zigzag_keeps_the_bound():
 
 def test_components_of_a_long_chain_a_star_and_pairs(spark, any_pieces):
     chain, star = list(range(300)), list(range(1_000, 1_100))
-    edges = [*itertools.pairwise(chain), *[(star[0], leaf) for leaf in star[1:]], (-1, -2), (-3, -4)]
+    rays = [(star[0], leaf) for leaf in star[1:]]
+    edges = [*itertools.pairwise(chain), *rays, (-1, -2), (-3, -4)]
     members = defaultdict(set)
     for node, component in rows_of(connected_components(frame(spark, edges, "a long, b long"))):
         members[component].add(node)
@@ -177,7 +178,8 @@ def test_offsets_solve_the_ridge_problem_also_for_unconnected_units(spark, direc
     design[len(cells) :, :22] = 0.1 * np.eye(22)
     solution = np.linalg.lstsq(design, [*(value for *_, value in cells), *[0] * 22])[0]
 
-    fit = fit_offsets(frame(spark, cells, "unit long, period long, value double"), 0.01, direct_periods)
+    cell_table = frame(spark, cells, "unit long, period long, value double")
+    fit = fit_offsets(cell_table, 0.01, direct_periods)
     _, offsets, typical = zip(*rows_of(fit, "unit", "offset", "typical"), strict=True)
     assert offsets == pytest.approx(solution[:22], abs=1e-4)
     assert typical == pytest.approx(solution[:22] + solution[22:].mean(), abs=1e-4)

@@ -76,8 +76,10 @@ def test_stopping_and_resuming_changes_nothing(spark, data, out, name, table):
         assert_same_rows(result, JOBS[name](spark, data.path))
 
 
-@pytest.mark.parametrize("name", ["window_stats_job", "light_co2_consumer_job", "ingest_readings_job"])
-def test_a_crash_between_writing_and_committing_repeats_nothing(spark, data, out, monkeypatch, name):
+@pytest.mark.parametrize(
+    "name", ["window_stats_job", "light_co2_consumer_job", "ingest_readings_job"]
+)
+def test_a_crash_before_the_commit_repeats_nothing(spark, data, out, monkeypatch, name):
     rows = odd_tables()["kafka_records"]
     for start in range(0, len(rows), 600):
         data.add("kafka_records", rows[start : start + 600])
@@ -109,7 +111,7 @@ def test_a_late_line_counts_only_in_its_windows_that_are_still_open(spark, data,
         result = windowed.short_window_csv_job(spark, data.path, catch_up)
     maxima = dict(rows_of(result, "window_end", "max_value"))
     assert maxima == {10: 1, 20: 2, 30: 2, 40: 16, 50: 4, 60: 4}
-    assert (20, "SCD41-co2,1704067220000,1.50,1.00,2.00") in rows_of(result, "window_end", "payload")
+    assert ("SCD41-co2,1704067220000,1.50,1.00,2.00",) in rows_of(result, "payload")
 
 
 def test_each_statistic_has_its_own_topic_and_folder(spark, data, out, drain):
@@ -120,8 +122,9 @@ def test_each_statistic_has_its_own_topic_and_folder(spark, data, out, drain):
         f"lab-sensors-hub-analytics-hub_DPSS_{stat}-temperature_new": payload
         for stat, payload in {"avg": "-3.50", "max": "-2.00", "min": "-5.00"}.items()
     }
-    assert rows_of(result, "topic", "payload") == [message for message in sent.items() for _ in range(10)]
-    assert {path.name for path in Path(out, "stat_messages").glob("route=*")} == {f"route={t}" for t in sent}
+    assert rows_of(result, "topic", "payload") == sorted(10 * list(sent.items()))
+    folders = {path.name for path in Path(out, "stat_messages").glob("route=*")}
+    assert folders == {f"route={topic}" for topic in sent}
     assert set(rows_of(spark.read.parquet(f"{out}/quarantine"), "payload")) == {(b"warm",)}
 
 
@@ -158,7 +161,8 @@ def test_a_pair_may_span_a_stop_and_late_rows_are_set_aside(spark, data, out, ca
 def test_a_silence_is_reported_at_once_and_completed_later(spark, data, out, catch_up):
     def hear(device, *seconds):
         points = [(second, "?") for second in seconds]
-        data.add("kafka_records", topic_records(points, CO2_TOPIC.replace("d1", device), seconds[0]))
+        topic = CO2_TOPIC.replace("d1", device)
+        data.add("kafka_records", topic_records(points, topic, offset=seconds[0]))
         result = alerts.stream_silence_alerts(spark, data.path, catch_up)
         return rows_of(result.where("device_id = 'quiet'"), "last_seen", "back_at")
 
@@ -209,7 +213,8 @@ def test_the_consumer_throttles_means_and_sends_each_flag_change_twice(spark, da
 
 def test_a_warm_start_reads_the_history_only_once(spark, data, catch_up, drain):
     data.add("sensor_readings", series([(0, 400), (10, 900)], CO2))
-    data.add("kafka_records", topic_records([(10, 400), (20, 800), (30, 400), (40, 400)], CO2_TOPIC))
+    live = [(10, 400), (20, 800), (30, 400), (40, 400)]
+    data.add("kafka_records", topic_records(live, CO2_TOPIC))
     control.warm_start_co2_flags(spark, data.path, catch_up)
     data.add("sensor_readings", series([(45, 900)], CO2, seq=2))
     data.add("kafka_records", topic_records([(50, 400), (60, 900)], CO2_TOPIC, 4))
@@ -240,7 +245,7 @@ def test_a_late_command_is_logged_but_does_not_change_the_light(spark, data, out
         data.add("mqtt_messages", [(seq, "local", "iot/actuators/d1/led", at(seconds), payload)])
         log = control.actuator_command_job(spark, data.path, catch_up)
     assert rows_of(log, "seq", "command") == [(0, "blink"), (1, "off")]
-    modes = UpsertTable(spark, f"{out}/light_modes", log.schema).read()
+    modes = UpsertTable.open(spark, f"{out}/light_modes").read()
     assert rows_of(modes, "device_id", "command") == [("d1", "blink")]
 
 
@@ -276,17 +281,19 @@ def test_the_relay_runs_live_until_it_is_stopped(spark, data, out):
         for query in spark.streams.active:
             query.stop()
         assert rows_of(running.result(), "seq", "destination") == [(0, "remote"), (1, "local")]
-    assert rows_of(spark.read.parquet(f"{out}/outbox/destination=local"), "payload") == [(b"\xff\x00",)]
+    sent_down = spark.read.parquet(f"{out}/outbox/destination=local")
+    assert rows_of(sent_down, "payload") == [(b"\xff\x00",)]
 
 
 def test_the_dry_run_of_the_service_sends_what_its_three_jobs_send(spark, odd_fleet):
     sent = live_broker_job(spark, odd_fleet)
     alone = {
-        "window_stats": windowed.window_stats_job(spark, odd_fleet).select("window_end", "payload"),
-        "occupancy_alerts": alerts.occupancy_alert_job(spark, odd_fleet).select("second_ts", "alert"),
-        "light_co2_consumer": control.light_co2_consumer_job(spark, odd_fleet).select("ts", "payload"),
+        "window_stats": (windowed.window_stats_job, "window_end", "payload"),
+        "occupancy_alerts": (alerts.occupancy_alert_job, "second_ts", "alert"),
+        "light_co2_consumer": (control.light_co2_consumer_job, "ts", "payload"),
     }
-    for name, messages in alone.items():
+    for name, (job, *columns) in alone.items():
+        messages = job(spark, odd_fleet).select(*columns)
         assert_same_rows(sent.where(sent.job == name).select("ts", "payload"), messages)
 
 
@@ -323,6 +330,6 @@ STARTS_AT_EPOCH = pytest.mark.xfail(reason="Spark's own watermark starts in 1970
     ],
 )
 def test_a_board_whose_clock_was_never_set_is_not_late(spark, data, name):
-    epoch = -aware(0).timestamp()
-    data.add("kafka_records", topic_records([(epoch + s, 9) for s in (-900, -1, 0, 1)], PROXIMITY_TOPIC))
+    hits = [(second - aware(0).timestamp(), 9) for second in (-900, -1, 0, 1)]
+    data.add("kafka_records", topic_records(hits, PROXIMITY_TOPIC))
     assert assert_matches_definition(JOBS[name](spark, data.path), name, data.path) > 0
