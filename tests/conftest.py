@@ -1,18 +1,19 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from airloom.operators.pieces import GROUP_ROWS_SETTING
 from airloom.session import get_session
 from airloom.sources.folders import SHARED_FOLDER_SETTING
 from tests.odd_fleet import odd_tables
-from tests.support import DataFolder, settings
+from tests.support import SMALL_PIECES, DataFolder, settings
 
+CORES = min(os.cpu_count(), 8)
 # Tiny tables never repay the optimising compiler.
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
@@ -22,7 +23,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session in a zone 5:45 off UTC, which shows up any result that depends on the zone."""
     session = get_session(
         "airloom tests",
-        cores=min(os.cpu_count(), 8),
+        cores=CORES,
         settings={
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": QUICK_JVM,
@@ -36,6 +37,31 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="module")
+def outcomes() -> dict[tuple[str, str], Future]:
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request: pytest.FixtureRequest, spark: SparkSession, outcomes, name: str):
+    """Run ``check(session, name)`` for a test that is parametrised by job ``name``.
+
+    A job on tiny tables keeps about one core busy, so the test's first case runs all its selected
+    cases at once, each in a session of its own. Every case then reports its own outcome.
+    """
+    test = request.node.originalname
+
+    def run(check: Callable[[SparkSession, str], None]) -> None:
+        if (test, name) not in outcomes:
+            cases = [item for item in request.session.items if item.originalname == test]
+            with ThreadPoolExecutor(max(CORES // 2, 1)) as pool:
+                for job in (case.callspec.params["name"] for case in cases):
+                    outcomes[test, job] = pool.submit(check, spark.newSession(), job)
+        outcomes[test, name].result()
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds the sample tables in three sizes."""
@@ -63,8 +89,7 @@ def out(tmp_path: Path) -> str:
 
 @pytest.fixture
 def small_pieces(spark: SparkSession) -> Iterator[None]:
-    """Make a few dozen rows a long key, so that small tests cross many cuts."""
-    with settings(spark, {GROUP_ROWS_SETTING: "24"}):
+    with settings(spark, SMALL_PIECES):
         yield
 
 

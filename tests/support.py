@@ -16,9 +16,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from airloom.definitions import sql_definition
+from airloom.operators.pieces import GROUP_ROWS_SETTING
 from airloom.sources.tables import SCHEMAS
 
 EPOCH = datetime(2024, 1, 1)
+# Makes a few dozen rows a long key, so that small tests cross many cuts.
+SMALL_PIECES = {GROUP_ROWS_SETTING: "24"}
 
 
 def at(seconds: float) -> datetime:

@@ -4,24 +4,31 @@ import pytest
 
 from airloom.catalog import JOBS
 from airloom.definitions import has_definition
-from tests.support import assert_matches_definition
+from tests.support import SMALL_PIECES, assert_matches_definition, settings
 
 DEFINED = [name for name in JOBS if has_definition(name)]
 FIXED_ROWS = {"co2_limit_sweep": 21, "lateness_profile": 6}
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_tables(spark, sample_data, name):
+def test_on_sample_tables(side_by_side, sample_data):
     data_dir = str(sample_data / "sf0.01")
-    assert_matches_definition(JOBS[name](spark, data_dir), name, data_dir)
+
+    @side_by_side
+    def check(spark, name):
+        assert assert_matches_definition(JOBS[name](spark, data_dir), name, data_dir) > 0
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_odd_rows_with_long_keys_cut(spark, odd_fleet, small_pieces, name):
-    result = JOBS[name](spark, odd_fleet)
-    assert assert_matches_definition(result, name, odd_fleet) > 0
+def test_on_odd_rows_with_long_keys_cut(side_by_side, odd_fleet):
+    @side_by_side
+    def check(spark, name):
+        with settings(spark, SMALL_PIECES):
+            assert assert_matches_definition(JOBS[name](spark, odd_fleet), name, odd_fleet) > 0
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_tables_without_rows(spark, data, name):
-    assert len(JOBS[name](spark, data.path).collect()) == FIXED_ROWS.get(name, 0)
+def test_on_tables_without_rows(side_by_side, data):
+    @side_by_side
+    def check(spark, name):
+        assert len(JOBS[name](spark, data.path).collect()) == FIXED_ROWS.get(name, 0)

@@ -17,6 +17,7 @@ from airloom.streaming.job import StreamJob, StreamOptions
 from airloom.streaming.live import live_broker_job
 from tests.odd_fleet import MAX_DELAY_S, odd_tables
 from tests.support import (
+    DataFolder,
     assert_matches_definition,
     assert_same_rows,
     at,
@@ -61,19 +62,23 @@ def drain(catch_up):
     return replace(catch_up, mode="drain")
 
 
-@pytest.mark.parametrize(("name", "table"), STREAMED_TABLE.items())
-def test_stopping_and_resuming_changes_nothing(spark, data, out, name, table):
-    for fixed in {"calibration_blocks", "sensor_readings"} - {table}:
-        data.add(fixed, odd_tables()[fixed][:1_200])
-    rows = odd_tables()[table]
-    cuts = [0, len(rows) * 3 // 10, len(rows) * 6 // 10, len(rows)]
-    for start, end, mode in zip(cuts, cuts[1:], ["catch_up", "catch_up", "drain"], strict=False):
-        data.add(table, rows[start:end])
-        result = JOBS[name](spark, data.path, StreamOptions(out, mode=mode, lateness_s=MAX_DELAY_S))
-    if has_definition(name):
-        assert assert_matches_definition(result, name, data.path) > 0
-    else:
-        assert_same_rows(result, JOBS[name](spark, data.path))
+@pytest.mark.parametrize("name", STREAMED_TABLE)
+def test_stopping_and_resuming_changes_nothing(side_by_side, tmp_path):
+    @side_by_side
+    def check(spark, name):
+        table, data = STREAMED_TABLE[name], DataFolder(tmp_path / name)
+        for fixed in {"calibration_blocks", "sensor_readings"} - {table}:
+            data.add(fixed, odd_tables()[fixed][:1_200])
+        rows = odd_tables()[table]
+        cuts = [0, len(rows) * 3 // 10, len(rows) * 6 // 10, len(rows)]
+        for start, end, mode in zip(cuts, cuts[1:], ["catch_up"] * 2 + ["drain"], strict=False):
+            data.add(table, rows[start:end])
+            options = StreamOptions(f"{data.path}/out", mode=mode, lateness_s=MAX_DELAY_S)
+            result = JOBS[name](spark, data.path, options)
+        if has_definition(name):
+            assert assert_matches_definition(result, name, data.path) > 0
+        else:
+            assert_same_rows(result, JOBS[name](spark, data.path))
 
 
 @pytest.mark.parametrize(
