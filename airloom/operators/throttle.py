@@ -1,9 +1,10 @@
 """Throttling: a key's first row starts a clock, and a row more than a gap later restarts it.
 
-Each restart depends on the one before, so no window function can find them. A key that is cut into
-pieces takes three steps. Each piece works out how it would leave the clock, for every way in which
-it could find it. Those few outcomes are chained per key. Then each piece, knowing its clock, walks
-its own rows.
+Each restart depends on the one before, so no window function can find them; a short key is simply
+walked in one task. A long key is cut into periods of several gaps. However a period finds the
+clock, its first restart falls within about its first gap, so a few outcomes sum the period up: "if
+my first restart comes by this time, I leave the clock at that one". Walking the outcomes is the
+same problem in small, and tells each period its clock, from which it walks its own rows.
 """
 
 from __future__ import annotations
@@ -16,14 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airloom.functions.times import floor_div, micros
-from airloom.operators.pieces import PIECE, cut_long_groups
+from airloom.operators.pieces import cut_long_groups, max_group_rows
 from airloom.operators.tasks import apply_to_groups
+from airloom.sources.folders import checkpoint
 
 THROTTLE_GAP_S = 30.0
 
-# Only a piece's first gap can hold its first restart. Cutting no finer than this many gaps keeps
-# the outcomes that have to be chained a small part of the rows.
-_GAPS_PER_PIECE = 64
+_GAPS_PER_PERIOD = 16
 
 
 def clock_starts(
@@ -36,71 +36,70 @@ def clock_starts(
     gap = micros(gap_s)
     if gap <= 0:
         raise ValueError("the gap must be positive")
-    times = rows.select(*by, F.unix_micros("ts").alias("at"), *ties)
-    stretch = floor_div(F.col("at"), gap * _GAPS_PER_PIECE)
-    short, long = cut_long_groups(times.withColumn("stretch", stretch), by, ["stretch"])
-    schema = times.withColumn("emits", F.lit(True)).schema
-
-    def walk(entered: DataFrame, *finer: str) -> DataFrame:
-        starts = apply_to_groups(entered, [*by, *finer], _walk_piece, schema, gap=gap, ties=ties)
-        return starts.select(*by, F.timestamp_micros("at").alias("ts"), *ties, "emits")
-
-    found = walk(short.drop("stretch").withColumn("clock", F.lit(None).cast("long")))
-    if long is None:
-        return found
-    instants = long.groupBy(*by, PIECE, "at").agg(F.min(F.struct(*ties)).alias("first"))
-    entered = _with_entry_clocks(instants.select(*by, PIECE, "at", "first.*"), by, gap)
-    return found.unionByName(walk(entered, PIECE))
-
-
-def _with_entry_clocks(instants: DataFrame, by: Sequence[str], gap: int) -> DataFrame:
-    """Add ``clock``: the last start before the row's piece, null in a key's first piece."""
-    groups = [*by, PIECE]
-    times = instants.select(*groups, "at")
-    schema = times.withColumn("clock", F.col("at")).schema
-    outcomes = apply_to_groups(times, groups, _piece_outcomes, schema, gap=gap)
-    clocks = apply_to_groups(outcomes, by, _chain_outcomes, schema, gap=gap, piece=PIECE)
-    # One row for each piece, and ``pieces`` bounds their number.
-    return instants.join(F.broadcast(clocks.drop("at")), groups, "left")
-
-
-def _piece_outcomes(table: pa.Table, gap: int) -> pa.Table:
-    """Rows that say: if the piece's first start is no later than ``at``, its last is ``clock``."""
-    table = table.sort_by("at")
-    at = table["at"].to_numpy()
-    successor = np.searchsorted(at, at + gap, side="right")
+    at = F.unix_micros("ts")
+    steps = rows.select(*by, *ties, at.alias("at"), at.alias("leaves"))
+    short, long = cut_long_groups(steps, by, [])
+    starts = _walk(_unstarted(short), by, gap, ties)
+    if long is not None:
+        instants = long.groupBy(*by, "at", "leaves").agg(F.min(F.struct(*ties)).alias("first"))
+        firsts = instants.select(*by, "first.*", "at", "leaves")
+        starts = starts.unionByName(_walk_in_periods(firsts, by, gap, gap * _GAPS_PER_PERIOD))
+    emits = F.col("finds").isNotNull().alias("emits")
+    return starts.select(*by, F.timestamp_micros("at").alias("ts"), *ties, emits)
+
+
+def _unstarted(steps: DataFrame) -> DataFrame:
+    return steps.withColumn("finds", F.lit(None).cast("long"))
+
+
+def _walk(steps: DataFrame, groups: Sequence[str], gap: int, ties: Sequence[str] = ()) -> DataFrame:
+    """The steps that are taken, starting in each group from the clock in the column ``finds``.
+
+    The next step is the first that is ``at`` over a gap after the clock, and it ``leaves`` the
+    clock at a new time. In the result, ``finds`` is the clock that each step met.
+    """
+    return apply_to_groups(steps, groups, _taken_steps, steps.schema, gap=gap, ties=ties)
+
+
+def _walk_in_periods(steps: DataFrame, by: Sequence[str], gap: int, length: int) -> DataFrame:
+    """``_walk`` from a stopped clock, with no task holding more than one period of a key."""
+    period, groups = floor_div(F.col("at"), length).alias("period"), [*by, "period"]
+    in_periods = steps.select("*", period)
+    schema = steps.select(*by, "at", "leaves").schema
+    outcomes = checkpoint(apply_to_groups(in_periods, groups, _outcomes, schema, gap=gap))
+
+    too_many = F.count("*") > max_group_rows(steps.sparkSession)
+    worth_cutting = too_many & (F.max("at") - F.min("at") > length)
+    if outcomes.groupBy(*by).agg(worth_cutting.alias("cut")).where("cut").isEmpty():
+        taken = _walk(_unstarted(outcomes), by, gap)
+    else:
+        taken = _walk_in_periods(outcomes, by, gap, length * _GAPS_PER_PERIOD)
+    entered = in_periods.join(taken.select(*by, period, "finds"), groups)
+    return _walk(entered, groups, gap).drop("period")
+
+
+def _outcomes(steps: pa.Table, gap: int) -> pa.Table:
+    """Fewer steps with the same effect as the whole period's on any earlier clock."""
+    steps = steps.sort_by("at")
+    at, leaves = steps["at"].to_numpy(), steps["leaves"].to_numpy()
+    successor = np.searchsorted(at, leaves + gap, side="right")
     last = np.where(successor < len(at), successor, np.arange(len(at)))
     while not np.array_equal(further := last[last], last):
         last = further
-    outcome = at[last[: successor[0] + 1]]
+    outcome = leaves[last[: np.searchsorted(at, at[0] + gap) + 1]]
     ends = np.flatnonzero(np.append(outcome[1:] != outcome[:-1], True))
-    return table.take(ends).append_column("clock", pa.array(outcome[ends]))
+    return steps.take(ends).drop_columns("leaves").append_column("leaves", [outcome[ends]])
 
 
-def _chain_outcomes(table: pa.Table, gap: int, piece: str) -> pa.Table:
-    """One row per piece of a key, with the ``clock`` that the pieces before it leave."""
-    table = table.sort_by("at")
-    at, leaves = table["at"].to_numpy(), table["clock"].to_numpy()
-    _, firsts = np.unique(table[piece].to_numpy(), return_index=True)
-    clock, found = None, []
-    for first, end in zip(firsts, [*firsts[1:], len(at)], strict=True):
-        found.append(clock)
-        skipped = 0 if clock is None else np.searchsorted(at[first:end], clock + gap, side="right")
-        if first + skipped < end:
-            clock = leaves[first + skipped]
-    entries = table.take(firsts).drop_columns("clock")
-    return entries.append_column("clock", pa.array(found, pa.int64()))
-
-
-def _walk_piece(table: pa.Table, gap: int, ties: Sequence[str]) -> pa.Table:
-    """The rows of a piece that start the clock."""
-    table = table.sort_by([(name, "ascending") for name in ("at", *ties)])
-    at, clock = table["at"].to_numpy(), table["clock"][0].as_py()
-    successor = np.searchsorted(at, at + gap, side="right")
+def _taken_steps(steps: pa.Table, gap: int, ties: Sequence[str]) -> pa.Table:
+    steps = steps.sort_by([(name, "ascending") for name in ("at", *ties)])
+    at, leaves = steps["at"].to_numpy(), steps["leaves"].to_numpy()
+    successor = np.searchsorted(at, leaves + gap, side="right")
+    clock = steps["finds"][0].as_py()
     index = 0 if clock is None else np.searchsorted(at, clock + gap, side="right")
-    starts = np.zeros(len(at), dtype=bool)
+    taken, found = [], []
     while index < len(at):
-        starts[index] = True
-        index = successor[index]
-    emits = np.arange(len(at)) >= (clock is None)
-    return table.append_column("emits", pa.array(emits)).filter(starts)
+        taken.append(index)
+        found.append(clock)
+        clock, index = leaves[index], successor[index]
+    return steps.take(taken).drop_columns("finds").append_column("finds", [found])
