@@ -6,5 +6,7 @@ FROM (
            (epoch_us(ts) - min(epoch_us(ts)) OVER (PARTITION BY device_id)) / 86400e6 AS days
     FROM ${distinct_snapshots}
     WHERE scd_temperature BETWEEN -30 AND 60 AND dps_temperature BETWEEN -30 AND 60
+      -- Parquet statistics ignore NaN, and DuckDB skips a range check that they seem to settle.
+      AND isfinite(scd_temperature - dps_temperature)
 )
 GROUP BY device_id

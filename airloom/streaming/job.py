@@ -78,6 +78,8 @@ class StreamOptions:
             raise ValueError(f"mode must be one of {get_args(Mode)}, not {self.mode!r}")
         if self.lateness_s < 0:
             raise ValueError("the allowed lateness cannot be negative")
+        if self.checkpoint_dir and not self.out_dir:
+            raise ValueError("a job can only resume from a checkpoint into the same out_dir")
 
 
 REPLAY = StreamOptions(mode="drain")
@@ -163,6 +165,8 @@ class StreamJob:
                 # The marker must not overtake files that are still waiting for their batch.
                 self._run_queries()
             self._end_of_input.write_text("marker", "end of input\n")
+        elif self._end_of_input.exists("marker"):
+            raise RuntimeError(f"{self.checkpoint_dir} was drained; all new rows would be late")
         self._run_queries()
 
     def _add(self, name: str, writer: DataStreamWriter) -> None:

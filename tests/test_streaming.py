@@ -317,7 +317,13 @@ def test_a_missing_table_is_not_taken_for_an_empty_stream(spark, tmp_path):
         relay.broker_relay_job(spark, str(tmp_path))
 
 
-@pytest.mark.parametrize("wrong", [{"mode": "forever"}, {"lateness_s": -1}])
+def test_a_drained_job_does_not_go_live_again(spark, data, catch_up, drain):
+    windowed.stream_trailing_mean(spark, data.path, drain)
+    with pytest.raises(RuntimeError, match="drained"):
+        windowed.stream_trailing_mean(spark, data.path, catch_up)
+
+
+@pytest.mark.parametrize("wrong", [{"mode": "on"}, {"lateness_s": -1}, {"checkpoint_dir": "c"}])
 def test_bad_options_are_refused(wrong):
     with pytest.raises(ValueError):
         StreamOptions(**wrong)
