@@ -116,10 +116,10 @@ def _number_pieces(rows: DataFrame, cuts: pd.DataFrame) -> DataFrame:
 
     This is a binary search with one projection per step, which Spark compiles into plain code.
     """
-    places, kind = cuts.to_dict("records"), ArrayType(rows.schema["_position"].dataType)
-    rows = rows.withColumn(PIECE, F.lit(0))
+    places, kind = cuts.to_dict("records"), rows.schema["_position"].dataType.toNullable()
+    rows = rows.withColumns({PIECE: F.lit(0), "_position": F.col("_position").cast(kind)})
     for bit in reversed(range(len(places).bit_length())):
-        midpoints = F.from_json(F.lit(json.dumps(places[(1 << bit) - 1 :: 2 << bit])), kind)
-        is_beyond = F.get(midpoints, PIECE) <= F.col("_position")
+        midpoints = F.lit(json.dumps(places[(1 << bit) - 1 :: 2 << bit]))
+        is_beyond = F.get(F.from_json(midpoints, ArrayType(kind)), PIECE) <= F.col("_position")
         rows = rows.withColumn(PIECE, 2 * F.col(PIECE) + F.when(is_beyond, 1).otherwise(0))
     return rows

@@ -134,7 +134,8 @@ def _scan_pieces(
     summaries = rows.groupBy(*by, PIECE).agg(
         *[_piece_summary(scan, order).alias(name) for name, scan in scans.items()]
     )
-    keys = Window.partitionBy(*by)
+    # Without key columns, a term that is always true spares us Spark's warning of a global window.
+    keys = Window.partitionBy(*by or [F.col(PIECE) >= 0])
     carried = [
         _windowed(replace(scan, value=name), keys, [PIECE], own_row=False).alias(name)
         for name, scan in scans.items()

@@ -17,7 +17,7 @@ from airloom.sources.broker import RECORD_ID
 from airloom.sources.sinks import write_console
 from airloom.streaming.job import REPLAY, StreamJob, StreamOptions
 from airloom.streaming.ordered import Turn, in_event_order
-from airloom.streaming.records import RECORD_ORDER, subscribed_records, readings_of, without_copies
+from airloom.streaming.records import RECORD_ORDER, readings_of, subscribed_records, without_copies
 
 ALERTS = "alerts"
 ALERTS_SCHEMA = (

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airloom.functions import registers
-from airloom.functions.series import CO2, CO2_LIMIT_PPM, LIGHT, command_of
+from airloom.functions.series import CO2, CO2_LIMIT_PPM, LIGHT, command_of, flag_of
 from airloom.functions.times import shifted
 from airloom.functions.topics import (
     ACTUATORS,
@@ -28,7 +28,7 @@ from airloom.sources.tables import finite_readings
 from airloom.streaming.job import REPLAY, StreamJob, StreamOptions
 from airloom.streaming.landing import keep_latest
 from airloom.streaming.ordered import Turn, in_event_order
-from airloom.streaming.records import TOPIC_ORDER, subscribed_records, readings_of
+from airloom.streaming.records import TOPIC_ORDER, readings_of, subscribed_records
 
 BOARD_MESSAGES = "board_messages"
 BOARD_MESSAGES_SCHEMA = (
@@ -66,8 +66,10 @@ def add_light_co2_consumer(
     span_s: float = TRAILING_SPAN_S,
     gap_s: float = THROTTLE_GAP_S,
     limit_ppm: float = CO2_LIMIT_PPM,
+    folder_per_topic: bool = False,
 ) -> None:
     """Add the query that turns light and CO2 readings into the table ``board_messages``."""
+    family = None if folder_per_topic else topic_family(F.col("topic"))
 
     def answer(turn: Turn) -> None:
         light, co2 = (
@@ -79,7 +81,7 @@ def add_light_co2_consumer(
         messages = light_mean_messages(means, prefix).unionByName(
             flag_messages(changes, prefix), allowMissingColumns=True
         )
-        job.send(BOARD_MESSAGES, messages, turn.batch_id, topic_family(F.col("topic")))
+        job.send(BOARD_MESSAGES, messages, turn.batch_id, family)
 
     in_event_order(job, BOARD_MESSAGES, readings.drop("topic"), answer, drop_copies=True)
 
@@ -93,15 +95,18 @@ def light_co2_consumer_job(
     span_s: float = TRAILING_SPAN_S,
     gap_s: float = THROTTLE_GAP_S,
     limit_ppm: float = CO2_LIMIT_PPM,
+    folder_per_topic: bool = False,
 ) -> DataFrame:
     """Publish each board's five-minute light mean, throttled, and every change of its CO2 flag.
 
-    ``board_messages`` has one folder for each family of topics, since a folder for each board's own
-    would mean millions of tiny files. Payloads that are no number go to ``quarantine``.
+    ``board_messages`` routes each topic to the folder of its family, which has ``all`` for the
+    device. ``folder_per_topic`` suits only small fleets, as it makes a file per board and batch.
+    Payloads that are no number go to ``quarantine``.
     """
     job = StreamJob(spark, "light_co2_consumer", options)
     records = subscribed_records(job, data_dir, exact_series_pattern(LIGHT, CO2, prefix=prefix))
-    add_light_co2_consumer(job, readings_of(job, records), prefix, span_s, gap_s, limit_ppm)
+    readings = readings_of(job, records)
+    add_light_co2_consumer(job, readings, prefix, span_s, gap_s, limit_ppm, folder_per_topic)
     job.run()
     return job.read(BOARD_MESSAGES, BOARD_MESSAGES_SCHEMA)
 
@@ -184,8 +189,9 @@ def co2_control_loop_job(
         )
         job.write_batch("commands", commands, turn.batch_id)
 
-    flags = threshold_flag(cycles.withColumnRenamed("scd_co2", "value"), limit_ppm)
-    in_event_order(job, "commands", flags.withColumnRenamed("value", "co2"), close_loop)
+    co2 = F.col("scd_co2")
+    flags = cycles.withColumns({"co2": co2, "flag": flag_of(co2, limit_ppm)}).drop("scd_co2")
+    in_event_order(job, "commands", flags, close_loop)
     job.run()
     return job.read(
         "commands",

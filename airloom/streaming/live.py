@@ -18,7 +18,7 @@ from airloom.functions.topics import (
 from airloom.sources.broker import read_topic_pattern
 from airloom.streaming import alerts, control, windowed
 from airloom.streaming.job import REPLAY, StreamJob, StreamOptions
-from airloom.streaming.records import subscribed_records, readings_of
+from airloom.streaming.records import readings_of, subscribed_records
 
 
 def live_broker_job(

@@ -6,8 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from airloom.operators.parsing import parse_payloads, unreadable_payloads
-from airloom.sources.broker import read_topic_pattern, read_topics, subscribe
+from airloom.operators import parsing
+from airloom.sources.broker import RECORD_ID, read_topic_pattern, read_topics, subscribe
 from airloom.streaming.job import StreamJob
 
 # Records of equal time are ordered by their place in the log.
@@ -25,8 +25,13 @@ def subscribed_records(job: StreamJob, data_dir: str, topics: str | Sequence[str
 
 def readings_of(job: StreamJob, records: DataFrame) -> DataFrame:
     """The readings among series records. The rest go to the job's table ``quarantine``."""
-    job.append("quarantine", unreadable_payloads(records))
-    return parse_payloads(records)
+    job.append("quarantine", parsing.unreadable_payloads(records))
+    return parsing.parse_payloads(records)
+
+
+def strict_readings_of(records: DataFrame) -> DataFrame:
+    """The readings of series records, timed to the millisecond. A bad record fails the query."""
+    return parsing.parse_readings(records.select(*RECORD_ID, parsing.envelope_line().alias("line")))
 
 
 def without_copies(timed_records: DataFrame) -> DataFrame:

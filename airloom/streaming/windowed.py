@@ -29,7 +29,12 @@ from airloom.sources.broker import RECORD_ID
 from airloom.sources.tables import read_table
 from airloom.streaming.job import REPLAY, StreamJob, StreamOptions
 from airloom.streaming.ordered import Turn, in_event_order
-from airloom.streaming.records import subscribed_records, readings_of, without_copies
+from airloom.streaming.records import (
+    readings_of,
+    strict_readings_of,
+    subscribed_records,
+    without_copies,
+)
 
 STAT_MESSAGES = "stat_messages"
 STAT_MESSAGES_SCHEMA = (
@@ -53,15 +58,18 @@ def window_stats_job(
     *,
     prefix: str = PREFIX,
     publisher_id: str = PUBLISHER_ID,
+    strict: bool = False,
 ) -> DataFrame:
     """Publish the fleet's five-minute average, minimum and maximum every 30 seconds.
 
     Each statistic of each sensor and metric has its own topic, and its own folder in
-    ``stat_messages``. Payloads that are no number go to ``quarantine``.
+    ``stat_messages``. A payload that is no number goes to ``quarantine``, or with ``strict`` stops
+    the job.
     """
     job = StreamJob(spark, "window_stats", options)
     records = subscribed_records(job, data_dir, series_pattern(prefix))
-    add_window_stats(job, readings_of(job, records), prefix, publisher_id)
+    readings = strict_readings_of(records) if strict else readings_of(job, records)
+    add_window_stats(job, readings, prefix, publisher_id)
     job.run()
     return job.read(STAT_MESSAGES, STAT_MESSAGES_SCHEMA)
 

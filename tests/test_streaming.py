@@ -133,6 +133,15 @@ def test_each_statistic_has_its_own_topic_and_folder(spark, data, out, drain):
     assert set(rows_of(spark.read.parquet(f"{out}/quarantine"), "payload")) == {(b"warm",)}
 
 
+def test_strict_statistics_stop_at_the_first_bad_payload(spark, data):
+    data.add("kafka_records", topic_records([(0, 400), (40, " 5e2\n")], CO2_TOPIC))
+    result = windowed.window_stats_job(spark, data.path, strict=True)
+    assert assert_matches_definition(result, "window_stats_job", data.path) > 0
+    data.add("kafka_records", topic_records([(50, "high")], CO2_TOPIC, offset=2))
+    with pytest.raises(StreamingQueryException, match="fails the value check"):
+        windowed.window_stats_job(spark, data.path, strict=True)
+
+
 def test_an_alert_needs_two_adjacent_hits_in_under_ten_seconds(spark, data, capsys):
     cases = {
         "just_in": [(0, 6), (9.999, 6)],
@@ -200,11 +209,12 @@ def test_equal_times_on_both_sides_of_a_stop_are_not_late(spark, data, catch_up,
     assert set(rows_of(windowed.stream_approx_co2_spread(spark, data.path, drain), "n")) == {(2,)}
 
 
-def test_the_consumer_throttles_means_and_sends_each_flag_change_twice(spark, data, out, drain):
+@pytest.mark.parametrize("apart", [False, True])
+def test_the_consumer_throttles_means_and_sends_flag_changes_twice(spark, data, out, drain, apart):
     light = [(0, 10), (15, 20), (30, 30), (31, 40), (61, 50), (62, 60), (400, 70)]
     co2 = [(0, 650), (1, 700), (2, 701), (3, 900), (4, 700)]
     data.add("kafka_records", topic_records(light, LIGHT_TOPIC) + topic_records(co2, CO2_TOPIC))
-    result = control.light_co2_consumer_job(spark, data.path, drain)
+    result = control.light_co2_consumer_job(spark, data.path, drain, folder_per_topic=apart)
     flags = [(0, "no"), (2, "yes"), (4, "no")]
     sent = {
         "iot-actuators-d1-co2_threshold-crossed": flags,
@@ -213,7 +223,7 @@ def test_the_consumer_throttles_means_and_sends_each_flag_change_twice(spark, da
     }
     assert rows_of(result, "topic", "ts", "payload") == [(t, *m) for t in sent for m in sent[t]]
     folders = {path.name for path in Path(out, "board_messages").glob("route=*")}
-    assert folders == {f"route={topic.replace('d1', 'all')}" for topic in sent}
+    assert folders == {f"route={topic if apart else topic.replace('d1', 'all')}" for topic in sent}
 
 
 def test_a_warm_start_reads_the_history_only_once(spark, data, catch_up, drain):
