@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from types import NoneType, UnionType
@@ -75,6 +76,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and save its result or show its first rows."""
     arguments = vars(build_parser().parse_args(argv))
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("airloom").setLevel(logging.INFO)
     name, cores, save = arguments.pop("job"), arguments.pop("cores"), arguments.pop("save")
     if "options" in inspect.signature(JOBS[name]).parameters:
         fields = inspect.signature(StreamOptions).parameters

@@ -65,6 +65,7 @@ def device_climate_clusters(
     """Sort the boards into kinds of room by their median temperature, humidity and CO2.
 
     Runs k-means on the standardised medians from several starts and keeps the tightest result.
+    Clusters are numbered from the coldest to the warmest.
     """
     snapshots = distinct_snapshots(spark, data_dir, *_CLIMATE)
     snapshots = checkpoint(snapshots.where(all_finite(*_CLIMATE)))
@@ -81,7 +82,10 @@ def device_climate_clusters(
     points = VectorAssembler(inputCols=names, outputCol="medians").transform(boards)
     scaler = StandardScaler(inputCol="medians", outputCol="features", withMean=True)
     points = scaler.fit(points).transform(points)
-    kmeans = KMeans(k=clusters, maxIter=100, predictionCol="cluster_id")
+    kmeans = KMeans(k=clusters, maxIter=100)
     fits = [kmeans.fit(points, {kmeans.seed: seed}) for seed in range(restarts)]
     tightest = min(fits, key=lambda fit: fit.summary.trainingCost)
-    return tightest.transform(points).select(*boards.columns, "cluster_id")
+    centres = [tuple(centre) for centre in tightest.clusterCenters()]
+    by_warmth = F.lit([sorted(centres).index(centre) for centre in centres])
+    cluster_id = by_warmth[F.col("prediction")].alias("cluster_id")
+    return tightest.transform(points).select(*boards.columns, cluster_id)

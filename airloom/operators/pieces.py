@@ -14,12 +14,11 @@ import json
 from collections.abc import Sequence
 from typing import NamedTuple
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, NumericType, TimestampType
 
-from airloom.sources.folders import cached, stage
+from airloom.sources.folders import cached
 
 PIECE = "_piece"
 GROUP_ROWS_SETTING = "spark.airloom.maxGroupRows"
@@ -61,10 +60,11 @@ def cut_long_groups(rows: DataFrame, by: Sequence[str], order: Sequence[str]) ->
     """
     position = _position(rows, by, order)
     cuts = _find_cuts(rows, position)
-    if cuts.empty:
+    if not cuts:
         return Pieces(rows, None)
     placed = rows.withColumn("_position", F.struct(*position))
-    is_long = F.expr(f"_position.key IN ({', '.join(f'{key}L' for key in cuts['key'].unique())})")
+    long_keys = ", ".join(dict.fromkeys(f"{cut.key}L" for cut in cuts))
+    is_long = F.expr(f"_position.key IN ({long_keys})")
     long = _number_pieces(placed.where(is_long), cuts)
     return Pieces(placed.where(~is_long).drop("_position"), long.drop("_position"))
 
@@ -81,42 +81,45 @@ def _position(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> list[
     return position
 
 
-def _find_cuts(rows: DataFrame, position: list[Column]) -> pd.DataFrame:
+def _find_cuts(rows: DataFrame, position: list[Column]) -> list[Row]:
     """The sorted positions at which a new piece starts."""
-    points, longest = _sample_positions(rows, position)
-    stride = max(longest // _PIECES_PER_GROUP, len(points) // MAX_CUTS + 1)
-    points = points.sort_values(list(points.columns))
-    groups = points.groupby("key")["key"]
-    is_long = groups.transform("size") > max(longest, stride)
-    return points[is_long & (groups.cumcount() % stride == stride - 1)].drop_duplicates()
-
-
-def _sample_positions(rows: DataFrame, position: list[Column]) -> tuple[pd.DataFrame, int]:
-    """A sample of bounded size, and how often a group may appear in it and still be short."""
     spark = rows.sparkSession
     longest = min(max_group_rows(spark), _SAMPLES_PER_GROUP)
     drawn = rows.sample(longest / max_group_rows(spark), seed=1).select(*position).dropna()
     with cached(drawn) as sample:
-        size = sample.count()
-        straggler = 1.5 * size / spark.sparkContext.defaultParallelism
-        longest = min(longest, max(int(straggler), _FEWEST_SAMPLES))
-        if size <= longest:
-            return pd.DataFrame(columns=["key"]), longest
-        limit = MAX_CUTS * _SAMPLES_PER_CUT
-        if size > limit:
-            frequent = sample.groupBy("key").count().where(F.col("count") > longest)
-            sample = sample.join(stage(frequent), "key", "left_semi")
-            kept = limit / max(sample.count(), limit)
-            sample, longest = sample.sample(kept, seed=2), int(kept * longest)
-        return sample.toArrow().to_pandas(), longest
-
-
-def _number_pieces(rows: DataFrame, cuts: pd.DataFrame) -> DataFrame:
+        sizes = sample.groupBy("key").count()
+        total, greatest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
+        straggler = int(1.5 * total / spark.sparkContext.defaultParallelism)
+        longest = min(longest, max(straggler, _FEWEST_SAMPLES))
+        if greatest <= longest:
+            return []
+        long_keys = sizes.where(F.col("count") > longest)
+        return _evenly_spaced(sample, long_keys, longest // _PIECES_PER_GROUP)
+
+
+def _evenly_spaced(sample: DataFrame, long_keys: DataFrame, stride: int) -> list[Row]:
+    """Every ``stride``-th sampled position of each long key, or fewer to stay within the bound."""
+    (total,) = long_keys.agg(F.sum("count")).first()
+    # Thinning keeps even the longest key's sample small enough for the window below.
+    kept = min(1.0, MAX_CUTS * _SAMPLES_PER_CUT / total)
+    stride = int(kept * max(stride, total / MAX_CUTS)) + 1
+    in_order = Window.partitionBy("key").orderBy(*sample.columns)
+    cuts = (
+        sample.sample(kept, seed=2)
+        .join(long_keys, "key", "left_semi")
+        .withColumn("rank", F.row_number().over(in_order))
+        .where(F.col("rank") % stride == 0)
+        .drop("rank")
+    )
+    return sorted(set(cuts.collect()))
+
+
+def _number_pieces(rows: DataFrame, cuts: list[Row]) -> DataFrame:
     """Count the cuts at or before each row's position.
 
     This is a binary search with one projection per step, which Spark compiles into plain code.
     """
-    places, kind = cuts.to_dict("records"), rows.schema["_position"].dataType.toNullable()
+    places, kind = [cut.asDict() for cut in cuts], rows.schema["_position"].dataType.toNullable()
     rows = rows.withColumns({PIECE: F.lit(0), "_position": F.col("_position").cast(kind)})
     for bit in reversed(range(len(places).bit_length())):
         midpoints = F.lit(json.dumps(places[(1 << bit) - 1 :: 2 << bit]))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import logging
 import shutil
 import tempfile
 import uuid
@@ -11,6 +12,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+logger = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -37,9 +40,15 @@ def _temporary_folder() -> str:
     return made
 
 
+def _new_folder(spark: SparkSession, name: str) -> str:
+    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+
+
 def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
     """``out_dir``, or without one a new folder for this run of the job in the shared folder."""
-    return out_dir.rstrip("/") if out_dir else f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
+    folder = out_dir.rstrip("/") if out_dir else _new_folder(spark, job)
+    logger.info("%s writes its tables to %s", job, folder)
+    return folder
 
 
 @contextmanager
@@ -64,7 +73,7 @@ def stage(rows: DataFrame) -> DataFrame:
     broadcast threshold, and beyond it shuffles both sides and splits the hot keys.
     """
     spark = rows.sparkSession
-    path = output_folder(spark, None, "stage")
+    path = _new_folder(spark, "stage")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
@@ -18,6 +19,8 @@ from airloom.sources.folders import Folder, cached, output_folder
 from airloom.sources.sinks import read_written, replace_partitions, write_routed
 from airloom.sources.tables import stream_table
 
+logger = logging.getLogger(__name__)
+
 Mode = Literal["live", "catch_up", "drain"]
 
 BATCH = "batch"
@@ -187,16 +190,35 @@ class StreamJob:
         return _STATE_SETTINGS | _LOCAL_DISK_SETTINGS | one_store_per_core
 
     def _run_queries(self) -> None:
-        running: list[StreamingQuery] = []
+        running: list[_RunningQuery] = []
         try:
             with _defaults(self.spark, self._settings()):
-                for writer in self._writers.values():
-                    running.append(writer.start())
+                for name, writer in self._writers.items():
+                    running.append(_RunningQuery(name, writer.start()))
             while running:
-                running = [query for query in running if not query.awaitTermination(1)]
+                running = [one for one in running if not one.has_ended()]
         finally:
-            for query in running:
-                query.stop()
+            for one in running:
+                one.query.stop()
+
+
+@dataclass
+class _RunningQuery:
+    name: str
+    query: StreamingQuery
+    reported_batch: int = -1
+
+    def has_ended(self) -> bool:
+        """Wait a moment for the query, and warn of what its watermark has dropped meanwhile."""
+        ended = self.query.awaitTermination(1)
+        # A query that goes on is asked every second, so its latest report is enough.
+        reports = self.query.recentProgress if ended else [self.query.lastProgress]
+        for progress in filter(None, reports):
+            dropped = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+            if dropped and progress.batchId > self.reported_batch:
+                self.reported_batch = progress.batchId
+                logger.warning("%s dropped late rows in batch %d", self.name, progress.batchId)
+        return ended
 
 
 @contextmanager

@@ -107,7 +107,7 @@ def test_a_crash_before_the_commit_repeats_nothing(spark, data, out, monkeypatch
     assert_matches_definition(JOBS[name](spark, data.path, options), name, data.path)
 
 
-def test_a_late_line_counts_only_in_its_windows_that_are_still_open(spark, data, catch_up):
+def test_a_late_line_counts_only_in_its_windows_that_are_still_open(spark, data, catch_up, caplog):
     def line(seconds, value):
         return (0, 0, f"{CO2_TOPIC},{aware(seconds).timestamp() * 1000:.0f},{value}")
 
@@ -117,6 +117,7 @@ def test_a_late_line_counts_only_in_its_windows_that_are_still_open(spark, data,
     maxima = dict(rows_of(result, "window_end", "max_value"))
     assert maxima == {10: 1, 20: 2, 30: 2, 40: 16, 50: 4, 60: 4}
     assert ("SCD41-co2,1704067220000,1.50,1.00,2.00",) in rows_of(result, "payload")
+    assert caplog.text.count("messages dropped late rows") == 1
 
 
 def test_each_statistic_has_its_own_topic_and_folder(spark, data, out, drain):
