@@ -102,7 +102,7 @@ def frames_to_messages_job(
     cycles = stage(decoding.decode_cycles(frames, blocks))
     is_sound = F.col("reason").isNull()
     unsound = cycles.where(~is_sound).select(*FRAME_KEY, *registers.REGISTER_BYTES, "reason")
-    write_by_date(unsound, f"{out}/quarantine", gather=True)
+    write_by_date(unsound, f"{out}/quarantine", cluster_by=["device_id"])
     sound = cycles.where(is_sound).select(*FRAME_KEY, *CYCLE_SERIES)
     messages = snapshot_to_messages(sound, prefix, separator)
     columns = ["frame_id", "topic", "ts", "value", "payload"]

@@ -37,7 +37,7 @@ def history_compaction(spark: SparkSession, data_dir: str, out_dir: str | None =
         F.count("*").alias("n_sent"),
         (F.min("value") != F.max("value")).alias("conflicting"),
     )
-    return write_by_date(compacted, f"{out}/readings", gather=True)
+    return write_by_date(compacted, f"{out}/readings", cluster_by=SERIES_KEY)
 
 
 def reassemble_cycles(spark: SparkSession, data_dir: str, *, pause_s: float = 1.0) -> DataFrame:
@@ -106,4 +106,4 @@ def compress_series(spark: SparkSession, data_dir: str, out_dir: str | None = No
     series = last_per_time(Timeline.of(readings, SERIES_KEY, ["ts", "seq"])).transform(
         lambda rows: rows.withColumn("allowed_error", errors[F.col("metric")])
     )
-    return write_by_date(thin(series, "allowed_error"), f"{out}/readings", gather=True)
+    return write_by_date(thin(series, "allowed_error"), f"{out}/readings", cluster_by=SERIES_KEY)

@@ -40,8 +40,9 @@ def validate_readings(spark: SparkSession, data_dir: str, out_dir: str | None =
         .join(read_table(spark, data_dir, "series_catalog"), ["sensor", "metric"], "left")
         .select(*readings.columns, status.alias("status"))
     )
-    write_by_date(checked.where(F.col("status") == _OK).drop("status"), f"{out}/clean")
-    write_by_date(checked.where(F.col("status") != _OK), f"{out}/quarantine", gather=True)
+    is_ok = F.col("status") == _OK
+    write_by_date(checked.where(is_ok).drop("status"), f"{out}/clean")
+    write_by_date(checked.where(~is_ok), f"{out}/quarantine", cluster_by=SERIES_KEY)
     return checked.groupBy(*SERIES_KEY, "status").agg(
         F.count("*").alias("n"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     )

@@ -16,6 +16,7 @@ from airloom.operators.parsing import parse_payloads
 from airloom.operators.throttle import THROTTLE_GAP_S, clock_starts
 from airloom.operators.windows import (
     FIVE_MINUTES,
+    POOLED,
     STAT_COLUMNS,
     THIRTY_SECONDS,
     merged_totals,
@@ -25,7 +26,7 @@ from airloom.operators.windows import (
 )
 from airloom.sources.broker import read_topic_pattern
 from airloom.sources.folders import checkpoint, output_folder
-from airloom.sources.sinks import DATE, read_written, write_by_date, write_routed, write_table
+from airloom.sources.sinks import DATE, read_written, write_by_date, write_routed
 from airloom.sources.tables import finite_readings, read_table
 from airloom.sources.upserts import UpsertTable, pending_loads
 
@@ -49,7 +50,7 @@ def sliding_stats_backfill(
     out = output_folder(spark, out_dir, "sliding_stats")
     readings = finite_readings(spark, data_dir).withColumn("sensor", F.upper("sensor"))
     stats = sliding_stats(readings, FIVE_MINUTES)
-    return write_by_date(stats, f"{out}/stats", "window_end", gather=True)
+    return write_by_date(stats, f"{out}/stats", "window_end", cluster_by=POOLED)
 
 
 def stat_messages_backfill(
@@ -121,7 +122,9 @@ def rollup_tiers(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     def write_tier(summaries: DataFrame, tier: str) -> DataFrame:
         rows = with_average(summaries).withColumn("tier", F.lit(tier))
-        return write_table(rows, f"{out}/{tier}", "scope")
+        return write_by_date(
+            rows, f"{out}/{tier}", "slot_start", under=["scope"], cluster_by=SERIES_KEY
+        )
 
     readings = finite_readings(spark, data_dir).withColumn("scope", F.lit("device"))
     boards = readings.groupBy("scope", *SERIES_KEY, slots("ts", finest)).agg(*totals())

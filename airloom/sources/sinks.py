@@ -55,17 +55,29 @@ def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return read_written(rows.sparkSession, path, rows.schema)
 
 
-def write_by_date(rows: DataFrame, path: str, ts: str = "ts", *, gather: bool = False) -> DataFrame:
-    """Write with one partition per UTC date of the column ``ts`` and return the stored table.
+def write_by_date(
+    rows: DataFrame,
+    path: str,
+    ts: str = "ts",
+    *,
+    under: Sequence[str] = (),
+    cluster_by: Sequence[str] = (),
+) -> DataFrame:
+    """Write one partition per UTC date of ``ts``, below those of ``under``; return the table.
 
-    After a shuffle every task holds every date and would write a small file for each. ``gather``
-    first regroups each date's rows into a few lanes, which Spark splits or merges by their size.
+    After a shuffle every task holds every date and would write a small, unordered file for each.
+    ``cluster_by`` first regroups a date's rows into a few lanes, which Spark splits or merges by
+    size, and sorts them by those columns and time, so that files compress and filters skip well.
     """
-    dated = rows.withColumn(DATE, utc_date(ts))
-    if gather:
-        lane = F.pmod(F.xxhash64(ts), F.lit(_LANES_PER_DATE))
-        dated = dated.withColumn("_lane", lane).hint("rebalance", DATE, "_lane").drop("_lane")
-    return write_table(dated, path, DATE).drop(DATE)
+    dated, partitions = rows.withColumn(DATE, utc_date(ts)), [*under, DATE]
+    if cluster_by:
+        dated = (
+            dated.withColumn("_lane", F.pmod(F.xxhash64(*cluster_by), F.lit(_LANES_PER_DATE)))
+            .hint("rebalance", *partitions, "_lane")
+            .drop("_lane")
+            .sortWithinPartitions(*partitions, *cluster_by, ts)
+        )
+    return write_table(dated, path, *partitions).drop(DATE)
 
 
 def write_routed(

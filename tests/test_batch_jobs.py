@@ -2,12 +2,13 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from airloom.catalog import JOBS
-from airloom.functions.series import CO2, LIGHT
+from airloom.functions.series import CO2, LIGHT, SERIES_KEY
 from airloom.operators import messages, parsing, routing
 from airloom.plans import calibration, co2, frames, lateness, lines, quality, statistics
 from airloom.sources.folders import Folder
@@ -115,13 +116,24 @@ def test_a_filter_matches_whole_levels(spark):
         "hourly_rollup_merge",
     ],
 )
-def test_running_again_adds_nothing_and_spares_other_files(spark, odd_fleet, out, name):
-    JOBS[name](spark, odd_fleet, out)
-    notes = [folder / "_notes.txt" for folder in (Path(out), *Path(out).iterdir())]
-    for note in notes:
-        note.write_text("keep")
-    assert_matches_definition(JOBS[name](spark, odd_fleet, out), name, odd_fleet)
-    assert all(note.exists() for note in notes)
+def test_running_again_adds_nothing_and_spares_other_files(side_by_side, odd_fleet, tmp_path):
+    @side_by_side
+    def check(spark, name):
+        out = tmp_path / name
+        JOBS[name](spark, odd_fleet, str(out))
+        notes = [folder / "_notes.txt" for folder in (out, *out.iterdir())]
+        for note in notes:
+            note.write_text("keep")
+        assert_matches_definition(JOBS[name](spark, odd_fleet, str(out)), name, odd_fleet)
+        assert all(note.exists() for note in notes)
+
+
+def test_compacted_files_hold_one_date_in_the_order_of_series_and_time(spark, odd_fleet, out):
+    JOBS["history_compaction"](spark, odd_fleet, out)
+    files = list(Path(out, "readings").glob("date=*/*.parquet"))
+    assert sorted(file.parent.name for file in files) == ["date=2023-12-31", "date=2024-01-01"]
+    for rows in map(pq.read_table, files):
+        assert rows == rows.sort_by([(name, "ascending") for name in (*SERIES_KEY, "ts")])
 
 
 def test_every_frame_is_either_published_or_quarantined(spark, odd_fleet, out):
