@@ -1,12 +1,17 @@
 """What the physical plans must look like for the jobs to scale."""
 
+import random
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from airloom.catalog import JOBS
+from airloom.functions.series import CO2
+from airloom.models.linear import TRAIN_UNTIL
 from airloom.operators import routing
+from airloom.operators.pieces import GROUP_ROWS_SETTING
 from airloom.sources.broker import read_topics
 from airloom.sources.tables import SCHEMAS, read_table
 from tests.support import frame, plan_of, settings
@@ -15,6 +20,7 @@ from tests.support import frame, plan_of, settings
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
 }
@@ -68,3 +74,23 @@ def test_a_hot_topic_is_split_when_the_receivers_are_too_many_to_broadcast(spark
         delivered = routing.deliveries(messages, subscriptions).agg(F.count("*"), F.max("seq"))
         assert [tuple(row) for row in delivered.collect()] == [(90_000, 89_999)]
         assert "skew=true" in plan_of(delivered)
+
+
+@pytest.mark.parametrize(
+    "name", ["snapshot_anomaly_scores", "temperature_imputation", "co2_smoothed"]
+)
+def test_a_hot_board_is_split_when_the_fleet_is_too_large_to_broadcast(spark, data, name):
+    rng = random.Random(1)
+    for part in range(4):
+        ids = range(part * 9_000, (part + 1) * 9_000)
+        cycles = [
+            (i, "hot" if i % 3 == 0 else f"d{i % 400}", TRAIN_UNTIL + timedelta(seconds=i / 9 - 99))
+            for i in ids
+        ]
+        data.add("sensor_readings", [(i, board, *CO2, ts, rng.random()) for i, board, ts in cycles])
+        climates = ([0, 0, 0, rng.random(), 96e3, 500, rng.random(), 40] for _ in ids)
+        data.add("cycle_snapshots", [(*cycle, *next(climates)) for cycle in cycles])
+    with settings(spark, AS_IF_LARGE | {GROUP_ROWS_SETTING: "2000"}):
+        result = JOBS[name](spark, data.path)
+        assert len(result.collect()) > 35_000
+        assert "skew=true" in plan_of(result)
