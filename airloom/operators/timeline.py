@@ -127,6 +127,15 @@ def _scan_groups(
     return rows.withColumns({name: _windowed(scan, window, order) for name, scan in scans.items()})
 
 
+def _scan_each_piece(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], scans: dict[str, Scan]
+) -> DataFrame:
+    # One key's rows compress so well that Spark, going by bytes, would merge the pieces again.
+    # A fixed number of partitions prevents that. Rows that are already so placed do not move.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _scan_groups(rows.repartition(partitions, PIECE), [*by, PIECE], order, scans)
+
+
 def _scan_pieces(
     rows: DataFrame, by: Sequence[str], order: Sequence[str], scans: dict[str, Scan]
 ) -> DataFrame:
@@ -153,7 +162,7 @@ def _scan_pieces(
         return F.coalesce(far, near) if scan.reach is Reach.ALL else combine(scan.fold, near, far)
 
     return (
-        _scan_groups(rows, [*by, PIECE], order, scans)
+        _scan_each_piece(rows, by, order, scans)
         .join(outside, F.struct(*by, PIECE) == F.col("_of"), "left")
         .withColumns({name: completed(name, scan) for name, scan in scans.items()})
         .drop(*outside.columns)
@@ -209,7 +218,7 @@ class Timeline:
         def across_cuts(rows: DataFrame) -> DataFrame:
             """Rows close to a cut are done apart, among only the rows near their key's cuts."""
             places = {"_rank": running(F.lit(1)), "_size": overall(F.lit(1))}
-            placed = _scan_groups(rows, [*self.by, PIECE], self.order, places)
+            placed = _scan_each_piece(rows, self.by, self.order, places)
             margin = F.least(F.col("_rank") - 1, F.col("_size") - F.col("_rank"))
             inner = with_around(placed, PIECE).where(margin >= reach)
             seams = with_around(placed.where(margin < 2 * reach)).where(margin < reach)

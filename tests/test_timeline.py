@@ -117,3 +117,11 @@ def test_short_keys_get_the_plain_window_and_one_shuffle(spark):
     plan = plan_of(timeline.scan(a=previous("value")).scan(b=running("a")).to_frame())
     assert plan.count("Exchange") == 1
     assert "Join" not in plan
+
+
+def test_chained_scans_shuffle_the_rows_of_long_keys_once(spark, small_pieces):
+    timeline = Timeline.of(frame(spark, skewed_rows(), DDL), ["key"], ["ts", "seq"])
+    plan = plan_of(timeline.scan(a=previous("value")).scan(b=running("a")).long)
+    main_branch = plan.split("BroadcastExchange")[0]
+    assert main_branch.count("Window") == 2
+    assert main_branch.count("Exchange") == 1
