@@ -94,6 +94,12 @@ class Folder:
         """Whether the folder is on this machine's own file system."""
         return self._files.getUri().getScheme() == "file"
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, which means the same on every machine."""
+        path = self._files.makeQualified(self._hadoop_path(self.path))
+        return path.toUri().toASCIIString()
+
     def create(self) -> None:
         """Make the folder if it is missing."""
         self._files.mkdirs(self._resolve(""))
