@@ -51,10 +51,12 @@ def link_quotations(conversations: DataFrame) -> DataFrame:
     in_turns = Timeline.of(stage(hashed.dropDuplicates(identity)), ["tree"], ["turn", "variant"])
     numbered = stage(in_turns.scan(node=running(F.lit(1)), size=overall(F.lit(1))).to_frame())
     replies = stage(_replies(numbered))
-    own_texts = messages.select(*identity, "role", _own_text(F.col("lines")).alias("text"))
+    # Inside a struct, null ids and turns match each other.
+    message = F.struct(*identity).alias("message")
     return (
-        own_texts.dropDuplicates(identity)
-        .join(replies.join(preorder(replies), ["tree", "node"]), identity)
+        messages.select(message, "role", _own_text(F.col("lines")).alias("text"))
+        .dropDuplicates(["message"])
+        .join(replies.join(preorder(replies), ["tree", "node"]).select("*", message), "message")
         .select(
             *("tree.conv_id", "position", "turn", "role", "text"),
             *("reply_to", "quote_level", "depth"),
