@@ -29,6 +29,12 @@ def last_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataF
     return rows.groupBy(*by).agg(last).select(*by, "_last.*").select(*rows.columns)
 
 
+def agreed_labels(labels: DataFrame) -> DataFrame:
+    """Each labelled snapshot's ``actual`` occupancy; null if its labels contradict each other."""
+    verdict = F.when(F.min("occupied") == F.max("occupied"), F.min("occupied"))
+    return labels.groupBy("snapshot_id").agg(verdict.alias("actual"))
+
+
 def as_of(
     probes: DataFrame,
     marks: DataFrame,
@@ -66,26 +72,40 @@ def trailing(
     folds: Mapping[str, tuple[Column, Fold]],
     *,
     row_id: str,
+    later_ties: bool = True,
 ) -> DataFrame:
     """Give each probe folds over its key's samples from ``span_s`` before it through its own time.
 
-    Both ends are included, and a fold is null where there is no sample. Time is cut into blocks of
-    one span, so a probe's range is the start of its own block plus the end of the block before.
-    Each sample is sent to both. Nothing is ever subtracted, so a wild value cannot blur the results
-    of the ranges that it is not in.
+    Both ends are included, though samples of the probe's time with a higher id only with
+    ``later_ties``. A fold is null where there is no sample. Time is cut into blocks of one span, so
+    a probe's range is the start of its own block plus the end of the block before. Each sample is
+    sent to both. Nothing is ever subtracted, so a wild value cannot blur the results of the ranges
+    that it is not in. If ``probes`` and ``samples`` are one table, it is scanned once for both.
     """
     block = slot_number("ts", span_s)
     place = [
         F.pmod(F.unix_micros("ts"), F.lit(micros(span_s))).alias("_offset"),
         F.col(row_id).alias("_tie"),
     ]
-    asking = probes.select("*", *place, block.alias("_block"), F.lit(_PROBE).alias("_side"))
-    copies = F.array(
-        F.struct(block.alias("_block"), F.lit(_VALUE).alias("_side")),
-        F.struct((block + 1).alias("_block"), F.lit(_LEAVING).alias("_side")),
-    )
     values = [value.alias(name) for name, (value, _) in folds.items()]
-    offered = samples.select(*by, *values, *place, F.inline(copies))
+
+    def as_sides(*sides: int) -> Column:
+        copies = [
+            F.struct((block + int(side == _LEAVING)).alias("_block"), F.lit(side).alias("_side"))
+            for side in sides
+        ]
+        return F.inline(F.array(*copies))
+
+    if probes is samples:
+        merged = probes.select("*", *values, *place, as_sides(_VALUE, _PROBE, _LEAVING))
+    else:
+        offered = samples.select(*by, *values, *place, as_sides(_VALUE, _LEAVING))
+        asking = probes.select("*", *place, as_sides(_PROBE))
+        merged = asking.unionByName(offered, allowMissingColumns=True)
+    order = ["_offset", "_side", "_tie"]
+    if not later_ties:
+        merged = merged.withColumn("_leaves", (F.col("_side") == _LEAVING).cast("int"))
+        order = ["_offset", "_leaves", "_tie", "_side"]
 
     scans, results = {}, []
     for name, (_, fold) in folds.items():
@@ -94,8 +114,7 @@ def trailing(
         scans[earlier] = remaining(F.when(F.col("_side") == _LEAVING, F.col(name)), fold)
         results.append(combine(fold, F.col(own), F.col(earlier)).alias(name))
 
-    merged = asking.unionByName(offered, allowMissingColumns=True)
-    scanned = Timeline.of(merged, [*by, "_block"], ["_offset", "_side", "_tie"]).scan(**scans)
+    scanned = Timeline.of(merged, [*by, "_block"], order).scan(**scans)
     return scanned.where(F.col("_side") == _PROBE).to_frame().select(*probes.columns, *results)
 
 
@@ -106,8 +125,9 @@ def with_trailing_mean(
     span_s: float = TRAILING_SPAN_S,
     *,
     row_id: str = "seq",
+    later_ties: bool = True,
 ) -> DataFrame:
     """Add ``n`` and ``mean_value``: the count and plain mean of the readings in a probe's span."""
     folds = {"n": (F.lit(1), Fold.SUM), "_sum": (F.col("value"), Fold.SUM)}
-    summed = trailing(probes, readings, by, span_s, folds, row_id=row_id)
+    summed = trailing(probes, readings, by, span_s, folds, row_id=row_id, later_ties=later_ties)
     return summed.withColumn("mean_value", F.col("_sum") / F.col("n")).drop("_sum")

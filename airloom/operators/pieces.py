@@ -4,7 +4,7 @@ A window or a grouped function puts all rows of a key into one task, and one bus
 third of a table. Fixed time buckets do not cure that, because a busy board is dense, not old. So
 the cuts follow the data: a small sample shows which keys are long and where to cut them.
 
-The sample only decides how the work is shared out. Any set of cuts gives the same results, and the
+The sample only decides how the work is shared out: a scan gives the same results with any cuts. The
 cuts enter the plan as constants, so a task that is run again puts each row in the same piece.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, NumericType, TimestampType
 
-from airloom.sources.folders import cached
+from airloom.sources.folders import cached, stage
 
 PIECE = "_piece"
 GROUP_ROWS_SETTING = "spark.airloom.maxGroupRows"
@@ -85,8 +85,9 @@ def _find_cuts(rows: DataFrame, position: list[Column]) -> list[Row]:
     """The sorted positions at which a new piece starts."""
     spark = rows.sparkSession
     longest = min(max_group_rows(spark), _SAMPLES_PER_GROUP)
-    drawn = rows.sample(longest / max_group_rows(spark), seed=1).select(*position).dropna()
-    with cached(drawn) as sample:
+    # PySpark ignores the seed unless the fraction is given by name too.
+    drawn = rows.sample(fraction=longest / max_group_rows(spark), seed=1)
+    with cached(drawn.select(*position).dropna()) as sample:
         sizes = sample.groupBy("key").count()
         total, greatest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
         straggler = int(1.5 * total / spark.sparkContext.defaultParallelism)
@@ -102,16 +103,18 @@ def _evenly_spaced(sample: DataFrame, long_keys: DataFrame, stride: int) -> list
     (total,) = long_keys.agg(F.sum("count")).first()
     # Thinning keeps even the longest key's sample small enough for the window below.
     kept = min(1.0, MAX_CUTS * _SAMPLES_PER_CUT / total)
-    stride = int(kept * max(stride, total / MAX_CUTS)) + 1
+    thinned = sample.join(long_keys, "key", "left_semi")
+    if kept < 1:
+        thinned = stage(thinned.sample(fraction=kept, seed=2))
+        total = thinned.count()
+    stride = int(max(kept * stride, total / MAX_CUTS)) + 1
     in_order = Window.partitionBy("key").orderBy(*sample.columns)
     cuts = (
-        sample.sample(kept, seed=2)
-        .join(long_keys, "key", "left_semi")
-        .withColumn("rank", F.row_number().over(in_order))
+        thinned.withColumn("rank", F.row_number().over(in_order))
         .where(F.col("rank") % stride == 0)
         .drop("rank")
     )
-    return sorted(set(cuts.collect()))
+    return sorted(set(cuts.collect()))[:MAX_CUTS]
 
 
 def _number_pieces(rows: DataFrame, cuts: list[Row]) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from airloom.functions.times import micros, seconds_between, slot_number
 from airloom.operators.timeline import Fold, Timeline, previous, running
+from airloom.sources.folders import stage
 
 _ERA = 100
 # After this many eras the remaining weight is smaller than the smallest double.
@@ -30,6 +31,7 @@ def exponential_average(timeline: Timeline, tau_s: float) -> DataFrame:
     share = F.coalesce(-F.expm1(-seconds_between("_before", "ts") / tau_s), F.lit(1.0))
     shares = {"_era": era, "_share": share * F.col("value") * to_era_end}
     weighed = scanned.transform(lambda rows: rows.withColumns(shares))
+    summed = stage(weighed.within("_era").scan(_sum=running("_share")).to_frame())
 
     eras = Window.partitionBy(*by).orderBy("_era")
     left_over = [
@@ -38,12 +40,10 @@ def exponential_average(timeline: Timeline, tau_s: float) -> DataFrame:
         for back in range(1, _ERAS_REMEMBERED + 1)
     ]
     openings = (
-        weighed.to_frame().groupBy(*by, "_era")
+        summed.groupBy(*by, "_era")
         .agg(F.sum("_share").alias("_total"))
         .select(*by, "_era", sum(F.zeroifnull(part) for part in left_over).alias("_opening"))
     )
-
-    summed = weighed.within("_era").scan(_sum=running("_share")).to_frame()
     smoothed = (F.col("_opening") + F.col("_sum")) / to_era_end
     # Rounding must not carry an average outside the values that went into it.
     bounded = F.least(F.greatest(smoothed, "_low"), "_high")

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airloom.operators.pieces import PIECE, cut_long_groups
+from airloom.sources.folders import stage
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -70,6 +71,11 @@ def following(value: Column | str) -> Scan:
     return Scan(value, Fold.NEAREST, Reach.NEXT)
 
 
+def before(value: Column | str, fold: Fold = Fold.SUM) -> Scan:
+    """The sum, minimum or maximum of the rows before this one."""
+    return Scan(value, fold, Reach.BEFORE)
+
+
 def running(value: Column | str, fold: Fold = Fold.SUM) -> Scan:
     """The sum, minimum or maximum up to and including this row."""
     return Scan(value, fold, Reach.SO_FAR)
@@ -180,8 +186,13 @@ class Timeline:
 
     @classmethod
     def of(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Timeline:
-        """Lay out ``rows``. They are sampled now, so apply costly steps after this one."""
-        return cls(tuple(by), tuple(order), *cut_long_groups(rows, by, order))
+        """Lay out ``rows``. They are sampled now, so apply costly steps after this one.
+
+        Each scan uses the rows of long keys twice, so those are staged. However many scans follow,
+        ``rows`` is then read three times at most.
+        """
+        short, long = cut_long_groups(rows, by, order)
+        return cls(tuple(by), tuple(order), short, None if long is None else stage(long))
 
     def to_frame(self) -> DataFrame:
         """All rows, with the columns that were added along the way."""

@@ -9,6 +9,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,8 @@ logger = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_staging_folder: ContextVar[str | None] = ContextVar("staging_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach and that outlives any one of them.
@@ -40,13 +43,13 @@ def _temporary_folder() -> str:
     return made
 
 
-def _new_folder(spark: SparkSession, name: str) -> str:
-    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+def _new_folder(parent: str, name: str) -> str:
+    return f"{parent}/{name}-{uuid.uuid4().hex}"
 
 
 def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
     """``out_dir``, or without one a new folder for this run of the job in the shared folder."""
-    folder = out_dir.rstrip("/") if out_dir else _new_folder(spark, job)
+    folder = out_dir.rstrip("/") if out_dir else _new_folder(shared_folder(spark), job)
     logger.info("%s writes its tables to %s", job, folder)
     return folder
 
@@ -73,11 +76,21 @@ def stage(rows: DataFrame) -> DataFrame:
     broadcast threshold, and beyond it shuffles both sides and splits the hot keys.
     """
     spark = rows.sparkSession
-    path = _new_folder(spark, "stage")
+    path = _new_folder(_staging_folder.get() or shared_folder(spark), "stage")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def staging_in(folder: str) -> Iterator[None]:
+    """Within the block, let this thread ``stage`` its tables in a folder that will be discarded."""
+    outer = _staging_folder.set(folder)
+    try:
+        yield
+    finally:
+        _staging_folder.reset(outer)
+
+
 class Folder:
     """The few file operations that jobs need, on any file system that Spark can reach."""
 
@@ -114,6 +127,17 @@ class Folder:
         found = self._files.globStatus(self._resolve(pattern)) or []
         return [status.getPath().toString().split("/")[-depth:] for status in found]
 
+    def first_entry(self, name: str) -> str | None:
+        """The name of one entry of the named subfolder, if it has any."""
+        entries = self._files.listStatus(self._resolve(name))
+        return entries[0].getPath().getName() if len(entries) else None
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry another name, which may lie in a new subfolder."""
+        self._files.mkdirs(self._resolve(new_name).getParent())
+        if not self._files.rename(self._resolve(name), self._resolve(new_name)):
+            raise OSError(f"cannot rename {name} to {new_name} in {self.path}")
+
     def write_text(self, name: str, text: str) -> None:
         """Write a small text file."""
         stream = self._files.create(self._resolve(name))
