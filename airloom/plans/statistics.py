@@ -25,8 +25,8 @@ from airloom.operators.windows import (
     with_average,
 )
 from airloom.sources.broker import read_topic_pattern
-from airloom.sources.folders import checkpoint, output_folder
-from airloom.sources.sinks import DATE, read_written, write_by_date, write_routed
+from airloom.sources.folders import checkpoint, output_folder, stage
+from airloom.sources.sinks import DATE, write_by_date, write_routed
 from airloom.sources.tables import finite_readings, read_table
 from airloom.sources.upserts import UpsertTable, pending_loads
 
@@ -63,15 +63,13 @@ def stat_messages_backfill(
 ) -> DataFrame:
     """Rebuild the five-minute statistics topics from the broker archive, as ``stat_messages``.
 
-    Gives what replaying the live job gives, without holding every record in streaming state.
+    Gives what replaying the live job gives, in one pass and without a checkpoint.
     """
     path = f"{output_folder(spark, out_dir, 'stat_messages')}/stat_messages"
     archive = read_table(spark, data_dir, "kafka_records")
     records = read_topic_pattern(archive, series_pattern(prefix))
     stats = sliding_stats(parse_payloads(records.distinct()), FIVE_MINUTES)
-    messages = stats_to_rows(stats, prefix, publisher_id)
-    write_routed(messages, path)
-    return read_written(spark, path, messages.schema)
+    return write_routed(stats_to_rows(stats, prefix, publisher_id), path)
 
 
 def short_window_csv_backfill(
@@ -122,20 +120,16 @@ def rollup_tiers(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     def write_tier(summaries: DataFrame, tier: str) -> DataFrame:
         rows = with_average(summaries).withColumn("tier", F.lit(tier))
-        return write_by_date(
-            rows, f"{out}/{tier}", "slot_start", under=["scope"], cluster_by=SERIES_KEY
-        )
+        return write_by_date(rows, f"{out}/{tier}", "slot_start", cluster_by=["scope", *SERIES_KEY])
 
     readings = finite_readings(spark, data_dir).withColumn("scope", F.lit("device"))
-    boards = readings.groupBy("scope", *SERIES_KEY, slots("ts", finest)).agg(*totals())
+    boards = stage(readings.groupBy("scope", *SERIES_KEY, slots("ts", finest)).agg(*totals()))
     fleet = (
-        write_tier(boards, finest)
-        .where(F.col("scope") == "device")
-        .withColumns({"scope": F.lit("fleet"), "device_id": F.lit("")})
+        boards.withColumns({"scope": F.lit("fleet"), "device_id": F.lit("")})
         .groupBy("scope", *SERIES_KEY, "slot_start")
         .agg(*merged_totals())
     )
-    tables = [write_tier(fleet, finest)]
+    tables = [write_tier(boards.unionByName(fleet), finest)]
     for tier in coarser:
         finer = tables[-1].groupBy("scope", *SERIES_KEY, slots("slot_start", tier))
         tables.append(write_tier(finer.agg(*merged_totals()), tier))

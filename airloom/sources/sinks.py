@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -16,6 +17,7 @@ from airloom.sources.folders import Folder
 
 DATE = "date"
 ROUTE = "route"
+RETIRED = "_retired"
 
 _LANES_PER_DATE = 8
 
@@ -50,49 +52,56 @@ def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
 
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Write with ``replace_partitions`` and return the stored table."""
+    """Make ``rows`` the whole content of a partitioned table, and return that as it is stored.
+
+    An earlier run's partitions for which there are no rows now are not deleted. They move to the
+    folder ``RETIRED`` inside the table, which readers skip.
+    """
+    folder = Folder(rows.sparkSession, path)
+    earlier = map("/".join, folder.glob("/".join(f"{name}=*" for name in partition_by)))
+    # Every write names its files anew, so a partition that keeps a file was not replaced.
+    witnesses = {partition: folder.first_entry(partition) for partition in earlier}
     replace_partitions(rows, path, *partition_by)
+    retired = f"{RETIRED}/{uuid.uuid4().hex}"
+    for partition, file in witnesses.items():
+        if file and folder.exists(f"{partition}/{file}"):
+            folder.rename(partition, f"{retired}/{partition}")
     return read_written(rows.sparkSession, path, rows.schema)
 
 
 def write_by_date(
-    rows: DataFrame,
-    path: str,
-    ts: str = "ts",
-    *,
-    under: Sequence[str] = (),
-    cluster_by: Sequence[str] = (),
+    rows: DataFrame, path: str, ts: str = "ts", *, cluster_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Write one partition per UTC date of ``ts``, below those of ``under``; return the table.
+    """``write_table`` with one partition per UTC date of ``ts``.
 
     After a shuffle every task holds every date and would write a small, unordered file for each.
     ``cluster_by`` first regroups a date's rows into a few lanes, which Spark splits or merges by
     size, and sorts them by those columns and time, so that files compress and filters skip well.
     """
-    dated, partitions = rows.withColumn(DATE, utc_date(ts)), [*under, DATE]
+    dated = rows.withColumn(DATE, utc_date(ts))
     if cluster_by:
         dated = (
             dated.withColumn("_lane", F.pmod(F.xxhash64(*cluster_by), F.lit(_LANES_PER_DATE)))
-            .hint("rebalance", *partitions, "_lane")
+            .hint("rebalance", DATE, "_lane")
             .drop("_lane")
-            .sortWithinPartitions(*partitions, *cluster_by, ts)
+            .sortWithinPartitions(DATE, *cluster_by, ts)
         )
-    return write_table(dated, path, *partitions).drop(DATE)
+    return write_table(dated, path, DATE).drop(DATE)
 
 
-def write_routed(
-    messages: DataFrame, path: str, *partition_by: str, family: Column | None = None
-) -> None:
-    """Write messages to one folder per ``topic``, with ``replace_partitions``.
+def with_route(messages: DataFrame, family: Column | None = None) -> DataFrame:
+    """Add ``ROUTE``, the partition that a message is written to: one for each ``topic``.
 
-    Where every board has its own topics, ``family`` names one folder for all of a kind instead.
+    Where every board has its own topics, ``family`` names one partition for all of a kind instead.
+    Small routes are gathered into one file each, and Spark splits large ones over several tasks.
     """
-    if family is None:
-        # A fleet-wide topic has one message per window, few enough for one task and one file.
-        routed = messages.withColumn(ROUTE, folder_name(F.col("topic"))).repartition(ROUTE)
-    else:
-        routed = messages.withColumn(ROUTE, folder_name(family))
-    replace_partitions(routed, path, ROUTE, *partition_by)
+    route = folder_name(F.col("topic") if family is None else family)
+    return messages.withColumn(ROUTE, route).hint("rebalance", ROUTE)
+
+
+def write_routed(messages: DataFrame, path: str) -> DataFrame:
+    """``write_table`` with one partition for each topic."""
+    return write_table(with_route(messages), path, ROUTE).drop(ROUTE)
 
 
 def write_console(rows: DataFrame, column: str) -> None:
