@@ -22,12 +22,12 @@ from airloom.plans import (
     statistics,
     traffic,
 )
-from airloom.streaming import alerts, control, landing, live, relay, windowed
+from airloom.streaming import alerts, arrivals, control, landing, live, relay, stuck, windowed
 
 Job = Callable[..., DataFrame]
 
 _MODULES = (
-    *(windowed, alerts, control, landing, relay, live),
+    *(windowed, alerts, stuck, control, arrivals, landing, relay, live),
     *(lines, frames, calibration, statistics, lateness, history, co2, occupancy, quality),
     *(traffic, sketches, agreement, air, anomalies, faults, presence, rooms),
 )

@@ -29,6 +29,8 @@ CO2_METRIC = "co2"
 # Air is stale above this CO2 level, and somebody is near above this proximity count.
 CO2_LIMIT_PPM = 700.0
 HIT_LIMIT = 5.0
+# A flag that must not flap is cleared only at or below this level.
+CO2_CLEAR_PPM = 650.0
 
 OUTDOOR_CO2_PPM = 420.0
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 # 2 ** 14 registers give a standard error of 0.8 percent in at most 16 kB.
 _REGISTER_BITS = 14
+# A KLL sketch of this width is off by less than 0.2 percent of its rows, in about 50 kB.
+_RANK_SKETCH_WIDTH = 2000
 
 
 def quantiles(value: str, percents: Sequence[int], rank_error: float) -> list[Column]:
@@ -21,6 +23,16 @@ def quantiles(value: str, percents: Sequence[int], rank_error: float) -> list[Co
     return [found[index].alias(f"p{percent:02d}") for index, percent in enumerate(percents)]
 
 
+def rank_sketch(value: str) -> Column:
+    """A sketch of a column of doubles that can be merged with others, for ``quantile_of``."""
+    return F.kll_sketch_agg_double(value, _RANK_SKETCH_WIDTH)
+
+
+def quantile_of(sketch: str, percent: int) -> Column:
+    """One of a sketch's values with about that share at or below it, named like ``p95``."""
+    return F.kll_sketch_get_quantile_double(sketch, F.lit(percent / 100)).alias(f"p{percent:02d}")
+
+
 def distinct_sketch(value: str) -> Column:
     """A HyperLogLog sketch of a column. Hashing first makes the empty string count too."""
     return F.hll_sketch_agg(F.xxhash64(value), _REGISTER_BITS)

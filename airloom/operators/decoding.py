@@ -39,7 +39,11 @@ def with_calibration(frames: DataFrame, blocks: DataFrame) -> DataFrame:
 
     It is null where there is none. Blocks grow with the fleet, so they are not broadcast.
     """
-    decoded = decode_blocks(blocks)
+    return with_decoded_calibration(frames, decode_blocks(blocks))
+
+
+def with_decoded_calibration(frames: DataFrame, decoded: DataFrame) -> DataFrame:
+    """``with_calibration`` from the result of ``decode_blocks``."""
     calibration = F.struct(*decoded.drop("device_id", "ts").columns)
     values = {"calibration": calibration}
     return as_of(frames, decoded, ["device_id"], values, probe_id="frame_id", mark_id="block_id")

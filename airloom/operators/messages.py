@@ -32,11 +32,17 @@ def fan_out(rows: DataFrame, to: Sequence[Column | str]) -> DataFrame:
 
 
 def stats_to_rows(
-    stats: DataFrame, prefix: str = PREFIX, publisher_id: str = PUBLISHER_ID
+    stats: DataFrame,
+    prefix: str = PREFIX,
+    publisher_id: str = PUBLISHER_ID,
+    also: Sequence[str] = (),
 ) -> DataFrame:
-    """Three messages per window, for its average, minimum and maximum, each on its own topic."""
+    """Three messages per window, for its average, minimum and maximum, each on its own topic.
+
+    They ``also`` get the named columns of their window.
+    """
     values = [F.col(f"{stat}_value").alias(stat) for stat in STATS]
-    rows = stats.unpivot(["window_end", "sensor", "metric"], values, "stat", "value")
+    rows = stats.unpivot(["window_end", "sensor", "metric", *also], values, "stat", "value")
     ending = F.format_string(STAT_TOPIC_FORMAT, F.lit(publisher_id), "sensor", "stat", "metric")
     topic = F.concat(F.lit(topics.analytics_topic("", prefix, publisher_id)), ending)
     return rows.select(topic.alias("topic"), "*", two_decimals("value").alias("payload"))

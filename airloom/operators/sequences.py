@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airloom.functions.series import CO2_LIMIT_PPM, HIT_LIMIT, flag_of, is_hit
+from airloom.functions.series import CO2_LIMIT_PPM, HIT_LIMIT, NO, YES, flag_of, is_hit
 from airloom.functions.times import seconds_between, shifted
 from airloom.operators.timeline import Timeline, following, previous, running
+from airloom.sources.broker import RECORD_ID
 
+ARRIVAL_ORDER = ("received_at", "delivery_id")
 PAIR_WITHIN_S = 10.0
 PAIR_COLUMNS = ("first_ts", "second_ts", "first_value", "second_value")
 
@@ -29,6 +31,29 @@ def state_changes(timeline: Timeline, state: str = "flag") -> Timeline:
     return timeline.scan(**{before: previous(state)}).where(~F.col(state).eqNullSafe(F.col(before)))
 
 
+def hysteresis_verdict(limit: float, clear: float) -> Column:
+    """What a ``value`` does to a flag: raise it, clear it, or if it lies between, nothing."""
+    if clear > limit:
+        raise ValueError("the flag cannot clear above the level that raises it")
+    return F.when(F.col("value") > limit, YES).when(F.col("value") <= clear, NO)
+
+
+def hysteresis_changes(timeline: Timeline, verdict: Column) -> DataFrame:
+    """Each key's first row and those that change its ``flag``, which starts out cleared."""
+    scanned = timeline.scan(_verdict=previous(verdict), _last_ts=previous("ts"))
+    held = F.coalesce("_verdict", F.lit(NO))
+    flags = scanned.to_frame().withColumn("flag", F.coalesce(verdict, held))
+    changes = flags.where(F.col("_last_ts").isNull() | (F.col("flag") != held))
+    return changes.drop("_verdict", "_last_ts")
+
+
+def first_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Of the deliveries of each broker record, the earliest. Tasks reduce before the shuffle."""
+    others = [name for name in deliveries.columns if name not in RECORD_ID]
+    first = F.min_by(F.struct(*others), F.struct(*ARRIVAL_ORDER)).alias("_first")
+    return deliveries.groupBy(*RECORD_ID).agg(first).select(*RECORD_ID, "_first.*")
+
+
 def consecutive_pairs(timeline: Timeline, within_s: float = PAIR_WITHIN_S) -> DataFrame:
     """The hits whose very next row is a hit less than ``within_s`` later. Pairs may overlap.
 

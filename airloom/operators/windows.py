@@ -1,4 +1,4 @@
-"""Count, sum, minimum and maximum over time windows, on tables and on streams."""
+"""Count, sum, minimum and maximum over time windows."""
 
 from __future__ import annotations
 
@@ -75,20 +75,15 @@ def panes(readings: DataFrame, windows: Sliding, by: Sequence[str]) -> DataFrame
     return readings.groupBy(*by, slot_start("ts", windows.slide_s).alias("ts")).agg(*totals())
 
 
-def stats_of_panes(summed: DataFrame, windows: Sliding, by: Sequence[str]) -> DataFrame:
-    """``sliding_stats`` from ``panes``. One pane may come in several rows."""
-    return _window_stats(summed, windows, by, merged_totals())
-
-
 def sliding_stats(
     readings: DataFrame, windows: Sliding = FIVE_MINUTES, by: Sequence[str] = POOLED
 ) -> DataFrame:
     """The statistics of ``value`` for each group and non-empty window over ``ts``.
 
     Where windows overlap a lot, a table is first summed into panes, so that only those are copied
-    into the windows. A stream does without, as that would be a second store of state.
+    into the windows.
     """
     overlap, rest = divmod(micros(windows.size_s), micros(windows.slide_s))
-    if readings.isStreaming or rest or overlap <= _FEW_WINDOWS:
+    if rest or overlap <= _FEW_WINDOWS:
         return _window_stats(readings, windows, by, totals())
-    return stats_of_panes(panes(readings, windows, by), windows, by)
+    return _window_stats(panes(readings, windows, by), windows, by, merged_totals())

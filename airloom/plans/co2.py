@@ -7,11 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airloom.functions.series import CO2, CO2_LIMIT_PPM, CO2_RANGE_PPM, NO, YES
+from airloom.functions.series import CO2, CO2_CLEAR_PPM, CO2_LIMIT_PPM, CO2_RANGE_PPM
 from airloom.functions.times import DAY_S, micros, slot_number, utc_date
 from airloom.operators.ranks import with_rank
 from airloom.operators.segmentation import CutRule, segment
-from airloom.operators.sequences import active_stretches, state_changes, threshold_flag
+from airloom.operators.sequences import (
+    active_stretches,
+    hysteresis_changes,
+    hysteresis_verdict,
+    state_changes,
+    threshold_flag,
+)
 from airloom.operators.smoothing import exponential_average
 from airloom.operators.timeline import Timeline, following, previous
 from airloom.sources.folders import checkpoint
@@ -37,18 +43,12 @@ def co2_hysteresis_flags(
     data_dir: str,
     *,
     limit_ppm: float = CO2_LIMIT_PPM,
-    clear_ppm: float = 650.0,
+    clear_ppm: float = CO2_CLEAR_PPM,
 ) -> DataFrame:
     """The changes of a flag that does not flap: raised above the limit, cleared only lower down."""
-    if clear_ppm > limit_ppm:
-        raise ValueError("the flag cannot clear above the level that raises it")
-    verdict = F.when(F.col("value") > limit_ppm, YES).when(F.col("value") <= clear_ppm, NO)
-    readings = _per_board(finite_readings(spark, data_dir, CO2)).scan(
-        last_verdict=previous(verdict), last_ts=previous("ts")
-    )
-    held = F.coalesce("last_verdict", F.lit(NO))
-    flags = readings.to_frame().withColumn("flag", F.coalesce(verdict, held))
-    return flags.where(F.col("last_ts").isNull() | (F.col("flag") != held)).select(*_FLAG_COLUMNS)
+    verdict = hysteresis_verdict(limit_ppm, clear_ppm)
+    readings = _per_board(finite_readings(spark, data_dir, CO2))
+    return hysteresis_changes(readings, verdict).select(*_FLAG_COLUMNS)
 
 
 def co2_episodes(

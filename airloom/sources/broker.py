@@ -27,7 +27,11 @@ def read_topics(records: DataFrame, topics: Sequence[str]) -> DataFrame:
 
 
 def subscribe(
-    spark: SparkSession, servers: str, topics: str | Sequence[str], starting_offsets: str = "latest"
+    spark: SparkSession,
+    servers: str,
+    topics: str | Sequence[str],
+    starting_offsets: str = "latest",
+    records_per_batch: int | None = None,
 ) -> DataFrame:
     """A live stream of a topic pattern or a list of topics, with the columns of the archive."""
     options = {
@@ -38,6 +42,8 @@ def subscribe(
         # A busy broker partition is then read by several tasks.
         "maxRecordsPerPartition": "1000000",
     }
+    if records_per_batch:
+        options["maxOffsetsPerTrigger"] = str(records_per_batch)
     if isinstance(topics, str):
         options["subscribePattern"] = topics
     else:

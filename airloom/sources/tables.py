@@ -18,6 +18,10 @@ SCHEMAS = {
     "kafka_records": (
         "topic string, partition_no int, offset_no bigint, ts timestamp, payload binary"
     ),
+    "kafka_deliveries": (
+        "delivery_id bigint, received_at timestamp, topic string, partition_no int, "
+        "offset_no bigint, ts timestamp, payload binary"
+    ),
     "envelope_lines": "seq bigint, file_id bigint, line string",
     "mqtt_messages": "seq bigint, origin string, topic string, ts timestamp, payload binary",
     "mqtt_subscriptions": "client_id string, broker string, topic_filter string",

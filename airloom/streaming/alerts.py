@@ -6,18 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airloom.functions.series import CO2_LIMIT_PPM, CO2_METRIC, HIT_LIMIT, is_hit
-from airloom.functions.times import interval, seconds_between, shifted
+from airloom.functions.times import seconds_between, shifted
 from airloom.functions.topics import PREFIX, analytics_topic, series_fields, series_pattern
 from airloom.operators.lookups import last_rows, trailing
 from airloom.operators.messages import alert_text, on_topic
 from airloom.operators.parsing import parse_payloads
-from airloom.operators.sequences import PAIR_COLUMNS, PAIR_WITHIN_S, consecutive_pairs, mark_hits
-from airloom.operators.timeline import Fold, Timeline, following
+from airloom.operators.sequences import (
+    PAIR_COLUMNS,
+    PAIR_WITHIN_S,
+    consecutive_pairs,
+    mark_hits,
+    number_runs,
+)
+from airloom.operators.timeline import Fold, Timeline, following, previous
 from airloom.sources.broker import RECORD_ID
+from airloom.sources.folders import stage
 from airloom.sources.sinks import write_console
 from airloom.streaming.job import REPLAY, StreamJob, StreamOptions
-from airloom.streaming.ordered import Turn, in_event_order
-from airloom.streaming.records import RECORD_ORDER, readings_of, subscribed_records, without_copies
+from airloom.streaming.ordered import Turn, in_event_order, ordered, ticks_unless, time_at
+from airloom.streaming.records import RECORD_ORDER, on_readings, subscribed_records
+from airloom.streaming.steps import Rule
 
 ALERTS = "alerts"
 ALERTS_SCHEMA = (
@@ -26,31 +34,29 @@ ALERTS_SCHEMA = (
 )
 
 
-def add_occupancy_alerts(
-    job: StreamJob,
-    readings: DataFrame,
+def occupancy_alert_rule(
     alert_topic: str,
     hit_limit: float = HIT_LIMIT,
     within_s: float = PAIR_WITHIN_S,
     console: bool = False,
-) -> None:
-    """Add the query that turns broker readings into the table ``alerts``."""
-    marked = mark_hits(readings, hit_limit).select("device_id", *RECORD_ORDER, "value", "hit")
+) -> Rule:
+    """The rule that turns broker readings into the table ``alerts``."""
 
     def raise_alerts(turn: Turn) -> None:
-        known = turn.with_recalled("open_hits", turn.rows)
+        marked = mark_hits(turn.rows, hit_limit).select("device_id", *RECORD_ORDER, "value", "hit")
+        known = turn.with_recalled("open_hits", marked)
         recent = known.where(shifted("ts", within_s) > turn.until)
         turn.remember("open_hits", last_rows(recent, ["device_id"], RECORD_ORDER).where("hit"))
         pairs = consecutive_pairs(Timeline.of(known, ["device_id"], RECORD_ORDER), within_s)
         alerts = pairs.select(*RECORD_ID, "device_id", *PAIR_COLUMNS, alert_text().alias("alert"))
-        if console or job.options.servers:
-            alerts = turn.stage("alerts", alerts)
-        job.write_batch(ALERTS, alerts, turn.batch_id)
-        job.publish(alert_messages(alerts, alert_topic))
+        if console or turn.job.options.servers:
+            alerts = stage(alerts)
+        turn.write(ALERTS, alerts)
+        turn.job.publish(alert_messages(alerts, alert_topic))
         if console:
             write_console(alerts, "alert")
 
-    in_event_order(job, ALERTS, marked, raise_alerts, drop_copies=True)
+    return ordered(ALERTS, raise_alerts)
 
 
 def alert_messages(alerts: DataFrame, topic: str) -> DataFrame:
@@ -74,9 +80,8 @@ def occupancy_alert_job(
     ``console`` also prints them. Payloads that are no number go to ``quarantine``.
     """
     job = StreamJob(spark, "occupancy_alerts", options)
-    readings = readings_of(job, subscribed_records(job, data_dir, series_pattern(prefix)))
-    topic = analytics_topic(ALERTS, prefix)
-    add_occupancy_alerts(job, readings, topic, hit_limit, within_s, console)
+    rule = occupancy_alert_rule(analytics_topic(ALERTS, prefix), hit_limit, within_s, console)
+    on_readings(job, subscribed_records(job, data_dir, series_pattern(prefix)), {ALERTS: rule})
     job.run()
     return job.read(ALERTS, ALERTS_SCHEMA)
 
@@ -96,22 +101,36 @@ def stream_occupancy_sessions(
     """
     job = StreamJob(spark, "occupancy_sessions", options)
     readings = parse_payloads(subscribed_records(job, data_dir, series_pattern(prefix)))
-    hits = job.with_event_time(readings, keep=is_hit(hit_limit)).drop("sensor", "metric")
-    visits = (
-        without_copies(hits)
-        .groupBy("device_id", F.session_window("ts", interval(gap_s)))
-        .agg(
-            F.min("ts").alias("start_ts"),
-            F.max("ts").alias("end_ts"),
-            F.count("*").alias("n_hits"),
-            F.max("value").alias("peak_value"),
+    hits = ticks_unless(readings, is_hit(hit_limit)).drop("sensor", "metric")
+
+    def write_visits(turn: Turn) -> None:
+        lone_hits = turn.rows.where(F.col("value").isNotNull()).selectExpr(
+            "device_id", "ts AS start_ts", "ts AS end_ts", "1L AS n_hits", "value AS peak_value"
         )
-        .where(F.col("n_hits") >= 2)
-        .drop("session_window")
-    )
-    job.append("visits", visits)
+        known = Timeline.of(turn.with_recalled("open", lone_hits), ["device_id"], ["start_ts"])
+        continues = F.col("start_ts") <= shifted("before", gap_s)
+        numbered = number_runs(known.scan(before=previous("end_ts")), ~continues.eqNullSafe(True))
+        visits = (
+            numbered.to_frame()
+            .groupBy("device_id", "run")
+            .agg(
+                F.min("start_ts").alias("start_ts"),
+                F.max("end_ts").alias("end_ts"),
+                F.sum("n_hits").alias("n_hits"),
+                F.max("peak_value").alias("peak_value"),
+            )
+            .drop("run")
+        )
+        is_over = shifted("end_ts", gap_s) < turn.until
+        turn.remember("open", visits.where(~is_over))
+        turn.write("visits", visits.where(is_over & (F.col("n_hits") >= 2)))
+
+    in_event_order(job, "visits", hits, write_visits, drop_copies=True)
     job.run()
-    return job.read("visits", visits.schema)
+    return job.read(
+        "visits",
+        "device_id string, start_ts timestamp, end_ts timestamp, n_hits bigint, peak_value double",
+    )
 
 
 def stream_occupied_high_co2(
@@ -131,7 +150,8 @@ def stream_occupied_high_co2(
     job = StreamJob(spark, "occupied_high_co2", options)
     readings = parse_payloads(subscribed_records(job, data_dir, series_pattern(prefix)))
     is_high = (F.col("metric") == CO2_METRIC) & (F.col("value") > limit_ppm)
-    relevant = mark_hits(readings, hit_limit).where(F.col("hit") | is_high).drop("sensor", "metric")
+    marked = mark_hits(readings, hit_limit)
+    relevant = ticks_unless(marked, F.col("hit") | is_high).drop("sensor", "metric")
     folds = {"n_hits": (F.lit(1), Fold.SUM), "last_hit_ts": (F.col("ts"), Fold.MAX)}
 
     def warn(turn: Turn) -> None:
@@ -139,7 +159,7 @@ def stream_occupied_high_co2(
         turn.remember("hits", hits.where(F.col("ts") >= shifted(turn.until, -span_s)))
         high = turn.rows.where(~F.col("hit")).drop("hit").withColumnRenamed("value", "co2")
         counted = trailing(high, hits, ["device_id"], span_s, folds, row_id="offset_no")
-        job.write_batch("warnings", counted.where(F.col("n_hits") > 0), turn.batch_id)
+        turn.write("warnings", counted.where(F.col("n_hits") > 0))
 
     in_event_order(job, "warnings", relevant, warn, drop_copies=True)
     job.run()
@@ -172,9 +192,11 @@ def stream_silence_alerts(
         turn.remember("last_seen", known.groupBy("device_id").agg(F.max("ts").alias("ts")))
         signs = Timeline.of(known, ["device_id"], ["ts"]).scan(back_at=following("ts")).to_frame()
         deadline, back_at = shifted("ts", silence_s), F.col("back_at")
-        just_overdue = (deadline >= turn.since) & (deadline < F.least(turn.until, turn.newest))
+        # A board is overdue only once another has been heard after its deadline.
+        then_us, now_us = (min(c.settled_us, c.newest_us) for c in (turn.before, turn.after))
+        just_overdue = (deadline >= time_at(then_us)) & (deadline < time_at(now_us))
         silences = signs.where(F.when(back_at.isNull(), just_overdue).otherwise(back_at > deadline))
-        job.write_batch("silences", silences.withColumnRenamed("ts", "last_seen"), turn.batch_id)
+        turn.write("silences", silences.withColumnRenamed("ts", "last_seen"))
 
     in_event_order(job, "silences", signs_of_life, report_silences, drop_copies=True)
     job.run()

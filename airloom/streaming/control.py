@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airloom.functions import registers
-from airloom.functions.series import CO2, CO2_LIMIT_PPM, LIGHT, command_of, flag_of
+from airloom.functions.series import CO2, CO2_CLEAR_PPM, CO2_LIMIT_PPM, LIGHT, command_of, flag_of
 from airloom.functions.times import shifted
 from airloom.functions.topics import (
     ACTUATORS,
@@ -21,14 +21,22 @@ from airloom.operators import decoding, routing
 from airloom.operators.lookups import TRAILING_SPAN_S, last_rows, with_trailing_mean
 from airloom.operators.messages import flag_messages, light_mean_messages, snapshot_to_messages
 from airloom.operators.parsing import parse_payloads
-from airloom.operators.sequences import state_changes, threshold_flag
+from airloom.operators.sequences import (
+    hysteresis_changes,
+    hysteresis_verdict,
+    state_changes,
+    threshold_flag,
+)
 from airloom.operators.throttle import THROTTLE_GAP_S, clock_starts
 from airloom.operators.timeline import Fold, Timeline, overall
+from airloom.sources.broker import read_topic_pattern
+from airloom.sources.folders import stage
 from airloom.sources.tables import finite_readings
 from airloom.streaming.job import REPLAY, StreamJob, StreamOptions
 from airloom.streaming.landing import keep_latest
-from airloom.streaming.ordered import Turn, in_event_order
-from airloom.streaming.records import TOPIC_ORDER, readings_of, subscribed_records
+from airloom.streaming.ordered import Turn, in_event_order, ordered
+from airloom.streaming.records import TOPIC_ORDER, on_readings, subscribed_records
+from airloom.streaming.steps import Rule, Step
 
 BOARD_MESSAGES = "board_messages"
 BOARD_MESSAGES_SCHEMA = (
@@ -39,51 +47,65 @@ BOARD_MESSAGES_SCHEMA = (
 _BOARD = ["device_id"]
 
 
-def _flag_changes(turn: Turn, flags: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The turn's flags that differ from the board's flag before, however long ago that was."""
-    known = turn.with_recalled("flags", flags)
-    turn.remember("flags", last_rows(known, _BOARD, order))
+def flag_changes(step: Step, flags: DataFrame, order: Sequence[str]) -> DataFrame:
+    """A step's flags that differ from the board's flag before, however long ago that was."""
+    ts, *ties = order
+    new = flags.withColumn("is_new", F.lit(1))
+    known, order = step.with_recalled("flags", new), [ts, "is_new", *ties]
+    step.remember("flags", last_rows(known, _BOARD, order).withColumn("is_new", F.lit(0)))
     changes = state_changes(Timeline.of(known, _BOARD, order))
-    return changes.to_frame().where(F.col("ts") >= turn.since).select(*flags.columns)
+    return changes.to_frame().where(F.col("is_new") == 1).select(*flags.columns)
+
 
+def throttled_means(
+    step: Step,
+    light: DataFrame,
+    order: Sequence[str],
+    now: Column,
+    span_s: float,
+    gap_s: float,
+    later_ties: bool = True,
+) -> DataFrame:
+    """A step's light readings that are due for publishing, with their trailing means.
 
-def _throttled_means(turn: Turn, light: DataFrame, span_s: float, gap_s: float) -> DataFrame:
-    """The turn's light readings that are due for publishing, with their trailing means."""
-    recent = turn.with_recalled("light", light)
-    turn.remember("light", recent.where(F.col("ts") >= shifted(turn.until, -span_s)))
+    No later step may bring a reading from before ``now``.
+    """
+    ties = order[1:]
+    recent = step.with_recalled("light", light)
+    step.remember("light", recent.where(F.col("ts") >= shifted(now, -span_s)))
     # A remembered start comes first among its board's rows, so it sets the clock without emitting.
-    candidates = turn.with_recalled("clocks", light.select(*_BOARD, *TOPIC_ORDER))
-    starts = turn.stage("starts", clock_starts(candidates, _BOARD, TOPIC_ORDER[1:], gap_s))
-    turn.remember("clocks", last_rows(starts, _BOARD, ["ts"]))
-    emitting = starts.where("emits").drop("emits")
-    return with_trailing_mean(emitting, recent, _BOARD, span_s, row_id="offset_no").drop("n")
+    candidates = step.with_recalled("clocks", light.select(*_BOARD, *order))
+    starts = stage(clock_starts(candidates, _BOARD, ties, gap_s))
+    step.remember("clocks", last_rows(starts, _BOARD, ["ts"]))
+    due = starts.where("emits").drop("emits")
+    means = with_trailing_mean(due, recent, _BOARD, span_s, row_id=ties[0], later_ties=later_ties)
+    return means.drop("n")
 
 
-def add_light_co2_consumer(
-    job: StreamJob,
-    readings: DataFrame,
+def light_co2_consumer_rule(
     prefix: str = PREFIX,
     span_s: float = TRAILING_SPAN_S,
     gap_s: float = THROTTLE_GAP_S,
     limit_ppm: float = CO2_LIMIT_PPM,
     folder_per_topic: bool = False,
-) -> None:
-    """Add the query that turns light and CO2 readings into the table ``board_messages``."""
+) -> Rule:
+    """The rule that turns light and CO2 readings into the table ``board_messages``."""
     family = None if folder_per_topic else topic_family(F.col("topic"))
 
     def answer(turn: Turn) -> None:
+        readings = read_topic_pattern(turn.rows, exact_series_pattern(LIGHT, CO2, prefix=prefix))
         light, co2 = (
-            series.drop("sensor", "metric")
-            for series in routing.split_by_topic(turn.rows, LIGHT, CO2)
+            series.drop("topic", "sensor", "metric")
+            for series in routing.split_by_topic(readings, LIGHT, CO2)
         )
-        means = _throttled_means(turn, light, span_s, gap_s)
-        changes = _flag_changes(turn, threshold_flag(co2, limit_ppm).drop("value"), TOPIC_ORDER)
+        means = throttled_means(turn, light, TOPIC_ORDER, turn.until, span_s, gap_s)
+        changes = flag_changes(turn, threshold_flag(co2, limit_ppm).drop("value"), TOPIC_ORDER)
         messages = light_mean_messages(means, prefix).unionByName(
             flag_messages(changes, prefix), allowMissingColumns=True
         )
-        job.send(BOARD_MESSAGES, messages, turn.batch_id, family)
+        turn.job.send(BOARD_MESSAGES, messages, turn.batch_id, family)
 
-    in_event_order(job, BOARD_MESSAGES, readings.drop("topic"), answer, drop_copies=True)
+    return ordered(BOARD_MESSAGES, answer, prompt=True)
 
 
 def light_co2_consumer_job(
@@ -105,12 +127,47 @@ def light_co2_consumer_job(
     """
     job = StreamJob(spark, "light_co2_consumer", options)
     records = subscribed_records(job, data_dir, exact_series_pattern(LIGHT, CO2, prefix=prefix))
-    readings = readings_of(job, records)
-    add_light_co2_consumer(job, readings, prefix, span_s, gap_s, limit_ppm, folder_per_topic)
+    rule = light_co2_consumer_rule(prefix, span_s, gap_s, limit_ppm, folder_per_topic)
+    on_readings(job, records, {BOARD_MESSAGES: rule})
     job.run()
     return job.read(BOARD_MESSAGES, BOARD_MESSAGES_SCHEMA)
 
 
+def stream_co2_hysteresis(
+    spark: SparkSession,
+    data_dir: str,
+    options: StreamOptions = REPLAY,
+    *,
+    prefix: str = PREFIX,
+    limit_ppm: float = CO2_LIMIT_PPM,
+    clear_ppm: float = CO2_CLEAR_PPM,
+) -> DataFrame:
+    """Drive the warning lights without flapping: raise a flag above the limit, clear it lower down.
+
+    ``flag_messages`` has a folder for each of the two families of flag topics. Payloads that are no
+    number go to ``quarantine``.
+    """
+    verdict = hysteresis_verdict(limit_ppm, clear_ppm)
+    job = StreamJob(spark, "co2_hysteresis", options)
+
+    def send_changes(turn: Turn) -> None:
+        # The reading that last changed a board's flag sets that same flag again.
+        known = turn.with_recalled("last_changes", turn.rows.select(*_BOARD, *TOPIC_ORDER, "value"))
+        changes = hysteresis_changes(Timeline.of(known, _BOARD, TOPIC_ORDER), verdict)
+        turn.remember("last_changes", last_rows(changes, _BOARD, TOPIC_ORDER))
+        messages = flag_messages(changes.where(F.col("ts") >= turn.since), prefix)
+        job.send("flag_messages", messages, turn.batch_id, topic_family(F.col("topic")))
+
+    records = subscribed_records(job, data_dir, exact_series_pattern(CO2, prefix=prefix))
+    on_readings(job, records, {"flags": ordered("flag_messages", send_changes, prompt=True)})
+    job.run()
+    return job.read(
+        "flag_messages",
+        "topic string, partition_no int, offset_no bigint, device_id string, ts timestamp, "
+        "value double, flag string",
+    )
+
+
 def warm_start_co2_flags(
     spark: SparkSession,
     data_dir: str,
@@ -133,7 +190,7 @@ def warm_start_co2_flags(
         if not turn.is_first:
             return turn.recall("flags", turn.rows)
         history = last_rows(finite_readings(spark, data_dir, CO2), _BOARD, ["ts", "seq"])
-        return turn.stage("history", threshold_flag(history, limit_ppm).drop("seq"))
+        return stage(threshold_flag(history, limit_ppm).drop("seq"))
 
     def write_changes(turn: Turn) -> None:
         known = turn.rows.withColumn("is_new", F.lit(True)).unionByName(
@@ -147,10 +204,10 @@ def warm_start_co2_flags(
         current = last_rows(flags.to_frame().select(*turn.rows.columns), _BOARD, TOPIC_ORDER)
         turn.remember("flags", current)
         changes = state_changes(flags).where(is_new).to_frame().drop("is_new", "handover")
-        job.write_batch("changes", changes, turn.batch_id)
+        turn.write("changes", changes)
 
     flagged = threshold_flag(readings, limit_ppm)
-    in_event_order(job, "changes", flagged, write_changes, drop_copies=True)
+    in_event_order(job, "changes", flagged, write_changes, drop_copies=True, prompt=True)
     job.run()
     return job.read(
         "changes",
@@ -181,17 +238,17 @@ def co2_control_loop_job(
     actuator_topics = MQTT_SEPARATOR.join((prefix, ACTUATORS, "#"))
 
     def close_loop(turn: Turn) -> None:
-        changes = _flag_changes(turn, turn.rows, ["ts", "frame_id"])
-        messages = turn.stage("messages", flag_messages(changes, prefix, MQTT_SEPARATOR))
-        job.write_batch("flag_messages", messages, turn.batch_id)
+        changes = flag_changes(turn, turn.rows, ["ts", "frame_id"])
+        messages = stage(flag_messages(changes, prefix, MQTT_SEPARATOR))
+        turn.write("flag_messages", messages)
         commands = routing.filter_topics(messages, actuator_topics).withColumn(
             "command", command_of(F.col("payload"))
         )
-        job.write_batch("commands", commands, turn.batch_id)
+        turn.write("commands", commands)
 
     co2 = F.col("scd_co2")
     flags = cycles.withColumns({"co2": co2, "flag": flag_of(co2, limit_ppm)}).drop("scd_co2")
-    in_event_order(job, "commands", flags, close_loop)
+    in_event_order(job, "commands", flags, close_loop, prompt=True)
     job.run()
     return job.read(
         "commands",

@@ -1,11 +1,14 @@
-"""What all streaming jobs share: options, checkpoints, event time and exactly-once outputs."""
+"""What all streaming jobs share: options, checkpoints, signals and exactly-once outputs."""
 
 from __future__ import annotations
 
 import logging
+import time
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
+from enum import IntEnum
 from typing import Literal, get_args
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +19,7 @@ from pyspark.sql.types import StructType
 from airloom.functions.times import interval
 from airloom.sources import broker
 from airloom.sources.folders import Folder, cached, output_folder
-from airloom.sources.sinks import read_written, replace_partitions, write_routed
+from airloom.sources.sinks import ROUTE, read_written, replace_partitions, with_route
 from airloom.sources.tables import stream_table
 
 logger = logging.getLogger(__name__)
@@ -24,20 +27,8 @@ logger = logging.getLogger(__name__)
 Mode = Literal["live", "catch_up", "drain"]
 
 BATCH = "batch"
+SIGNAL = "_signal"
 
-# 9999-12-31T00:00:00Z, the time of the marker that tells a job that its input has ended.
-END_OF_TIME_US = 253_402_214_400_000_000
-
-# Used unless the session says otherwise: state on disk rather than in the heap, and a busy key's
-# sessions merged in each task before they are shuffled.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-}
 # For checkpoints on a local disk, where renames are atomic and Hadoop keeps checksums of its own.
 # The defaults would start several processes there for every small file.
 _LOCAL_DISK_SETTINGS = {
@@ -49,6 +40,14 @@ _LOCAL_DISK_SETTINGS = {
 }
 
 
+class Signal(IntEnum):
+    """News about the input. It travels in the stream, so a repeated micro-batch hears it again."""
+
+    BACKLOG_READ = 1
+    IDLE = 2
+    END = 3
+
+
 @dataclass(frozen=True)
 class StreamOptions:
     """How a streaming job runs. Started again with the same folders, it carries on where it was.
@@ -60,7 +59,11 @@ class StreamOptions:
             open windows for the next run. ``drain`` also declares the input finished, which closes
             every window for good.
         lateness_s: How far behind the newest event time a row may arrive and still count.
-        files_per_batch: Limits a micro-batch. Otherwise a backlog is one batch, none of it late.
+        max_lead_s: A row further ahead of the fleet than this waits, and does not move the clock.
+        idle_s: In ``live`` mode, rows stop waiting for stragglers once nothing has come this long.
+        files_per_batch: Limits the files of a micro-batch. Outside ``live`` mode, event time stands
+            still until the whole backlog is read, so the limit changes no result.
+        records_per_batch: The same for the records of a live broker.
         trigger_s: The interval between micro-batches in ``live`` mode.
         servers: The live log broker, as ``host:port``. Jobs that read its records then subscribe
             there instead of reading the archive, and jobs that send it messages publish them.
@@ -71,7 +74,10 @@ class StreamOptions:
     checkpoint_dir: str | None = None
     mode: Mode = "catch_up"
     lateness_s: float = 30.0
+    max_lead_s: float = 3600.0
+    idle_s: float = 60.0
     files_per_batch: int | None = None
+    records_per_batch: int | None = None
     trigger_s: float = 10.0
     servers: str | None = None
     starting_offsets: str = "latest"
@@ -79,11 +85,16 @@ class StreamOptions:
     def __post_init__(self) -> None:
         if self.mode not in get_args(Mode):
             raise ValueError(f"mode must be one of {get_args(Mode)}, not {self.mode!r}")
-        if self.lateness_s < 0:
-            raise ValueError("the allowed lateness cannot be negative")
+        if min(self.lateness_s, self.max_lead_s, self.idle_s) < 0:
+            raise ValueError("the allowed lateness, lead and idle time cannot be negative")
         if self.checkpoint_dir and not self.out_dir:
             raise ValueError("a job can only resume from a checkpoint into the same out_dir")
 
+    @property
+    def splits_backlog(self) -> bool:
+        """Whether a run reads what is there in several micro-batches, which are in no time order."""
+        return self.mode != "live" and bool(self.files_per_batch or self.records_per_batch)
+
 
 REPLAY = StreamOptions(mode="drain")
 
@@ -96,35 +107,27 @@ class StreamJob:
         self.options = options
         self.out_dir = output_folder(spark, options.out_dir, name)
         self.checkpoint_dir = f"{options.checkpoint_dir or f'{self.out_dir}/checkpoints'}/{name}"
-        self._end_of_input = Folder(spark, f"{self.checkpoint_dir}/end_of_input")
+        self._signals = Folder(spark, f"{self.checkpoint_dir}/signals")
         self._writers: dict[str, DataStreamWriter] = {}
+        self._quiet_since: float | None = None
 
     def source(self, data_dir: str, table: str) -> DataFrame:
         """An input table as a stream."""
         return stream_table(self.spark, data_dir, table, self.options.files_per_batch)
 
-    def with_end_marker(self, stream: DataFrame) -> DataFrame:
-        """The stream, followed when it is drained by one row whose ``ts`` is the end of time."""
-        self._end_of_input.create()
-        marker = self.spark.readStream.text(self._end_of_input.path).select(
-            F.timestamp_micros(F.lit(END_OF_TIME_US)).alias("ts")
-        )
-        return stream.unionByName(marker, allowMissingColumns=True)
-
-    def with_event_time(self, stream: DataFrame, keep: Column | None = None) -> DataFrame:
-        """Put a watermark on ``ts``. It follows the newest row, so idle sources do not hold it up.
+    def with_signals(self, stream: DataFrame) -> DataFrame:
+        """The stream, and for each ``Signal`` one more row that has only the column ``SIGNAL``."""
+        self._signals.create()
+        lines = self.spark.readStream.text(self._signals.path)
+        signals = lines.select(F.col("value").cast("int").alias(SIGNAL))
+        return stream.unionByName(signals, allowMissingColumns=True)
 
-        Rows for which ``keep`` does not hold move the watermark on and are then dropped.
-        """
-        # Spark counts a row at the very watermark as late, hence the extra millisecond.
-        delay = interval(self.options.lateness_s + 0.001)
-        timed = self.with_end_marker(stream).withWatermark("ts", delay)
-        # Only a condition on the event time stays behind the watermark; others are pushed ahead.
-        ts = F.col("ts") if keep is None else F.when(keep, F.col("ts"))
-        return timed.where(F.unix_micros(ts) < END_OF_TIME_US)
+    def note_traffic(self) -> None:
+        """Start the idle time anew."""
+        self._quiet_since = time.monotonic()
 
     def append(self, table: str, stream: DataFrame, *partition_by: str) -> None:
-        """Write each row of a stream exactly once; a window's row once the watermark closes it."""
+        """Write each row of a stream exactly once."""
         writer = stream.writeStream.format("parquet").option("path", self.path(table))
         self._add(table, writer.partitionBy(*partition_by) if partition_by else writer)
 
@@ -139,14 +142,18 @@ class StreamJob:
         numbered = rows.withColumn(BATCH, F.lit(batch_id))
         replace_partitions(numbered, self.path(table), *partition_by, BATCH)
 
+    def set_aside_late(self, table: str, rows: DataFrame, batch_id: int) -> None:
+        """Keep rows that came too late for a table in ``<table>_late``, and warn of them."""
+        logger.warning("%s got late rows in batch %d; see %s_late", table, batch_id, table)
+        self.write_batch(f"{table}_late", rows, batch_id)
+
     def send(
         self, table: str, messages: DataFrame, batch_id: int, family: Column | None = None
     ) -> None:
-        """Write a micro-batch's messages with ``write_routed``; on a live broker, publish too."""
-        numbered = messages.withColumn(BATCH, F.lit(batch_id))
-        with cached(numbered) if self.options.servers else nullcontext():
-            write_routed(numbered, self.path(table), BATCH, family=family)
-            self.publish(numbered)
+        """Write a micro-batch's messages by ``with_route``; on a live broker, publish them too."""
+        with cached(messages) if self.options.servers else nullcontext():
+            self.write_batch(table, with_route(messages, family), batch_id, ROUTE)
+            self.publish(messages)
 
     def publish(self, messages: DataFrame) -> None:
         """Send messages to the live broker, if the job has one."""
@@ -163,15 +170,22 @@ class StreamJob:
 
     def run(self) -> None:
         """Run the queries as the mode says. If one of them fails, stop them all and raise."""
-        if self.options.mode == "drain":
-            if self.options.files_per_batch:
-                # The marker must not overtake files that are still waiting for their batch.
-                self._run_queries()
-            self._end_of_input.write_text("marker", "end of input\n")
-        elif self._end_of_input.exists("marker"):
+        drains, was_drained = self.options.mode == "drain", self._signals.exists(Signal.END.name)
+        if was_drained and not drains:
             raise RuntimeError(f"{self.checkpoint_dir} was drained; all new rows would be late")
+        if self.options.splits_backlog:
+            # A signal must not overtake files that are still waiting for their batch.
+            self._run_queries()
+        if (drains or self.options.splits_backlog) and not was_drained:
+            self._signal(Signal.END if drains else Signal.BACKLOG_READ)
         self._run_queries()
 
+    def _signal(self, signal: Signal) -> None:
+        name = signal.name if signal is Signal.END else f"{signal.name}-{uuid.uuid4().hex}"
+        # The stream skips hidden files, so it never sees a half-written one.
+        self._signals.write_text(f".{name}", str(signal.value))
+        self._signals.rename(f".{name}", name)
+
     def _add(self, name: str, writer: DataStreamWriter) -> None:
         if name in self._writers:
             raise ValueError(f"the job already has a query named {name!r}")
@@ -181,44 +195,30 @@ class StreamJob:
             writer = writer.trigger(availableNow=True)
         self._writers[name] = writer.option("checkpointLocation", f"{self.checkpoint_dir}/{name}")
 
-    def _settings(self) -> dict[str, str]:
-        context = self.spark.sparkContext
-        if not (context.master.startswith("local") and self._end_of_input.is_local):
-            return _STATE_SETTINGS
-        # State is never coalesced, and Spark's default of 200 stores would swamp one machine.
-        one_store_per_core = {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
-        return _STATE_SETTINGS | _LOCAL_DISK_SETTINGS | one_store_per_core
-
     def _run_queries(self) -> None:
-        running: list[_RunningQuery] = []
+        is_local = self.spark.sparkContext.master.startswith("local") and self._signals.is_local
+        running: list[StreamingQuery] = []
+        self.note_traffic()
         try:
-            with _defaults(self.spark, self._settings()):
-                for name, writer in self._writers.items():
-                    running.append(_RunningQuery(name, writer.start()))
-            while running:
-                running = [one for one in running if not one.has_ended()]
+            with _defaults(self.spark, _LOCAL_DISK_SETTINGS if is_local else {}):
+                for writer in self._writers.values():
+                    running.append(writer.start())
+            while running := [query for query in running if not query.awaitTermination(1)]:
+                if self._has_gone_idle(running):
+                    self._quiet_since = None
+                    self._signal(Signal.IDLE)
         finally:
-            for one in running:
-                one.query.stop()
-
-
-@dataclass
-class _RunningQuery:
-    name: str
-    query: StreamingQuery
-    reported_batch: int = -1
-
-    def has_ended(self) -> bool:
-        """Wait a moment for the query, and warn of what its watermark has dropped meanwhile."""
-        ended = self.query.awaitTermination(1)
-        # A query that goes on is asked every second, so its latest report is enough.
-        reports = self.query.recentProgress if ended else [self.query.lastProgress]
-        for progress in filter(None, reports):
-            dropped = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
-            if dropped and progress.batchId > self.reported_batch:
-                self.reported_batch = progress.batchId
-                logger.warning("%s dropped late rows in batch %d", self.name, progress.batchId)
-        return ended
+            for query in running:
+                query.stop()
+
+    def _has_gone_idle(self, running: list[StreamingQuery]) -> bool:
+        since = self._quiet_since
+        return (
+            self.options.mode == "live"
+            and since is not None
+            and time.monotonic() - since > self.options.idle_s
+            and not any(query.status["isDataAvailable"] for query in running)
+        )
 
 
 @contextmanager

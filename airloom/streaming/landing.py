@@ -13,10 +13,15 @@ from airloom.functions.topics import PREFIX, series_pattern
 from airloom.operators.lookups import last_rows
 from airloom.operators.parsing import READING_COLUMNS, parse_payloads, unreadable_payloads
 from airloom.sources.broker import RECORD_ID, read_topic_pattern
-from airloom.sources.folders import Folder
 from airloom.sources.upserts import UpsertTable
-from airloom.streaming.job import BATCH, REPLAY, StreamJob, StreamOptions
-from airloom.streaming.records import RECORD_ORDER, subscribed_records
+from airloom.streaming.job import REPLAY, StreamJob, StreamOptions
+from airloom.streaming.records import (
+    RECORD_ORDER,
+    subscribed_records,
+    unseen_records,
+    without_copies,
+)
+from airloom.streaming.steps import Step, in_steps
 
 _DATE = "reading_date"
 
@@ -37,33 +42,6 @@ def keep_latest(
     return latest
 
 
-def land_once(job: StreamJob, table: str, records: DataFrame) -> None:
-    """Add a query that writes each broker record once, by date, however late a copy of it comes.
-
-    Streaming state would have to hold every record's id for ever. The table holds them anyway, and
-    a copy has the time of its original, so each batch is checked against its own time range there.
-    """
-    folder = Folder(job.spark, job.path(table))
-    id_schema = records.select(*RECORD_ID, "ts", F.lit(0).cast("long").alias(BATCH)).schema
-
-    def without_landed(rows: DataFrame, batch_id: int) -> DataFrame:
-        at, day = F.unix_micros("ts"), F.col(_DATE).cast("string")
-        dates, *ends = rows.agg(F.collect_set(day), F.min(at), F.max(at)).first()
-        partitions = [name for date in dates if folder.exists(name := f"{_DATE}={date}")]
-        if not partitions:
-            return rows
-        reader = job.spark.read.schema(id_schema).option("basePath", folder.path)
-        landed = reader.parquet(*[f"{folder.path}/{name}" for name in partitions])
-        in_range = F.col("ts").between(*[F.timestamp_micros(F.lit(end)) for end in ends])
-        return rows.join(landed.where(in_range & (F.col(BATCH) < batch_id)), [*RECORD_ID], "anti")
-
-    def land(rows: DataFrame, batch_id: int) -> None:
-        new = without_landed(rows, batch_id) if batch_id else rows
-        job.write_batch(table, new.distinct(), batch_id, _DATE)
-
-    job.each_batch(table, records.withColumn(_DATE, utc_date("ts")), land)
-
-
 def ingest_readings_job(
     spark: SparkSession,
     data_dir: str,
@@ -75,7 +53,8 @@ def ingest_readings_job(
 ) -> DataFrame:
     """Land the broker's series records once as the typed table ``readings``, by date.
 
-    Records whose payload is no number go to ``quarantine`` with their bytes. Either ``topics`` or
+    A copy is known by its offset however late it comes, without a look at what was landed. Records
+    whose payload is no number go to ``quarantine`` with their bytes. Either ``topics`` or
     ``pattern`` narrows the job to some of the series topics.
     """
     if topics and pattern:
@@ -83,11 +62,19 @@ def ingest_readings_job(
     job = StreamJob(spark, "ingest_readings", options)
     subscribed = subscribed_records(job, data_dir, topics or pattern or series_pattern(prefix))
     records = read_topic_pattern(subscribed, series_pattern(prefix))
-    readings = parse_payloads(records).select(*RECORD_ID, *READING_COLUMNS)
-    land_once(job, "readings", readings)
-    land_once(job, "quarantine", unreadable_payloads(records))
+    date = utc_date("ts").alias(_DATE)
+
+    def readings_of(rows: DataFrame) -> DataFrame:
+        return parse_payloads(rows).select(*RECORD_ID, *READING_COLUMNS, date)
+
+    def land(step: Step) -> None:
+        unseen = unseen_records(step)
+        step.write("readings", readings_of(unseen), _DATE)
+        step.write("quarantine", unreadable_payloads(unseen).select("*", date), _DATE)
+
+    in_steps(job, "records", records, land, without_copies, endless=True)
     job.run()
-    return job.read("readings", f"{readings.schema.toDDL()}, {_DATE} date")
+    return job.read("readings", readings_of(records).schema)
 
 
 def latest_value_upsert(

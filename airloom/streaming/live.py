@@ -7,18 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airloom.functions.series import CO2, LIGHT
-from airloom.functions.topics import (
-    PREFIX,
-    PUBLISHER_ID,
-    analytics_topic,
-    exact_series_pattern,
-    series_pattern,
-)
-from airloom.sources.broker import read_topic_pattern
+from airloom.functions.topics import PREFIX, PUBLISHER_ID, analytics_topic, series_pattern
 from airloom.streaming import alerts, control, windowed
 from airloom.streaming.job import REPLAY, StreamJob, StreamOptions
-from airloom.streaming.records import readings_of, subscribed_records
+from airloom.streaming.records import on_readings, subscribed_records
 
 
 def live_broker_job(
@@ -33,16 +25,17 @@ def live_broker_job(
 
     With ``servers`` in the options it subscribes there to all series topics, which leaves out its
     own, and publishes its results back. Without, it makes a dry run over the archive. Event time
-    follows the newest record, so idle partitions hold nothing up. Returns every message sent.
+    follows the newest record, so idle partitions hold nothing up. The records are read and parsed
+    once for all three. Returns every message sent.
     """
     job = StreamJob(spark, "live_broker", options)
-    readings = readings_of(job, subscribed_records(job, data_dir, series_pattern(prefix)))
-    light_and_co2 = exact_series_pattern(LIGHT, CO2, prefix=prefix)
     alert_topic = analytics_topic(alerts.ALERTS, prefix, publisher_id)
-
-    windowed.add_window_stats(job, readings, prefix, publisher_id)
-    alerts.add_occupancy_alerts(job, readings, alert_topic)
-    control.add_light_co2_consumer(job, read_topic_pattern(readings, light_and_co2), prefix)
+    rules = {
+        control.BOARD_MESSAGES: control.light_co2_consumer_rule(prefix),
+        alerts.ALERTS: alerts.occupancy_alert_rule(alert_topic),
+        windowed.STAT_MESSAGES: windowed.window_stats_rule(prefix, publisher_id),
+    }
+    on_readings(job, subscribed_records(job, data_dir, series_pattern(prefix)), rules)
     job.run()
 
     def sent(source: str, messages: DataFrame, ts: str) -> DataFrame:

@@ -1,162 +1,145 @@
-"""Running rules that depend on the order of a board's rows over a stream.
-
-Keyed state (``applyInPandasWithState``) would send all rows of a board through one Python task and
-park them there until the watermark passes, which a board with a third of the traffic overwhelms.
-Here each micro-batch is instead handed to the batch operators, which split long keys. A rule gets
-the rows that no on-time row can precede any more, and keeps what it must know about the past, such
-as each board's last flag, in small tables beside the checkpoint. Live results and backfills thus
-come from the same code.
-
-A micro-batch reads only what earlier ones wrote and writes only folders of its own, so repeating it
-after a stop gives the same outcome.
-"""
+"""Event time for streams: a clock that wrong timestamps cannot run away with, and rows in order."""
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airloom.functions.times import micros
-from airloom.sources.folders import WorkFolder
-from airloom.streaming.job import END_OF_TIME_US, StreamJob
-
-# 0001-01-01T00:00:00Z
-_START_OF_TIME_US = -62_135_596_800_000_000
-
+from airloom.functions.times import micros, slot_start
+from airloom.streaming.job import StreamJob
+from airloom.streaming.steps import Rule, Step, in_steps
 
-@dataclass(frozen=True)
-class _Clock:
-    """How far event time has come.
-
-    All rows before ``settled_us`` have had their turn. ``waiting`` names the folders of arrivals
-    that also hold later rows, with the newest time in each.
-    """
+# 0001-01-01 and 9999-12-31, at midnight UTC.
+START_OF_TIME_US = -62_135_596_800_000_000
+END_OF_TIME_US = 253_402_214_400_000_000
 
-    newest_us: int = _START_OF_TIME_US
-    settled_us: int = _START_OF_TIME_US
-    waiting: dict[str, int] = field(default_factory=dict)
+# A board has reached the time by which this share of its new rows is over, whatever the rest claim.
+_SURE_SHARE = 0.99
 
-    def after(self, folder: str, newest_us: int, has_ended: bool, lateness_s: float) -> _Clock:
-        """The clock once the rows in ``folder`` have arrived."""
-        reached_us = END_OF_TIME_US if has_ended else newest_us - micros(lateness_s)
-        settled_us = max(self.settled_us, reached_us)
-        arrived = self.waiting | {folder: newest_us}
-        waiting = {name: time_us for name, time_us in arrived.items() if time_us >= settled_us}
-        return _Clock(max(self.newest_us, newest_us), settled_us, waiting)
 
-
-def _at(time_us: int) -> Column:
+def time_at(time_us: int) -> Column:
+    """Microseconds since the epoch as a timestamp."""
     return F.timestamp_micros(F.lit(time_us))
 
 
 @dataclass(frozen=True)
-class Turn:
-    """One step of event time: all on-time ``rows`` with ``since <= ts < until``.
+class Clock:
+    """How far event time has come.
 
-    ``newest`` is the latest event time seen so far. In the last turn ``until`` is the end of time.
+    ``newest_us`` is the latest time that is believed, and rows before ``settled_us`` are late from
+    now on. ``claimed_us`` is the time that the boards of the latest rows had reached, and
+    ``greatest_us`` the latest of all, believed or not.
     """
 
-    batch_id: int
-    rows: DataFrame
-    since: Column
-    until: Column
-    newest: Column
-    is_last: bool
-    own_folder: str
-    earlier_folder: str | None
-
-    @property
-    def is_first(self) -> bool:
-        """Whether there is no turn before this one."""
-        return self.earlier_folder is None
-
-    def recall(self, name: str, like: DataFrame) -> DataFrame:
-        """What the turn before left under ``name``, with the columns of ``like``."""
-        return like.limit(0) if self.is_first else _read_like(like, f"{self.earlier_folder}/{name}")
-
-    def with_recalled(self, name: str, rows: DataFrame) -> DataFrame:
-        """``rows`` together with those that the turn before left under ``name``."""
-        return rows.unionByName(self.recall(name, rows))
-
-    def remember(self, name: str, rows: DataFrame) -> None:
-        """Leave rows for the next turn."""
-        if not self.is_last:
-            self.stage(name, rows)
+    newest_us: int = START_OF_TIME_US
+    settled_us: int = START_OF_TIME_US
+    claimed_us: int | None = None
+    greatest_us: int = START_OF_TIME_US
 
-    def stage(self, name: str, rows: DataFrame) -> DataFrame:
-        """Compute rows once for several uses. They are discarded together with the turn."""
-        return _store(rows, f"{self.own_folder}/{name}")
 
+@dataclass(frozen=True)
+class Turn(Step):
+    """A step in which the clock went from ``before`` to ``after``. The last ends with time."""
 
-Rule = Callable[[Turn], None]
-
-
-def _read_like(like: DataFrame, *paths: str) -> DataFrame:
-    return like.sparkSession.read.schema(like.schema).parquet(*paths)
-
-
-def _store(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path, "overwrite")
-    return _read_like(rows, path)
-
+    before: Clock
+    after: Clock
+    oldest_arrival_us: int
 
-class _TurnTaker:
-    """Handles the micro-batches of one query."""
+    @property
+    def since(self) -> Column:
+        """The time up to which the turn before had settled."""
+        return time_at(self.before.settled_us)
 
-    def __init__(self, job: StreamJob, name: str, rule: Rule, drop_copies: bool) -> None:
-        self._job = job
-        self._late_table = f"{name}_late"
-        self._rule = rule
-        self._drop_copies = drop_copies
-        self._memory = WorkFolder(job.spark, f"{job.checkpoint_dir}/{name}_memory")
+    @property
+    def until(self) -> Column:
+        """The time before which no on-time row can come any more."""
+        return time_at(self.after.settled_us)
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        memory, ts = self._memory, F.col("ts")
-        inbox, own, earlier = f"arrivals-{batch_id}", f"turn-{batch_id}", f"turn-{batch_id - 1}"
-        before = _Clock(**json.loads(memory.read_text(f"{earlier}/clock")) if batch_id else {})
-        own_folder = memory.subfolder(own)
+    def set_aside(self, table: str, late_before_us: int) -> None:
+        """Keep the rows that arrived with an earlier time in the job's ``<table>_late``."""
+        if self.oldest_arrival_us < late_before_us:
+            late = self.rows.where(F.col("ts") < time_at(late_before_us))
+            self.job.set_aside_late(table, late, self.batch_id)
 
-        arrivals = _store(batch.distinct() if self._drop_copies else batch, memory.subfolder(inbox))
-        newest_us, has_ended, any_late = _overview(arrivals, before)
-        clock = before.after(inbox, newest_us, has_ended, self._job.options.lateness_s)
-        since, until = _at(before.settled_us), _at(clock.settled_us)
-        if any_late:
-            self._job.write_batch(self._late_table, arrivals.where(ts < since), batch_id)
 
-        if before.settled_us < END_OF_TIME_US:
-            inboxes = [f"{memory.path}/{name}" for name in (*before.waiting, inbox)]
-            due = _read_like(arrivals, *inboxes).where((ts >= since) & (ts < until))
-            if before.waiting:
-                due = _store(due.distinct() if self._drop_copies else due, f"{own_folder}/due")
-            earlier_folder = f"{memory.path}/{earlier}" if batch_id else None
-            newest = _at(clock.newest_us)
-            self._rule(
-                Turn(batch_id, due, since, until, newest, has_ended, own_folder, earlier_folder)
-            )
+def with_event_time(step: Step, *, prompt: bool = False) -> Turn:
+    """Move the clock by a step's rows, which have ``device_id`` and ``ts``.
 
-        memory.write_text(f"{own}/clock", json.dumps(asdict(clock)))
-        memory.discard_own(keep={own, earlier, inbox, *before.waiting})
+    It follows the newest row, so idle sources do not hold it up, but only as far as ``max_lead_s``
+    beyond a time that half of the step's boards have reached. A board that is heard alone must reach
+    it in two steps in a row. With ``prompt``, rows at the very limit of lateness are settled too.
+    """
+    options, before = step.job.options, Clock(**step.recall_values("clock"))
+    at = F.unix_micros("ts")
+    boards = step.rows.groupBy("device_id").agg(
+        F.min(at).alias("oldest"),
+        F.max(at).alias("newest"),
+        F.percentile_approx(at, [0.5, _SURE_SHARE], 1000).alias("reached"),
+    )
+    middles = [F.percentile_approx(F.col("reached")[place], 0.5) for place in (0, 1)]
+    overview = boards.agg(F.count("*"), F.min("oldest"), F.max("newest"), *middles)
+    n_boards, oldest_us, newest_us, halfway_us, claimed_us = overview.first()
+
+    clock = before
+    if n_boards:
+        witness_us = halfway_us if before.claimed_us is None else before.claimed_us
+        reached_us = claimed_us if n_boards > 1 else min(claimed_us, witness_us)
+        limit_us = max(reached_us, before.newest_us) + micros(options.max_lead_s)
+        greatest_us = max(before.greatest_us, newest_us)
+        if newest_us > limit_us and not step.is_last:
+            plausible = F.when(at <= limit_us, at).otherwise(START_OF_TIME_US)
+            (newest_us,) = step.rows.agg(F.max(plausible)).first()
+        clock = Clock(max(before.newest_us, newest_us), before.settled_us, claimed_us, greatest_us)
+
+    if step.is_last:
+        after = replace(clock, newest_us=clock.greatest_us, settled_us=END_OF_TIME_US)
+    else:
+        wait_us = 0 if step.is_idle else micros(options.lateness_s)
+        settled_us = clock.newest_us - wait_us + (1 if prompt or step.is_idle else 0)
+        after = replace(clock, settled_us=max(before.settled_us, settled_us))
+    step.remember_values("clock", asdict(after))
+    oldest_us = oldest_us if n_boards else END_OF_TIME_US
+    return Turn(**vars(step), before=before, after=after, oldest_arrival_us=oldest_us)
+
+
+def ordered(
+    table: str, rule: Callable[[Turn], None], *, drop_copies: bool = False, prompt: bool = False
+) -> Rule:
+    """Let ``rule`` see each on-time row once, in the turn with ``since <= ts < until``.
+
+    Rows that come after their turn are set aside in ``<table>_late``.
+    """
 
+    def take_turn(step: Step) -> None:
+        turn, ts = with_event_time(step, prompt=prompt), F.col("ts")
+        turn.set_aside(table, turn.before.settled_us)
+        known = turn.with_recalled("waiting", turn.rows).where(ts >= turn.since)
+        if drop_copies and not turn.is_first:
+            known = known.distinct()
+        rule(replace(turn, rows=turn.remember("waiting", known).where(ts < turn.until)))
 
-def _overview(arrivals: DataFrame, before: _Clock) -> tuple[int, bool, bool]:
-    """The newest event time, whether the input has ended, and whether any row came too late."""
-    at = F.unix_micros("ts")
-    return arrivals.agg(
-        F.coalesce(F.max(F.when(at < END_OF_TIME_US, at)), F.lit(_START_OF_TIME_US)),
-        F.count_if(at == END_OF_TIME_US) > 0,
-        F.count_if(at < before.settled_us) > 0,
-    ).first()
+    return take_turn
 
 
 def in_event_order(
-    job: StreamJob, name: str, stream: DataFrame, rule: Rule, *, drop_copies: bool = False
+    job: StreamJob,
+    table: str,
+    stream: DataFrame,
+    rule: Callable[[Turn], None],
+    *,
+    drop_copies: bool = False,
+    prompt: bool = False,
 ) -> None:
-    """Add a query that calls ``rule`` with one turn after another, in the order of ``ts``.
+    """Add a query that runs one ``ordered`` rule."""
+    in_turns = ordered(table, rule, drop_copies=drop_copies, prompt=prompt)
+    in_steps(job, table, stream, in_turns, lambda rows: rows.distinct() if drop_copies else rows)
 
-    Rows that come after their turn are set aside in the table ``<name>_late``.
-    """
-    job.each_batch(name, job.with_end_marker(stream), _TurnTaker(job, name, rule, drop_copies))
+
+def ticks_unless(rows: DataFrame, matters: Column) -> DataFrame:
+    """Reduce the rows that only have to move the clock to their board and second, and nulls."""
+    others = [name for name in rows.columns if name not in ("device_id", "ts")]
+    ts = F.when(matters, F.col("ts")).otherwise(slot_start("ts", 1))
+    return rows.withColumns({"ts": ts, **{name: F.when(matters, F.col(name)) for name in others}})

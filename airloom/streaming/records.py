@@ -2,41 +2,90 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from airloom.operators import parsing
+from airloom.operators.timeline import Fold, Timeline, before, latest
 from airloom.sources.broker import RECORD_ID, read_topic_pattern, read_topics, subscribe
+from airloom.sources.folders import stage
 from airloom.streaming.job import StreamJob
+from airloom.streaming.steps import Condense, Rule, Step, in_steps
 
 # Records of equal time are ordered by their place in the log.
 RECORD_ORDER = ("ts", "offset_no", "topic", "partition_no")
 TOPIC_ORDER = ("ts", "offset_no", "partition_no")
 
+_LOG = ("topic", "partition_no")
+
 
 def subscribed_records(job: StreamJob, data_dir: str, topics: str | Sequence[str]) -> DataFrame:
     """The records of a topic pattern or a list of topics: live, or replayed from the archive."""
-    if job.options.servers:
-        return subscribe(job.spark, job.options.servers, topics, job.options.starting_offsets)
+    options = job.options
+    if options.servers:
+        start, most = options.starting_offsets, options.records_per_batch
+        return subscribe(job.spark, options.servers, topics, start, most)
     select = read_topic_pattern if isinstance(topics, str) else read_topics
     return select(job.source(data_dir, "kafka_records"), topics)
 
 
-def readings_of(job: StreamJob, records: DataFrame) -> DataFrame:
-    """The readings among series records. The rest go to the job's table ``quarantine``."""
-    job.append("quarantine", parsing.unreadable_payloads(records))
-    return parsing.parse_payloads(records)
+def without_copies(records: DataFrame) -> DataFrame:
+    """Each record once. A flood of copies collapses before the shuffle."""
+    return records.distinct()
+
 
+def unseen_records(step: Step) -> DataFrame:
+    """Those of a step's distinct records that no step before has had, however long ago.
 
-def strict_readings_of(records: DataFrame) -> DataFrame:
-    """The readings of series records, timed to the millisecond. A bad record fails the query."""
-    return parsing.parse_readings(records.select(*RECORD_ID, parsing.envelope_line().alias("line")))
+    What has been seen is remembered as runs of consecutive offsets: one row for each partition of
+    the log and for each gap in it, not one for each record.
+    """
+    if step.is_first and step.is_last:
+        return step.rows
+    first, last, covered = F.col("offset_no"), F.col("last_offset"), F.col("covered")
+    new = step.rows.withColumns({"last_offset": first, "is_new": F.lit(True)})
+    runs = step.recall("offsets", new.select(*_LOG, first, last))
+    # A remembered run has a null in is_new, so it comes before a record at its first offset.
+    both = new.unionByName(runs, allowMissingColumns=True)
+    scanned = stage(
+        Timeline.of(both, _LOG, ["offset_no", "is_new"])
+        .scan(covered=before(last, Fold.MAX))
+        .scan(run=latest(F.when(covered.isNull() | (first > F.try_add(covered, F.lit(1))), first)))
+        .to_frame()
+    )
+    merged = scanned.groupBy(*_LOG, F.col("run").alias("offset_no"))
+    step.remember("offsets", merged.agg(F.max(last).alias("last_offset")))
+    return scanned.where(F.col("is_new") & (covered.isNull() | (first > covered))).select(
+        *step.rows.columns
+    )
 
 
-def without_copies(timed_records: DataFrame) -> DataFrame:
-    """Each record of a watermarked stream once, as soon as the watermark passes it.
+def on_readings(
+    job: StreamJob,
+    records: DataFrame,
+    rules: Mapping[str, Rule],
+    *,
+    strict: bool = False,
+    condense: Condense = without_copies,
+) -> None:
+    """Add a query that reads series records once and gives each reading to each rule once.
 
-    Unlike ``dropDuplicates``, an aggregation collapses a flood of copies before the shuffle.
+    A record whose payload is no number goes to the job's table ``quarantine``, also once. With
+    ``strict`` it fails the query instead, and times are cut to the millisecond.
     """
-    return timed_records.groupBy(*timed_records.columns).count().drop("count")
+
+    def distribute(step: Step) -> None:
+        unseen = unseen_records(step)
+        if strict:
+            lines = unseen.select(*RECORD_ID, parsing.envelope_line().alias("line"))
+            readings = parsing.parse_readings(lines)
+        else:
+            step.write("quarantine", parsing.unreadable_payloads(unseen))
+            readings = parsing.parse_payloads(unseen)
+        readings = stage(readings)
+        for name, rule in rules.items():
+            rule(step.part(name, readings))
+
+    in_steps(job, "records", records, distribute, condense)

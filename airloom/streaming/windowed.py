@@ -1,40 +1,47 @@
-"""Live window statistics. Each window is written once, when the watermark has closed it."""
+"""Live window statistics. Each window is written once, when the clock has closed it.
+
+Open windows are kept as panes, the summaries of one slide each. A late reading is added to its pane
+like any other, so it counts in those of its windows that are still open.
+"""
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airloom.functions import registers
 from airloom.functions.numbers import is_finite
 from airloom.functions.series import CO2_METRIC, LIGHT, is_series
-from airloom.functions.sketches import count_of, distinct_sketch, quantiles
-from airloom.functions.times import shifted
-from airloom.functions.topics import PREFIX, PUBLISHER_ID, series_pattern
+from airloom.functions.sketches import count_of, distinct_sketch, quantile_of, rank_sketch
+from airloom.functions.times import micros, shifted, slot_start
+from airloom.functions.topics import PREFIX, PUBLISHER_ID, series_fields, series_pattern
 from airloom.operators import decoding, parsing
 from airloom.operators.lookups import TRAILING_SPAN_S, with_trailing_mean
 from airloom.operators.messages import CSV_TOPIC, csv_messages, stats_to_rows
 from airloom.operators.windows import (
     FIVE_MINUTES,
     POOLED,
+    STAT_COLUMNS,
     THIRTY_SECONDS,
+    Sliding,
+    merged_totals,
     panes,
-    sliding_stats,
-    stats_of_panes,
     window_end,
+    with_average,
 )
-from airloom.sources.broker import RECORD_ID
+from airloom.sources.folders import stage
 from airloom.sources.tables import read_table
 from airloom.streaming.job import REPLAY, StreamJob, StreamOptions
-from airloom.streaming.ordered import Turn, in_event_order
+from airloom.streaming.ordered import Turn, in_event_order, with_event_time
 from airloom.streaming.records import (
-    readings_of,
-    strict_readings_of,
+    on_readings,
     subscribed_records,
+    unseen_records,
     without_copies,
 )
+from airloom.streaming.steps import Rule, Step, in_steps
 
 STAT_MESSAGES = "stat_messages"
 STAT_MESSAGES_SCHEMA = (
@@ -42,13 +49,46 @@ STAT_MESSAGES_SCHEMA = (
     "value double, payload string"
 )
 
+_STAT_COLUMNS_SCHEMA = ", ".join(f"{name} double" for name in STAT_COLUMNS)
+
+
+def _closing_windows(
+    turn: Turn,
+    table: str,
+    new_panes: DataFrame,
+    windows: Sliding,
+    by: Sequence[str],
+    merged: Sequence[Column],
+) -> DataFrame:
+    """The ``merged`` panes of each window that the turn closes.
+
+    Readings that come after one of their windows has closed are also listed in ``<table>_late``.
+    """
+    settled_us = turn.before.settled_us
+    turn.set_aside(table, settled_us - settled_us % micros(windows.slide_s))
+    known = turn.with_recalled("panes", new_panes).where(shifted("ts", windows.size_s) > turn.since)
+    open_panes = turn.remember("panes", known.groupBy(*by, "ts").agg(*merged))
+    closing = (
+        open_panes.withColumn("window", windows.of("ts"))
+        .where((F.col("window.end") > turn.since) & (F.col("window.end") <= turn.until))
+        .groupBy(*by, window_end())
+    )
+    return closing.agg(*merged)
+
+
+def _closing_stats(turn: Turn, table: str, readings: DataFrame, windows: Sliding, *by: str) -> DataFrame:
+    summed = panes(readings, windows, by)
+    return with_average(_closing_windows(turn, table, summed, windows, by, merged_totals()))
+
+
+def window_stats_rule(prefix: str, publisher_id: str) -> Rule:
+    """The rule that turns broker readings into the table ``stat_messages``."""
 
-def add_window_stats(job: StreamJob, readings: DataFrame, prefix: str, publisher_id: str) -> None:
-    """Add the query that turns broker readings into the table ``stat_messages``."""
-    timed = job.with_event_time(readings.select(*RECORD_ID, *POOLED, "ts", "value"))
-    stats = sliding_stats(without_copies(timed), FIVE_MINUTES)
-    messages = stats_to_rows(stats, prefix, publisher_id)
-    job.each_batch(STAT_MESSAGES, messages, partial(job.send, STAT_MESSAGES))
+    def publish(step: Step) -> None:
+        stats = _closing_stats(with_event_time(step), STAT_MESSAGES, step.rows, FIVE_MINUTES, *POOLED)
+        step.job.send(STAT_MESSAGES, stats_to_rows(stats, prefix, publisher_id), step.batch_id)
+
+    return publish
 
 
 def window_stats_job(
@@ -68,8 +108,8 @@ def window_stats_job(
     """
     job = StreamJob(spark, "window_stats", options)
     records = subscribed_records(job, data_dir, series_pattern(prefix))
-    readings = strict_readings_of(records) if strict else readings_of(job, records)
-    add_window_stats(job, readings, prefix, publisher_id)
+    rules = {STAT_MESSAGES: window_stats_rule(prefix, publisher_id)}
+    on_readings(job, records, rules, strict=strict)
     job.run()
     return job.read(STAT_MESSAGES, STAT_MESSAGES_SCHEMA)
 
@@ -84,9 +124,8 @@ def short_window_csv_job(
 ) -> DataFrame:
     """Publish 30-second statistics of text lines every 10 seconds, as CSV on one topic.
 
-    A late line still counts in those of its windows that are open. Writes ``messages``; bad lines
-    go to ``quarantine`` with the check they failed. On a live broker, the lines are made from the
-    records of the series topics under ``prefix``.
+    Writes ``messages``; bad lines go to ``quarantine`` with the check they failed. On a live
+    broker, the lines are made from the records of the series topics under ``prefix``.
     """
     job = StreamJob(spark, "short_window_csv", options)
     if options.servers:
@@ -95,11 +134,18 @@ def short_window_csv_job(
     else:
         lines = job.source(data_dir, "envelope_lines")
     job.append("quarantine", parsing.bad_lines(lines))
-    readings = job.with_event_time(parsing.good_lines(lines).select(*POOLED, "ts", "value"))
-    messages = csv_messages(sliding_stats(readings, THIRTY_SECONDS), topic)
-    job.each_batch("messages", messages, partial(job.send, "messages"))
+
+    def publish(step: Step) -> None:
+        stats = _closing_stats(with_event_time(step), "messages", step.rows, THIRTY_SECONDS, *POOLED)
+        job.send("messages", csv_messages(stats, topic), step.batch_id)
+
+    in_steps(job, "messages", parsing.good_lines(lines).select(*parsing.READING_COLUMNS), publish)
     job.run()
-    return job.read("messages", messages.schema)
+    return job.read(
+        "messages",
+        f"sensor string, metric string, window_end timestamp, {_STAT_COLUMNS_SCHEMA}, "
+        "topic string, payload string",
+    )
 
 
 def stream_approx_co2_spread(
@@ -110,21 +156,32 @@ def stream_approx_co2_spread(
     Writes ``spread`` with the median, the 95th percentile and the number of reporting boards.
     """
     job = StreamJob(spark, "co2_spread", options)
-    readings = parsing.parse_payloads(subscribed_records(job, data_dir, series_pattern(prefix)))
-    co2 = job.with_event_time(readings.where(F.col("metric") == CO2_METRIC).drop(*POOLED))
-    spread = (
-        without_copies(co2)
-        .groupBy(FIVE_MINUTES.of("ts"))
-        .agg(
+    is_co2 = series_fields(F.col("topic"))["metric"] == CO2_METRIC
+    records = subscribed_records(job, data_dir, series_pattern(prefix)).where(is_co2)
+    merged = [
+        F.sum("n").alias("n"),
+        F.kll_merge_agg_double("values").alias("values"),
+        F.hll_union_agg("devices").alias("devices"),
+    ]
+
+    def write_spread(step: Step) -> None:
+        turn = with_event_time(step.part("spread", parsing.parse_payloads(unseen_records(step))))
+        sketched = turn.rows.groupBy(slot_start("ts", FIVE_MINUTES.slide_s).alias("ts")).agg(
             F.count("*").alias("n"),
-            *quantiles("value", (50, 95), rank_error=0.002),
-            count_of(distinct_sketch("device_id")).alias("n_devices"),
+            rank_sketch("value").alias("values"),
+            distinct_sketch("device_id").alias("devices"),
         )
-        .select(window_end(), "n", "p50", "p95", "n_devices")
-    )
-    job.append("spread", spread)
+        spread = _closing_windows(turn, "spread", sketched, FIVE_MINUTES, [], merged).select(
+            *("window_end", "n", quantile_of("values", 50), quantile_of("values", 95)),
+            count_of("devices").alias("n_devices"),
+        )
+        turn.write("spread", spread)
+
+    in_steps(job, "spread", records, write_spread, without_copies)
     job.run()
-    return job.read("spread", spread.schema)
+    return job.read(
+        "spread", "window_end timestamp, n bigint, p50 double, p95 double, n_devices bigint"
+    )
 
 
 def stream_trailing_mean(
@@ -142,8 +199,7 @@ def stream_trailing_mean(
     def write_means(turn: Turn) -> None:
         known = turn.with_recalled("recent", turn.rows)
         turn.remember("recent", known.where(F.col("ts") >= shifted(turn.until, -span_s)))
-        means = with_trailing_mean(turn.rows, known, ["device_id"], span_s)
-        job.write_batch("means", means, turn.batch_id)
+        turn.write("means", with_trailing_mean(turn.rows, known, ["device_id"], span_s))
 
     in_event_order(job, "means", light, write_means)
     job.run()
@@ -155,8 +211,8 @@ def stream_frame_window_stats(
 ) -> DataFrame:
     """From a stream of raw frames straight to each board's five-minute pressure statistics.
 
-    Frames are decoded with the stored calibration in force at their time. Open windows are kept as
-    30-second sums, and finished ones go to ``stats``.
+    Frames are decoded with the calibration in force at their time, as it was stored when the run
+    began. Finished windows go to ``stats``.
     """
     job = StreamJob(spark, "frame_window_stats", options)
     frames = (
@@ -164,27 +220,24 @@ def stream_frame_window_stats(
         .where(registers.registers_intact("dps_p", "dps_t") & decoding.is_ready())
         .select("frame_id", "device_id", "ts", *decoding.pressure_counts())
     )
-    by = ("device_id", "metric")
+    calibrations = stage(decoding.decode_blocks(read_table(spark, data_dir, "calibration_blocks")))
     pressure, temperature = decoding.compensated(F.col("calibration"))
     metrics = [pressure.alias("air_pressure"), temperature.alias("temperature")]
 
-    def write_finished_windows(turn: Turn) -> None:
+    def write_finished_windows(step: Step) -> None:
+        boards = step.rows.select("device_id").distinct()
         readings = (
-            decoding.with_calibration(turn.rows, read_table(spark, data_dir, "calibration_blocks"))
+            decoding.with_decoded_calibration(step.rows, calibrations.join(boards, "device_id"))
             .where(F.col("calibration").isNotNull())
             .unpivot(["device_id", "ts"], metrics, "metric", "value")
         )
-        new_panes = turn.stage("new_panes", panes(readings, FIVE_MINUTES, by))
-        known = turn.with_recalled("panes", new_panes)
-        turn.remember("panes", known.where(shifted("ts", FIVE_MINUTES.size_s) > turn.until))
-        ends_now = (F.col("window_end") > turn.since) & (F.col("window_end") <= turn.until)
-        finished = stats_of_panes(known, FIVE_MINUTES, by).where(ends_now)
-        job.write_batch("stats", finished, turn.batch_id)
-
-    in_event_order(job, "stats", frames, write_finished_windows)
+        turn = with_event_time(step)
+        stats = _closing_stats(turn, "stats", readings, FIVE_MINUTES, "device_id", "metric")
+        turn.write("stats", stats)
+
+    in_steps(job, "stats", frames, write_finished_windows)
     job.run()
     return job.read(
         "stats",
-        "device_id string, metric string, window_end timestamp, n bigint, "
-        "avg_value double, min_value double, max_value double",
+        f"device_id string, metric string, window_end timestamp, n bigint, {_STAT_COLUMNS_SCHEMA}",
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from functools import cache
 
 from airloom.functions.series import CO2, CYCLE_SERIES, LIGHT
@@ -114,6 +114,19 @@ def _records(rng: random.Random) -> list[tuple]:
     return _with_copies(rng, rows)
 
 
+def _deliveries(rng: random.Random) -> list[tuple]:
+    """Records as received, at times much later again with another payload, or wrongly dated."""
+    records, rows, now = _records(rng), [], at(-2000)
+    wrong_times = [datetime(1970, 1, 1), datetime(1970, 1, 1, 0, 0, 1), at(3e7), at(-86_400)]
+    for place, (*record_id, ts, payload) in enumerate(records):
+        now = max(now, ts)
+        ts = _sometimes(rng, ts, now + timedelta(microseconds=1), *wrong_times, share=0.02)
+        rows.append((len(rows), now, *record_id, ts, payload))
+        if rng.random() < 0.03:
+            rows.append((len(rows), now, *rng.choice(records[: place + 1])[:3], now, b"999"))
+    return rows
+
+
 def _lines(rng: random.Random) -> list[tuple]:
     rows = []
     for seq, ts in enumerate(_times(rng, 500)):
@@ -233,4 +246,5 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "cycle_snapshots": _snapshots(rng),
         "occupancy_labels": _labels(rng),
         "series_catalog": [(*pair, "unit", 0.0, 1500.0) for pair in CYCLE_SERIES.values()],
+        "kafka_deliveries": _deliveries(rng),
     }

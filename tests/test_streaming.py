@@ -2,6 +2,7 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import replace
 from pathlib import Path
 
@@ -12,7 +13,7 @@ from airloom.catalog import JOBS
 from airloom.definitions import has_definition
 from airloom.functions.series import CO2, LIGHT
 from airloom.sources.upserts import UpsertTable
-from airloom.streaming import alerts, control, landing, relay, windowed
+from airloom.streaming import alerts, arrivals, control, landing, relay, stuck, windowed
 from airloom.streaming.job import StreamJob, StreamOptions
 from airloom.streaming.live import live_broker_job
 from tests.odd_fleet import MAX_DELAY_S, odd_tables
@@ -23,6 +24,7 @@ from tests.support import (
     at,
     aware,
     rows_of,
+    rows_read,
     series,
     topic_records,
 )
@@ -44,6 +46,11 @@ STREAMED_TABLE = {
     "light_co2_consumer_job": "kafka_records",
     "warm_start_co2_flags": "kafka_records",
     "co2_control_loop_job": "sensor_frames",
+    "stream_co2_hysteresis": "kafka_records",
+    "stream_stuck_sensor_alerts": "sensor_readings",
+    "late_window_stats_job": "kafka_deliveries",
+    "arrival_consumer_job": "kafka_deliveries",
+    "live_broker_job": "kafka_records",
     "actuator_command_job": "mqtt_messages",
     "ingest_readings_job": "kafka_records",
     "latest_value_upsert": "kafka_records",
@@ -52,6 +59,34 @@ STREAMED_TABLE = {
 }
 
 
+def assert_complete(result, name, data_dir):
+    if has_definition(name):
+        assert assert_matches_definition(result, name, data_dir) > 0
+    else:
+        assert_same_rows(result, JOBS[name](result.sparkSession, data_dir))
+
+
+@contextmanager
+def running_live(spark, job, *arguments):
+    """Run a job in the background. Yields a function that waits for a file or folder to appear."""
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(job, spark, *arguments)
+
+        def wait_for(folder, pattern):
+            deadline = time.monotonic() + 120
+            while not any(Path(folder).glob(pattern)):
+                assert not running.done(), running.exception()
+                assert time.monotonic() < deadline
+                time.sleep(0.1)
+            return running
+
+        try:
+            yield wait_for
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+
 @pytest.fixture
 def catch_up(out):
     return StreamOptions(out_dir=out, lateness_s=0)
@@ -71,14 +106,26 @@ def test_stopping_and_resuming_changes_nothing(side_by_side, tmp_path):
             data.add(fixed, odd_tables()[fixed][:1_200])
         rows = odd_tables()[table]
         cuts = [0, len(rows) * 3 // 10, len(rows) * 6 // 10, len(rows)]
+        # Jobs in arrival order wait for nothing; where they use the lateness, it defines the result.
+        patience = {} if table == "kafka_deliveries" else {"lateness_s": MAX_DELAY_S}
         for start, end, mode in zip(cuts, cuts[1:], ["catch_up"] * 2 + ["drain"], strict=False):
             data.add(table, rows[start:end])
-            options = StreamOptions(f"{data.path}/out", mode=mode, lateness_s=MAX_DELAY_S)
+            options = StreamOptions(f"{data.path}/out", mode=mode, **patience)
             result = JOBS[name](spark, data.path, options)
-        if has_definition(name):
-            assert assert_matches_definition(result, name, data.path) > 0
-        else:
-            assert_same_rows(result, JOBS[name](spark, data.path))
+        assert_complete(result, name, data.path)
+
+
+@pytest.mark.parametrize("name", STREAMED_TABLE)
+def test_a_replay_file_by_file_loses_nothing(side_by_side, tmp_path):
+    @side_by_side
+    def check(spark, name):
+        table, data = STREAMED_TABLE[name], DataFolder(tmp_path / name)
+        for fixed in {"calibration_blocks", "sensor_readings"} - {table}:
+            data.add(fixed, odd_tables()[fixed][:1_200])
+        for part in range(2):
+            data.add(table, odd_tables()[table][part::2])
+        result = JOBS[name](spark, data.path, StreamOptions(mode="drain", files_per_batch=1))
+        assert_complete(result, name, data.path)
 
 
 @pytest.mark.parametrize(
@@ -86,9 +133,10 @@ def test_stopping_and_resuming_changes_nothing(side_by_side, tmp_path):
 )
 def test_a_crash_before_the_commit_repeats_nothing(spark, data, out, monkeypatch, name):
     rows = odd_tables()["kafka_records"]
-    for start in range(0, len(rows), 600):
-        data.add("kafka_records", rows[start : start + 600])
-    options = StreamOptions(out, mode="drain", lateness_s=MAX_DELAY_S, files_per_batch=1)
+    options = StreamOptions(out, lateness_s=MAX_DELAY_S)
+    data.add("kafka_records", rows[:600])
+    JOBS[name](spark, data.path, options)
+    data.add("kafka_records", rows[600:1_200])
     each_batch = StreamJob.each_batch
 
     def each_batch_until_crash(job, query, stream, handle):
@@ -104,7 +152,9 @@ def test_a_crash_before_the_commit_repeats_nothing(spark, data, out, monkeypatch
         with pytest.raises(StreamingQueryException, match="power cut"):
             JOBS[name](spark, data.path, options)
     assert not spark.streams.active
-    assert_matches_definition(JOBS[name](spark, data.path, options), name, data.path)
+    data.add("kafka_records", rows[1_200:])
+    result = JOBS[name](spark, data.path, replace(options, mode="drain"))
+    assert_matches_definition(result, name, data.path)
 
 
 def test_a_late_line_counts_only_in_its_windows_that_are_still_open(spark, data, catch_up, caplog):
@@ -117,7 +167,7 @@ def test_a_late_line_counts_only_in_its_windows_that_are_still_open(spark, data,
     maxima = dict(rows_of(result, "window_end", "max_value"))
     assert maxima == {10: 1, 20: 2, 30: 2, 40: 16, 50: 4, 60: 4}
     assert ("SCD41-co2,1704067220000,1.50,1.00,2.00",) in rows_of(result, "payload")
-    assert caplog.text.count("messages dropped late rows") == 1
+    assert caplog.text.count("messages got late rows") == 1
 
 
 def test_each_statistic_has_its_own_topic_and_folder(spark, data, out, drain):
@@ -131,7 +181,7 @@ def test_each_statistic_has_its_own_topic_and_folder(spark, data, out, drain):
     assert rows_of(result, "topic", "payload") == sorted(10 * list(sent.items()))
     folders = {path.name for path in Path(out, "stat_messages").glob("route=*")}
     assert folders == {f"route={topic}" for topic in sent}
-    assert set(rows_of(spark.read.parquet(f"{out}/quarantine"), "payload")) == {(b"warm",)}
+    assert rows_of(spark.read.parquet(f"{out}/quarantine"), "payload") == [(b"warm",)]
 
 
 def test_strict_statistics_stop_at_the_first_bad_payload(spark, data):
@@ -285,18 +335,11 @@ def test_ingestion_takes_a_topic_list_or_a_pattern(spark, data, subscription):
 
 def test_the_relay_runs_live_until_it_is_stopped(spark, data, out):
     live = StreamOptions(out, mode="live", trigger_s=0.1)
-    with ThreadPoolExecutor() as pool:
-        running = pool.submit(relay.broker_relay_job, spark, data.path, live)
+    with running_live(spark, relay.broker_relay_job, data.path, live) as wait_for:
         for seq, (origin, branch) in enumerate([("local", "sensors"), ("remote", "actuators")]):
             data.add("mqtt_messages", [(seq, origin, f"iot/{branch}/d1", at(0), b"\xff\x00")])
-            deadline = time.monotonic() + 60
-            while not Path(out, "outbox", "_spark_metadata", str(seq)).exists():
-                if running.done() or time.monotonic() > deadline:
-                    break
-                time.sleep(0.1)
-        for query in spark.streams.active:
-            query.stop()
-        assert rows_of(running.result(), "seq", "destination") == [(0, "remote"), (1, "local")]
+            running = wait_for(out, f"outbox/_spark_metadata/{seq}")
+    assert rows_of(running.result(), "seq", "destination") == [(0, "remote"), (1, "local")]
     sent_down = spark.read.parquet(f"{out}/outbox/destination=local")
     assert rows_of(sent_down, "payload") == [(b"\xff\x00",)]
 
@@ -316,11 +359,12 @@ def test_the_dry_run_of_the_service_sends_what_its_three_jobs_send(spark, odd_fl
 def test_a_run_keeps_only_the_memory_of_its_last_two_batches(spark, data, out, catch_up):
     for seq in range(4):
         data.add("sensor_readings", series([(200 * seq, 1.0)], LIGHT, seq=seq))
-    windowed.stream_trailing_mean(spark, data.path, replace(catch_up, files_per_batch=1))
+    live = replace(catch_up, mode="live", files_per_batch=1, trigger_s=0.1)
+    with running_live(spark, windowed.stream_trailing_mean, data.path, live) as wait_for:
+        wait_for(out, "checkpoints/trailing_mean/means/commits/3")
     memory = Path(out, "checkpoints", "trailing_mean", "means_memory")
-    kept = sorted(path.name for path in memory.iterdir())
-    assert kept == ["arrivals-2", "arrivals-3", "turn-2", "turn-3"]
-    assert rows_of(spark.read.parquet(str(memory / "turn-3" / "recent")), "ts") == [(400,)]
+    assert sorted(path.name for path in memory.iterdir()) == ["batch-2", "batch-3"]
+    assert rows_of(spark.read.parquet(str(memory / "batch-3" / "recent")), "ts") == [(400,)]
 
 
 def test_a_missing_table_is_not_taken_for_an_empty_stream(spark, tmp_path):
@@ -340,18 +384,123 @@ def test_bad_options_are_refused(wrong):
         StreamOptions(**wrong)
 
 
-STARTS_AT_EPOCH = pytest.mark.xfail(reason="Spark's own watermark starts in 1970", strict=True)
-
-
 @pytest.mark.parametrize(
-    "name",
-    [
-        "occupancy_alert_job",
-        pytest.param("window_stats_job", marks=STARTS_AT_EPOCH),
-        pytest.param("stream_occupancy_sessions", marks=STARTS_AT_EPOCH),
-    ],
+    "name", ["occupancy_alert_job", "window_stats_job", "stream_occupancy_sessions"]
 )
 def test_a_board_whose_clock_was_never_set_is_not_late(spark, data, name):
     hits = [(second - aware(0).timestamp(), 9) for second in (-900, -1, 0, 1)]
     data.add("kafka_records", topic_records(hits, PROXIMITY_TOPIC))
     assert assert_matches_definition(JOBS[name](spark, data.path), name, data.path) > 0
+
+
+def test_readings_around_the_epoch_count_in_the_spread(spark, data):
+    readings = [(second - aware(0).timestamp(), 500) for second in (-1, 0, 1)]
+    data.add("kafka_records", topic_records(readings, CO2_TOPIC))
+    counts = rows_of(windowed.stream_approx_co2_spread(spark, data.path), "window_end", "n")
+    assert [n for _, n in counts] == [1, *[3] * 9, 2]
+
+
+def test_a_late_record_counts_once_in_each_open_window(spark, data, out, catch_up, drain):
+    flood = topic_records([(0, 400)] * 500 + [(100, 400)], CO2_TOPIC)
+    late = topic_records([(40, 902)], CO2_TOPIC, offset=501)
+    for records in (flood, late * 2, late + flood[:9]):
+        data.add("kafka_records", records)
+        windowed.window_stats_job(spark, data.path, replace(catch_up, lateness_s=30))
+    memory = f"{out}/checkpoints/window_stats/records_memory/batch-2"
+    assert spark.read.parquet(f"{memory}/offsets").count() == 1
+    assert spark.read.parquet(f"{memory}/stat_messages/panes").count() == 3
+    means = windowed.window_stats_job(spark, data.path, drain).where("stat = 'avg'")
+    expected = [400, 400, 400 + 502 / 501, *[401] * 7, 651, 400, 400]
+    assert [mean for _, mean in rows_of(means, "window_end", "value")] == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("alone", [True, False])
+def test_a_record_from_the_future_silences_no_board(spark, data, catch_up, drain, alone):
+    flapping = topic_records([(15 * i, 400 + i % 2 * 500) for i in range(4)], CO2_TOPIC)
+    ahead = topic_records([(3e7, 900)], CO2_TOPIC.replace("d1", "d2"))
+    for records in [*([flapping[:2], ahead] if alone else [flapping[:2] + ahead]), flapping[2:]]:
+        data.add("kafka_records", records)
+        sent = control.stream_co2_hysteresis(spark, data.path, catch_up)
+    assert rows_of(sent, "device_id") == [("d1",)] * 8
+    assert control.stream_co2_hysteresis(spark, data.path, drain).count() == 10
+
+
+def test_the_clock_follows_a_fleet_or_a_persistent_board_after_a_long_pause(spark, data, catch_up):
+    def flags_after(seconds, *boards):
+        for board in boards:
+            topic = CO2_TOPIC.replace("d1", f"{board}_{seconds}")
+            data.add("kafka_records", topic_records([(seconds, 400)], topic))
+        return control.warm_start_co2_flags(spark, data.path, catch_up).count()
+
+    assert flags_after(0, "a") == 1
+    assert flags_after(100_000, "a", "b") == 3
+    assert flags_after(200_000, "a") == 3
+    assert flags_after(200_015, "a") == 5
+
+
+def test_ordinary_readings_release_a_warning(spark, data, out):
+    co2 = topic_records([(10, 900), (100, 450)], CO2_TOPIC)
+    data.add("kafka_records", topic_records([(0, 9)], PROXIMITY_TOPIC) + co2)
+    warnings = alerts.stream_occupied_high_co2(spark, data.path, StreamOptions(out))
+    assert rows_of(warnings, "ts", "n_hits") == [(10, 1)]
+
+
+def test_the_last_flag_goes_out_when_the_traffic_stops(spark, data, out):
+    data.add("kafka_records", topic_records([(0, 400), (15, 900)], CO2_TOPIC))
+    live = StreamOptions(out, mode="live", idle_s=0.5, trigger_s=0.1)
+    with running_live(spark, control.light_co2_consumer_job, data.path, live) as wait_for:
+        running = wait_for(out, "checkpoints/*/records/commits/1")
+    assert rows_of(running.result(), "ts", "flag") == [(0, "no")] * 2 + [(15, "yes")] * 2
+
+
+def test_catching_up_file_by_file_loses_nothing(spark, data, catch_up):
+    for board, seconds in (("a", 500), ("b", 0)):
+        data.add("kafka_records", topic_records([(seconds, 900)], CO2_TOPIC.replace("d1", board)))
+    changes = control.warm_start_co2_flags(spark, data.path, replace(catch_up, files_per_batch=1))
+    assert rows_of(changes, "device_id") == [("a",), ("b",)]
+
+
+def test_a_second_drain_refuses_new_input(spark, data, drain):
+    data.add("sensor_readings", series([(0, 1.0)], LIGHT))
+    for _ in range(2):
+        assert windowed.stream_trailing_mean(spark, data.path, drain).count() == 1
+    data.add("sensor_readings", series([(5, 1.0)], LIGHT, seq=1))
+    with pytest.raises(StreamingQueryException, match="was drained"):
+        windowed.stream_trailing_mean(spark, data.path, drain)
+
+
+def test_landing_a_batch_reads_no_more_for_a_longer_history(spark, tmp_path):
+    def cost_after(n_landed):
+        data = DataFolder(tmp_path / str(n_landed))
+        options = StreamOptions(f"{data.path}/out")
+        data.add("kafka_records", topic_records([(i, 400) for i in range(n_landed)], CO2_TOPIC))
+        landing.ingest_readings_job(spark, data.path, options)
+        data.add("kafka_records", topic_records([(n_landed, 5), (0, 5)], CO2_TOPIC, n_landed))
+        return rows_read(spark, lambda: landing.ingest_readings_job(spark, data.path, options))
+
+    assert 0 < cost_after(7_200) <= cost_after(10) + 2
+
+
+def test_a_stuck_series_is_reported_at_once_and_completed_later(spark, data, out, catch_up):
+    def hear(seconds, value):
+        points = [(second, value) for second in seconds]
+        data.add("sensor_readings", series(points, CO2, seq=seconds[0]))
+        result = stuck.stream_stuck_sensor_alerts(spark, data.path, catch_up)
+        return rows_of(result, "start_ts", "alert_ts", "moved_at", "n")
+
+    assert hear([0, 0, *range(1, 8)], 500.0) == []
+    assert hear(range(10, 15), 500.0) == [(0, 13, None, 12)]
+    assert hear([20, 21], 501.0) == [(0, 13, 20, 13)]
+    assert spark.read.parquet(f"{out}/alerts").count() == 1
+
+
+def test_an_arrival_is_answered_at_once_whatever_its_own_time(spark, data, catch_up):
+    def deliver(number, offset, seconds, value):
+        record = (CO2_TOPIC, 0, offset, at(seconds), str(value).encode())
+        data.add("kafka_deliveries", [(number, at(0), *record)])
+        sent = arrivals.arrival_consumer_job(spark, data.path, catch_up)
+        return rows_of(sent, "delivery_id", "flag")[::2]
+
+    assert deliver(1, 7, 3e7, 900) == [(1, "yes")]
+    assert deliver(2, 7, 0, 400) == [(1, "yes")]
+    assert deliver(3, 5, -3e7, 400) == [(1, "yes"), (3, "no")]
