@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airloom.functions.times import seconds_between
+from airloom.functions.times import DAY_S, MINUTE_S, seconds_between, slot_number
+from airloom.operators.sequences import first_deliveries
 from airloom.operators.timeline import Fold, Timeline, running
 from airloom.operators.windows import (
     POOLED,
@@ -17,12 +18,13 @@ from airloom.operators.windows import (
     window_end,
     with_average,
 )
+from airloom.sources.folders import stage
 from airloom.sources.tables import finite_readings, read_table
 
 
-def _with_clock(readings: DataFrame, by: Sequence[str]) -> DataFrame:
+def _with_clock(arriving: Timeline) -> DataFrame:
     """Add ``clock``: the greatest event time that the group has seen once the reading is in."""
-    return Timeline.of(readings, by, ["seq"]).scan(clock=running("ts", Fold.MAX)).to_frame()
+    return arriving.scan(clock=running("ts", Fold.MAX)).to_frame()
 
 
 def late_reading_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,8 +33,8 @@ def late_reading_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     A reading misses the windows that the fleet's clock has already closed and counts in the others.
     ``n_late`` says how many readings each window missed.
     """
-    readings = _with_clock(finite_readings(spark, data_dir).drop("device_id"), by=[])
-    windowed = readings.withColumn("window", THIRTY_SECONDS.of("ts"))
+    arriving = Timeline.of(finite_readings(spark, data_dir).drop("device_id"), [], ["seq"])
+    windowed = _with_clock(arriving).withColumn("window", THIRTY_SECONDS.of("ts"))
     is_late = F.col("window.end") <= F.col("clock")
     summed = windowed.groupBy(*POOLED, window_end()).agg(
         *totals(F.when(~is_late, F.col("value"))), F.count_if(is_late).alias("n_late")
@@ -50,15 +52,61 @@ def lateness_profile(
     """
     readings = read_table(spark, data_dir, "sensor_readings").select("seq", "device_id", "ts")
     delay = F.explode(F.lit(sorted(set(delays_s)))).alias("delay_s")
+    fleet = Timeline.of(readings, [], ["seq"])
+    boards = Timeline.of(fleet.to_frame(), ["device_id"], ["seq"])
 
-    def late_rows(*by: str) -> GroupedData:
+    def late_rows(arriving: Timeline) -> GroupedData:
         lag_s = seconds_between("ts", "clock")
-        behind = _with_clock(readings, by).where(lag_s > min(delays_s)).select("*", delay)
+        behind = _with_clock(arriving).where(lag_s > min(delays_s)).select("*", delay)
         return behind.where(lag_s > F.col("delay_s")).groupBy("delay_s")
 
-    in_fleet = late_rows().agg(
+    in_fleet = late_rows(fleet).agg(
         F.count("*").alias("n_late"), F.count_distinct("device_id").alias("n_devices")
     )
-    in_device = late_rows("device_id").agg(F.count("*").alias("n_late_in_device"))
+    in_device = late_rows(boards).agg(F.count("*").alias("n_late_in_device"))
     delays = spark.range(1).select(delay)
     return delays.join(in_fleet, "delay_s", "left").join(in_device, "delay_s", "left").fillna(0)
+
+
+def consumer_backlog(spark: SparkSession, data_dir: str, *, max_delay_s: float = DAY_S) -> DataFrame:
+    """Minute by minute, what the live consumer received and how many records it was behind.
+
+    A record is misdated if it is received before its own time or over ``max_delay_s`` after it. Any
+    other is waiting from its time until its first delivery; ``n_waiting`` is as of a minute's end.
+    """
+    deliveries = read_table(spark, data_dir, "kafka_deliveries").drop("payload")
+    minute = slot_number("received_at", MINUTE_S).alias("minute")
+    delay_s, sent = seconds_between("ts", "received_at"), F.col("sent")
+    sound_minute = F.when(delay_s.between(0, max_delay_s), slot_number("ts", MINUTE_S))
+    cohorts = stage(
+        first_deliveries(deliveries)
+        .groupBy(minute, sound_minute.alias("sent"))
+        .agg(F.count("*").alias("n"), F.max(delay_s).alias("delay_s"), F.min("ts").alias("ts"))
+    )
+    # Summing a minute's cohorts first makes one row for each minute that it waited through.
+    by_age = Window.partitionBy("minute").orderBy(sent)
+    waited_through = F.sequence(sent, F.coalesce(F.lead(sent).over(by_age), "minute") - 1)
+    waiting = (
+        cohorts.where(sent < F.col("minute"))
+        .select(
+            waited_through.alias("minute"),
+            F.sum("n").over(by_age).alias("n_waiting"),
+            F.min("ts").over(by_age).alias("waiting_ts"),
+        )
+        .withColumn("minute", F.explode("minute"))
+    )
+    delivered = deliveries.groupBy(minute).agg(F.count("*").alias("n_delivered"))
+    return (
+        cohorts.unionByName(waiting, allowMissingColumns=True)
+        .unionByName(delivered, allowMissingColumns=True)
+        .fillna(0, ["n", "n_waiting", "n_delivered"])
+        .groupBy(F.timestamp_seconds(F.col("minute") * MINUTE_S).alias("minute_start"))
+        .agg(
+            F.sum("n").alias("n_received"),
+            F.sum(F.when(sent.isNull(), F.col("n")).otherwise(0)).alias("n_misdated"),
+            F.sum(F.col("n_delivered") - F.col("n")).alias("n_redelivered"),
+            F.max(F.when(sent.isNotNull(), F.col("delay_s"))).alias("max_delay_s"),
+            F.sum("n_waiting").alias("n_waiting"),
+            F.min("waiting_ts").alias("oldest_waiting_ts"),
+        )
+    )

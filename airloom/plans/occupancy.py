@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from airloom.functions.series import CO2, HIT_LIMIT, LIGHT, PROXIMITY_METRIC, is_hit, is_series
 from airloom.functions.times import shifted, slot_start, utc_date
-from airloom.operators.lookups import as_of
+from airloom.operators.lookups import agreed_labels, as_of
 from airloom.operators.messages import alert_text
 from airloom.operators.sequences import PAIR_COLUMNS, PAIR_WITHIN_S, consecutive_pairs, mark_hits
-from airloom.operators.timeline import Timeline
-from airloom.sources.folders import checkpoint
-from airloom.sources.tables import finite_readings
+from airloom.operators.timeline import Fold, Timeline, overall, previous, running
+from airloom.sources.folders import checkpoint, stage
+from airloom.sources.sinks import small_table
+from airloom.sources.tables import distinct_snapshots, finite_readings, read_table
 
 
 def _pairs_of_hits(readings: DataFrame, hit_limit: float, within_s: float) -> DataFrame:
@@ -100,3 +101,50 @@ def daily_room_use(
         F.count_if(F.col("lit") & ~F.col("occupied")).alias("n_lit_vacant"),
         (F.count_if("occupied") / F.count("*")).alias("occupied_share"),
     )
+
+
+def occupancy_rule_evaluation(
+    spark: SparkSession, data_dir: str, *, within_s: float = 30.0
+) -> DataFrame:
+    """Score the two-hit rule against the hand-made labels at every proximity limit that matters.
+
+    A snapshot alerts if it and the one just before it are both above the limit. The limit in use
+    always has a row, and ``best`` marks the lowest one that gets the most snapshots right.
+    """
+    snapshots = distinct_snapshots(spark, data_dir, "rpr_proximity").dropna(subset="rpr_proximity")
+    in_time = F.col("ts") < shifted("before.ts", within_s)
+    strength = F.when(in_time, F.least("rpr_proximity", "before.rpr_proximity"))
+    labelled = (
+        Timeline.of(stage(snapshots), ["device_id"], ["ts", "snapshot_id"])
+        .scan(before=previous(F.struct("ts", "rpr_proximity")))
+        .to_frame()
+        .join(agreed_labels(read_table(spark, data_dir, "occupancy_labels")), "snapshot_id")
+        .select(strength.alias("proximity_limit"), "actual")
+    )
+    in_use = small_table(spark, [(int(HIT_LIMIT), None)], "proximity_limit bigint, actual boolean")
+    strengths = stage(
+        labelled.unionByName(in_use)
+        .groupBy("proximity_limit")
+        .agg(F.count_if("actual").alias("yes"), F.count_if(~F.col("actual")).alias("no"))
+    )
+    limit = F.col("proximity_limit")
+    n_true, n_false = F.col("all_yes") - F.col("n_missed"), F.col("all_no") - F.col("n_quiet")
+    errors = F.struct((n_false + F.col("n_missed")).alias("errors"), limit)
+    # Snapshots without a strength come first, so they are quiet at every limit.
+    scored = (
+        Timeline.of(strengths, [], ["proximity_limit"])
+        .scan(
+            n_missed=running("yes"),
+            n_quiet=running("no"),
+            all_yes=overall("yes"),
+            all_no=overall("no"),
+        )
+        .where(limit.isNotNull())
+        .scan(fewest=overall(errors, Fold.MIN))
+    )
+    return scored.to_frame().select(
+        *(limit, n_true.alias("n_true"), n_false.alias("n_false"), "n_missed", "n_quiet"),
+        F.try_divide(n_true, n_true + n_false).alias("precision"),
+        F.try_divide(n_true, "all_yes").alias("recall"),
+        (limit == F.col("fewest.proximity_limit")).alias("best"),
+    )

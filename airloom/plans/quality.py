@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airloom.functions.evaluation import computed_once
 from airloom.functions.numbers import is_finite
 from airloom.functions.series import PROXIMITY_METRIC, ROOM_TEMPERATURE_RANGE_C, SERIES_KEY
-from airloom.functions.times import DAY_S, HOUR_S, MINUTE_S, seconds_between, slot_number, utc_date
+from airloom.functions.times import DAY_S, HOUR_S, MINUTE_S, floor_div, seconds_between, slot_number
 from airloom.operators.clipping import sigma_clip
 from airloom.operators.ranks import exact_median, sorted_groups
 from airloom.operators.sequences import last_per_time, number_runs
@@ -49,21 +49,33 @@ def validate_readings(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def board_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per board and day: the minutes in which it reported, and the outages between them."""
+    """Per board and day: the minutes in which it reported, and its outages.
+
+    An outage is the silent minutes between two of a board's readings. It counts on each day that it
+    touches, with the minutes that fall on that day.
+    """
+    day_minutes = DAY_S // MINUTE_S
+    minute, day = F.col("minute"), F.col("day")
     minutes = (
         read_table(spark, data_dir, "sensor_readings")
-        .select("device_id", utc_date("ts"), slot_number("ts", MINUTE_S))
-        .toDF("device_id", "reading_date", "minute")
+        .select("device_id", slot_number("ts", MINUTE_S).alias("minute"))
         .distinct()
     )
-    # A day has 1,440 minutes however densely a board reports, so a plain window will do.
-    day = Window.partitionBy("device_id", "reading_date").orderBy("minute")
-    missed = F.col("minute") - F.lag("minute").over(day) - 1
-    gaps = minutes.withColumn("missed", F.zeroifnull(missed))
-    return gaps.groupBy("device_id", "reading_date").agg(
-        F.count("*").alias("active_minutes"),
-        F.count_if(F.col("missed") > 0).alias("n_outages"),
-        F.max("missed").alias("longest_outage_minutes"),
+    # A board has one row a minute however densely it reports, so a plain window will do.
+    back = F.lead(minute).over(Window.partitionBy("device_id").orderBy(minute))
+    silent_through = F.col("silent_through")
+    days = F.sequence(floor_div(minute, day_minutes), floor_div(silent_through, day_minutes))
+    eve = day * day_minutes - 1
+    missed = F.least(silent_through, eve + day_minutes) - F.greatest(minute, eve)
+    return (
+        minutes.withColumn("silent_through", F.coalesce(back - 1, minute))
+        .withColumn("day", F.explode(days))
+        .groupBy("device_id", F.date_from_unix_date(day.cast("int")).alias("reading_date"))
+        .agg(
+            F.count_if(minute > eve).alias("active_minutes"),
+            F.count_if(missed > 0).alias("n_outages"),
+            F.max(missed).alias("longest_outage_minutes"),
+        )
     )
 
 

@@ -14,7 +14,7 @@ from airloom.plans import calibration, co2, frames, lateness, lines, quality, st
 from airloom.sources.folders import Folder
 from airloom.sources.upserts import UpsertTable
 from tests.odd_fleet import odd_tables
-from tests.support import assert_matches_definition, assert_same_rows, frame, rows_of, series
+from tests.support import assert_matches_definition, assert_same_rows, at, frame, rows_of, series
 
 GOOD_LINE = "iot-sensors-d1-scd41-co2-extra,1704067200000,1e3"
 # Deliberately corrupted lines, made up for the test, with the check that each fails.
@@ -191,3 +191,56 @@ def test_recalibration_changes_only_the_affected_frames_however_often_it_runs(sp
         stored = UpsertTable.open(spark, f"{out}/pressure_history").read()
         assert 0 < len(changes) < len(expected) == stored.count()
         assert by_frame(stored) == expected
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("parse_lines_strict", "envelope_lines"),
+        ("validate_readings", "sensor_readings"),
+        ("frames_to_messages_job", "sensor_frames"),
+    ],
+)
+def test_a_rerun_on_changed_input_leaves_the_tables_of_a_fresh_run(
+    spark, odd_fleet, data, tmp_path, name, table
+):
+    def contents(out):
+        folders = {file.parent for file in out.glob("*/*=*/*.parquet")}
+        return {
+            folder.relative_to(out): sorted(map(repr, pq.read_table(folder).to_pylist()))
+            for folder in folders
+        }
+
+    for fixed in ("series_catalog", "calibration_blocks"):
+        data.add(fixed, odd_tables()[fixed])
+    data.add(table, odd_tables()[table][-60:])
+    reused, fresh = tmp_path / "reused", tmp_path / "fresh"
+    JOBS[name](spark, odd_fleet, str(reused))
+    earlier = contents(reused)
+    assert_same_rows(*(JOBS[name](spark, data.path, str(out)) for out in (reused, fresh)))
+    assert contents(reused) == contents(fresh)
+    assert set(contents(fresh)) < set(earlier)
+
+
+def test_an_outage_counts_on_every_day_that_it_touches(spark, data):
+    hours = (21, 22, 26, 72)
+    data.add("sensor_readings", series([(3_600 * hour, 1.0) for hour in hours], CO2))
+    days = rows_of(quality.board_uptime(spark, data.path).drop("device_id"))
+    assert [day[1:] for day in days] == [(2, 2, 119), (1, 2, 1_319), (0, 1, 1_440), (1, 0, 0)]
+
+
+def test_a_record_waits_from_its_own_time_until_its_first_delivery(spark, data):
+    sent_and_received = [(0, 10, 180), (1, 70, 125), (1, 70, 130), (2, 200, 190), (3, -90_000, 190)]
+    data.add(
+        "kafka_deliveries",
+        [
+            (number, at(received), "t", 0, offset, at(sent), None)
+            for number, (offset, sent, received) in enumerate(sent_and_received)
+        ],
+    )
+    assert rows_of(lateness.consumer_backlog(spark, data.path)) == [
+        (0, 0, 0, 0, None, 1, 10),
+        (60, 0, 0, 0, None, 2, 10),
+        (120, 1, 0, 1, 55, 1, 10),
+        (180, 3, 2, 0, 170, 0, None),
+    ]

@@ -7,7 +7,7 @@ from airloom.definitions import has_definition
 from tests.support import SMALL_PIECES, assert_matches_definition, settings
 
 DEFINED = [name for name in JOBS if has_definition(name)]
-FIXED_ROWS = {"co2_limit_sweep": 21, "lateness_profile": 6}
+FIXED_ROWS = {"co2_limit_sweep": 21, "lateness_profile": 6, "occupancy_rule_evaluation": 1}
 
 
 @pytest.mark.parametrize("name", DEFINED)

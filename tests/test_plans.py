@@ -12,9 +12,12 @@ from airloom.functions.series import CO2
 from airloom.models.linear import TRAIN_UNTIL
 from airloom.operators import routing
 from airloom.operators.pieces import GROUP_ROWS_SETTING
+from airloom.plans import lateness
+from airloom.sources import tables
 from airloom.sources.broker import read_topics
+from airloom.sources.sinks import write_routed
 from airloom.sources.tables import SCHEMAS, read_table
-from tests.support import frame, plan_of, settings
+from tests.support import SMALL_PIECES, frame, plan_of, settings
 
 # Makes a few thousand rows behave like a table that is too large to broadcast.
 AS_IF_LARGE = {
@@ -64,6 +67,45 @@ def test_without_long_keys_an_ordered_job_is_one_shuffle_in_the_jvm(spark, odd_f
     assert not re.search("Join|Cartesian|Python|Arrow", plan)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "trailing_mean",
+        "reassemble_cycles",
+        "co2_smoothed",
+        "stuck_sensor_runs",
+        "resample_series",
+        "lateness_profile",
+    ],
+)
+def test_with_long_keys_cut_the_history_is_read_three_times_at_most(
+    spark, odd_fleet, monkeypatch, name
+):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    history = read_table(spark, odd_fleet, "sensor_readings")
+    for module in (tables, lateness):
+        monkeypatch.setattr(module, "read_table", lambda *_: history.mapInArrow(counted, history.schema))
+    with settings(spark, SMALL_PIECES):
+        assert JOBS[name](spark, odd_fleet).collect()
+    assert 2 <= n_read.value / history.count() <= 3
+
+
+def test_a_large_topic_is_written_by_several_tasks_and_a_small_one_by_one(spark, out):
+    messages = spark.range(50_000, numPartitions=8).selectExpr(
+        "if(id % 10000 = 0, 'small', 'large') AS topic", "string(id) AS payload"
+    )
+    with settings(spark, AS_IF_LARGE):
+        files = write_routed(messages, out).inputFiles()
+    assert sum("route=large" in file for file in files) > 4
+    assert sum("route=small" in file for file in files) == 1
+
+
 def test_a_hot_topic_is_split_when_the_receivers_are_too_many_to_broadcast(spark):
     board = "concat('iot/sensors/d', if(id % 3 = 0, 0, id % 3000))"
     messages = spark.range(90_000, numPartitions=8).selectExpr(
