@@ -1,73 +1,102 @@
 """Dropping the readings that a straight line between their kept neighbours reproduces.
 
-This is the method of Douglas and Peucker (1973), with the error measured in value, not distance.
+A series starts with its two ends, and each stretch between kept readings that misses the bound is
+split at its worst-fitted reading. A short series is done in one task (see ``polylines``). For a long
+one, each pass of Spark aggregates splits all such stretches, until they fit into tasks. A periodic
+series would only lose one period in each pass. So what is still long after as many passes as even
+splits would need is thinned piece by piece. The pieces' ends are not kept; instead the stretches
+across the cuts are checked, and split where they need it.
 """
 
 from __future__ import annotations
 
-import itertools
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-
-from airloom.operators.pieces import PIECE
+from airloom.operators.pieces import PIECE, max_group_rows
+from airloom.operators.polylines import thin_between_ends, thin_series
 from airloom.operators.tasks import apply_to_groups
-from airloom.operators.timeline import Timeline
-
-# On a zigzag the worst reading is always next to an end, and the method takes quadratic time.
-# Stretches that are still open after this many passes are halved instead.
-_GREEDY_PASSES = 64
+from airloom.operators.timeline import Fold, Timeline, latest, remaining
+from airloom.sources.folders import stage
 
 
 def thin(timeline: Timeline, allowed_error: str) -> DataFrame:
     """Keep enough readings for every other one to lie within the column ``allowed_error``.
 
-    Times must be distinct within a key. Each piece of a long key keeps its own two ends, so the
-    pieces are independent and the bound also holds across the cuts.
+    Times must be distinct within a key.
+    """
+    by, schema = list(timeline.by), timeline.to_frame().drop(allowed_error).schema
+    return timeline.transform(
+        lambda short: apply_to_groups(short, by, thin_series, schema, allowed_error=allowed_error),
+        lambda long: _thin_long(stage(long), by, allowed_error).select(*schema.names),
+    ).to_frame()
+
+
+def _point() -> Column:
+    return F.struct("ts", "value")
+
+
+def _thin_long(rows: DataFrame, by: list[str], allowed_error: str) -> DataFrame:
+    key = [*by, "ts"]
+    ends = stage(
+        rows.groupBy(*by).agg(F.min(_point()).alias("left"), F.max(_point()).alias("right"))
+    )
+    kept = ends.select(*by, F.explode(F.array("left.ts", "right.ts")).alias("ts"))
+
+    stretches, most = rows.join(ends, by), max_group_rows(rows.sparkSession)
+    for _ in range((rows.count() // most).bit_length() + 1):
+        worst, stretches = _split(stretches, by, allowed_error)
+        kept = kept.union(worst.select(*by, "worst.ts"))
+        if worst.where(F.col("size") > most).isEmpty():
+            break
+    in_tasks = _task_rows(stretches, by, allowed_error, most)
+    inner = apply_to_groups(
+        in_tasks, [*by, "left", PIECE], thin_between_ends, kept.schema, allowed_error=allowed_error
+    )
+    kept = stage(kept.union(inner).distinct())
+
+    marked = rows.drop(PIECE).join(kept.withColumn("is_kept", F.lit(True)), key, "left")
+    anchor = F.when(F.col("is_kept"), _point())
+    between = Timeline.of(marked, by, ["ts"]).scan(left=latest(anchor), right=remaining(anchor, Fold.MIN))
+    stretches = stage(between.to_frame().drop("is_kept"))
+    while not stretches.isEmpty():
+        worst, stretches = _split(stretches, by, allowed_error)
+        kept = kept.union(worst.select(*by, "worst.ts"))
+    return rows.join(kept, key, "left_semi")
+
+
+def _split(stretches: DataFrame, by: list[str], allowed_error: str) -> tuple[DataFrame, DataFrame]:
+    """Split the stretches, from ``left`` to ``right``, that miss the bound.
+
+    Returns the ``worst`` reading and the ``size`` of each, and their other inner readings.
     """
-    schema = timeline.to_frame().drop(allowed_error).schema
-
-    def in_tasks(rows: DataFrame, *finer: str) -> DataFrame:
-        groups = [*timeline.by, *finer]
-        return apply_to_groups(rows, groups, _thin_piece, schema, allowed_error=allowed_error)
-
-    return timeline.transform(in_tasks, lambda long: in_tasks(long, PIECE)).to_frame()
-
-
-def _thin_piece(table: pa.Table, allowed_error: str) -> pa.Table:
-    table = table.sort_by("ts")
-    at = table["ts"].cast(pa.int64()).to_numpy()
-    return table.take(kept_points(at, table["value"].to_numpy(), table[allowed_error][0].as_py()))
-
-
-def kept_points(at: np.ndarray, values: np.ndarray, allowed: float) -> np.ndarray:
-    """The indices to keep. Each pass refines all stretches that still miss the bound at once."""
-    kept = np.zeros(len(at), dtype=bool)
-    kept[[0, -1]] = True
-    left, right = np.array([0]), np.array([len(at) - 1])
-    for passes in itertools.count():
-        has_inside = right - left > 1
-        left, right = left[has_inside], right[has_inside]
-        if not len(left):
-            return np.flatnonzero(kept)
-        worst, error = _worst_fitted(at, values, left, right)
-        failing = error > allowed
-        chosen = (worst if passes < _GREEDY_PASSES else (left + right) // 2)[failing]
-        kept[chosen] = True
-        left, right = np.append(left[failing], chosen), np.append(chosen, right[failing])
-
-
-def _worst_fitted(
-    at: np.ndarray, values: np.ndarray, left: np.ndarray, right: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each stretch, the inner point farthest from the line between its ends, and how far."""
-    sizes = right - left - 1
-    firsts = sizes.cumsum() - sizes
-    inner = np.arange(sizes.sum()) + (left + 1 - firsts).repeat(sizes)
-    share = (at[inner] - at[left].repeat(sizes)) / (at[right] - at[left]).repeat(sizes)
-    line = values[left].repeat(sizes) * (1 - share) + values[right].repeat(sizes) * share
-    errors = np.abs(values[inner] - line)
-    greatest = np.maximum.reduceat(errors, firsts)
-    reaching = np.flatnonzero(errors == greatest.repeat(sizes))
-    return inner[reaching[reaching.searchsorted(firsts)]], greatest
+    at, start, end = map(F.unix_micros, ("ts", "left.ts", "right.ts"))
+    share = (at - start) / (end - start)
+    error = F.abs(F.col("value") - (F.col("left.value") * (1 - share) + F.col("right.value") * share))
+    inner = stretches.where((start < at) & (at < end))
+    failing = stage(
+        inner.groupBy(*by, "left")
+        .agg(
+            F.max_by(_point(), F.struct(error, -at)).alias("worst"),
+            F.count("*").alias("size"),
+            F.max(error > F.col(allowed_error)).alias("fails"),
+        )
+        .where("fails")
+    )
+    is_before = F.col("ts") < F.col("worst.ts")
+    halves = {
+        "left": F.when(is_before, F.col("left")).otherwise(F.col("worst")),
+        "right": F.when(is_before, F.col("worst")).otherwise(F.col("right")),
+    }
+    others = inner.join(failing, [*by, "left"]).where(F.col("ts") != F.col("worst.ts"))
+    return failing, stage(others.withColumns(halves).select(*stretches.columns))
+
+
+def _task_rows(stretches: DataFrame, by: list[str], allowed_error: str, most: int) -> DataFrame:
+    """A stretch that fits into a task becomes one piece, together with its two ends."""
+    sizes = stage(stretches.groupBy(*by, "left", "right", allowed_error).count())
+    fits = F.col("count") <= most
+    ends = sizes.where(fits).select(*by, "left", allowed_error, F.inline(F.array("left", "right")))
+    inner = stretches.join(sizes.select(*by, "left", "count"), [*by, "left"])
+    in_pieces = inner.select(*ends.columns, F.when(~fits, F.col(PIECE)).alias(PIECE))
+    return in_pieces.unionByName(ends, allowMissingColumns=True)
