@@ -1,28 +1,30 @@
 """Linking nodes that left the same marks on enough different occasions, without listing pairs.
 
 Joining the marks with themselves would turn a room of 10,000 boards into 50 million rows a minute.
-Instead the nodes are hashed into blocks, and each two blocks that have a mark in common meet in one
-task, a tile. There the holders of a mark are one bit set, so a few bitwise operations compare a
-node with a whole block. A tile reports only how many links each node has in it, and just enough of
+Instead, nodes with the same shared marks are first merged into one weighted node. These are hashed
+into blocks, and each two blocks that have a mark in common meet in one task, a tile. There the
+holders of a mark are one packed bit array, so a few bitwise operations compare all nodes of a block
+with all of the other. A tile reports only how many links each node has in it, and just enough of
 them to keep linked nodes connected.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from collections.abc import Hashable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from airloom.operators.pieces import max_group_rows
 from airloom.operators.tasks import apply_to_groups
-from airloom.sources.folders import checkpoint, stage
+from airloom.sources.folders import stage
 
-# The marks of each node of a block, by occasion.
-Block = dict[Hashable, dict[int, list[int]]]
+_TILE_REPORT = "kind bigint, n_met bigint, others array<bigint>"
+# Bounds the bit arrays that a task holds at a time to 32 MB each.
+_BITS_AT_ONCE = 1 << 28
 
 
 def find_links(marks: DataFrame, needed: int) -> tuple[DataFrame, DataFrame]:
@@ -31,30 +33,54 @@ def find_links(marks: DataFrame, needed: int) -> tuple[DataFrame, DataFrame]:
     ``marks`` has the columns ``node`` and ``mark``, a struct with the field ``occasion``. Returns
     ``n_links`` for each linked ``node``, and edges (``a``, ``b``) that connect what the links do.
     """
-    distinct = checkpoint(marks.distinct())
-    block = F.pmod(F.xxhash64("node"), F.lit(_block_count(distinct)))
-    shared = stage(
-        distinct.groupBy("mark", block.alias("other"))
-        .count()
-        .groupBy("mark")
-        .agg(F.collect_list(F.struct("other", "count")).alias("blocks"), F.sum("count").alias("n"))
-        .where(F.col("n") > 1)
-        .withColumn("mark_id", F.monotonically_increasing_id())
+    distinct = stage(marks.distinct())
+    held_by_several = distinct.groupBy("mark").count().where(F.col("count") > 1)
+    ids = stage(held_by_several.select("mark", F.monotonically_increasing_id().alias("mark_id")))
+    shared = stage(distinct.join(ids, "mark").select("node", "mark.occasion", "mark_id"))
+
+    signature = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "mark_id")) for seed in range(2)))
+    nodes = stage(
+        shared.groupBy("node")
+        .agg(signature.cast("struct<a: long, b: long>").alias("signature"), F.count("*").alias("n"))
+        .where(F.col("n") >= needed)
     )
-    tiled = (
-        distinct.join(shared, "mark")
-        .select("node", "mark.occasion", "mark_id", block.alias("block"), F.inline("blocks"))
-        .where((F.col("other") != F.col("block")) | (F.col("count") > 1))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("other", "count")
+    kinds = stage(
+        nodes.groupBy("signature")
+        .agg(F.min("node").alias("head"), F.count("*").alias("weight"))
+        .withColumn("kind", F.monotonically_increasing_id())
+    )
+    of_heads = shared.join(kinds, F.col("node") == F.col("head"))
+    found = _meetings(stage(of_heads.select("kind", "weight", "occasion", "mark_id")), needed)
+
+    # A kind that meets any other also meets itself, which counts each of its nodes once too often.
+    degrees = found.groupBy("kind").agg((F.sum("n_met") - 1).alias("n_links")).where("n_links > 0")
+    linked = stage(nodes.join(stage(kinds.join(degrees, "kind")), "signature"))
+    heads = kinds.select("kind", "head")
+    between_kinds = (
+        found.select("kind", F.explode("others").alias("other"))
+        .join(heads.toDF("kind", "a"), "kind")
+        .join(heads.toDF("other", "b"), "other")
     )
-    report = ["node", F.lit(0).cast("long").alias("n_links"), F.array("node").alias("others")]
-    schema = distinct.select(*report).schema
-    found = checkpoint(apply_to_groups(tiled, ["low", "high"], _link_tile, schema, needed=needed))
-    return (
-        found.groupBy("node").agg(F.sum("n_links").alias("n_links")),
-        found.select(F.col("node").alias("a"), F.explode("others").alias("b")),
+    edges = between_kinds.select("a", "b").union(linked.select("node", "head"))
+    return linked.select("node", "n_links"), stage(edges.where("a != b"))
+
+
+def _meetings(marks: DataFrame, needed: int) -> DataFrame:
+    """Per tile and ``kind``, the weight of the kinds that it meets often enough, and a few of them."""
+    block = F.pmod(F.xxhash64("kind"), F.lit(_block_count(marks)))
+    blocks = stage(marks.groupBy("mark_id").agg(F.collect_set(block).alias("blocks")))
+    tiled = (
+        marks.join(blocks, "mark_id")
+        .withColumn("other", F.explode("blocks"))
+        .select(
+            *marks.columns,
+            F.least(block, "other").alias("low"),
+            F.greatest(block, "other").alias("high"),
+            (block <= F.col("other")).alias("is_low"),
+        )
     )
+    schema = StructType.fromDDL(_TILE_REPORT)
+    return stage(apply_to_groups(tiled, ["low", "high"], _link_tile, schema, needed=needed))
 
 
 def _block_count(marks: DataFrame) -> int:
@@ -62,56 +88,67 @@ def _block_count(marks: DataFrame) -> int:
 
     A mark's holders are sent to the tiles of its other holders, but at most to one tile per block.
     """
-    crowd = F.col("count").cast("double")
-    crowds = marks.groupBy("mark").count().where(crowd > 1)
-    rows, meetings = crowds.agg(F.sum(crowd), F.sum(crowd * crowd)).fillna(0).first()
-    side_rows = max_group_rows(marks.sparkSession) / 8
-    for_size = min(rows / side_rows, math.sqrt(meetings / side_rows))
+    for_size = 2 * marks.count() / max_group_rows(marks.sparkSession)
     for_cores = math.sqrt(2 * marks.sparkSession.sparkContext.defaultParallelism)
     return math.ceil(max(for_size, for_cores))
 
 
 def _link_tile(tile: pa.Table, needed: int) -> pa.Table:
-    blocks: dict[int, Block] = defaultdict(lambda: defaultdict(lambda: defaultdict(list)))
-    columns = [tile[name].to_pylist() for name in ("block", "node", "occasion", "mark_id")]
-    for block, node, occasion, mark in zip(*columns, strict=True):
-        blocks[block][node][occasion].append(mark)
-
-    def able(block: int) -> Block:
-        return {node: marks for node, marks in blocks[block].items() if len(marks) >= needed}
-
-    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-    found = [
-        link
-        for own, other in {(low, high), (high, low)}
-        for link in _links_into(able(own), able(other), needed)
-    ]
-    names = ("node", "n_links", "others")
-    return pa.table({name: [link[index] for link in found] for index, name in enumerate(names)})
-
-
-def _links_into(own: Block, other: Block, needed: int) -> Iterator[tuple[Hashable, int, list]]:
-    """Each node of ``own`` with its number of links into ``other``, and those that join groups."""
-    nodes = list(other)
-    bit_of = {node: 1 << index for index, node in enumerate(nodes)}
-    holders: dict[int, int] = defaultdict(int)
-    for node, occasions in other.items():
-        for marks in occasions.values():
-            for mark in marks:
-                holders[mark] |= bit_of[node]
-
-    groups = _Groups()
-    for node, occasions in own.items():
-        # met[k] is the set of nodes that this one has met on at least k occasions.
-        met = [~bit_of.get(node, 0), *[0] * needed]
-        for marks in occasions.values():
-            present = 0
-            for mark in marks:
-                present |= holders[mark]
-            for count in range(needed, 0, -1):
-                met[count] |= met[count - 1] & present
-        if linked := met[needed]:
-            yield node, linked.bit_count(), [nodes[index] for index in groups.join(linked)]
+    tile = tile.sort_by([("kind", "ascending"), ("occasion", "ascending")])
+    is_low = tile["is_low"].to_numpy()
+    low, high = tile.filter(is_low), tile.filter(~is_low)
+    sides = [(low, high), (high, low)] if len(high) else [(low, low)]
+    found = [link for own, other in sides for link in _links_into(own, other, needed)]
+    names = ("kind", "n_met", "others")
+    return pa.table({name: [link[place] for link in found] for place, name in enumerate(names)})
+
+
+def _links_into(own: pa.Table, other: pa.Table, needed: int) -> list[tuple[int, int, list[int]]]:
+    """Kinds of ``own``, the weight that they meet in ``other``, and the kinds that join groups."""
+    kinds, row_kind = np.unique(own["kind"].to_numpy(), return_inverse=True)
+    their_kinds, firsts, their_row_kind = np.unique(other["kind"].to_numpy(), True, True)
+    weights = other["weight"].to_numpy()[firsts]
+    all_marks = np.r_[own["mark_id"].to_numpy(), other["mark_id"].to_numpy()]
+    marks, row_mark = np.unique(all_marks, return_inverse=True)
+    row_mark, their_row_mark = np.split(row_mark, [len(own)])
+
+    found, width = [], max(64, _BITS_AT_ONCE // (len(own) + len(marks)))
+    for start in range(0, len(their_kinds), width):
+        chunk = slice(start, start + width)
+        rows = slice(*their_row_kind.searchsorted([start, start + width]))
+        holders = _bit_rows(their_row_mark[rows], their_row_kind[rows] - start, len(marks))
+        held = np.flatnonzero(holders.any(axis=1)[row_mark])
+        met = _met_often(row_kind[held], own["occasion"].to_numpy()[held], holders[row_mark[held]], needed)
+        planes = _bit_rows(*np.nonzero(weights[chunk] >> np.arange(63)[:, None] & 1), 63)
+        n_met = sum(
+            np.bitwise_count(met & planes[bit]).sum(axis=1, dtype=np.int64) << bit
+            for bit in np.flatnonzero(planes.any(axis=1))
+        )
+        groups = _Groups()
+        for kind in np.flatnonzero(n_met):
+            joined = groups.join(int.from_bytes(met[kind].tobytes(), "little"))
+            found.append((kinds[kind], n_met[kind], their_kinds[chunk][joined].tolist()))
+    return found
+
+
+def _bit_rows(row: np.ndarray, bit: np.ndarray, n_rows: int) -> np.ndarray:
+    """Rows of 64-bit words in which the given bits are set."""
+    words = np.zeros((n_rows, bit.max() // 64 + 1), np.uint64)
+    np.bitwise_or.at(words, (row, bit // 64), np.uint64(1) << (bit % 64).astype(np.uint64))
+    return words
+
+
+def _met_often(kind: np.ndarray, occasion: np.ndarray, holders: np.ndarray, needed: int) -> np.ndarray:
+    """For each kind, the bits that its rows of ``holders`` have on ``needed`` occasions or more."""
+    # met[k] has the bits that were set on at least k occasions so far.
+    met = np.zeros((needed + 1, kind.max(initial=-1) + 1, holders.shape[1]), np.uint64)
+    met[0] = ~np.uint64(0)
+    starts = np.flatnonzero((np.diff(kind, prepend=-1) != 0) | (np.diff(occasion, prepend=0) != 0))
+    present, kind = np.bitwise_or.reduceat(holders, starts), kind[starts]
+    turn = np.arange(len(kind)) - kind.searchsorted(kind)
+    for rows in np.split(np.argsort(turn, kind="stable"), np.bincount(turn).cumsum()[:-1]):
+        met[1:, kind[rows]] |= met[:-1, kind[rows]] & present[rows]
+    return met[needed]
 
 
 class _Groups:

@@ -5,6 +5,9 @@ walked in one task. A long key is cut into periods of several gaps. However a pe
 clock, its first restart falls within about its first gap, so a few outcomes sum the period up: "if
 my first restart comes by this time, I leave the clock at that one". Walking the outcomes is the
 same problem in small, and tells each period its clock, from which it walks its own rows.
+
+A key so dense that even one period is too much for a task is not walked at all. Each of its times
+points to the restart that would follow it, and joins double the length of these jumps.
 """
 
 from __future__ import annotations
@@ -13,13 +16,14 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airloom.functions.times import floor_div, micros
 from airloom.operators.pieces import cut_long_groups, max_group_rows
 from airloom.operators.tasks import apply_to_groups
-from airloom.sources.folders import checkpoint
+from airloom.operators.timeline import Timeline, latest
+from airloom.sources.folders import checkpoint, stage
 
 THROTTLE_GAP_S = 30.0
 
@@ -42,8 +46,8 @@ def clock_starts(
     starts = _walk(_unstarted(short), by, gap, ties)
     if long is not None:
         instants = long.groupBy(*by, "at", "leaves").agg(F.min(F.struct(*ties)).alias("first"))
-        firsts = instants.select(*by, "first.*", "at", "leaves")
-        starts = starts.unionByName(_walk_in_periods(firsts, by, gap, gap * _GAPS_PER_PERIOD))
+        firsts = stage(instants.select(*by, "first.*", "at", "leaves"))
+        starts = starts.unionByName(_walk_long(firsts, by, gap, gap * _GAPS_PER_PERIOD))
     emits = F.col("finds").isNotNull().alias("emits")
     return starts.select(*by, F.timestamp_micros("at").alias("ts"), *ties, emits)
 
@@ -61,6 +65,40 @@ def _walk(steps: DataFrame, groups: Sequence[str], gap: int, ties: Sequence[str]
     return apply_to_groups(steps, groups, _taken_steps, steps.schema, gap=gap, ties=ties)
 
 
+def _too_large(steps: DataFrame, groups: Sequence[Column | str]) -> DataFrame:
+    return steps.groupBy(*groups).count().where(F.col("count") > max_group_rows(steps.sparkSession))
+
+
+def _walk_long(steps: DataFrame, by: Sequence[str], gap: int, length: int) -> DataFrame:
+    """``_walk`` from a stopped clock, for keys of any length and density."""
+    crowded = _too_large(steps, [*by, floor_div(F.col("at"), length)])
+    dense = stage(crowded.select(*by).distinct())
+    if dense.isEmpty():
+        return _walk_in_periods(steps, by, gap, length)
+    sparse = _walk_in_periods(steps.join(dense, list(by), "left_anti"), by, gap, length)
+    return sparse.unionByName(_jump(steps.join(dense, list(by), "left_semi"), by, gap))
+
+
+def _jump(steps: DataFrame, by: Sequence[str], gap: int) -> DataFrame:
+    """``_walk`` from a stopped clock by joins alone. Each pass doubles the steps known as taken."""
+    key, at = [*by, "at"], F.col("at")
+    # Going back in time, a step's successor is the last step met before its clock runs out.
+    marks = steps.select(*by, (-2 * at).alias("back"), at.alias("to"))
+    probes = steps.select(*key, "leaves", (-2 * (F.col("leaves") + gap) - 1).alias("back"))
+    both = Timeline.of(probes.unionByName(marks, allowMissingColumns=True), by, ["back"])
+    successors = both.scan(to=latest("to")).to_frame().dropna(subset=["at", "to"])
+    jumps = stage(successors.select(*key, "to", F.col("leaves").alias("finds")))
+
+    taken = _unstarted(steps.groupBy(*by).agg(F.min(at).alias("at")))
+    while True:
+        further = jumps.join(taken, key, "left_semi").drop("at").withColumnRenamed("to", "at")
+        if further.isEmpty():
+            return steps.join(taken, key)
+        taken = stage(taken.unionByName(further))
+        halfway = jumps.select(*by, at.alias("origin"), F.col("to").alias("at"))
+        jumps = stage(halfway.join(jumps, key).drop("at").withColumnRenamed("origin", "at"))
+
+
 def _walk_in_periods(steps: DataFrame, by: Sequence[str], gap: int, length: int) -> DataFrame:
     """``_walk`` from a stopped clock, with no task holding more than one period of a key."""
     period, groups = floor_div(F.col("at"), length).alias("period"), [*by, "period"]
@@ -68,12 +106,10 @@ def _walk_in_periods(steps: DataFrame, by: Sequence[str], gap: int, length: int)
     schema = steps.select(*by, "at", "leaves").schema
     outcomes = checkpoint(apply_to_groups(in_periods, groups, _outcomes, schema, gap=gap))
 
-    too_many = F.count("*") > max_group_rows(steps.sparkSession)
-    worth_cutting = too_many & (F.max("at") - F.min("at") > length)
-    if outcomes.groupBy(*by).agg(worth_cutting.alias("cut")).where("cut").isEmpty():
+    if _too_large(outcomes, by).isEmpty():
         taken = _walk(_unstarted(outcomes), by, gap)
     else:
-        taken = _walk_in_periods(outcomes, by, gap, length * _GAPS_PER_PERIOD)
+        taken = _walk_long(outcomes, by, gap, length * _GAPS_PER_PERIOD)
     entered = in_periods.join(taken.select(*by, period, "finds"), groups)
     return _walk(entered, groups, gap).drop("period")
 

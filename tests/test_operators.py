@@ -10,16 +10,19 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from airloom.operators import throttle
 from airloom.operators.components import connected_components
 from airloom.operators.lookups import as_of, with_trailing_mean
 from airloom.operators.overlaps import find_links
+from airloom.operators.pieces import GROUP_ROWS_SETTING
+from airloom.operators.polylines import kept_points
 from airloom.operators.ranks import exact_median, sorted_groups, with_rank
 from airloom.operators.smoothing import exponential_average
-from airloom.operators.thinning import kept_points
+from airloom.operators.thinning import thin
 from airloom.operators.throttle import clock_starts
 from airloom.operators.timeline import Timeline
 from airloom.operators.two_way import fit_offsets
-from tests.support import at, frame, rows_of
+from tests.support import at, frame, rows_of, settings
 
 DDL = "key string, ts timestamp, seq long, value double"
 
@@ -114,6 +117,64 @@ def test_thinning_a_long_zigzag_keeps_the_bound():
     assert np.abs(np.interp(times, times[kept], values[kept]) - values).max() <= 100
 
 
+def thinned_by_hand(values, allowed):
+    """The indices that result from adding the worst-fitted point until the bound holds."""
+    kept, stretches = {0, len(values) - 1}, [(0, len(values) - 1)]
+    while stretches:
+        left, right = stretches.pop()
+        line = np.linspace(values[left], values[right], right - left + 1)
+        errors = np.abs(values[left : right + 1] - line)
+        if errors.max() > allowed:
+            kept.add(worst := left + int(errors.argmax()))
+            stretches += [(left, worst), (worst, right)]
+    return sorted(kept)
+
+
+def test_searching_only_hull_corners_finds_the_worst_points():
+    values = np.random.default_rng(1).normal(size=70_000).cumsum()
+    assert list(kept_points(np.arange(70_000), values, 9)) == thinned_by_hand(values, 9)
+
+
+@pytest.mark.parametrize("group_rows", ["400000", "1500"], ids=["whole", "cut"])
+def test_thinning_keeps_few_readings_of_any_shape_and_the_same_each_time(spark, group_rows):
+    steps, draw = np.arange(11_100), np.random.default_rng(2)
+    shapes = {
+        "constant": 0.0 * steps,
+        "square": 500.0 * (steps // 37 % 2),
+        "slow_square": 500.0 * (steps // 900 % 2),
+        "jitter": np.r_[0, draw.uniform(-19, 19, len(steps) - 2), 0],
+        "walk": draw.normal(0, 3, len(steps)).cumsum(),
+    }
+    rows = [(key, i, i, value) for key, values in shapes.items() for i, value in enumerate(values)]
+    readings = table(spark, rows).withColumn("allowed", F.lit(20.0))
+    with settings(spark, {GROUP_ROWS_SETTING: group_rows}):
+        found, again = (
+            rows_of(thin(Timeline.of(readings, ["key"], ["ts"]), "allowed"), "key", "seq")
+            for _ in range(2)
+        )
+    assert found == again
+    for key, values in shapes.items():
+        kept = [seq for own, seq in found if own == key]
+        assert (kept[0], kept[-1]) == (0, len(values) - 1)
+        assert np.abs(np.interp(steps, kept, values[kept]) - values).max() <= 20 + 1e-9
+        assert len(kept) <= 2 * len(thinned_by_hand(values, 20))
+
+
+def test_a_dense_burst_is_throttled_without_a_large_group(spark, monkeypatch):
+    rows = [("a", i / 64, i, 0.0) for i in range(8_000)] + [("b", 40 * i, i, 0.0) for i in range(3)]
+    apply, sizes = throttle.apply_to_groups, []
+
+    def measured(steps, groups, *rest, **options):
+        sizes.extend(count for *_, count in steps.groupBy(*groups).count().collect())
+        return apply(steps, groups, *rest, **options)
+
+    monkeypatch.setattr(throttle, "apply_to_groups", measured)
+    with settings(spark, {GROUP_ROWS_SETTING: "1000"}):
+        starts = rows_of(clock_starts(table(spark, rows), ["key"], ["seq"], 30), "key", "seq")
+    assert starts == [*(("a", i) for i in range(0, 8_000, 1_921)), ("b", 0), ("b", 1), ("b", 2)]
+    assert max(sizes) <= 1_000
+
+
 def test_components_of_a_long_chain_a_star_and_pairs(spark, any_pieces):
     chain, star = list(range(300)), list(range(1_000, 1_100))
     rays = [(star[0], leaf) for leaf in star[1:]]
