@@ -84,7 +84,7 @@ def co2_forecast(
     """Predict each board's mean CO2 in the next five minutes, from ``train_until`` on.
 
     One robust linear model for the fleet predicts the change. It is saved in ``model``, and later
-    runs on the same folder forecast without training.
+    runs with the same folder and ``train_until`` forecast without training.
     """
     out = output_folder(spark, out_dir, "co2_forecast")
     features = _forecast_features()
@@ -97,7 +97,7 @@ def co2_forecast(
         changes = training.withColumn("change", F.col("next_mean") - F.col("current_mean"))
         return fit_robust(changes, list(features), "change", _CO2_NOISE_PPM)
 
-    forecast = F.col("current_mean") + load_or_fit(spark, f"{out}/model", fit).value()
+    forecast = F.col("current_mean") + load_or_fit(spark, f"{out}/model", train_until, fit).value()
     return slots.where(F.col("slot_start") >= train_until).select(
         "device_id", "slot_start", "current_mean", "next_mean", forecast.alias("forecast")
     )

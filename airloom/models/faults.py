@@ -1,6 +1,6 @@
 """Ranking boards for service by the symptoms of failing chips.
 
-Nobody has labelled failures, and even sound chips show each symptom now and then. So the fleet
+Most failures are never labelled, and even sound chips show each symptom now and then. So the fleet
 teaches the model: for each symptom, the boards' counts are fitted as a mixture of a healthy and a
 failing rate. A few events on a board with little data then weigh less than many on a busy one.
 """
@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from airloom.functions import registers
 from airloom.functions.numbers import all_finite, finite_or_null, in_range_or_null
 from airloom.functions.series import CYCLE_SERIES, ROOM_TEMPERATURE_RANGE_C
+from airloom.functions.times import seconds_between
 from airloom.models.mixtures import with_failing_probability
 from airloom.operators.decoding import is_ready
 from airloom.operators.ranks import with_rank
 from airloom.operators.timeline import Timeline, following, previous
-from airloom.sources.folders import checkpoint
+from airloom.sources.folders import checkpoint, stage
 from airloom.sources.tables import distinct_snapshots, read_table
 
 SYMPTOMS = ("drift", "frozen", "spike", "dropout", "damaged", "unready")
@@ -34,8 +35,8 @@ _SPIKE_SIZES = {
     "scd_temperature": 3,
     "scd_humidity": 10,
 }
-# How far the gap between a board's thermometers may stray from the fleet's usual gap.
-_DRIFT_C = 1.5
+# How far its trend may move the gap between a board's thermometers from where it began.
+_DRIFT_C = 1.0
 
 
 def _any(conditions: Iterable[Column]) -> Column:
@@ -72,7 +73,6 @@ def _snapshot_symptoms(snapshots: DataFrame) -> DataFrame:
             all_finite(*CYCLE_SERIES).eqNullSafe(True).alias("complete"),
         )
     )
-    (usual_gap,) = cycles.agg(F.percentile_approx("gap", 0.5)).first()
     timeline = Timeline.of(cycles, ["device_id"], ["ts", "snapshot_id"])
     now, before, after = F.col("now"), F.col("before"), F.col("after")
 
@@ -83,13 +83,21 @@ def _snapshot_symptoms(snapshots: DataFrame) -> DataFrame:
         up, down = now[name] - before[name], now[name] - after[name]
         return ((up > size) & (down > size)) | ((up < -size) & (down < -size))
 
-    return _tally(
+    of_neighbours = _tally(
         timeline.scan(before=previous("now"), after=following("now")).to_frame(),
-        drift=F.abs(F.col("gap") - F.lit(usual_gap)) > _DRIFT_C,
         frozen=_any(map(is_frozen, _SPIKE_SIZES)),
         spike=_any(is_spike(name, size) for name, size in _SPIKE_SIZES.items()),
         dropout=~F.col("complete"),
     )
+    return of_neighbours.unionByName(_drift(cycles.select("device_id", "ts", "gap").dropna()))
+
+
+def _drift(gaps: DataFrame) -> DataFrame:
+    """A steady bias is no drift, however large; only the slope of a board's gap counts."""
+    slope = F.regr_slope("gap", F.unix_micros("ts") / 1e6).alias("per_second")
+    trends = stage(gaps.groupBy("device_id").agg(slope, F.min("ts").alias("first_ts")))
+    moved = F.abs(F.col("per_second")) * seconds_between("first_ts", "ts")
+    return _tally(gaps.join(trends, "device_id"), drift=moved > _DRIFT_C)
 
 
 def _frame_symptoms(frames: DataFrame) -> DataFrame:

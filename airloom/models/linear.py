@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
@@ -16,18 +17,22 @@ from pyspark.sql import functions as F
 
 from airloom.sources.folders import Folder
 
+logger = logging.getLogger(__name__)
+
 # By default models learn from the data before this time and are applied to the data from it on.
 TRAIN_UNTIL = datetime(2024, 3, 2, tzinfo=UTC)
 
 _MODEL_FILE = "model.json"
 _SAVED = "_SAVED"
 _ROWS_PER_WEIGHT = 5
-_REWEIGHTINGS = 3
+_MOST_ITERATIONS = 1000
+# A robust fit has converged once another pass lowers its loss by less than this share.
+_TOLERANCE = 1e-3
 
 
 @dataclass(frozen=True)
 class LinearModel:
-    """An intercept and a weight for each feature column."""
+    """An intercept and a weight for each feature column. One without weights is only a stand-in."""
 
     intercept: float = 0.0
     weights: dict[str, float] = field(default_factory=dict)
@@ -42,41 +47,68 @@ class LinearModel:
         return 1 / (1 + F.exp(-self.value()))
 
 
-def load_or_fit(spark: SparkSession, path: str, fit: Callable[[], LinearModel]) -> LinearModel:
-    """The model saved in the folder ``path``. If there is none yet, fit one and save it there."""
-    folder = Folder(spark, path)
-    if not folder.exists(_SAVED):
-        folder.write_text(_MODEL_FILE, json.dumps(asdict(fit()), indent=2))
+def load_or_fit(
+    spark: SparkSession, path: str, train_until: datetime, fit: Callable[[], LinearModel]
+) -> LinearModel:
+    """The model saved in the folder ``path`` for that end of training; else a new one.
+
+    That is saved unless it is a stand-in, so a later run with enough data trains after all.
+    """
+    folder, stamp = Folder(spark, path), train_until.astimezone(UTC).isoformat()
+    if folder.exists(_SAVED) and folder.read_text(_SAVED) == stamp:
+        return LinearModel(**json.loads(folder.read_text(_MODEL_FILE)))
+    model = fit()
+    if model.weights:
         folder.write_text(_SAVED, "")
-    return LinearModel(**json.loads(folder.read_text(_MODEL_FILE)))
+        folder.write_text(_MODEL_FILE, json.dumps(asdict(model), indent=2))
+        folder.write_text(_SAVED, stamp)
+    else:
+        logger.warning("too little data before %s to train on; %s is not saved", stamp, path)
+    return model
+
 
+def _assembled(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
 
-def _fit(estimator, rows: DataFrame, features: Sequence[str]) -> LinearModel:
-    assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
-    fitted = estimator.fit(assembled)
+
+def _as_linear(fitted, features: Sequence[str]) -> LinearModel:
     weights = dict(zip(features, fitted.coefficients.tolist(), strict=True))
     return LinearModel(fitted.intercept, weights)
 
 
 def fit_logistic(rows: DataFrame, features: Sequence[str], label: str) -> LinearModel:
-    """Logistic regression on a Boolean label. Without both classes, only their odds are learnt."""
+    """Logistic regression on a Boolean label. Without both classes, a stand-in has their odds."""
     yes, no = rows.agg(F.count_if(label), F.count_if(~F.col(label))).first()
     if not yes or not no:
         return LinearModel(math.log((yes + 1) / (no + 1)))
-    labelled = rows.withColumn("label", F.col(label).cast("double"))
-    return _fit(LogisticRegression(regParam=0.003, tol=1e-4), labelled, features)
+    labelled = _assembled(rows, features).withColumn("label", F.col(label).cast("double"))
+    fitted = LogisticRegression(regParam=0.003, tol=1e-4, maxIter=_MOST_ITERATIONS).fit(labelled)
+    if fitted.summary.totalIterations >= _MOST_ITERATIONS:
+        logger.warning("the logistic regression on %s did not converge", label)
+    return _as_linear(fitted, features)
 
 
 def fit_robust(rows: DataFrame, features: Sequence[str], label: str, noise: float) -> LinearModel:
     """Regression under Huber's loss, in which errors beyond ``noise`` count by size, not square.
 
-    Each of a few weighted least-squares fits is one pass. Too few rows give the zero model.
+    Weighted least squares are repeated until the loss stops falling. Rows too few to settle the
+    weights give the stand-in that is always zero.
     """
+
+    def error_of(model: LinearModel) -> Column:
+        return F.abs(F.col(label) - model.value())
+
+    def loss_of(model: LinearModel) -> float:
+        near = F.least(error_of(model), F.lit(noise))
+        return rows.agg(F.avg(near * (error_of(model) - near / 2))).first()[0]
+
     model = LinearModel()
     if rows.count() < _ROWS_PER_WEIGHT * len(features):
         return model
     estimator = LinearRegression(labelCol=label, weightCol="trust", solver="normal", regParam=0.01)
-    for _ in range(_REWEIGHTINGS):
-        trust = noise / F.greatest(F.abs(F.col(label) - model.value()), F.lit(noise))
-        model = _fit(estimator, rows.withColumn("trust", trust), features)
+    before, loss = math.inf, loss_of(model)
+    while loss < (1 - _TOLERANCE) * before:
+        weighted = rows.withColumn("trust", noise / F.greatest(error_of(model), F.lit(noise)))
+        model = _as_linear(estimator.fit(_assembled(weighted, features)), features)
+        before, loss = loss, loss_of(model)
     return model

@@ -2,71 +2,64 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
+import math
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from airloom.sources.sinks import small_table
 
-# Counts within 10 percent of each other are fitted as one. Even counts in the trillions then fall
-# into 300 steps, so the histogram to fit does not grow with the number of units.
-_STEP = 1.1
-_ITERATIONS = 200
-
-
-class Mixture(NamedTuple):
-    """The event rates of healthy and of failing units, and the share of units that are failing."""
-
-    healthy_rate: float
-    failing_rate: float
-    failing_share: float
-
-    def log_odds(self) -> tuple[float, float, float]:
-        """Those of failing: beforehand, added by each event, and added by each clean check."""
-        return (
-            np.log(self.failing_share / (1 - self.failing_share)),
-            np.log(self.failing_rate / self.healthy_rate),
-            np.log((1 - self.failing_rate) / (1 - self.healthy_rate)),
-        )
-
-
-def _fit(histogram: pd.DataFrame) -> Mixture:
-    """Expectation-maximisation, starting from the units at over twice the mean rate."""
-    units, events, checks = histogram[["units", "events", "checks"]].to_numpy().T
-
-    def share(weights: np.ndarray, part: np.ndarray, whole: np.ndarray | float) -> float:
-        return (np.sum(units * weights * part) + 0.5) / (np.sum(units * weights * whole) + 1)
-
-    failing = (events / checks > 2 * np.average(events / checks, weights=units)).astype(float)
-    for _ in range(_ITERATIONS):
-        healthy_rate = share(1 - failing, events, checks)
-        failing_rate = max(share(failing, events, checks), healthy_rate)
-        mixture = Mixture(healthy_rate, failing_rate, share(np.ones(len(units)), failing, 1))
-        prior, per_event, per_clean = mixture.log_odds()
-        log_odds = prior + per_event * events + per_clean * (checks - events)
-        failing = (1 + np.tanh(log_odds / 2)) / 2
-    return mixture
+# The fit has converged once an iteration changes each share of failing units by less than this.
+_TOLERANCE = 1e-3
+_MODEL = "symptom string, healthy_rate double, prior double, per_event double, per_clean double"
 
 
 def with_failing_probability(tallies: DataFrame) -> DataFrame:
     """Fit a mixture per ``symptom`` to the ``events`` among the ``checks`` of each row.
 
     Adds the symptom's ``healthy_rate``, and as ``failing`` the probability that the row's unit is.
+    This is expectation-maximisation with one aggregation per iteration, starting from the units at
+    over twice the mean rate.
     """
-    events, checks = F.col("events"), F.col("checks")
-    steps = [F.floor(F.log(_STEP, count + 1)) for count in (events, checks)]
-    histogram = tallies.groupBy("symptom", *steps).agg(
-        F.count("*").alias("units"), F.avg(events).alias("events"), F.avg(checks).alias("checks")
+    rate = F.col("events") / F.col("checks")
+    usual = tallies.groupBy("symptom").agg(F.avg(rate).alias("usual"))
+    sums = _expected_sums(tallies.join(usual, "symptom"), (rate > 2 * F.col("usual")).cast("double"))
+    while True:
+        mixtures = {symptom: _mixture(row) for symptom, row in sums.items()}
+        before, sums = sums, _expected_sums(_judged(tallies, mixtures), F.col("failing"))
+        if all(abs(row.units - before[name].units) < _TOLERANCE * row.all_units for name, row in sums.items()):
+            return _judged(tallies, mixtures)
+
+
+def _expected_sums(tallies: DataFrame, failing: Column) -> dict[str, Row]:
+    """Per symptom, the units, events and checks in all, and those expected of failing units."""
+    amounts = {"units": F.lit(1), "events": F.col("events"), "checks": F.col("checks")}
+    sums = tallies.groupBy("symptom").agg(
+        *(F.sum(failing * amount).alias(name) for name, amount in amounts.items()),
+        *(F.sum(amount).alias(f"all_{name}") for name, amount in amounts.items()),
     )
-    fits = {name: _fit(cells) for name, cells in histogram.toArrow().to_pandas().groupby("symptom")}
-    model = small_table(
-        tallies.sparkSession,
-        [(name, fit.healthy_rate, *fit.log_odds()) for name, fit in fits.items()],
-        "symptom string, healthy_rate double, prior double, per_event double, per_clean double",
+    return {row.symptom: row for row in sums.collect()}
+
+
+def _mixture(sums: Row) -> tuple[float, float, float, float]:
+    """The healthy rate, and the log-odds of failing: beforehand, per event and per clean check."""
+
+    def share(part: float, whole: float) -> float:
+        return (part + 0.5) / (whole + 1)
+
+    healthy_rate = share(sums.all_events - sums.events, sums.all_checks - sums.checks)
+    failing_rate = max(share(sums.events, sums.checks), healthy_rate)
+    failing_share = share(sums.units, sums.all_units)
+    return (
+        healthy_rate,
+        math.log(failing_share / (1 - failing_share)),
+        math.log(failing_rate / healthy_rate),
+        math.log((1 - failing_rate) / (1 - healthy_rate)),
     )
-    log_odds = F.col("prior") + F.col("per_event") * events + F.col("per_clean") * (checks - events)
+
+
+def _judged(tallies: DataFrame, mixtures: dict[str, tuple]) -> DataFrame:
+    model = small_table(tallies.sparkSession, [(name, *fit) for name, fit in mixtures.items()], _MODEL)
+    log_odds = F.expr("prior + per_event * events + per_clean * (checks - events)")
     failing = (1 / (1 + F.exp(-log_odds))).alias("failing")
     return tallies.join(model, "symptom").select(*tallies.columns, "healthy_rate", failing)

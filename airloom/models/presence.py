@@ -11,7 +11,7 @@ from airloom.functions.numbers import clamp, in_range_or_null
 from airloom.functions.series import CO2_RANGE_PPM, HIT_LIMIT, LIGHT_RANGE_LUX, OUTDOOR_CO2_PPM
 from airloom.functions.times import seconds_between, shifted
 from airloom.models.linear import TRAIN_UNTIL, LinearModel, fit_logistic, load_or_fit
-from airloom.operators.lookups import trailing
+from airloom.operators.lookups import agreed_labels, trailing
 from airloom.operators.timeline import Fold
 from airloom.sources.folders import checkpoint, output_folder, stage
 from airloom.sources.tables import distinct_snapshots, read_table
@@ -64,11 +64,6 @@ def _features() -> dict[str, Column]:
     return {name: F.zeroifnull(column.cast("double")) for name, column in features.items()}
 
 
-def _agreed_labels(labels: DataFrame) -> DataFrame:
-    verdict = F.when(F.min("occupied") == F.max("occupied"), F.min("occupied"))
-    return labels.groupBy("snapshot_id").agg(verdict.alias("actual"))
-
-
 def occupancy_classifier(
     spark: SparkSession,
     data_dir: str,
@@ -78,12 +73,12 @@ def occupancy_classifier(
 ) -> DataFrame:
     """Learn occupancy from hand-made labels, and score every snapshot from ``train_until`` on.
 
-    The model is saved in ``model`` and later runs on the same folder score without training.
-    Snapshots whose labels contradict each other count as unlabelled.
+    The model is saved in ``model`` and later runs with the same folder and ``train_until`` score
+    without training. Snapshots whose labels contradict each other count as unlabelled.
     """
     out = output_folder(spark, out_dir, "occupancy_classifier")
     snapshots = distinct_snapshots(spark, data_dir, "bh_lux", "rpr_lux", "rpr_proximity", "scd_co2")
-    labels = _agreed_labels(read_table(spark, data_dir, "occupancy_labels"))
+    labels = agreed_labels(read_table(spark, data_dir, "occupancy_labels"))
     features, described_by = _features(), ["snapshot_id", "device_id", "ts", "actual"]
     labelled = _with_recent_past(snapshots).join(labels, "snapshot_id", "left")
     examples = stage(labelled.withColumns(features).select(*described_by, *features))
@@ -92,7 +87,7 @@ def occupancy_classifier(
         training = examples.where((F.col("ts") < train_until) & F.col("actual").isNotNull())
         return fit_logistic(training, list(features), "actual")
 
-    probability = load_or_fit(spark, f"{out}/model", fit).probability()
+    probability = load_or_fit(spark, f"{out}/model", train_until, fit).probability()
     return examples.where(F.col("ts") >= train_until).select(
         *described_by, probability.alias("probability"), (probability >= 0.5).alias("predicted")
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +17,10 @@ from airloom.operators.ranks import exact_median, sorted_groups
 from airloom.sources.folders import checkpoint
 from airloom.sources.tables import distinct_snapshots, read_table
 
+logger = logging.getLogger(__name__)
+
+_MOST_ITERATIONS = 1000
+
 # Boards in one room agree to within about these steps of pressure, CO2 and humidity.
 _AIR_STEPS = {"dps_pressure": 20, "scd_co2": 50, "scd_humidity": 2}
 _CLIMATE = {"scd_temperature": "temperature", "scd_humidity": "humidity", "scd_co2": "co2"}
@@ -82,9 +88,11 @@ def device_climate_clusters(
     points = VectorAssembler(inputCols=names, outputCol="medians").transform(boards)
     scaler = StandardScaler(inputCol="medians", outputCol="features", withMean=True)
     points = scaler.fit(points).transform(points)
-    kmeans = KMeans(k=clusters, maxIter=100)
+    kmeans = KMeans(k=clusters, maxIter=_MOST_ITERATIONS)
     fits = [kmeans.fit(points, {kmeans.seed: seed}) for seed in range(restarts)]
     tightest = min(fits, key=lambda fit: fit.summary.trainingCost)
+    if tightest.summary.numIter >= _MOST_ITERATIONS:
+        logger.warning("the clusters of the boards' climates did not converge")
     centres = [tuple(centre) for centre in tightest.clusterCenters()]
     by_warmth = F.lit([sorted(centres).index(centre) for centre in centres])
     cluster_id = by_warmth[F.col("prediction")].alias("cluster_id")

@@ -379,3 +379,30 @@ def test_planted_faults_come_first_for_service(spark, data):
     assert (worst.main_symptom == worst.device_id).all()
     assert worst.fault_probability.min() > 0.99
     assert rest.fault_score.max() < worst.fault_score.min() / 5
+
+
+def test_drift_is_a_change_over_time_and_not_a_bias(spark, data):
+    gaps = {"biased": lambda hour: 6.0, "drifting": lambda hour: hour / 4.5, "sound": lambda hour: 1}
+    cycles = [(board, hour) for board in gaps for hour in range(10)]
+    data.add(
+        "cycle_snapshots",
+        [
+            (i, board, at(3_600 * hour), 0, 0, 0, 20, 96e3, 500, 20 + gaps[board](hour), 40)
+            for i, (board, hour) in enumerate(cycles)
+        ],
+    )
+    rates = rows_of(sensor_fault_model(spark, data.path), "device_id", "drift_rate")
+    assert rates == [("biased", 0), ("drifting", 0.5), ("sound", 0)]
+
+
+@pytest.mark.parametrize("job", [occupancy_classifier, co2_forecast])
+def test_only_a_trained_model_is_saved_and_only_for_its_own_cutoff(
+    spark, sample_data, data, out, job
+):
+    saved, source = Path(out, "model", "model.json"), str(sample_data / "sf0.01")
+    job(spark, data.path, out)
+    assert not saved.exists()
+    job(spark, source, out)
+    first = saved.read_text()
+    job(spark, source, out, train_until=TRAIN_UNTIL + 288 * FIVE_MINUTES)
+    assert saved.read_text() != first
