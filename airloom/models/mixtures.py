@@ -23,11 +23,13 @@ def with_failing_probability(tallies: DataFrame) -> DataFrame:
     """
     rate = F.col("events") / F.col("checks")
     usual = tallies.groupBy("symptom").agg(F.avg(rate).alias("usual"))
-    sums = _expected_sums(tallies.join(usual, "symptom"), (rate > 2 * F.col("usual")).cast("double"))
+    is_suspect = (rate > 2 * F.col("usual")).cast("double")
+    sums = _expected_sums(tallies.join(usual, "symptom"), is_suspect)
     while True:
         mixtures = {symptom: _mixture(row) for symptom, row in sums.items()}
         before, sums = sums, _expected_sums(_judged(tallies, mixtures), F.col("failing"))
-        if all(abs(row.units - before[name].units) < _TOLERANCE * row.all_units for name, row in sums.items()):
+        moves = [abs(row.units - before[name].units) / row.all_units for name, row in sums.items()]
+        if max(moves, default=0) < _TOLERANCE:
             return _judged(tallies, mixtures)
 
 
@@ -59,7 +61,8 @@ def _mixture(sums: Row) -> tuple[float, float, float, float]:
 
 
 def _judged(tallies: DataFrame, mixtures: dict[str, tuple]) -> DataFrame:
-    model = small_table(tallies.sparkSession, [(name, *fit) for name, fit in mixtures.items()], _MODEL)
+    rows = [(symptom, *fit) for symptom, fit in mixtures.items()]
+    model = small_table(tallies.sparkSession, rows, _MODEL)
     log_odds = F.expr("prior + per_event * events + per_clean * (checks - events)")
     failing = (1 / (1 + F.exp(-log_odds))).alias("failing")
     return tallies.join(model, "symptom").select(*tallies.columns, "healthy_rate", failing)

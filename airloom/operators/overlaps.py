@@ -66,7 +66,7 @@ def find_links(marks: DataFrame, needed: int) -> tuple[DataFrame, DataFrame]:
 
 
 def _meetings(marks: DataFrame, needed: int) -> DataFrame:
-    """Per tile and ``kind``, the weight of the kinds that it meets often enough, and a few of them."""
+    """Per tile and ``kind``, the weight of the kinds that it meets often, and a few of them."""
     block = F.pmod(F.xxhash64("kind"), F.lit(_block_count(marks)))
     blocks = stage(marks.groupBy("mark_id").agg(F.collect_set(block).alias("blocks")))
     tiled = (
@@ -106,8 +106,10 @@ def _link_tile(tile: pa.Table, needed: int) -> pa.Table:
 def _links_into(own: pa.Table, other: pa.Table, needed: int) -> list[tuple[int, int, list[int]]]:
     """Kinds of ``own``, the weight that they meet in ``other``, and the kinds that join groups."""
     kinds, row_kind = np.unique(own["kind"].to_numpy(), return_inverse=True)
-    their_kinds, firsts, their_row_kind = np.unique(other["kind"].to_numpy(), True, True)
-    weights = other["weight"].to_numpy()[firsts]
+    their_kinds, firsts, their_row_kind = np.unique(
+        other["kind"].to_numpy(), return_index=True, return_inverse=True
+    )
+    occasions, weights = own["occasion"].to_numpy(), other["weight"].to_numpy()[firsts]
     all_marks = np.r_[own["mark_id"].to_numpy(), other["mark_id"].to_numpy()]
     marks, row_mark = np.unique(all_marks, return_inverse=True)
     row_mark, their_row_mark = np.split(row_mark, [len(own)])
@@ -118,7 +120,7 @@ def _links_into(own: pa.Table, other: pa.Table, needed: int) -> list[tuple[int,
         rows = slice(*their_row_kind.searchsorted([start, start + width]))
         holders = _bit_rows(their_row_mark[rows], their_row_kind[rows] - start, len(marks))
         held = np.flatnonzero(holders.any(axis=1)[row_mark])
-        met = _met_often(row_kind[held], own["occasion"].to_numpy()[held], holders[row_mark[held]], needed)
+        met = _met_often(row_kind[held], occasions[held], holders[row_mark[held]], needed)
         planes = _bit_rows(*np.nonzero(weights[chunk] >> np.arange(63)[:, None] & 1), 63)
         n_met = sum(
             np.bitwise_count(met & planes[bit]).sum(axis=1, dtype=np.int64) << bit

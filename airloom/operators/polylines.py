@@ -18,8 +18,8 @@ _LONGEST_SHORT_STRETCH = 256
 def thin_series(series: pa.Table, allowed_error: str) -> pa.Table:
     """The rows to keep of a whole series."""
     series = series.sort_by("ts")
-    at = series["ts"].cast(pa.int64()).to_numpy()
-    return series.take(kept_points(at, series["value"].to_numpy(), series[allowed_error][0].as_py()))
+    at, values = series["ts"].cast(pa.int64()).to_numpy(), series["value"].to_numpy()
+    return series.take(kept_points(at, values, series[allowed_error][0].as_py()))
 
 
 def thin_between_ends(stretch: pa.Table, allowed_error: str) -> pa.Table:

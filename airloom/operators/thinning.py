@@ -1,11 +1,11 @@
 """Dropping the readings that a straight line between their kept neighbours reproduces.
 
 A series starts with its two ends, and each stretch between kept readings that misses the bound is
-split at its worst-fitted reading. A short series is done in one task (see ``polylines``). For a long
-one, each pass of Spark aggregates splits all such stretches, until they fit into tasks. A periodic
-series would only lose one period in each pass. So what is still long after as many passes as even
-splits would need is thinned piece by piece. The pieces' ends are not kept; instead the stretches
-across the cuts are checked, and split where they need it.
+split at its worst-fitted reading. A short series is done in one task (see ``polylines``). For a
+long one, each pass of Spark aggregates splits all such stretches, until they fit into tasks. A
+periodic series would only lose one period in each pass. So what is still long after as many passes
+as even splits would need is thinned piece by piece. The pieces' ends are not kept; instead the
+stretches across the cuts are checked, and split where they need it.
 """
 
 from __future__ import annotations
@@ -57,7 +57,9 @@ def _thin_long(rows: DataFrame, by: list[str], allowed_error: str) -> DataFrame:
 
     marked = rows.drop(PIECE).join(kept.withColumn("is_kept", F.lit(True)), key, "left")
     anchor = F.when(F.col("is_kept"), _point())
-    between = Timeline.of(marked, by, ["ts"]).scan(left=latest(anchor), right=remaining(anchor, Fold.MIN))
+    between = Timeline.of(marked, by, ["ts"]).scan(
+        left=latest(anchor), right=remaining(anchor, Fold.MIN)
+    )
     stretches = stage(between.to_frame().drop("is_kept"))
     while not stretches.isEmpty():
         worst, stretches = _split(stretches, by, allowed_error)
@@ -72,7 +74,8 @@ def _split(stretches: DataFrame, by: list[str], allowed_error: str) -> tuple[Dat
     """
     at, start, end = map(F.unix_micros, ("ts", "left.ts", "right.ts"))
     share = (at - start) / (end - start)
-    error = F.abs(F.col("value") - (F.col("left.value") * (1 - share) + F.col("right.value") * share))
+    line = F.col("left.value") * (1 - share) + F.col("right.value") * share
+    error = F.abs(F.col("value") - line)
     inner = stretches.where((start < at) & (at < end))
     failing = stage(
         inner.groupBy(*by, "left")

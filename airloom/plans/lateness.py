@@ -68,7 +68,9 @@ def lateness_profile(
     return delays.join(in_fleet, "delay_s", "left").join(in_device, "delay_s", "left").fillna(0)
 
 
-def consumer_backlog(spark: SparkSession, data_dir: str, *, max_delay_s: float = DAY_S) -> DataFrame:
+def consumer_backlog(
+    spark: SparkSession, data_dir: str, *, max_delay_s: float = DAY_S
+) -> DataFrame:
     """Minute by minute, what the live consumer received and how many records it was behind.
 
     A record is misdated if it is received before its own time or over ``max_delay_s`` after it. Any

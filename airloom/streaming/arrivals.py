@@ -115,7 +115,8 @@ def late_window_stats_job(
         closed_us = END_OF_TIME_US if step.is_last else new_clock_us - micros(options.lateness_s)
         closes = F.col("window_end") <= time_at(closed_us)
         step.remember("open", known.where(~closes))
-        messages = stats_to_rows(with_average(known.where(closes)), prefix, publisher_id, also=["n"])
+        stats = with_average(known.where(closes))
+        messages = stats_to_rows(stats, prefix, publisher_id, also=["n"])
         job.send(STAT_MESSAGES, messages, step.batch_id)
 
     _on_arrivals(job, data_dir, series_pattern(prefix), STAT_MESSAGES, publish)

@@ -92,7 +92,7 @@ class StreamOptions:
 
     @property
     def splits_backlog(self) -> bool:
-        """Whether a run reads what is there in several micro-batches, which are in no time order."""
+        """Whether a run reads its backlog in several micro-batches, which are in no time order."""
         return self.mode != "live" and bool(self.files_per_batch or self.records_per_batch)
 
 

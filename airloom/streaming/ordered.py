@@ -69,8 +69,8 @@ def with_event_time(step: Step, *, prompt: bool = False) -> Turn:
     """Move the clock by a step's rows, which have ``device_id`` and ``ts``.
 
     It follows the newest row, so idle sources do not hold it up, but only as far as ``max_lead_s``
-    beyond a time that half of the step's boards have reached. A board that is heard alone must reach
-    it in two steps in a row. With ``prompt``, rows at the very limit of lateness are settled too.
+    beyond a time that half of the step's boards have reached. A board that is heard alone must
+    reach it in two steps in a row. With ``prompt``, rows at the very limit of lateness settle too.
     """
     options, before = step.job.options, Clock(**step.recall_values("clock"))
     at = F.unix_micros("ts")

@@ -117,14 +117,15 @@ class _Stepper:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         memory, own, earlier = self._memory, f"batch-{batch_id}", f"batch-{batch_id - 1}"
-        before = _Progress(**json.loads(memory.read_text(f"{earlier}/progress")) if batch_id else {})
+        saved = json.loads(memory.read_text(f"{earlier}/progress")) if batch_id else {}
+        before = _Progress(**saved)
         rows, signal = (batch, None) if self._endless else _rows_and_signal(batch)
         rows = _store(self._condense(rows), f"{memory.subfolder(own)}/arrivals")
         is_idle = signal == Signal.IDLE and rows.isEmpty()
 
         if before.has_ended:
             if not rows.isEmpty():
-                raise RuntimeError(f"{self._job.checkpoint_dir} was drained, yet there is new input")
+                raise RuntimeError(f"{self._job.checkpoint_dir} was drained but has new input")
             after = before
         elif self._job.options.splits_backlog and not self._endless and signal is None:
             after = replace(before, held=[*before.held, own])

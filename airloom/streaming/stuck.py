@@ -32,13 +32,14 @@ def _runs(turn: Turn, min_readings: int) -> DataFrame:
     timeline = Timeline.of(turn.with_recalled("open_runs", new), SERIES_KEY, ["ts", "seq"])
     start = F.struct("start_ts", (F.col("total") - n).alias("total"))
     place = F.col("total") - F.col("start.total")
+    ends_long_run = (F.col("after.value") != value) & (place >= min_readings)
     runs = stage(
         last_per_time(timeline)
         .scan(before=previous(value), total=running(n), after=following(F.struct(ts, value)))
         .scan(start=latest(F.when(~value.eqNullSafe(F.col("before")), start)))
         .scan(alerted=latest(F.coalesce("alert_ts", F.when(place == min_readings, ts))))
         .to_frame()
-        .where(F.col("after").isNull() | ((F.col("after.value") != value) & (place >= min_readings)))
+        .where(F.col("after").isNull() | ends_long_run)
         .select(
             *(*SERIES_KEY, "ts", "seq", "value", "start.start_ts", place.alias("n")),
             F.when(place >= min_readings, F.col("alerted")).alias("alert_ts"),
@@ -56,13 +57,13 @@ def stream_stuck_sensor_alerts(
     """Warn when a series has repeated one value twelve times, and note when it moves again.
 
     Zeros are left out, as darkness is normal, and a resend replaces its original. A run is written
-    to ``alerts`` as soon as it is long enough, and to ``endings`` when the series moves or the input
-    ends. The result has the latest word on each run.
+    to ``alerts`` as soon as it is long enough, and to ``endings`` when the series moves or the
+    input ends. The result has the latest word on each run.
     """
     job = StreamJob(spark, "stuck_sensor_alerts", options)
 
     def warn(turn: Turn) -> None:
-        stuck = _runs(turn, min_readings).where(F.col("alert_ts").isNotNull() & (F.col("value") != 0))
+        stuck = _runs(turn, min_readings).where("alert_ts IS NOT NULL AND value != 0")
         turn.write("alerts", stuck.where(F.col("alert_ts") >= turn.since))
         turn.write("endings", stuck.where(F.col("moved_at").isNotNull() | F.lit(turn.is_last)))
 

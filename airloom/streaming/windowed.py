@@ -76,8 +76,10 @@ def _closing_windows(
     return closing.agg(*merged)
 
 
-def _closing_stats(turn: Turn, table: str, readings: DataFrame, windows: Sliding, *by: str) -> DataFrame:
-    summed = panes(readings, windows, by)
+def _closing_stats(
+    step: Step, table: str, readings: DataFrame, windows: Sliding, by: Sequence[str] = POOLED
+) -> DataFrame:
+    turn, summed = with_event_time(step), panes(readings, windows, by)
     return with_average(_closing_windows(turn, table, summed, windows, by, merged_totals()))
 
 
@@ -85,7 +87,7 @@ def window_stats_rule(prefix: str, publisher_id: str) -> Rule:
     """The rule that turns broker readings into the table ``stat_messages``."""
 
     def publish(step: Step) -> None:
-        stats = _closing_stats(with_event_time(step), STAT_MESSAGES, step.rows, FIVE_MINUTES, *POOLED)
+        stats = _closing_stats(step, STAT_MESSAGES, step.rows, FIVE_MINUTES)
         step.job.send(STAT_MESSAGES, stats_to_rows(stats, prefix, publisher_id), step.batch_id)
 
     return publish
@@ -136,7 +138,7 @@ def short_window_csv_job(
     job.append("quarantine", parsing.bad_lines(lines))
 
     def publish(step: Step) -> None:
-        stats = _closing_stats(with_event_time(step), "messages", step.rows, THIRTY_SECONDS, *POOLED)
+        stats = _closing_stats(step, "messages", step.rows, THIRTY_SECONDS)
         job.send("messages", csv_messages(stats, topic), step.batch_id)
 
     in_steps(job, "messages", parsing.good_lines(lines).select(*parsing.READING_COLUMNS), publish)
@@ -231,9 +233,8 @@ def stream_frame_window_stats(
             .where(F.col("calibration").isNotNull())
             .unpivot(["device_id", "ts"], metrics, "metric", "value")
         )
-        turn = with_event_time(step)
-        stats = _closing_stats(turn, "stats", readings, FIVE_MINUTES, "device_id", "metric")
-        turn.write("stats", stats)
+        stats = _closing_stats(step, "stats", readings, FIVE_MINUTES, ("device_id", "metric"))
+        step.write("stats", stats)
 
     in_steps(job, "stats", frames, write_finished_windows)
     job.run()

@@ -382,7 +382,7 @@ def test_planted_faults_come_first_for_service(spark, data):
 
 
 def test_drift_is_a_change_over_time_and_not_a_bias(spark, data):
-    gaps = {"biased": lambda hour: 6.0, "drifting": lambda hour: hour / 4.5, "sound": lambda hour: 1}
+    gaps = {"biased": lambda _: 6.0, "drifting": lambda hour: hour / 4.5, "sound": lambda _: 1.0}
     cycles = [(board, hour) for board in gaps for hour in range(10)]
     data.add(
         "cycle_snapshots",

@@ -89,8 +89,9 @@ def test_with_long_keys_cut_the_history_is_read_three_times_at_most(
             yield batch
 
     history = read_table(spark, odd_fleet, "sensor_readings")
+    counting = history.mapInArrow(counted, history.schema)
     for module in (tables, lateness):
-        monkeypatch.setattr(module, "read_table", lambda *_: history.mapInArrow(counted, history.schema))
+        monkeypatch.setattr(module, "read_table", lambda *_: counting)
     with settings(spark, SMALL_PIECES):
         assert JOBS[name](spark, odd_fleet).collect()
     assert 2 <= n_read.value / history.count() <= 3
@@ -98,12 +99,12 @@ def test_with_long_keys_cut_the_history_is_read_three_times_at_most(
 
 def test_a_large_topic_is_written_by_several_tasks_and_a_small_one_by_one(spark, out):
     messages = spark.range(50_000, numPartitions=8).selectExpr(
-        "if(id % 10000 = 0, 'small', 'large') AS topic", "string(id) AS payload"
+        "if(id % 10000 = 0, 'quiet', 'busy') AS topic", "string(id) AS payload"
     )
     with settings(spark, AS_IF_LARGE):
         files = write_routed(messages, out).inputFiles()
-    assert sum("route=large" in file for file in files) > 4
-    assert sum("route=small" in file for file in files) == 1
+    assert sum("route=busy" in file for file in files) > 4
+    assert sum("route=quiet" in file for file in files) == 1
 
 
 def test_a_hot_topic_is_split_when_the_receivers_are_too_many_to_broadcast(spark):

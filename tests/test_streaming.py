@@ -106,7 +106,7 @@ def test_stopping_and_resuming_changes_nothing(side_by_side, tmp_path):
             data.add(fixed, odd_tables()[fixed][:1_200])
         rows = odd_tables()[table]
         cuts = [0, len(rows) * 3 // 10, len(rows) * 6 // 10, len(rows)]
-        # Jobs in arrival order wait for nothing; where they use the lateness, it defines the result.
+        # Jobs in arrival order never wait. If they use the lateness, it defines their result.
         patience = {} if table == "kafka_deliveries" else {"lateness_s": MAX_DELAY_S}
         for start, end, mode in zip(cuts, cuts[1:], ["catch_up"] * 2 + ["drain"], strict=False):
             data.add(table, rows[start:end])
