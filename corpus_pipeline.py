@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
-A stage takes a session, the documents that the stage before it kept, and the data folder, from which
-the two quality stages read the labels. The first four return whole rows of their input, with any
-further columns; what happens to null and repeated rows is stated with each. All five turn no rows
-into no rows.
+A stage takes a session, the documents that the stage before it kept, and the data folder, from
+which the two quality stages read the labels. The first four return whole rows of their input, with
+any further columns; what happens to null and repeated rows is stated with each. All five take texts
+of any length, and turn no rows into no rows.
 """
 
 from __future__ import annotations
@@ -23,14 +23,18 @@ from airloom.sources.folders import output_folder
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null, short and repetitive texts, and those beyond their language's certified cutoffs."""
+    """Drop null, short and repetitive texts, and those beyond their language's certified cutoffs.
+
+    Each row is judged by its own text, even if its id is null or repeated.
+    """
     return drop_rule_failures(docs, read_table(spark, sf_dir, "labels"))
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what is more likely junk or toxic than clean, by a model of the labelled ``docs``.
 
-    A null text is scored as the empty one. If the labels show only one grade, all rows stay.
+    Each row is scored by its own text, null being empty. If the labels show only one grade, all
+    rows stay.
     """
     model = train_classifier(docs, grades_of(read_table(spark, sf_dir, "labels")))
     return drop_low_grades(docs, model, min_grade=CLEAN)
@@ -63,7 +67,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. Each writes a table in ``out_dir``, which the next reads."""
+    """Apply the stages to ``documents``. Each writes a table in ``out_dir`` for the next."""
     folder = output_folder(spark, out_dir, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, apply in STAGES:
