@@ -28,6 +28,7 @@ from airloom.llm.workers import Batches, Columns, Memo, OncePerWorker, as_column
 ID_TYPE = np.dtype("<u4")
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
+_SEPARATOR = b" ~ "
 _BYTES_PER_TOKEN = 3
 _WAVES_PER_SHARD = 8
 _MAX_SHARDS = 100_000
@@ -136,7 +137,8 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_buffer(tokenizer_file)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = Memo(self._ids)
+        self._words = Memo(self._ids_of_words, most=1_200_000)
+        self._separator_ids = self._ids(_SEPARATOR)
         probe = b" One  two,\n\nthree\t4\x0b5\x0c.\r"
         self._drops_space = self._ids(probe) == b"".join(map(self._ids, probe.split()))
 
@@ -144,10 +146,14 @@ class _Encoder:
         ids = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
         return np.array(ids, ID_TYPE).tobytes()
 
+    def _ids_of_words(self, words: list[bytes]) -> list[bytes]:
+        """One call for all the words, unless one of them has the ids of what separates them."""
+        together = self._ids(_SEPARATOR.join(words))
+        apart = together.split(self._separator_ids) if self._separator_ids else []
+        return apart if len(apart) == len(words) else [self._ids(word) for word in words]
+
     def encode(self, text: bytes) -> bytes:
-        if self._drops_space:
-            return b"".join(map(self._words.__getitem__, text.split()))
-        return self._ids(text)
+        return self._words.joined(text.split()) if self._drops_space else self._ids(text)
 
 
 def _cut(

@@ -51,7 +51,7 @@ class PrefixEncoder:
         self._matcher.make_automaton()
         self._may_follow = lru_cache(1 << 17)(self._stay_apart)
         self._split = regex.compile(SPLIT_PATTERN).findall
-        self._pieces = Memo(self._encode_piece, most=800_000)
+        self._pieces = Memo(lambda pieces: map(self._encode_piece, pieces), most=800_000)
 
     def _find_halves(self, token: bytes) -> tuple[int, int]:
         """The two tokens that the merges known so far leave of a token's bytes."""
@@ -106,7 +106,7 @@ class PrefixEncoder:
     def encode(self, text: bytes) -> array:
         """The ids of a text in UTF-8. Invalid bytes count as the replacement character."""
         pieces = self._split(text.decode(errors="replace"))
-        return array("i", b"".join(map(self._pieces.__getitem__, pieces)))
+        return array("i", self._pieces.joined(pieces))
 
     def decode(self, ids: Sequence[int]) -> bytes:
         """The bytes that ids stand for."""
