@@ -2,190 +2,94 @@
 
 The pages of a host are laid end to end as one stream of words and block borders. A suffix array of
 that stream shows the long runs that occur on several distinct pages. Blocks that such runs cover
-are the site's template and go; the unique runs stay.
+are the site's template and go; the unique runs stay (see ``templates``).
 
-Repetition alone cannot tell an advert or a reader's comment that appears once from an article, nor
-a sentence that two articles share from a menu. So the markup has a say in both directions.
+A large host is dealt into shards, each with a suffix array of its own. The shards first report
+their runs by hash, and Spark adds these reports up. So a run is also found if no two of its pages
+are in one shard. The visible text is shuffled once, compressed, and read by both passes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from airloom.llm.columns import url_host, utf8
-from airloom.llm.html_blocks import FURNITURE, PLAIN, parse_blocks
-from airloom.llm.repeats import covered, pages_sharing
+from airloom.llm.html_blocks import PLAIN, parse_blocks
+from airloom.llm.templates import REPORT, SITE_WIDE_PAGES, Shard, packed_texts
 from airloom.llm.workers import Batches, Columns, map_batches
-from airloom.operators.tasks import apply_to_groups
 from airloom.sources.folders import stage
 
-# A block is covered if repeats cover this share of its words.
-COVERED_SHARE = 0.8
-# A repeat is site-wide if it is on this share of the distinct pages, and on this many at least.
-SITE_WIDE_SHARE = 0.8
-SITE_WIDE_PAGES = 6
+SHARD_BYTES = 16 << 20
 
-_KEYS = ("page_id", "url", "host", "shard")
+_KEYS = ("page_id", "url", "host", "host_pages", "shard")
 _PARSED = (
-    "page_id bigint, url string, host string, shard int, "
-    "texts array<string>, slots array<bigint>, regions array<tinyint>, links array<boolean>"
+    "page_id bigint, url string, host bigint, host_pages bigint, shard bigint, "
+    "texts binary, slots array<bigint>, regions array<tinyint>, links array<boolean>"
 )
 _EXTRACTED = "page_id bigint, url string, text string, n_blocks bigint, n_template_blocks bigint"
 
 
 def extract_main_text(
-    pages: DataFrame, min_repeat: int = 8, shard_bytes: int = 4 << 20, use_markup: bool = True
+    pages: DataFrame, min_repeat: int = 8, shard_pages: int = 400, use_markup: bool = True
 ) -> DataFrame:
     """The article ``text`` of each row of ``pages`` (``page_id``, ``url``, ``html``).
 
-    Blocks are joined by line feeds. ``n_blocks`` counts those of the page, and ``n_template_blocks``
-    those that went because repeats of at least ``min_repeat`` tokens cover them. Within the article
-    only site-wide repeats count, and not even those if they are most of it: copies keep their text.
+    Blocks are joined by line feeds. Of a page's ``n_blocks``, ``n_template_blocks`` went because
+    repeats of at least ``min_repeat`` tokens cover them. Within the article only site-wide repeats
+    count, and not even those if they are most of it: copies keep their text.
 
     With ``use_markup``, blocks also go if they are marked as menus, adverts, comments and the like,
     or lie outside the page's ``article`` or ``main`` element. Lists of links beside an article go
-    in any case. A host with more than ``shard_bytes`` of html is dealt at random into shards of
-    about that size, each with a suffix array of its own; a template recurs in all of them.
+    in any case. A task holds about ``shard_pages`` pages or ``SHARD_BYTES`` of html at a time.
 
     A null or textless html gives the empty text. Pages without a host count as one host. Rows with
-    null or repeated ids each get their result, and equal pages count once. No pages give no rows.
+    null or repeated ids each get their result. No pages give no rows.
     """
-    located = pages.select("page_id", "url", url_host("url").alias("host"), "html")
-    # Every page is charged something, so that a host of empty pages is split too.
-    n_shards = F.ceil(F.sum(F.length(utf8("html")) + 256) / shard_bytes)
-    large = stage(located.groupBy("host").agg(n_shards.alias("n_shards")).where("n_shards > 1"))
-    shard = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("n_shards", F.lit(1)))
-    sharded = located.join(large, "host", "left").select(
-        "page_id", "url", "host", shard.cast("int").alias("shard"), utf8("html").alias("html")
+    located = pages.select("page_id", "url", F.xxhash64(url_host("url")).alias("host"), "html")
+    loads = F.count("*") / shard_pages, F.sum(F.octet_length("html")) / SHARD_BYTES
+    sizes = located.groupBy("host").agg(
+        F.count("*").alias("host_pages"), F.ceil(F.greatest(*loads)).alias("n_shards")
     )
-    parsed = map_batches(sharded, _parse, _PARSED, use_markup=use_markup)
-    schema = StructType.fromDDL(_EXTRACTED)
-    return apply_to_groups(parsed, ["host", "shard"], _extract, schema, min_repeat=min_repeat)
+    number = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("n_shards", F.lit(1)))
+    sharded = located.join(stage(sizes.where("n_shards > 1")), "host", "left").withColumns(
+        {"shard": F.xxhash64("host", number), "html": utf8("html")}
+    )
+    shards = map_batches(sharded, _parse, _PARSED, use_markup=use_markup).groupBy("shard")
+
+    def report(shard: pa.Table) -> pa.Table:
+        is_whole_host = shard["host_pages"].null_count > 0
+        return REPORT.empty_table() if is_whole_host else Shard(shard, min_repeat).report()
+
+    def extract(shard: pa.Table, host_totals: pa.Table) -> pa.Table:
+        return Shard(shard, min_repeat).main_texts(host_totals)
+
+    totals = _added_up(shards.applyInArrow(report, from_arrow_schema(REPORT)))
+    return shards.cogroup(totals.groupBy("asking_shard")).applyInArrow(extract, _EXTRACTED)
+
+
+def _added_up(reports: DataFrame) -> DataFrame:
+    """For each shard, the host's totals of those of its runs that are on enough pages to matter."""
+    totals = reports.groupBy("run").agg(
+        F.sum("n_pages").alias("n_pages"),
+        (F.min("lowest") < F.max("highest")).alias("is_repeated"),
+    )
+    relevant = totals.where(F.col("is_repeated") | (F.col("n_pages") >= SITE_WIDE_PAGES))
+    return reports.select(F.col("shard").alias("asking_shard"), "run").join(relevant, "run")
 
 
 def _parse(batches: Batches, use_markup: bool) -> Iterator[Columns]:
     for batch in batches:
         pages = [parse_blocks(page.decode(errors="replace")) for page in batch["html"].to_pylist()]
+        regions = [[block.region if use_markup else PLAIN for block in page] for page in pages]
         yield {
             **{name: batch[name] for name in _KEYS},
-            "texts": [[block.text for block in page] for page in pages],
+            "texts": [packed_texts(page) for page in pages],
             "slots": [[block.slot for block in page] for page in pages],
-            "regions": [[block.region if use_markup else PLAIN for block in page] for page in pages],
+            "regions": regions,
             "links": [[block.is_link for block in page] for page in pages],
         }
-
-
-class _Blocks(NamedTuple):
-    """The blocks of some pages, in order, and the ids of all their ``words``."""
-
-    page: np.ndarray
-    slot: np.ndarray
-    region: np.ndarray
-    is_link: np.ndarray
-    n_words: np.ndarray
-    words: np.ndarray
-
-    def page_total(self, amounts: np.ndarray) -> np.ndarray:
-        """For each block, the sum of ``amounts`` over its page."""
-        return np.bincount(self.page, amounts)[self.page]
-
-    def page_max(self, amounts: np.ndarray) -> np.ndarray:
-        """For each block, the greatest of the non-negative ``amounts`` on its page."""
-        greatest = np.zeros(self.page.max(initial=0) + 1, amounts.dtype)
-        np.maximum.at(greatest, self.page, amounts)
-        return greatest[self.page]
-
-
-def _extract(pages: pa.Table, min_repeat: int) -> pa.Table:
-    texts = pages["texts"].combine_chunks()
-    blocks = _flatten(pages)
-    whole = pc.binary_join(texts, "\n").dictionary_encode().indices.to_numpy()
-    first_equal = np.unique(whole, return_index=True)[1][whole]
-    is_template, is_kept = _classify(blocks, *_repeated_words(blocks, first_equal, min_repeat))
-
-    def count(chosen: np.ndarray | slice) -> np.ndarray:
-        return np.bincount(blocks.page[chosen], minlength=len(pages))
-
-    offsets = np.r_[0, count(is_kept).cumsum()]
-    kept_texts = pa.ListArray.from_arrays(offsets, texts.flatten().filter(is_kept))
-    return pa.table(
-        {
-            "page_id": pages["page_id"],
-            "url": pages["url"],
-            "text": pc.binary_join(kept_texts, "\n"),
-            "n_blocks": count(slice(None)),
-            "n_template_blocks": count(is_template),
-        }
-    )
-
-
-def _flatten(pages: pa.Table) -> _Blocks:
-    texts, slots, regions, links = (
-        pc.list_flatten(pages[name]) for name in ("texts", "slots", "regions", "links")
-    )
-    words = pc.split_pattern(texts.combine_chunks(), " ")
-    return _Blocks(
-        page=pc.list_parent_indices(pages["texts"]).to_numpy(),
-        slot=np.unique(slots.to_numpy(), return_inverse=True)[1],
-        region=regions.to_numpy(),
-        is_link=links.to_numpy(),
-        n_words=pc.list_value_length(words).to_numpy().astype(np.int64),
-        words=words.flatten().dictionary_encode().indices.to_numpy(),
-    )
-
-
-def _repeated_words(
-    blocks: _Blocks, first_equal: np.ndarray, min_repeat: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """How many of each block's words are covered by any repeat, and by a site-wide one.
-
-    In the stream a block is its slot, its words and a closing token, which for the last block of a
-    page is that page's own. Of equal pages only the first is in it; the others take its counts.
-    """
-    is_used = first_equal[blocks.page] == blocks.page
-    page, n_words = blocks.page[is_used], blocks.n_words[is_used]
-    closings = np.cumsum(n_words + 2) - 1
-    openings = closings - n_words - 1
-    page_of = page.repeat(n_words + 2)
-    tokens = np.zeros(len(page_of), np.int64)
-    tokens[openings] = 3 * blocks.slot[is_used] + 1
-    tokens[closings] = 3 * np.where(np.diff(page, append=-1) != 0, page + 1, 0) + 2
-    tokens[tokens == 0] = 3 * blocks.words[is_used.repeat(blocks.n_words)]
-    sharing = pages_sharing(tokens, page_of, min_repeat)
-
-    place_in_page = np.arange(len(blocks.page)) - np.searchsorted(blocks.page, blocks.page)
-    stand_in = np.searchsorted(page, first_equal[blocks.page]) + place_in_page
-
-    def words_on(n_pages: float) -> np.ndarray:
-        so_far = covered(sharing >= n_pages, min_repeat).cumsum()
-        return (so_far[closings - 1] - so_far[openings])[stand_in]
-
-    return words_on(2), words_on(max(SITE_WIDE_PAGES, SITE_WIDE_SHARE * len(np.unique(page))))
-
-
-def _classify(
-    blocks: _Blocks, repeated: np.ndarray, site_wide: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Which blocks are the template, and which are kept."""
-    best_region = blocks.page_max(np.where(blocks.region == FURNITURE, PLAIN, blocks.region))
-    is_candidate = blocks.region == best_region
-    is_prose = is_candidate & ~blocks.is_link
-    # Where no element marks the article, it is the slot with most unique words, then most words.
-    cell = np.unique(blocks.page << 32 | blocks.slot, return_inverse=True)[1]
-    n_unique = blocks.n_words - repeated
-    merit = np.bincount(cell, is_prose * (n_unique * len(blocks.words) + blocks.n_words))[cell]
-    in_article = is_candidate & ((best_region != PLAIN) | (merit == blocks.page_max(merit)))
-
-    is_covered, is_site_wide = (n >= COVERED_SHARE * blocks.n_words for n in (repeated, site_wide))
-    article_words = in_article * blocks.n_words
-    is_copy = 2 * blocks.page_total(article_words * is_site_wide) > blocks.page_total(article_words)
-    is_template = np.where(in_article, is_site_wide & ~is_copy, is_covered)
-    return is_template, ~is_template & (is_prose | (is_candidate & (best_region != PLAIN)))

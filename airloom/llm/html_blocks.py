@@ -116,5 +116,8 @@ def _open(parent: _Element, name: str, attributes: str) -> _Element:
     if marks or is_hidden:
         return _Element(name, slot, FURNITURE, FURNITURE)
     own = ARTICLE if name == "article" else MAIN if "main" in (name, values.get("role")) else PLAIN
+    if own == MAIN and parent.region == FURNITURE:
+        # Whole pages are at times wrapped in a form, or in a layout named after its sidebar.
+        return _Element(name, slot, MAIN, MAIN)
     inherited = parent.heading_region if name in ("h1", "h2") else parent.region
     return _Element(name, slot, max(inherited, own), max(parent.heading_region, own))

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import numpy as np
 
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Sort the suffixes by their first ``depth`` tokens, by prefix doubling (Manber and Myers).
 
     Returns their starts, and for each a rising number that those with an equal beginning share.
-    Such suffixes stay in the order of the stream. Tokens are integers from 0.
+    Such suffixes stay in the order of the stream.
     """
-    rank, known = tokens.astype(np.int64) + 1, 1
+    rank, known = np.unique(tokens, return_inverse=True)[1] + 1, 1
     while known < depth:
         step = min(known, depth - known)
         keys = rank << 32
@@ -19,19 +21,28 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
         rank = np.unique(keys, return_inverse=True)[1] + 1
         known += step
     ordered = np.sort(rank << 32 | np.arange(len(rank)))
-    return ordered & 0xFFFFFFFF, ordered >> 32
+    return ordered & 0xFFFFFFFF, (ordered >> 32) - 1
 
 
-def pages_sharing(tokens: np.ndarray, page_of: np.ndarray, length: int) -> np.ndarray:
-    """For each start, the number of pages in which its next ``length`` tokens occur.
+def find_runs(tokens: np.ndarray, page_of: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Number the distinct runs of ``length`` tokens in a stream of one page after another.
 
-    Pages follow one another in the stream, and each ends in a token that occurs nowhere else.
+    Returns the run that starts at each token, and for each run the number of pages that have it.
     """
-    starts, beginning = suffix_array(tokens, length)
-    is_new = (np.diff(beginning, prepend=-1) != 0) | (np.diff(page_of[starts], prepend=-1) != 0)
-    sharing = np.empty(len(tokens), np.int64)
-    sharing[starts] = np.bincount(beginning[is_new])[beginning]
-    return sharing
+    starts, runs = suffix_array(tokens, length)
+    is_new = (np.diff(runs, prepend=-1) != 0) | (np.diff(page_of[starts], prepend=-1) != 0)
+    run_of = np.empty(len(tokens), np.int64)
+    run_of[starts] = runs
+    return run_of, np.bincount(runs[is_new])
+
+
+def run_hashes(tokens: np.ndarray, starts: np.ndarray, length: int, seed: int) -> np.ndarray:
+    """A 64-bit hash of the ``length`` tokens from each of the starts."""
+    hashes = np.full(len(starts), seed, np.int64).view(np.uint64)
+    for step in range(length):
+        hashes = (hashes ^ tokens[starts + step].view(np.uint64)) * _MIXER
+        hashes ^= hashes >> 32
+    return hashes.view(np.int64)
 
 
 def covered(is_start: np.ndarray, length: int) -> np.ndarray:
