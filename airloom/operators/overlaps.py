@@ -140,7 +140,9 @@ def _bit_rows(row: np.ndarray, bit: np.ndarray, n_rows: int) -> np.ndarray:
     return words
 
 
-def _met_often(kind: np.ndarray, occasion: np.ndarray, holders: np.ndarray, needed: int) -> np.ndarray:
+def _met_often(
+    kind: np.ndarray, occasion: np.ndarray, holders: np.ndarray, needed: int
+) -> np.ndarray:
     """For each kind, the bits that its rows of ``holders`` have on ``needed`` occasions or more."""
     # met[k] has the bits that were set on at least k occasions so far.
     met = np.zeros((needed + 1, kind.max(initial=-1) + 1, holders.shape[1]), np.uint64)

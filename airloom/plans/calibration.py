@@ -38,7 +38,8 @@ def calibration_table_upsert(
     """
     out = output_folder(spark, out_dir, "calibration_table")
     blocks = read_table(spark, data_dir, "calibration_blocks")
-    write_by_date(blocks.where(~decoding.is_valid_block()), f"{out}/quarantine")
+    broken = blocks.where(~decoding.is_valid_block())
+    write_by_date(broken, f"{out}/quarantine", keep_other_dates=True)
     decoded = decoding.decode_blocks(blocks)
     table = UpsertTable(spark, f"{out}/calibration", decoded.schema)
     for load_id, load in pending_loads(decoded, "block_id", table, loads):

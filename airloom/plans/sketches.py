@@ -38,7 +38,7 @@ def approx_active_devices(
         .groupBy(slot_start("ts", HOUR_S).alias("hour_start"))
         .agg(F.count("*").alias("n_readings"), distinct_sketch("device_id").alias("devices"))
     )
-    hours = write_by_date(summaries, f"{out}/hourly_devices", "hour_start")
+    hours = write_by_date(summaries, f"{out}/hourly_devices", "hour_start", keep_other_dates=True)
     is_own_hour = F.col("age") == 0
     seen_from = F.timestamp_micros(F.unix_micros("hour_start") + F.col("age") * micros(HOUR_S))
     days = (

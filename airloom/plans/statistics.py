@@ -50,7 +50,8 @@ def sliding_stats_backfill(
     out = output_folder(spark, out_dir, "sliding_stats")
     readings = finite_readings(spark, data_dir).withColumn("sensor", F.upper("sensor"))
     stats = sliding_stats(readings, FIVE_MINUTES)
-    return write_by_date(stats, f"{out}/stats", "window_end", cluster_by=POOLED)
+    path = f"{out}/stats"
+    return write_by_date(stats, path, "window_end", cluster_by=POOLED, keep_other_dates=True)
 
 
 def stat_messages_backfill(

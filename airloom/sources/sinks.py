@@ -70,13 +70,19 @@ def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
 
 
 def write_by_date(
-    rows: DataFrame, path: str, ts: str = "ts", *, cluster_by: Sequence[str] = ()
+    rows: DataFrame,
+    path: str,
+    ts: str = "ts",
+    *,
+    cluster_by: Sequence[str] = (),
+    keep_other_dates: bool = False,
 ) -> DataFrame:
     """``write_table`` with one partition per UTC date of ``ts``.
 
     After a shuffle every task holds every date and would write a small, unordered file for each.
     ``cluster_by`` first regroups a date's rows into a few lanes, which Spark splits or merges by
     size, and sorts them by those columns and time, so that files compress and filters skip well.
+    ``keep_other_dates`` is for tables that outlive their input or are filled date by date.
     """
     dated = rows.withColumn(DATE, utc_date(ts))
     if cluster_by:
@@ -86,7 +92,10 @@ def write_by_date(
             .drop("_lane")
             .sortWithinPartitions(DATE, *cluster_by, ts)
         )
-    return write_table(dated, path, DATE).drop(DATE)
+    if not keep_other_dates:
+        return write_table(dated, path, DATE).drop(DATE)
+    replace_partitions(dated, path, DATE)
+    return read_written(rows.sparkSession, path, rows.schema)
 
 
 def with_route(messages: DataFrame, family: Column | None = None) -> DataFrame:

@@ -14,7 +14,15 @@ from airloom.plans import calibration, co2, frames, lateness, lines, quality, st
 from airloom.sources.folders import Folder
 from airloom.sources.upserts import UpsertTable
 from tests.odd_fleet import odd_tables
-from tests.support import assert_matches_definition, assert_same_rows, at, frame, rows_of, series
+from tests.support import (
+    DataFolder,
+    assert_matches_definition,
+    assert_same_rows,
+    at,
+    frame,
+    rows_of,
+    series,
+)
 
 GOOD_LINE = "iot-sensors-d1-scd41-co2-extra,1704067200000,1e3"
 # Deliberately corrupted lines, made up for the test, with the check that each fails.
@@ -222,6 +230,14 @@ def test_a_rerun_on_changed_input_leaves_the_tables_of_a_fresh_run(
     assert set(contents(fresh)) < set(earlier)
 
 
+def test_a_backfill_of_one_date_leaves_the_others(spark, tmp_path, out):
+    for day in range(2):
+        data = DataFolder(tmp_path / str(day))
+        data.add("sensor_readings", series([(86_400 * day, 1.0)], CO2))
+        stats = statistics.sliding_stats_backfill(spark, data.path, out)
+    assert stats.count() == 20
+
+
 def test_an_outage_counts_on_every_day_that_it_touches(spark, data):
     hours = (21, 22, 26, 72)
     data.add("sensor_readings", series([(3_600 * hour, 1.0) for hour in hours], CO2))
