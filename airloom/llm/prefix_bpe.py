@@ -12,10 +12,13 @@ import base64
 from array import array
 from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import accumulate
 
 import ahocorasick
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 from airloom.llm.workers import Memo
@@ -50,7 +53,9 @@ class PrefixEncoder:
                 self._merges[self._halves[rank]] = rank
         self._matcher.make_automaton()
         self._may_follow = lru_cache(1 << 17)(self._stay_apart)
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        # Letting go of the interpreter's lock for each match would cost a third of the time.
+        self._split = partial(regex.compile(SPLIT_PATTERN).findall, concurrent=False)
+        self._by_id = pa.array(map(self.tokens.get, range(max(self.tokens) + 1)), pa.binary())
         self._pieces = Memo(lambda pieces: map(self._encode_piece, pieces), most=800_000)
 
     def _find_halves(self, token: bytes) -> tuple[int, int]:
@@ -110,7 +115,10 @@ class PrefixEncoder:
 
     def decode(self, ids: Sequence[int]) -> bytes:
         """The bytes that ids stand for."""
-        return b"".join(map(self.tokens.__getitem__, ids))
+        tokens = self._by_id.take(np.asarray(ids, np.int32))
+        if tokens.null_count:
+            raise IndexError("an id is not in the vocabulary")
+        return pc.binary_join(pa.ListArray.from_arrays([0, len(tokens)], tokens), b"")[0].as_py()
 
     def splice(self, ids: list[int], start: int, end: int, new: bytes) -> list[int]:
         """The ids of a text once its bytes from ``start`` to ``end`` are replaced by ``new``.
