@@ -18,9 +18,16 @@ from airloom.sources.folders import stage
 def preorder(nodes: DataFrame) -> DataFrame:
     """The ``position`` and ``depth``, both from 0, of each ``node`` of each ``tree``.
 
-    Nodes are numbered within their tree, higher than their ``parent``, which is null for the one
-    root. Each row also has its tree's ``size``. Siblings are visited in the order of their numbers.
+    Nodes are numbered from 1 to their tree's ``size``, higher than their ``parent``, which is null
+    for the one root. Siblings are visited in the order of their numbers.
     """
+    place = F.col("node") - 1
+    branched = stage(nodes.where(F.col("parent") != place).select("tree").distinct())
+    chains = nodes.join(branched, "tree", "left_anti").select("tree", "node", place, place)
+    return _along_tour(nodes.join(branched, "tree", "left_semi")).union(chains)
+
+
+def _along_tour(nodes: DataFrame) -> DataFrame:
     steps = stage(_euler_tour(nodes))
     (longest,) = steps.agg(F.max("length")).fillna(0).first()
     reach, done = 1, steps.limit(0)
