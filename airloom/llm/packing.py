@@ -20,15 +20,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
 from airloom.llm.columns import utf8
-from airloom.llm.workers import Batches, Columns, Memo, OncePerWorker, as_columns, map_batches
+from airloom.llm.word_encoder import ID_TYPE, WordEncoder
+from airloom.llm.workers import Batches, Columns, OncePerWorker, as_columns, map_batches
 
-ID_TYPE = np.dtype("<u4")
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
-_SEPARATOR = b" ~ "
 _BYTES_PER_TOKEN = 3
 _WAVES_PER_SHARD = 8
 _MAX_SHARDS = 100_000
@@ -51,7 +49,7 @@ def cut_into_pieces(
     number, its ``start`` and ``length`` in tokens, and its ``ids`` as little-endian 32-bit words.
     A null text is the end id alone. Rows with null or repeated ids are each cut like any other.
     """
-    encoder = OncePerWorker(docs.sparkSession, _Encoder, Path(tokenizer_file).read_bytes())
+    encoder = OncePerWorker(docs.sparkSession, WordEncoder, Path(tokenizer_file).read_bytes())
     rows = docs.select("doc_id", utf8("text").alias("text"))
     return map_batches(rows, _cut, PIECES, encoder=encoder, end_id=end_id, capacity=capacity)
 
@@ -62,7 +60,9 @@ def estimate_tokens(docs: DataFrame) -> int:
     return n_docs + (n_bytes or 0) // _BYTES_PER_TOKEN
 
 
-def pack_pieces(pieces: DataFrame, n_tokens: int, capacity: int, open_bins: int = 1024) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, n_tokens: int, capacity: int, open_bins: int = 1024
+) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces (``doc_id``, ``piece``, ``length``, any others).
 
     ``n_tokens`` is about their total length. The offsets of a sequence run from 0 without gaps, and
@@ -77,7 +77,7 @@ def pack_pieces(pieces: DataFrame, n_tokens: int, capacity: int, open_bins: int
         .select(F.struct("*").alias("row"), wave.alias("wave"))
         .withColumn("shard", (F.col("wave") % n_shards).cast("int"))
         .repartitionById(n_shards, "shard")
-        .sortWithinPartitions("wave", F.desc("row.length"), "row")
+        .sortWithinPartitions("wave", F.desc("row.length"), "row.doc_id", "row.piece")
     )
     places = StructType.fromDDL("sequence_id bigint, offset bigint")
     schema = StructType([arriving.schema["row"], *places])
@@ -130,34 +130,8 @@ class OpenBins:
         return free, number
 
 
-class _Encoder:
-    """A tokenizer. If it drops white space, each distinct word needs to be tokenised only once."""
-
-    def __init__(self, tokenizer_file: bytes) -> None:
-        self._tokenizer = Tokenizer.from_buffer(tokenizer_file)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._words = Memo(self._ids_of_words, most=1_200_000)
-        self._separator_ids = self._ids(_SEPARATOR)
-        probe = b" One  two,\n\nthree\t4\x0b5\x0c.\r"
-        self._drops_space = self._ids(probe) == b"".join(map(self._ids, probe.split()))
-
-    def _ids(self, text: bytes) -> bytes:
-        ids = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-        return np.array(ids, ID_TYPE).tobytes()
-
-    def _ids_of_words(self, words: list[bytes]) -> list[bytes]:
-        """One call for all the words, unless one of them has the ids of what separates them."""
-        together = self._ids(_SEPARATOR.join(words))
-        apart = together.split(self._separator_ids) if self._separator_ids else []
-        return apart if len(apart) == len(words) else [self._ids(word) for word in words]
-
-    def encode(self, text: bytes) -> bytes:
-        return self._words.joined(text.split()) if self._drops_space else self._ids(text)
-
-
 def _cut(
-    batches: Batches, encoder: OncePerWorker[_Encoder], end_id: int, capacity: int
+    batches: Batches, encoder: OncePerWorker[WordEncoder], end_id: int, capacity: int
 ) -> Iterator[Columns]:
     end = np.array([end_id], ID_TYPE).tobytes()
     for batch in batches:

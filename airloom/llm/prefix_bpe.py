@@ -56,7 +56,7 @@ class PrefixEncoder:
         # Letting go of the interpreter's lock for each match would cost a third of the time.
         self._split = partial(regex.compile(SPLIT_PATTERN).findall, concurrent=False)
         self._by_id = pa.array(map(self.tokens.get, range(max(self.tokens) + 1)), pa.binary())
-        self._pieces = Memo(lambda pieces: map(self._encode_piece, pieces), most=800_000)
+        self._pieces = Memo(self._encode_piece, most=800_000)
 
     def _find_halves(self, token: bytes) -> tuple[int, int]:
         """The two tokens that the merges known so far leave of a token's bytes."""
@@ -68,7 +68,7 @@ class PrefixEncoder:
         raise ValueError(f"the token {token!r} is no merge of two tokens of lower rank")
 
     def _stay_apart(self, left: int, right: int) -> bool:
-        """Undo two tokens' merges, latest first, and see that none across their border is sooner."""
+        """Undo two tokens' merges, latest first, and see that none across them comes sooner."""
         taken_at = _NEVER
         while self._merges.get((left, right), _NEVER) >= taken_at:
             if right in self._halves and (right >= left or left not in self._halves):
@@ -111,7 +111,7 @@ class PrefixEncoder:
     def encode(self, text: bytes) -> array:
         """The ids of a text in UTF-8. Invalid bytes count as the replacement character."""
         pieces = self._split(text.decode(errors="replace"))
-        return array("i", self._pieces.joined(pieces))
+        return array("i", b"".join(map(self._pieces.__getitem__, pieces)))
 
     def decode(self, ids: Sequence[int]) -> bytes:
         """The bytes that ids stand for."""

@@ -62,32 +62,23 @@ def as_columns(rows: list[dict]) -> Columns:
     return {name: [row[name] for row in rows] for name in rows[0]}
 
 
-class Memo:
-    """The results of ``compute``, a function of a list of keys, for at most ``most`` short keys."""
+class Memo(dict):
+    """The results of ``compute`` for short strings, of which at most ``most`` are remembered."""
 
     LONGEST_KEY = 48
 
-    def __init__(self, compute: Callable[[list], Iterable[bytes]], most: int) -> None:
+    def __init__(self, compute: Callable[[Any], Any], most: int = 1_200_000) -> None:
         self._compute, self._most = compute, most
-        self.known: dict[str | bytes, bytes] = {}
-
-    def joined(self, keys: list) -> bytes:
-        """The results for all the keys, end to end."""
-        results = list(map(self.known.get, keys))
-        if missing := [place for place, result in enumerate(results) if result is None]:
-            new_keys = list({keys[place] for place in missing})
-            new = dict(zip(new_keys, self._compute(new_keys), strict=True))
-            for place in missing:
-                results[place] = new[keys[place]]
-            self._learn(new)
-        return b"".join(results)
-
-    def _learn(self, new: dict) -> None:
-        self.known.update(item for item in new.items() if len(item[0]) <= self.LONGEST_KEY)
-        if len(self.known) > self._most:
+
+    def __missing__(self, key: str | bytes) -> Any:
+        if len(self) >= self._most:
             # Common keys come early, so the newest are the ones to forget.
-            for _ in range(len(self.known) - self._most * 3 // 4):
-                self.known.popitem()
+            for _ in range(self._most // 4 + 1):
+                self.popitem()
+        value = self._compute(key)
+        if len(key) <= self.LONGEST_KEY:
+            self[key] = value
+        return value
 
 
 class OncePerWorker(Generic[T]):
