@@ -30,6 +30,7 @@ LEAST_PRIOR_WEIGHT = 1.0
 GREATEST_PRIOR_WEIGHT = 1000.0
 
 _LEVELS = ("everything", "suffix", "domain", "site")
+_DECISION = "struct<rule: string, verdict: string>"
 
 
 class UrlRule(NamedTuple):
@@ -77,7 +78,7 @@ def host_reputations(
     credibility: float = 0.95,
     suffixes: Sequence[str] = TWO_LABEL_SUFFIXES,
 ) -> DataFrame:
-    """Each ``site`` (a host without user and port) of ``pages`` or ``outcomes``, with its posterior.
+    """The posterior of each ``site``, a host without user and port, in either table.
 
     A row has the site's ``domain`` and ``suffix``, its ``n_labelled`` and ``n_bad`` pages, the
     posterior mean ``bad_rate`` and its lower credible bound ``bad_rate_low``.
@@ -146,7 +147,7 @@ def _prior_weight(family: DataFrame) -> float:
 def beta_lower_bound(a: Column, b: Column, credibility: float) -> Column:
     """What a beta variable exceeds with the given probability, by Paulson's approximation (1942).
 
-    A shape ``b`` below one half is raised to that, which only makes the bound more cautious.
+    It is within 0.01 if both shapes are at least 1. For smaller ones it errs on the low side.
     """
     z, b = NormalDist().inv_cdf(credibility), F.greatest(b, F.lit(0.5))
     var_a, var_b = 1 / (9 * a), 1 / (9 * b)
@@ -161,11 +162,11 @@ def _deciding_rule(rules: Sequence[UrlRule]) -> Column:
     fitting = [
         F.when(
             dotted_host.endswith(f".{rule.host}") & F.col("path").startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
+            F.struct(F.lit(rule.host + rule.path), F.lit(rule.verdict)).cast(_DECISION),
         )
         for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
     ]
-    return F.coalesce(*fitting, F.lit(None).cast("struct<rule: string, verdict: string>"))
+    return F.coalesce(*fitting, F.lit(None).cast(_DECISION))
 
 
 def _site(host: Column) -> Column:

@@ -11,13 +11,13 @@ from typing import NamedTuple
 # What the markup around a block says it is.
 PLAIN, MAIN, ARTICLE, FURNITURE = range(4)
 
-# Elements that start a new block, those of them without content, and those whose end tag is optional.
+# Elements that start a new block, those without content, and those whose end tag is optional.
 BLOCK_TAGS = frozenset(
     "address article aside blockquote body br button caption center dd details dialog div dl dt "
     "fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre "
     "section select summary table tbody td tfoot th thead tr ul".split()
 )
-VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
+VOID_TAGS = frozenset("br hr".split())
 SELF_ENDING_TAGS = frozenset("dd dt li p td th tr".split())
 
 # Elements, and words in a class, id or role, that mark what surrounds an article.
@@ -33,7 +33,8 @@ _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
       | (?P<raw>script|style|title|textarea|noscript|template|iframe|svg)(?=[\s>])[^>]*+(?<!/)
         .*?(?:</(?P=raw)\s*>|\Z)
-      | (?P<end>/?)(?P<name>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?
+      | (?P<end>/?)(?P<name>[a-z][^\s/>]*+)
+        (?P<attributes>(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?
       | [!?/][^>]*+>? )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )

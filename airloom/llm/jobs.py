@@ -57,7 +57,9 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     return grade_documents(docs, train_classifier(docs, grades_of(labels)), min_grade=CLEAN)
 
 
-def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_digests(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
     docs = read_table(spark, data_dir, "documents")
     encoded = encode_documents(docs, vocabulary_file(RANK_FILE, tokenizer_dir), round_trip=True)

@@ -54,7 +54,7 @@ def _euler_tour(nodes: DataFrame) -> DataFrame:
     links = F.array(
         link(node, F.coalesce(elder + 1, parent)), link(node + 1, node), link(parent + 1, node + 1)
     )
-    siblings = Timeline.of(nodes.select("tree", "size", "parent", "node"), ["tree", "parent"], ["node"])
+    siblings = Timeline.of(nodes, ["tree", "parent"], ["node"])
     return (
         siblings.scan(elder=previous("node"))
         .to_frame()

@@ -1,9 +1,9 @@
 """Near-duplicate detection by SimHash (Charikar, 2002; Manku, Jain and Das Sarma, 2007).
 
 Two fingerprints that differ in at most ``d`` bits agree on one of any ``d + 1`` blocks. So they are
-joined on each block and their distance is then verified. A crowded bucket is not joined: its members
-can only differ in the bits that are still free, so those are split into blocks again. No link is
-lost, and no fingerprint meets more than ``bucket_size`` others in a bucket.
+joined on each block and their distance is then verified. A crowded bucket is not joined: its
+members can only differ in the bits that are still free, so those are split into blocks again. No
+link is lost, and no fingerprint meets more than ``bucket_size`` others in a bucket.
 
 Copies enter as one fingerprint, and texts are never shuffled in order to find their groups.
 """
@@ -26,7 +26,9 @@ from airloom.sources.folders import stage
 SEED = 42
 BITS = 64
 
+# Masks are signed, like the longs that Spark holds fingerprints in.
 _ALL_BITS = -1
+_SINGLE_BITS = (*(1 << bit for bit in range(BITS - 1)), -1 << (BITS - 1))
 _BUCKET = ["free", "fixed"]
 
 
@@ -102,11 +104,11 @@ def close_pairs(prints: DataFrame, max_distance: int, bucket_size: int) -> DataF
 def _in_buckets(rows: DataFrame, masks: list[int], n_blocks: int) -> DataFrame:
     """One row for each block of a row's ``free`` bits, with that block added to the ``fixed``."""
 
-    def less_each_block(mask: int) -> list[int]:
-        bits = [1 << bit if bit < BITS - 1 else -(1 << bit) for bit in range(BITS) if mask >> bit & 1]
-        return [mask - sum(bits[block::n_blocks]) for block in range(n_blocks)]
+    def less_each_block(mask: int) -> str:
+        bits = [bit for bit in _SINGLE_BITS if mask & bit]
+        return ", ".join(f"{mask - sum(bits[block::n_blocks])}L" for block in range(n_blocks))
 
-    entries = (f"{m}L, array({', '.join(f'{rest}L' for rest in less_each_block(m))})" for m in masks)
+    entries = (f"{mask}L, array({less_each_block(mask)})" for mask in masks)
     still_free = F.explode(F.expr(f"map({', '.join(entries)})[free]")).alias("free")
     return rows.select("fingerprint", still_free).withColumn("fixed", F.expr("fingerprint & ~free"))
 

@@ -219,7 +219,8 @@ def _read_places(batches: Batches, folder: str) -> Iterator[Columns]:
             for frame, places in groupby(in_bundle, itemgetter("frame")):
                 content = reader.frame(frame)
                 spans = map(itemgetter("offset", "length", "record_id"), places)
-                yield as_columns([_parse_record(content[at : at + n], name) for at, n, name in spans])
+                records = [_parse_record(content[at : at + n], name) for at, n, name in spans]
+                yield as_columns(records)
 
 
 def _rows(batches: Batches) -> Iterable[dict]:
