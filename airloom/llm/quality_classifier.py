@@ -55,7 +55,8 @@ def train_classifier(
         .dropna()
         .groupBy("doc_id")
         .agg(F.min("grade").alias("grade"))
-        .join(docs.select("doc_id").distinct(), "doc_id")
+        .join(docs.select("doc_id"), "doc_id")
+        .distinct()
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_rows)
     )
