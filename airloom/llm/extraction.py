@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -73,13 +73,17 @@ def extract_main_text(
 
 
 def _added_up(reports: DataFrame) -> DataFrame:
-    """For each shard, the host's totals of those of its runs that are on enough pages to matter."""
-    totals = reports.groupBy("run").agg(
-        F.sum("n_pages").alias("n_pages"),
-        (F.min("lowest") < F.max("highest")).alias("is_repeated"),
+    """For each shard, the host's totals of those of its runs that are on enough pages to matter.
+
+    A run has at most one row for each shard, however many pages it is on.
+    """
+    of_run = Window.partitionBy("run")
+    totals = reports.select(
+        *(F.col("shard").alias("asking_shard"), "run"),
+        F.sum("n_pages").over(of_run).alias("n_pages"),
+        (F.min("lowest").over(of_run) < F.max("highest").over(of_run)).alias("is_repeated"),
     )
-    relevant = totals.where(F.col("is_repeated") | (F.col("n_pages") >= SITE_WIDE_PAGES))
-    return reports.select(F.col("shard").alias("asking_shard"), "run").join(relevant, "run")
+    return totals.where(F.col("is_repeated") | (F.col("n_pages") >= SITE_WIDE_PAGES))
 
 
 def _parse(batches: Batches, use_markup: bool) -> Iterator[Columns]:

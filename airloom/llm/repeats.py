@@ -8,18 +8,20 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sort the suffixes by their first ``depth`` tokens, by prefix doubling (Manber and Myers).
+    """Sort the suffixes by their first ``depth`` tokens, which are small integers from 0.
 
-    Returns their starts, and for each a rising number that those with an equal beginning share.
-    Such suffixes stay in the order of the stream.
+    This is prefix doubling (Manber and Myers, 1993), with as many ranks in a key as fit. Returns
+    the starts, and for each a rising number that those with an equal beginning share. Such suffixes
+    stay in the order of the stream.
     """
-    rank, known = np.unique(tokens, return_inverse=True)[1] + 1, 1
+    rank, known = tokens.astype(np.int64) + 1, 1
     while known < depth:
-        step = min(known, depth - known)
-        keys = rank << 32
-        keys[:-step] |= rank[step:]
-        rank = np.unique(keys, return_inverse=True)[1] + 1
-        known += step
+        bits = int(rank.max(initial=1)).bit_length()
+        reach, keys = min(63 // bits * known, depth), rank
+        for step in [*range(known, reach - known, known), reach - known]:
+            keys = keys << bits
+            keys[:-step] |= rank[step:]
+        rank, known = np.unique(keys, return_inverse=True)[1] + 1, reach
     ordered = np.sort(rank << 32 | np.arange(len(rank)))
     return ordered & 0xFFFFFFFF, (ordered >> 32) - 1
 

@@ -6,6 +6,8 @@ a sentence that two articles share from a menu. So the markup has a say in both
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -57,8 +59,8 @@ class Shard:
         self._openings = self._closings - self._n_words - 1
         page_of = self._page.repeat(self._n_words + 2)
         page_ends = np.diff(page_of, append=-1) != 0
-        self._tokens = self._stream(words.flatten(), page_ends)
-        self._run_of, self._n_pages = find_runs(self._tokens, page_of, length)
+        numbers, self._tokens = self._stream(words.flatten(), page_ends)
+        self._run_of, self._n_pages = find_runs(numbers, page_of, length)
         self._n_pages[self._run_of[self._reaching(page_ends)]] = 0
 
         outside = ~self._reaching(page_ends | self._is_marked.repeat(self._n_words + 2))
@@ -68,15 +70,18 @@ class Shard:
         np.minimum.at(self._lowest, self._run_of[outside], digests)
         np.maximum.at(self._highest, self._run_of[outside], digests)
 
-    def _stream(self, words: pa.Array, page_ends: np.ndarray) -> np.ndarray:
-        """Tokens that mean the same in every shard. A block closes with 0, and a page with 1."""
-        tokens, is_word = page_ends.astype(np.int64), np.ones(len(page_ends), bool)
-        is_word[self._openings] = is_word[self._closings] = False
+    def _stream(self, words: pa.Array, page_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens as small numbers, and as hashes that mean the same in every shard."""
         encoded = words.dictionary_encode()
-        vocabulary = encoded.dictionary.cast(pa.binary()).to_pylist()
-        tokens[is_word] = _hashes(vocabulary)[encoded.indices.to_numpy()]
-        tokens[self._openings] = ~self._slot
-        return tokens
+        slots, slot_numbers = np.unique(self._slot, return_inverse=True)
+        is_word = np.ones(len(page_ends), bool)
+        is_word[self._openings] = is_word[self._closings] = False
+        # A block closes with 0 and a page with 1; then come the slots, and then the words.
+        numbers = page_ends.astype(np.int64)
+        numbers[self._openings] = 2 + slot_numbers
+        numbers[is_word] = 2 + len(slots) + encoded.indices.to_numpy()
+        vocabulary = encoded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        return numbers, np.r_[0, 1, ~slots, _hashes(vocabulary)][numbers]
 
     def _reaching(self, marked_tokens: np.ndarray) -> np.ndarray:
         """Which starts have one of the marked tokens in their run."""
@@ -155,5 +160,5 @@ class Shard:
         return greatest[self._page]
 
 
-def _hashes(texts: list[bytes]) -> np.ndarray:
+def _hashes(texts: Iterable[bytes]) -> np.ndarray:
     return np.fromiter(map(xxh64_intdigest, texts), np.uint64).view(np.int64)
