@@ -5,6 +5,7 @@ The jobs give the same results in any session; the settings only make them faste
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -26,6 +27,10 @@ SETTINGS = {
 
 def local_settings(cores: int) -> dict[str, str]:
     """Settings for running on one machine with ``cores`` threads."""
+    java_options = ["-XX:+UseParallelGC"]
+    if sys.platform == "linux":
+        # Without its native library, Hadoop starts a process for each local file that it makes.
+        java_options.append("-Djdk.lang.Process.launchMechanism=VFORK")
     return {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": "4g",
@@ -33,7 +38,7 @@ def local_settings(cores: int) -> dict[str, str]:
         "spark.sql.files.openCostInBytes": str(256 * 1024),
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         "spark.ui.showConsoleProgress": "false",
-        "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
+        "spark.driver.defaultJavaOptions": " ".join(java_options),
     }
 
 

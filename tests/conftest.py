@@ -54,7 +54,7 @@ def side_by_side(request: pytest.FixtureRequest, spark: SparkSession, outcomes,
     def run(check: Callable[[SparkSession, str], None]) -> None:
         if (test, name) not in outcomes:
             cases = [item for item in request.session.items if item.originalname == test]
-            with ThreadPoolExecutor(max(CORES // 2, 1)) as pool:
+            with ThreadPoolExecutor(CORES) as pool:
                 for job in (case.callspec.params["name"] for case in cases):
                     outcomes[test, job] = pool.submit(check, spark.newSession(), job)
         outcomes[test, name].result()
