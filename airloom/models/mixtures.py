@@ -7,11 +7,10 @@ import math
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from airloom.sources.sinks import small_table
+from airloom.sources.folders import stage
 
-# The fit has converged once an iteration changes each share of failing units by less than this.
-_TOLERANCE = 1e-3
-_MODEL = "symptom string, healthy_rate double, prior double, per_event double, per_clean double"
+# A fit has converged once an iteration adds less than this to the log-likelihood of a unit.
+_TOLERANCE = 0.01
 
 
 def with_failing_probability(tallies: DataFrame) -> DataFrame:
@@ -23,46 +22,52 @@ def with_failing_probability(tallies: DataFrame) -> DataFrame:
     """
     rate = F.col("events") / F.col("checks")
     usual = tallies.groupBy("symptom").agg(F.avg(rate).alias("usual"))
-    is_suspect = (rate > 2 * F.col("usual")).cast("double")
-    sums = _expected_sums(tallies.join(usual, "symptom"), is_suspect)
-    while True:
-        mixtures = {symptom: _mixture(row) for symptom, row in sums.items()}
-        before, sums = sums, _expected_sums(_judged(tallies, mixtures), F.col("failing"))
-        moves = [abs(row.units - before[name].units) / row.all_units for name, row in sums.items()]
-        if max(moves, default=0) < _TOLERANCE:
-            return _judged(tallies, mixtures)
-
-
-def _expected_sums(tallies: DataFrame, failing: Column) -> dict[str, Row]:
+    start = {"failing": (rate > 2 * F.col("usual")).cast("double"), "fit": F.lit(-math.inf)}
+    counts = stage(tallies.select("symptom", "events", "checks").hint("rebalance"))
+    sums, mixtures = _expected_sums(counts.join(usual, "symptom").withColumns(start)), {}
+    while sums:
+        improved = {symptom: _mixture(row) for symptom, row in sums.items()}
+        mixtures |= improved
+        after = _expected_sums(_judged(counts, improved))
+        sums = {name: row for name, row in after.items() if row.fit > sums[name].fit + _TOLERANCE}
+    return _judged(tallies, mixtures).select(*tallies.columns, "healthy_rate", "failing")
+
+
+def _expected_sums(judged: DataFrame) -> dict[str, Row]:
     """Per symptom, the units, events and checks in all, and those expected of failing units."""
     amounts = {"units": F.lit(1), "events": F.col("events"), "checks": F.col("checks")}
-    sums = tallies.groupBy("symptom").agg(
-        *(F.sum(failing * amount).alias(name) for name, amount in amounts.items()),
+    sums = judged.groupBy("symptom").agg(
+        *(F.sum(F.col("failing") * amount).alias(name) for name, amount in amounts.items()),
         *(F.sum(amount).alias(f"all_{name}") for name, amount in amounts.items()),
+        F.avg("fit").alias("fit"),
     )
     return {row.symptom: row for row in sums.collect()}
 
 
-def _mixture(sums: Row) -> tuple[float, float, float, float]:
-    """The healthy rate, and the log-odds of failing: beforehand, per event and per clean check."""
+def _mixture(sums: Row) -> list[float]:
+    """The event rates of healthy and of failing units, and the share of units that are failing."""
 
     def share(part: float, whole: float) -> float:
         return (part + 0.5) / (whole + 1)
 
     healthy_rate = share(sums.all_events - sums.events, sums.all_checks - sums.checks)
     failing_rate = max(share(sums.events, sums.checks), healthy_rate)
-    failing_share = share(sums.units, sums.all_units)
-    return (
-        healthy_rate,
-        math.log(failing_share / (1 - failing_share)),
-        math.log(failing_rate / healthy_rate),
-        math.log((1 - failing_rate) / (1 - healthy_rate)),
-    )
+    return [healthy_rate, failing_rate, share(sums.units, sums.all_units)]
 
 
-def _judged(tallies: DataFrame, mixtures: dict[str, tuple]) -> DataFrame:
-    rows = [(symptom, *fit) for symptom, fit in mixtures.items()]
-    model = small_table(tallies.sparkSession, rows, _MODEL)
-    log_odds = F.expr("prior + per_event * events + per_clean * (checks - events)")
-    failing = (1 / (1 + F.exp(-log_odds))).alias("failing")
-    return tallies.join(model, "symptom").select(*tallies.columns, "healthy_rate", failing)
+def _judged(tallies: DataFrame, mixtures: dict[str, list[float]]) -> DataFrame:
+    """The rows of the given symptoms, with their log-likelihood as ``fit``."""
+    by_symptom = F.map_from_arrays(F.lit(list(mixtures)), F.lit(list(mixtures.values())))
+    mixture = by_symptom.cast("map<string, array<double>>")[F.col("symptom")]
+    healthy_rate, failing_rate, failing_share = (mixture[place] for place in range(3))
+
+    def log_joint(rate: Column, share: Column) -> Column:
+        events, clean = F.col("events"), F.col("checks") - F.col("events")
+        return F.log(share) + events * F.log(rate) + clean * F.log1p(-rate)
+
+    healthy = log_joint(healthy_rate, 1 - failing_share)
+    failing = log_joint(failing_rate, failing_share)
+    fit = F.greatest(healthy, failing) + F.log1p(F.exp(-F.abs(healthy - failing)))
+    return tallies.where(F.col("symptom").isin(list(mixtures))).withColumns(
+        {"healthy_rate": healthy_rate, "failing": 1 / (1 + F.exp(healthy - failing)), "fit": fit}
+    )
