@@ -119,6 +119,7 @@ def occupancy_rule_evaluation(
         .scan(before=previous(F.struct("ts", "rpr_proximity")))
         .to_frame()
         .join(agreed_labels(read_table(spark, data_dir, "occupancy_labels")), "snapshot_id")
+        .where(F.col("actual").isNotNull())
         .select(strength.alias("proximity_limit"), "actual")
     )
     in_use = small_table(spark, [(int(HIT_LIMIT), None)], "proximity_limit bigint, actual boolean")
