@@ -6,7 +6,7 @@ hypothesis that it rejects more than the allowed share of good documents, with t
 tail. The levels are nested, which makes them a fixed testing sequence, and the error probability is
 divided among the strata (Bonferroni). So all certified levels hold at once, and any may be chosen.
 
-Only Spark's own functions are used, and no text is shuffled in order to judge it.
+Only Spark's own functions are used, and no text is shuffled.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ LEVELS = range(1, 17)
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
+_MOST_BROADCAST_IDS = 2_000_000
 _TERMS_AT_ONCE = 4096
 
 
@@ -69,8 +70,8 @@ def judge_documents(
     """One verdict for each row of ``docs`` (``doc_id``, ``text`` and the column ``stratum``).
 
     The result has ``doc_id``, the five ``text_counts``, ``base_failed`` (too short or mostly
-    repetition), ``kept``, the ``failed_rule`` if a rule rejects the text, its ``stratum``, the
-    ``level`` in force there and a ``row_hash``.
+    repetition), ``kept``, the ``failed_rule`` if a rule rejects the text, its ``stratum`` and the
+    ``level`` in force there.
 
     ``labels`` (``doc_id``, ``quality`` 0 or 1) must be a random holdout. Then, with probability
     ``confidence``, in no stratum do the rules reject more than ``max_false_rejection`` of the good
@@ -81,46 +82,84 @@ def judge_documents(
     null or repeated ids are each judged by their own text. A repeated row counts once in the
     holdout, and null or contradicting labels do not count. No documents give no rows.
     """
+    counts = stage(_counted(docs, stratum, F.struct("doc_id")))
+    levels = _chosen_levels(counts, labels, rules, max_false_rejection, confidence)
+    return _judged(counts, levels, rules).select(
+        *("row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        *("base_failed", "kept", "failed_rule", "stratum", "level"),
+    )
+
+
+def drop_rule_failures(
+    docs: DataFrame,
+    labels: DataFrame,
+    stratum: str = "lang",
+    rules: Sequence[Rule] = RULES,
+    max_false_rejection: float = 0.05,
+    confidence: float = 0.95,
+) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that ``judge_documents`` keeps.
+
+    One pass measures the labelled texts, and a second filters all. If there are too many labels to
+    pick their texts out without a shuffle, the first pass measures all texts too.
+    """
+    ids, labelled = labels.select("doc_id"), docs
+    if ids.count() <= _MOST_BROADCAST_IDS:
+        labelled = docs.join(F.broadcast(ids), "doc_id", "left_semi")
+    counts = _counted(labelled, stratum, F.struct("doc_id"))
+    levels = _chosen_levels(counts, labels, rules, max_false_rejection, confidence)
+    judged = _judged(_counted(docs, stratum, F.struct("*")), levels, rules)
+    return judged.where("kept").select("row.*")
+
+
+def _counted(docs: DataFrame, stratum: str, row: Column) -> DataFrame:
+    return docs.select(
+        row.alias("row"),
+        F.col(stratum).alias("stratum"),
+        content_hash("text").alias("text_hash"),
+        fields_of(text_counts("text")),
+    )
+
+
+def _with_failures(counts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Add ``base_failed``, and the level and rule of the first ``failure`` up the ladder."""
     n_words = F.col("n_words")
     mostly_repeated = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * n_words
-    counts = stage(
-        docs.select(
-            "doc_id",
-            F.col(stratum).alias("stratum"),
-            content_hash("text", stratum).alias("row_hash"),
-            fields_of(text_counts("text")),
-        )
-    )
     failures = [
         F.struct(rule.failing_level().alias("level"), F.lit(rule.name).alias("rule"))
         for rule in rules
     ]
-    first_failure = F.array_min(F.filter(F.array(*failures), lambda one: one["level"].isNotNull()))
-    measured = counts.withColumns(
-        {"base_failed": (n_words < MIN_WORDS) | mostly_repeated, "failure": first_failure}
-    )
-    tested = certify_levels(_holdout(measured, labels), max_false_rejection, confidence)
-    chosen = stage(_most_useful(tested)).withColumnRenamed("stratum", "chosen_for")
+    first = F.array_min(F.filter(F.array(*failures), lambda one: one["level"].isNotNull()))
+    base_failed = (n_words < MIN_WORDS) | mostly_repeated
+    return counts.withColumns({"base_failed": base_failed, "failure": first})
+
+
+def _judged(counts: DataFrame, levels: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     failed_rule = F.when(F.col("failure.level") <= F.col("level"), F.col("failure.rule"))
-    return measured.join(chosen, F.col("stratum").eqNullSafe(F.col("chosen_for")), "left").select(
-        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
-        "base_failed",
-        (~F.col("base_failed") & failed_rule.isNull()).alias("kept"),
-        failed_rule.alias("failed_rule"),
-        *("stratum", "level", "row_hash"),
+    kept = ~F.col("base_failed") & failed_rule.isNull()
+    return (
+        _with_failures(counts, rules)
+        .join(levels, F.col("stratum").eqNullSafe(F.col("chosen_for")), "left")
+        .withColumns({"kept": kept, "failed_rule": failed_rule})
     )
 
 
-def drop_rule_failures(
-    docs: DataFrame, labels: DataFrame, stratum: str = "lang", **options
+def _chosen_levels(
+    counts: DataFrame,
+    labels: DataFrame,
+    rules: Sequence[Rule],
+    max_false_rejection: float,
+    confidence: float,
 ) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that ``judge_documents`` keeps."""
-    verdicts = judge_documents(docs, labels, stratum, **options)
-    rejected = stage(verdicts.where(~F.col("kept")).select("doc_id", "row_hash").distinct())
-    rows = docs.select(F.struct("*").alias("row"), content_hash("text", stratum).alias("own_hash"))
-    same_id = F.col("row.doc_id").eqNullSafe(F.col("doc_id"))
-    same_row = same_id & (F.col("own_hash") == F.col("row_hash"))
-    return rows.join(rejected, same_row, "left_anti").select("row.*")
+    """Of a stratum's certified levels, that with the fewest errors; on a tie, the most lenient."""
+    holdout = _holdout(_with_failures(counts, rules), labels)
+    errors = F.struct(F.col("good_lost") - F.col("bad_caught"), "level")
+    return stage(
+        certify_levels(holdout, max_false_rejection, confidence)
+        .where("certified")
+        .groupBy(F.col("stratum").alias("chosen_for"))
+        .agg(F.min(errors)["level"].alias("level"))
+    )
 
 
 def _holdout(measured: DataFrame, labels: DataFrame) -> DataFrame:
@@ -132,7 +171,7 @@ def _holdout(measured: DataFrame, labels: DataFrame) -> DataFrame:
     )
     return (
         measured.where(~F.col("base_failed"))
-        .select("doc_id", "row_hash", "stratum", F.col("failure.level").alias("failing_level"))
+        .selectExpr("row.doc_id", "text_hash", "stratum", "failure.level AS failing_level")
         .join(agreed, "doc_id")
         .distinct()
     )
@@ -168,12 +207,6 @@ def certify_levels(holdout: DataFrame, max_false_rejection: float, confidence: f
     )
 
 
-def _most_useful(tested: DataFrame) -> DataFrame:
-    """Of a stratum's certified levels, that with the fewest errors; on a tie, the most lenient."""
-    errors = F.struct(F.col("good_lost") - F.col("bad_caught"), "level")
-    return tested.where("certified").groupBy("stratum").agg(F.min(errors)["level"].alias("level"))
-
-
 def binomial_cdf(successes: Column, trials: Column, rate: float) -> Column:
     """The exact probability of at most ``successes``, summed term by term from logarithms."""
 
