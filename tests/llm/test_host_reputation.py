@@ -101,10 +101,14 @@ def test_the_bound_is_close_to_the_beta_quantile(spark):
     bounds = frame(spark, shapes, "a double, b double").select(
         beta_lower_bound(F.col("a"), F.col("b"), 0.95)
     )
-    draw = np.random.default_rng(7)
+    draw, grid = np.random.default_rng(7), (np.arange(200_000) + 0.5) / 200_000
     for (a, b), (bound,) in zip(shapes, bounds.collect(), strict=True):
-        quantile = np.quantile(draw.beta(a, b, 200_000), 0.05)
-        assert (quantile - 0.01 if min(a, b) >= 1 else 0) <= bound <= quantile + 0.01
+        if min(a, b) < 1:
+            assert 0 <= bound <= np.quantile(draw.beta(a, b, 200_000), 0.05) + 0.01
+        else:
+            log_density = (a - 1) * np.log(grid) + (b - 1) * np.log1p(-grid)
+            mass = np.exp(log_density - log_density.max()).cumsum()
+            assert abs(bound - grid[mass.searchsorted(0.05 * mass[-1])]) <= 0.01
 
 
 def test_a_page_takes_the_label_of_the_document_that_it_carries(spark):
