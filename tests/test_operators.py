@@ -22,6 +22,7 @@ from airloom.operators.thinning import thin
 from airloom.operators.throttle import clock_starts
 from airloom.operators.timeline import Timeline
 from airloom.operators.two_way import fit_offsets
+from airloom.sources.folders import stage
 from tests.support import at, frame, rows_of, settings
 
 DDL = "key string, ts timestamp, seq long, value double"
@@ -146,7 +147,7 @@ def test_thinning_keeps_few_readings_of_any_shape_and_the_same_each_time(spark,
         "walk": draw.normal(0, 3, len(steps)).cumsum(),
     }
     rows = [(key, i, i, value) for key, values in shapes.items() for i, value in enumerate(values)]
-    readings = table(spark, rows).withColumn("allowed", F.lit(20.0))
+    readings = stage(table(spark, rows)).withColumn("allowed", F.lit(20.0))
     with settings(spark, {GROUP_ROWS_SETTING: group_rows}):
         found, again = (
             rows_of(thin(Timeline.of(readings, ["key"], ["ts"]), "allowed"), "key", "seq")
