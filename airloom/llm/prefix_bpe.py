@@ -12,7 +12,7 @@ import base64
 from array import array
 from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
-from functools import lru_cache, partial
+from functools import lru_cache
 from itertools import accumulate
 
 import ahocorasick
@@ -21,11 +21,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
+from airloom.llm.splitting import Splitter
 from airloom.llm.workers import Memo
 
-# Contractions, words, numbers, punctuation and white space are encoded separately.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 # A space and the first byte of a visible character. Whatever precedes them, a match starts here.
 _FRESH_START = regex.compile(rb" [^\x09-\x0D\x20\xC2\xE1\xE2\xE3]")
 _NEVER = float("inf")
@@ -53,8 +51,7 @@ class PrefixEncoder:
                 self._merges[self._halves[rank]] = rank
         self._matcher.make_automaton()
         self._may_follow = lru_cache(1 << 17)(self._stay_apart)
-        # Letting go of the interpreter's lock for each match would cost a third of the time.
-        self._split = partial(regex.compile(SPLIT_PATTERN).findall, concurrent=False)
+        self._split = Splitter()
         self._by_id = pa.array(map(self.tokens.get, range(max(self.tokens) + 1)), pa.binary())
         self._pieces = Memo(self._encode_piece, most=800_000)
 

@@ -1,5 +1,6 @@
 import base64
 import random
+import sys
 from collections import Counter
 from functools import cache
 
@@ -9,7 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from airloom.llm.bpe import decode_documents, edit_documents, encode_documents
-from airloom.llm.prefix_bpe import SPLIT_PATTERN, PrefixEncoder
+from airloom.llm.prefix_bpe import PrefixEncoder
+from airloom.llm.splitting import SPLIT_PATTERN
 from airloom.llm.tables import vocabulary_file
 from airloom.llm.workers import Memo
 from tests.llm.corpus import ODD_ROWS, documents
@@ -40,6 +42,15 @@ def test_glued_tokens_and_runs_encode_as_by_merging(name):
         assert list(encoder(name).encode(text.encode())) == by_merging(name)(text)
 
 
+def test_every_code_point_splits_as_by_merging():
+    surrogates = range(0xD800, 0xE000)
+    for first in range(0, sys.maxunicode, 16):
+        # Only after a letter, number or space does the apostrophe start a contraction.
+        codes = (code for code in range(first, first + 16) if code not in surrogates)
+        text = "".join(f"{chr(code)}'s" for code in codes)
+        assert list(encoder().encode(text.encode())) == by_merging()(text), f"near U+{first:X}"
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.text("ab -=thein", max_size=150), max_size=4))
 def test_appending_gives_the_encoding_of_every_prefix(parts):
