@@ -30,6 +30,7 @@ _SAMPLES_PER_RANGE = 20
 _LEADING_BYTES = 16
 _TEXT_PART = _LEADING_BYTES + 8
 _SPLITTER_BYTES = _TEXT_PART + 8
+_NOT_ONE_SPACE = r"(?U)\s(?:\s+|(?<! ))"
 
 
 def unchanged(text: Column) -> Column:
@@ -39,7 +40,7 @@ def unchanged(text: Column) -> Column:
 
 def fold_case_and_space(text: Column) -> Column:
     """Texts are equal whatever their case and the white space around their words."""
-    return F.trim(F.regexp_replace(F.lower(text), r"(?U)\s+", " "))
+    return F.trim(F.regexp_replace(F.lower(text), _NOT_ONE_SPACE, " "))
 
 
 def find_copies(

@@ -1,7 +1,9 @@
 """The depth-first order of trees of any size and depth.
 
-An Euler tour (Tarjan and Vishkin, 1985) turns a tree into one linked list of steps that enter and
-leave its nodes. Pointer doubling then counts the steps before each, in a logarithmic number of
+A small tree is gathered into one row, where its nodes are sorted by their paths from the root.
+
+An Euler tour (Tarjan and Vishkin, 1985) turns a large tree into one linked list of steps that enter
+and leave its nodes. Pointer doubling then counts the steps before each, in a logarithmic number of
 joins. No two steps point at the same one, so these joins have no hot keys, and a tree drops out of
 them as soon as it is done.
 """
@@ -11,9 +13,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airloom.operators.pieces import max_group_rows
 from airloom.operators.timeline import Timeline, previous
 from airloom.sources.folders import stage
 
+SMALL_TREE_NODES = 1024
+
+_BYTES_PER_NODE = 2
+
 
 def preorder(nodes: DataFrame) -> DataFrame:
     """The ``position`` and ``depth``, both from 0, of each ``node`` of each ``tree``.
@@ -21,10 +28,36 @@ def preorder(nodes: DataFrame) -> DataFrame:
     Nodes are numbered from 1 to their tree's ``size``, higher than their ``parent``, which is null
     for the one root. Siblings are visited in the order of their numbers.
     """
+    is_small = F.col("size") <= min(SMALL_TREE_NODES, max_group_rows(nodes.sparkSession))
+    small, large = _by_paths(nodes.where(is_small)), nodes.where(~is_small)
+    if large.isEmpty():
+        return small
     place = F.col("node") - 1
-    branched = stage(nodes.where(F.col("parent") != place).select("tree").distinct())
-    chains = nodes.join(branched, "tree", "left_anti").select("tree", "node", place, place)
-    return _along_tour(nodes.join(branched, "tree", "left_semi")).union(chains)
+    branched = stage(large.where(F.col("parent") != place).select("tree").distinct())
+    chains = large.join(branched, "tree", "left_anti").select("tree", "node", place, place)
+    return small.union(chains).union(_along_tour(large.join(branched, "tree", "left_semi")))
+
+
+def _by_paths(nodes: DataFrame) -> DataFrame:
+    """A path is the numbers of its nodes in bytes, so paths sort in depth-first order."""
+
+    def add_path(paths: Column, member: Column) -> Column:
+        own = F.unhex(F.lpad(F.hex(member["node"]), 2 * _BYTES_PER_NODE, "0"))
+        above = F.get(paths, (member["parent"] - 1).cast("int"))
+        return F.array_append(paths, F.coalesce(F.concat(above, own), own))
+
+    members = F.sort_array(F.collect_list(F.struct("node", "parent"))).alias("members")
+    paths = F.aggregate("members", F.array().cast("array<binary>"), add_path)
+    return (
+        nodes.groupBy("tree")
+        .agg(members)
+        .select("tree", paths.alias("path"), F.col("members.node").alias("node"))
+        .select("tree", F.posexplode(F.sort_array(F.arrays_zip("path", "node"))))
+        .select(
+            *("tree", "col.node", F.col("pos").cast("long").alias("position")),
+            (F.length("col.path") / _BYTES_PER_NODE - 1).cast("long").alias("depth"),
+        )
+    )
 
 
 def _along_tour(nodes: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from airloom.sources.folders import stage
 CHAT_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 UNKNOWN_ROLE = "unknown"
 
-_QUOTE_MARKS = r"^[ \t>]*"
+_MARGIN_CHARACTERS = " \t>"
 _ATTRIBUTION = r"(?i)\b(wrote|writes|said):\s*$"
 
 
@@ -94,9 +94,10 @@ def _parse_lines(text: str) -> Column:
     """The ``level`` and ``body`` of each line, less the lines that introduce a deeper quote."""
 
     def parse(line: Column) -> Column:
-        level = F.regexp_count(F.regexp_extract(line, _QUOTE_MARKS, 0), F.lit(">"))
-        body = F.when(level > 0, F.regexp_replace(line, _QUOTE_MARKS, "")).otherwise(line)
-        return F.struct(level.alias("level"), body.alias("body"))
+        rest = F.ltrim(line, F.lit(_MARGIN_CHARACTERS))
+        margin = F.left(line, F.octet_length(line) - F.octet_length(rest))
+        level = F.length(F.translate(margin, " \t", ""))
+        return F.struct(level.alias("level"), F.when(level > 0, rest).otherwise(line).alias("body"))
 
     def without_attributions(lines: Column) -> Column:
         def stays(line: Column, place: Column) -> Column:
@@ -107,7 +108,8 @@ def _parse_lines(text: str) -> Column:
 
         return F.filter(lines, stays)
 
-    return let(F.transform(F.split(or_empty(text), r"\r?\n"), parse), without_attributions)
+    lines = F.split(F.replace(or_empty(text), F.lit("\r\n"), F.lit("\n")), "\n")
+    return let(F.transform(lines, parse), without_attributions)
 
 
 def _passages(lines: Column) -> Column:
