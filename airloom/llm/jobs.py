@@ -43,7 +43,7 @@ WINDOW copies AS (PARTITION BY coalesce(text, ''))
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and whether the quality rules of its language keep it."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
-    return judge_documents(docs, labels).drop("row_hash")
+    return judge_documents(docs, labels)
 
 
 def copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
