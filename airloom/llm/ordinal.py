@@ -18,6 +18,7 @@ logger = logging.getLogger(__name__)
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 _PRIOR_ROWS = 10
+_PRESENCE_SCALE = 0.4
 
 
 class SparseRows(NamedTuple):
@@ -59,12 +60,14 @@ def fit_ordinal(
 ) -> OrdinalModel:
     """Maximise the likelihood of at least two different ``ratings``, less a ridge penalty.
 
-    Only features whose correlation with the ratings is ``min_z`` standard errors from zero get a
-    weight, which keeps the many rare words from fitting noise. The further a feature's rows are
-    from the mean rating, the less its weight is penalised (after Wang and Manning, 2012).
+    Only features whose link to the ratings is ``min_z`` standard errors from none get a weight,
+    which keeps the many rare words from fitting noise. The more a feature tells, by its amount or
+    by its mere presence, the less its weight is penalised (after Wang and Manning, 2012). So a few
+    words that good texts never have can outweigh all the others.
     """
     grades, ranks = np.unique(ratings, return_inverse=True)
-    scales = _association(rows, ranks, n_features, min_z)
+    by_presence = [_exclusivity(rows, ranks < k, n_features, min_z) for k in range(1, len(grades))]
+    scales = np.max([_association(rows, ranks, n_features, min_z), *by_presence], axis=0)
     used = scales > 0
     kept, n_used = used[rows.feature], int(used.sum())
     renumbered = (used.cumsum() - 1)[rows.feature[kept]]
@@ -109,6 +112,17 @@ def _association(rows: SparseRows, ranks: np.ndarray, n_features: int, min_z: fl
     return np.divide(np.abs(total) * shrinkage, mass, np.zeros(n_features), where=is_clear)
 
 
+def _exclusivity(rows: SparseRows, is_low: np.ndarray, n_features: int, min_z: float) -> np.ndarray:
+    """How much each feature keeps to the low rows, or to the others; zero if a G-test doubts it."""
+    sides = np.array([is_low, ~is_low])
+    shares = sides.mean(axis=1, keepdims=True)
+    seen = np.array([np.bincount(rows.feature, side[rows.row], n_features) for side in sides])
+    surprise = np.divide(seen, shares * seen.sum(axis=0), np.ones(seen.shape), where=seen > 0)
+    is_clear = 2 * (seen * np.log(surprise)).sum(axis=0) > min_z**2
+    in_low, in_others = np.log1p(seen / shares)
+    return np.where(is_clear, _PRESENCE_SCALE * (in_low - in_others) ** 2, 0)
+
+
 def _minimise(objective: Objective, point: np.ndarray, tolerance: float = 1e-6) -> np.ndarray:
     """Limited-memory BFGS on a non-negative loss, until a step no longer lowers it noticeably."""
     loss, gradient = objective(point)

@@ -40,7 +40,7 @@ def train_classifier(
     docs: DataFrame,
     ratings: DataFrame,
     max_rows: int = 10_000,
-    ridge: float = 0.003,
+    ridge: float = 0.03,
     min_z: float = 3.0,
 ) -> OrdinalModel | None:
     """Fit a model to at most ``max_rows`` of the rated ``docs`` (``doc_id``, ``text``).

@@ -7,6 +7,7 @@ import pytest
 from airloom.llm.labels import CLEAN, JUNK, TOXIC, grades_of
 from airloom.llm.ordinal import SparseRows, fit_ordinal
 from airloom.llm.quality_classifier import (
+    N_FEATURES,
     REDUNDANCY,
     drop_low_grades,
     grade_documents,
@@ -71,6 +72,25 @@ def test_unseen_texts_get_their_grade_and_odd_rows_a_score(spark):
     assert np.array_equal(again.weights, model.weights)
 
 
+def test_a_few_telling_words_outweigh_a_long_harmless_text():
+    # The numbered grumbles stand in for insults.
+    draw, insults = random.Random(6), [f"grumble{number}" for number in range(20)]
+
+    def features(grades, first_seed):
+        texts = []
+        for seed, grade in enumerate(grades, first_seed):
+            words = prose(seed, draw.randrange(60, 600)).split()
+            words += draw.sample(insults, 3) if grade == TOXIC else []
+            texts.append((" ### " if grade == JUNK else " ").join(words).encode())
+        return hashed_features(texts)
+
+    grades = np.tile([JUNK, TOXIC, *[CLEAN] * 8], 50)
+    model = fit_ordinal(features(grades, 0), grades, N_FEATURES, ridge=0.03, min_z=3)
+    kept = model.tail_probabilities(features(grades, 1000))[:, CLEAN] >= 0.5
+    assert kept[grades == CLEAN].mean() > 0.99
+    assert kept[grades != CLEAN].mean() < 0.05
+
+
 def test_held_out_labels_of_the_sample_corpus(spark, sample_data):
     docs, labels = (read_table(spark, f"{sample_data}/sf0.1", t) for t in ("documents", "labels"))
     rated = grades_of(labels)
@@ -78,7 +98,7 @@ def test_held_out_labels_of_the_sample_corpus(spark, sample_data):
     judged = grade_documents(docs, model, CLEAN).join(rated.where("doc_id % 4 = 0"), "doc_id")
     kept = dict(judged.selectExpr("grade", "int(kept)").groupBy("grade").avg("kept").collect())
     assert kept[CLEAN] > 0.99
-    assert kept[TOXIC] < 0.4
+    assert kept[TOXIC] < 0.2
     assert kept[JUNK] < 0.02
 
 
