@@ -57,19 +57,23 @@ def drop_near_copies(
 ) -> DataFrame:
     """One row of ``docs``, with all its columns, for each component of ``find_near_copies``.
 
-    That is the row with the smallest id, and just one even if it is repeated.
+    That is the row with the smallest id, and just one even if it is repeated. The texts are only
+    shuffled if a row is repeated, or the list of those that go is too large to broadcast.
     """
     prints = stage(fingerprints(docs, shingle_words))
     groups = stage(_groups(prints, max_distance, bucket_size))
-    alone = prints.join(groups, "fingerprint", "left_anti").select("doc_id", "row_hash")
-    keepers = alone.union(groups.select("first.doc_id", "first.row_hash").distinct())
-    key = F.struct(F.col("doc_id").cast("long"), content_hash("text").alias("row_hash"))
-    return (
-        docs.select(key.alias("key"), F.struct("*").alias("row"))
-        .dropDuplicates(["key"])
-        .join(keepers.select(F.struct("*").alias("key")), "key", "left_semi")
-        .select("row.*")
+    own, first = F.struct("doc_id", "row_hash"), F.struct("first.doc_id", "first.row_hash")
+    surplus = stage(
+        prints.join(groups, "fingerprint")
+        .groupBy(own.alias("key"), (own == first).alias("one_stays"))
+        .count()
+        .where(~F.col("one_stays") | (F.col("count") > 1))
     )
+    key = F.struct(F.col("doc_id").cast("long"), content_hash("text").alias("row_hash"))
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    if not surplus.where(F.col("count") > 1).isEmpty():
+        rows = rows.dropDuplicates(["key"])
+    return rows.join(surplus.where(~F.col("one_stays")), "key", "left_anti").select("row.*")
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
