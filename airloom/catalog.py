@@ -33,7 +33,7 @@ _MODULES = (
 )
 
 
-def _jobs_of(module: ModuleType) -> dict[str, Job]:
+def jobs_of(module: ModuleType) -> dict[str, Job]:
     """A job is a public function whose first parameters are ``spark`` and ``data_dir``."""
     return {
         name: function
@@ -45,4 +45,4 @@ def _jobs_of(module: ModuleType) -> dict[str, Job]:
     }
 
 
-JOBS: dict[str, Job] = {name: job for module in _MODULES for name, job in _jobs_of(module).items()}
+JOBS: dict[str, Job] = {name: job for module in _MODULES for name, job in jobs_of(module).items()}

@@ -8,12 +8,12 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 from types import NoneType, UnionType
 from typing import Any, Literal, get_args, get_origin, get_type_hints
 
-from airloom.catalog import JOBS
+from airloom.catalog import JOBS, Job
 from airloom.session import get_session
 from airloom.streaming.job import StreamOptions
 
@@ -51,11 +51,11 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable[..., Any])
             )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS, prog: str = "airloom") -> argparse.ArgumentParser:
     """A parser with one subcommand for each job."""
-    parser = argparse.ArgumentParser(prog="airloom", description="Run a sensor telemetry job.")
+    parser = argparse.ArgumentParser(prog=prog, description="Run a job on a folder of tables.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -73,17 +73,19 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(
+    argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS, prog: str = "airloom"
+) -> None:
     """Run the job that the arguments name, and save its result or show its first rows."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(jobs, prog).parse_args(argv))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("airloom").setLevel(logging.INFO)
     name, cores, save = arguments.pop("job"), arguments.pop("cores"), arguments.pop("save")
-    if "options" in inspect.signature(JOBS[name]).parameters:
+    if "options" in inspect.signature(jobs[name]).parameters:
         fields = inspect.signature(StreamOptions).parameters
         arguments["options"] = StreamOptions(**{field: arguments.pop(field) for field in fields})
     settings = dict(setting.split("=", 1) for setting in arguments.pop("conf"))
-    result = JOBS[name](get_session(f"airloom {name}", cores, settings), **arguments)
+    result = jobs[name](get_session(f"airloom {name}", cores, settings), **arguments)
     if save:
         result.write.parquet(save)
     else:
