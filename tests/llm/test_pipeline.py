@@ -2,8 +2,11 @@
 
 import html
 import re
+import subprocess
+import sys
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
@@ -63,6 +66,14 @@ def test_a_stage_takes_odd_rows_and_no_rows(spark, tmp_path, name):
     assert STAGES[name](spark, documents(spark, []), data_dir).isEmpty()
 
 
+def test_a_job_runs_as_a_command(spark, tmp_path, out):
+    rows = [(i, text, "en", None, None) for i, text in enumerate(["same", "other", "same"])]
+    job = ["copy_groups", write_tables(tmp_path, documents=rows), "--cores", "2", "--save", out]
+    repository = Path(corpus_pipeline.__file__).parent
+    subprocess.run([sys.executable, "-m", "airloom.llm", *job], cwd=repository, check=True)
+    assert pq.read_table(out).sort_by("doc_id")["keep_id"].to_pylist() == [2, 1, 2]
+
+
 def test_copy_groups_match_their_statement(spark, sample_data):
     with duckdb.connect() as connection:
         connection.register("documents", pq.read_table(sample_data / "sf0.01/documents.parquet"))
