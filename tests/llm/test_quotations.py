@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 
+from airloom.llm.preorder import SMALL_TREE_NODES, preorder
 from airloom.llm.quotations import format_chats, link_quotations
 from airloom.llm.tables import SCHEMAS
 from tests.llm.corpus import bag, no_python_in_plans, prose, with_clashing_columns
@@ -62,6 +63,17 @@ def test_chains_stars_and_random_trees_are_walked_depth_first(spark, any_pieces)
     assert bag(threaded, "conv_id", "position", "depth", "text") == expected
 
 
+def test_the_largest_small_tree_is_walked_depth_first(spark):
+    # Two chains hang from the root: the even nodes and the odd ones.
+    size = SMALL_TREE_NODES
+    parents = {1: None, 2: 1} | {node: node - 2 for node in range(3, size + 1)}
+    schema = "tree int, size bigint, node bigint, parent bigint"
+    walked = preorder(frame(spark, [(0, size, *link) for link in parents.items()], schema))
+    order = [1, *range(2, size + 1, 2), *range(3, size + 1, 2)]
+    expected = [(position, node, node // 2) for position, node in enumerate(order)]
+    assert rows_of(walked, "position", "node", "depth") == expected
+
+
 def test_odd_messages_have_defined_places(spark):
     long = prose(1, 20_000)
     rows = [

@@ -8,8 +8,9 @@ import xxhash
 
 from airloom.llm import simhash
 from airloom.llm.simhash import close_pairs, drop_near_copies, find_near_copies
+from airloom.sources.folders import stage
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose
-from tests.support import frame
+from tests.support import frame, plan_of
 
 # Each text of a family differs from the one before in one more word, which makes long chains.
 FAMILIES = [
@@ -63,6 +64,13 @@ def test_one_whole_row_of_each_component_stays(spark, by_hand):
     assert bag(kept, "doc_id") == Counter((i,) for i, _, first in set(by_hand) if i == first)
 
 
+def test_distinct_rows_are_filtered_without_shuffling_their_texts(spark, by_hand):
+    kept = drop_near_copies(stage(documents(spark, FAMILIES)))
+    assert "hashpartitioning" not in plan_of(kept)
+    firsts = {first for doc_id, _, first in by_hand if doc_id in dict(FAMILIES)}
+    assert bag(kept, "doc_id", "text") == Counter(row for row in FAMILIES if row[0] in firsts)
+
+
 @pytest.mark.parametrize("max_distance", [0, 1, 2, 3])
 def test_crowded_buckets_are_split_without_losing_a_pair(spark, monkeypatch, max_distance):
     draw = random.Random(8)
