@@ -19,6 +19,8 @@ Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 _PRIOR_ROWS = 10
 _PRESENCE_SCALE = 0.4
+_FOLDS = 5
+_CALIBRATION_RIDGE = 0.1
 
 
 class SparseRows(NamedTuple):
@@ -37,6 +39,12 @@ class SparseRows(NamedTuple):
         """The product of the transpose with one amount per row."""
         return np.bincount(self.feature, self.value * amounts[self.row], n_features)
 
+    def where(self, chosen: np.ndarray) -> SparseRows:
+        """The chosen rows, numbered anew."""
+        own, numbers = chosen[self.row], chosen.cumsum(dtype=np.int32) - 1
+        entries = numbers[self.row[own]], self.feature[own], self.value[own]
+        return SparseRows(int(chosen.sum()), *entries)
+
 
 class OrdinalModel(NamedTuple):
     """Ascending ``grades``, one of the rising ``thresholds`` between each two, and ``weights``."""
@@ -58,7 +66,51 @@ class OrdinalModel(NamedTuple):
 def fit_ordinal(
     rows: SparseRows, ratings: np.ndarray, n_features: int, ridge: float, min_z: float
 ) -> OrdinalModel:
-    """Maximise the likelihood of at least two different ``ratings``, less a ridge penalty.
+    """Fit the weights to at least two different ``ratings``, and the thresholds to unseen rows.
+
+    A row's rare words are weighted for its own rating, so the fitted rows lie further from the
+    thresholds than new ones will. Each threshold is therefore moved to where rows that a fit has
+    not seen are as likely above as below it (after Platt, 1999).
+    """
+    model = _most_likely(rows, ratings, n_features, ridge, min_z)
+    # Folds go by content, so that no row is scored by a fit that saw a copy of it.
+    folds = rows.times(np.random.default_rng(0).random(n_features)).view(np.int64) % _FOLDS
+    margins = np.full((rows.n_rows, len(model.thresholds)), np.nan)
+    for fold in np.unique(folds):
+        seen = folds != fold
+        if np.isin(model.grades, ratings[seen]).all():
+            fit = _most_likely(rows.where(seen), ratings[seen], n_features, ridge, min_z)
+            margins[~seen] = rows.where(~seen).times(fit.weights)[:, None] - fit.thresholds
+    scored = ~np.isnan(margins[:, 0])
+    shifts = [
+        _even_odds(own, ratings[scored] >= grade)
+        for own, grade in zip(margins[scored].T, model.grades[1:], strict=True)
+    ]
+    # Should two thresholds cross, the lower gives way.
+    return model._replace(thresholds=np.minimum.accumulate((model.thresholds + shifts)[::-1])[::-1])
+
+
+def _even_odds(margins: np.ndarray, is_above: np.ndarray) -> float:
+    """The middle of the best logistic curve with a slope of over 1; zero if a side has no rows."""
+    if is_above.all() or not is_above.any():
+        return 0.0
+
+    def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
+        middle, steepness = parameters
+        slope, distances = 1 + np.logaddexp(0, steepness), margins - middle
+        loss = np.logaddexp(0, np.where(is_above, -slope, slope) * distances).sum()
+        errors = _sigmoid(slope * distances) - is_above
+        gradient = np.array([-slope * errors.sum(), _sigmoid(steepness) * (errors @ distances)])
+        pull = _CALIBRATION_RIDGE * parameters
+        return loss + pull @ parameters / 2, gradient + pull
+
+    return _minimise(objective, np.zeros(2))[0]
+
+
+def _most_likely(
+    rows: SparseRows, ratings: np.ndarray, n_features: int, ridge: float, min_z: float
+) -> OrdinalModel:
+    """Maximise the likelihood of the ``ratings``, less a ridge penalty.
 
     Only features whose link to the ratings is ``min_z`` standard errors from none get a weight,
     which keeps the many rare words from fitting noise. The more a feature tells, by its amount or
@@ -134,7 +186,7 @@ def _minimise(objective: Objective, point: np.ndarray, tolerance: float = 1e-6)
         gain, change = loss - trial[0], trial[1] - gradient
         point, (loss, gradient) = point + step, trial
         if gain <= tolerance * (1 + loss):
-            logger.info("the ordinal fit converged at a loss of %.4f", loss)
+            logger.info("a fit converged at a loss of %.4f", loss)
             return point
         if step @ change > 0:
             history.append((step, change))

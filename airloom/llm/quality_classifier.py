@@ -7,7 +7,7 @@ pass over whole texts, without a shuffle.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,8 @@ from airloom.sources.folders import stage
 
 logger = logging.getLogger(__name__)
 
-FEATURE_BITS = 18
+STEM_BYTES = (5, 7)
+FEATURE_BITS = 20
 REDUNDANCY = 1 << FEATURE_BITS
 N_FEATURES = REDUNDANCY + 1
 
@@ -75,7 +76,7 @@ def train_classifier(
         return None
     rows = SparseRows(
         len(table),
-        pc.list_parent_indices(table["features"]).to_numpy(),
+        np.arange(len(table), dtype=np.int32).repeat(pc.list_value_length(table["features"])),
         *(pc.list_flatten(table[name]).to_numpy() for name in ("features", "values")),
     )
     return fit_ordinal(rows, grades, N_FEATURES, ridge, min_z)
@@ -105,36 +106,52 @@ def drop_low_grades(
 def hashed_features(texts: list[bytes]) -> SparseRows:
     """The square root of each token's share of its text, with tokens hashed into fixed buckets.
 
-    A token is a lower-cased word or a run of punctuation. The feature ``REDUNDANCY`` rises from 0
-    towards 1 as a text repeats its tokens, which shares alone cannot show.
+    A token is a lower-cased word or a run of punctuation. A long one also counts under its first
+    ``STEM_BYTES``, so that a form of a word that was never rated is judged like its relatives. The
+    feature ``REDUNDANCY`` rises from 0 towards 1 as a text repeats its tokens, which shares alone
+    cannot show.
     """
     joined = b" ".join([b"", *texts, b""]).lower()
     kinds = np.frombuffer(joined.translate(_BYTE_KINDS), np.uint8)
-    starts = np.flatnonzero(kinds[1:] != kinds[:-1]) + 1
-    is_token = kinds[starts] != 0
-    buckets = _run_hashes(np.frombuffer(joined, np.uint8), starts)[is_token] >> (32 - FEATURE_BITS)
+    borders = np.flatnonzero(kinds[1:] != kinds[:-1]) + 1
+    is_token = kinds[borders[:-1]] != 0
+    starts, ends = borders[:-1][is_token], borders[1:][is_token]
     text_ends = np.cumsum([len(text) + 1 for text in texts])
-    n_tokens = np.diff(np.searchsorted(starts[is_token], text_ends), prepend=0)
+    n_tokens = np.diff(np.searchsorted(starts, text_ends), prepend=0)
     every_row = np.arange(len(texts))
-    cells, counts = np.unique(every_row.repeat(n_tokens) * REDUNDANCY + buckets, return_counts=True)
+    first_cells, bucket_of = every_row.repeat(n_tokens) * REDUNDANCY, _span_buckets(joined)
+    tokens = first_cells + bucket_of(starts, ends)
+
+    def stems(length: int) -> np.ndarray:
+        is_long = ends - starts > length
+        return first_cells[is_long] + bucket_of(starts[is_long], starts[is_long] + length)
+
+    ordered = np.sort(tokens)
+    distinct = ordered[np.diff(ordered, prepend=-1) != 0]
+    n_distinct = np.bincount(distinct // REDUNDANCY, minlength=len(texts))
+    cells, counts = np.unique(np.concatenate([tokens, *map(stems, STEM_BYTES)]), return_counts=True)
     row, feature = np.divmod(cells, REDUNDANCY)
-    redundancy = 1 - np.log(2 + np.bincount(row, minlength=len(texts))) / np.log(2 + n_tokens)
     return SparseRows(
         len(texts),
         np.r_[row, every_row],
         np.r_[feature, np.full(len(texts), REDUNDANCY)],
-        np.r_[np.sqrt(counts / n_tokens[row]), redundancy],
+        np.r_[np.sqrt(counts / n_tokens[row]), 1 - np.log(2 + n_distinct) / np.log(2 + n_tokens)],
     )
 
 
-def _run_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """A 32-bit polynomial hash of each run of bytes from one start to the next."""
+def _span_buckets(data: bytes) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function from the starts and ends of spans of ``data`` to their polynomial hashes."""
     powers, inverse_powers = (
         np.full(len(data), base, np.uint32).cumprod(dtype=np.uint32)
         for base in (_HASH_BASE, pow(_HASH_BASE, -1, 1 << 32))
     )
-    hashes = np.add.reduceat(data * powers, starts, dtype=np.uint32) * inverse_powers[starts]
-    return (hashes ^ (hashes >> 15)) * np.uint32(_HASH_BASE)
+    sums = np.r_[np.uint32(0), (np.frombuffer(data, np.uint8) * powers).cumsum(dtype=np.uint32)]
+
+    def buckets(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        hashes = (sums[ends] - sums[starts]) * inverse_powers[starts]
+        return (hashes ^ (hashes >> 15)) * np.uint32(_HASH_BASE) >> (32 - FEATURE_BITS)
+
+    return buckets
 
 
 def _with_features(batches: Batches) -> Iterator[Columns]:

@@ -18,10 +18,6 @@ from airloom.llm.tables import read_table
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose
 from tests.support import frame
 
-TOO_FEW_SIGHTINGS = pytest.mark.xfail(
-    strict=True, reason="words rated only about seven times each are missed in long texts"
-)
-
 
 def ratings(spark, rows):
     return frame(spark, rows, "doc_id bigint, grade int")
@@ -76,10 +72,11 @@ def test_unseen_texts_get_their_grade_and_odd_rows_a_score(spark):
     assert np.array_equal(again.weights, model.weights)
 
 
-@pytest.mark.parametrize("n_toxic", [pytest.param(50, marks=TOO_FEW_SIGHTINGS), 100])
-def test_a_few_telling_words_outweigh_a_long_harmless_text(n_toxic):
+@pytest.mark.parametrize("n_toxic", [50, 100])
+@pytest.mark.parametrize("spelling", ["grumble{}", "{}grumble"], ids=["one stem", "own stems"])
+def test_a_few_telling_words_outweigh_a_long_harmless_text(n_toxic, spelling):
     # The numbered grumbles stand in for insults.
-    draw, insults = random.Random(6), [f"grumble{number}" for number in range(20)]
+    draw, insults = random.Random(6), [spelling.format(number) for number in range(20)]
 
     def features(grades, first_seed):
         texts = []
@@ -96,6 +93,28 @@ def test_a_few_telling_words_outweigh_a_long_harmless_text(n_toxic):
     assert kept[grades != CLEAN].mean() < 0.05
 
 
+def test_a_form_that_was_never_rated_is_judged_by_its_stem():
+    # The forms of "grumble" stand in for an insult.
+    def text(seed, word):
+        return f"{prose(seed)} {word} {word}".encode()
+
+    grades, words = np.tile([TOXIC, CLEAN, CLEAN], 60), {TOXIC: "grumbler", CLEAN: ""}
+    rows = hashed_features([text(seed, words[grade]) for seed, grade in enumerate(grades)])
+    model = fit_ordinal(rows, grades, N_FEATURES, ridge=0.03, min_z=3)
+    unseen = hashed_features([text(900, "Grumbled"), text(900, "crumbled")])
+    assert list(model.tail_probabilities(unseen)[:, -1] >= 0.5) == [False, True]
+
+
+def test_ratings_that_the_texts_do_not_explain_give_their_plain_shares():
+    grades = np.random.default_rng(2).choice([JUNK, TOXIC, CLEAN], 600, p=[0.1, 0.1, 0.8])
+    rated, unseen = (
+        hashed_features([prose(first + seed).encode() for seed in range(600)]) for first in (0, 600)
+    )
+    model = fit_ordinal(rated, grades, N_FEATURES, ridge=0.03, min_z=3)
+    assert (np.diff(model.thresholds) >= 0).all()
+    assert model.tail_probabilities(unseen).mean(axis=0) == pytest.approx([1, 0.9, 0.8], abs=0.1)
+
+
 def test_held_out_labels_of_the_sample_corpus(spark, sample_data):
     docs, labels = (read_table(spark, f"{sample_data}/sf0.1", t) for t in ("documents", "labels"))
     rated = grades_of(labels)
@@ -103,7 +122,7 @@ def test_held_out_labels_of_the_sample_corpus(spark, sample_data):
     judged = grade_documents(docs, model, CLEAN).join(rated.where("doc_id % 4 = 0"), "doc_id")
     kept = dict(judged.selectExpr("grade", "int(kept)").groupBy("grade").avg("kept").collect())
     assert kept[CLEAN] > 0.99
-    assert kept[TOXIC] < 0.2
+    assert kept[TOXIC] < 0.05
     assert kept[JUNK] < 0.02
 
 
