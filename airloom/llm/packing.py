@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airloom.llm.columns import utf8
-from airloom.llm.word_encoder import ID_TYPE, WordEncoder
+from airloom.llm.word_encoder import ID_TYPE, MEMO_WORDS, WordEncoder
 from airloom.llm.workers import Batches, Columns, OncePerWorker, as_columns, map_batches
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
@@ -36,20 +37,27 @@ def pack_documents(
     docs: DataFrame, tokenizer_file: str | Path, end_id: int, capacity: int, open_bins: int = 1024
 ) -> DataFrame:
     """The rows of ``cut_into_pieces``, each with the place that ``pack_pieces`` gives it."""
-    pieces = cut_into_pieces(docs, tokenizer_file, end_id, capacity)
+    # Shuffling the ids fills an executor's heap, which leaves less room for its workers.
+    pieces = cut_into_pieces(docs, tokenizer_file, end_id, capacity, MEMO_WORDS // 3)
     return pack_pieces(pieces, estimate_tokens(docs), capacity, open_bins)
 
 
 def cut_into_pieces(
-    docs: DataFrame, tokenizer_file: str | Path, end_id: int, capacity: int
+    docs: DataFrame,
+    tokenizer_file: str | Path,
+    end_id: int,
+    capacity: int,
+    memo_words: int = MEMO_WORDS,
 ) -> DataFrame:
     """Tokenise each row of ``docs`` (``doc_id``, ``text``) and cut only what exceeds ``capacity``.
 
     A document is its ids and then ``end_id``. A row of the result has ``doc_id``, the ``piece``
     number, its ``start`` and ``length`` in tokens, and its ``ids`` as little-endian 32-bit words.
     A null text is the end id alone. Rows with null or repeated ids are each cut like any other.
+    A worker remembers the ids of ``memo_words`` words, which saves time and changes no result.
     """
-    encoder = OncePerWorker(docs.sparkSession, WordEncoder, Path(tokenizer_file).read_bytes())
+    build = partial(WordEncoder, memo_words=memo_words)
+    encoder = OncePerWorker(docs.sparkSession, build, Path(tokenizer_file).read_bytes())
     rows = docs.select("doc_id", utf8("text").alias("text"))
     return map_batches(rows, _cut, PIECES, encoder=encoder, end_id=end_id, capacity=capacity)
 

@@ -17,6 +17,8 @@ from tokenizers import Tokenizer
 from airloom.llm.workers import Memo
 
 ID_TYPE = np.dtype("<u4")
+# A remembered word takes about 150 bytes of a worker's memory.
+MEMO_WORDS = 1_200_000
 
 # Latin, Greek and Cyrillic letters, and the punctuation that may follow them in a plain word.
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
@@ -26,7 +28,7 @@ _MARKS = '!"#$%&()*,.:;?'
 class WordEncoder:
     """The tokenizer of a JSON file. It adds no special tokens, and neither cuts nor pads."""
 
-    def __init__(self, tokenizer_file: bytes) -> None:
+    def __init__(self, tokenizer_file: bytes, memo_words: int = MEMO_WORDS) -> None:
         self._tokenizer = Tokenizer.from_buffer(tokenizer_file)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -35,7 +37,7 @@ class WordEncoder:
         self._spelling = {ord(letter): own[0] for letter, own in parts.items() if len(own) == 1}
         letters = "".join(map(chr, self._spelling))
         self._plain_word = re.compile(f"([{letters}]+)([{_MARKS}]*)").fullmatch
-        self._words, self._marks = Memo(self._word_ids), Memo(self._ids, most=10_000)
+        self._words, self._marks = Memo(self._word_ids, memo_words), Memo(self._ids, most=10_000)
 
         endings = "".join(f" Up{mark} it{mark}{mark}" for mark in _MARKS)
         probe = f" {letters}  {' '.join(letters)}{endings}\n\none\ttwo\x0b3\x0c-\r"
