@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,8 +19,13 @@ Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 _PRIOR_ROWS = 10
 _PRESENCE_SCALE = 0.4
+# About how much one row curves the loss near its minimum. It only affects the number of steps.
+_ROW_CURVATURE = 0.001
+# A step is negligible if it gains neither this much log-likelihood nor this share of the loss.
+_LEAST_GAIN, _LEAST_GAIN_SHARE = 0.02, 1e-4
 _FOLDS = 5
 _CALIBRATION_RIDGE = 0.1
+_BLOCK_ENTRIES = 1 << 19
 
 
 class SparseRows(NamedTuple):
@@ -31,19 +36,32 @@ class SparseRows(NamedTuple):
     feature: np.ndarray
     value: np.ndarray
 
+    def blocks(self) -> Iterator[tuple[np.ndarray, ...]]:
+        """Views of the entries, few enough at a time that their products take little memory."""
+        for start in range(0, len(self.row), _BLOCK_ENTRIES):
+            own = slice(start, start + _BLOCK_ENTRIES)
+            yield self.row[own], self.feature[own], self.value[own]
+
     def times(self, weights: np.ndarray) -> np.ndarray:
         """The product with one weight per feature."""
-        return np.bincount(self.row, self.value * weights[self.feature], self.n_rows)
-
-    def transposed_times(self, amounts: np.ndarray, n_features: int) -> np.ndarray:
-        """The product of the transpose with one amount per row."""
-        return np.bincount(self.feature, self.value * amounts[self.row], n_features)
-
-    def where(self, chosen: np.ndarray) -> SparseRows:
-        """The chosen rows, numbered anew."""
-        own, numbers = chosen[self.row], chosen.cumsum(dtype=np.int32) - 1
-        entries = numbers[self.row[own]], self.feature[own], self.value[own]
-        return SparseRows(int(chosen.sum()), *entries)
+        sums = np.zeros(self.n_rows)
+        for row, feature, value in self.blocks():
+            sums += np.bincount(row, value * weights.take(feature), self.n_rows)
+        return sums
+
+    def transposed_times(self, amounts: np.ndarray, n_features: int, power: int = 1) -> np.ndarray:
+        """The product of the transpose, its values raised to ``power``, with one amount per row."""
+        sums = np.zeros(n_features)
+        for row, feature, value in self.blocks():
+            sums += np.bincount(feature, value**power * amounts.take(row), n_features)
+        return sums
+
+    def where(self, rows: np.ndarray, features: np.ndarray) -> SparseRows:
+        """The chosen rows and features, both numbered anew."""
+        own = rows[self.row] & features[self.feature]
+        row_numbers, feature_numbers = (one.cumsum(dtype=np.int32) - 1 for one in (rows, features))
+        entries = row_numbers[self.row[own]], feature_numbers[self.feature[own]], self.value[own]
+        return SparseRows(int(rows.sum()), *entries)
 
 
 class OrdinalModel(NamedTuple):
@@ -72,15 +90,15 @@ def fit_ordinal(
     thresholds than new ones will. Each threshold is therefore moved to where rows that a fit has
     not seen are as likely above as below it (after Platt, 1999).
     """
-    model = _most_likely(rows, ratings, n_features, ridge, min_z)
+    model = _most_likely(rows, np.ones(rows.n_rows, bool), ratings, n_features, ridge, min_z)
     # Folds go by content, so that no row is scored by a fit that saw a copy of it.
     folds = rows.times(np.random.default_rng(0).random(n_features)).view(np.int64) % _FOLDS
     margins = np.full((rows.n_rows, len(model.thresholds)), np.nan)
     for fold in np.unique(folds):
         seen = folds != fold
         if np.isin(model.grades, ratings[seen]).all():
-            fit = _most_likely(rows.where(seen), ratings[seen], n_features, ridge, min_z)
-            margins[~seen] = rows.where(~seen).times(fit.weights)[:, None] - fit.thresholds
+            fit = _most_likely(rows, seen, ratings, n_features, ridge, min_z)
+            margins[~seen] = rows.times(fit.weights)[~seen, None] - fit.thresholds
     scored = ~np.isnan(margins[:, 0])
     shifts = [
         _even_odds(own, ratings[scored] >= grade)
@@ -108,23 +126,28 @@ def _even_odds(margins: np.ndarray, is_above: np.ndarray) -> float:
 
 
 def _most_likely(
-    rows: SparseRows, ratings: np.ndarray, n_features: int, ridge: float, min_z: float
+    rows: SparseRows,
+    seen: np.ndarray,
+    ratings: np.ndarray,
+    n_features: int,
+    ridge: float,
+    min_z: float,
 ) -> OrdinalModel:
-    """Maximise the likelihood of the ``ratings``, less a ridge penalty.
+    """Maximise the likelihood of the ``ratings`` of the ``seen`` rows, less a ridge penalty.
 
     Only features whose link to the ratings is ``min_z`` standard errors from none get a weight,
     which keeps the many rare words from fitting noise. The more a feature tells, by its amount or
     by its mere presence, the less its weight is penalised (after Wang and Manning, 2012). So a few
     words that good texts never have can outweigh all the others.
     """
-    grades, ranks = np.unique(ratings, return_inverse=True)
-    by_presence = [_exclusivity(rows, ranks < k, n_features, min_z) for k in range(1, len(grades))]
-    scales = np.max([_association(rows, ranks, n_features, min_z), *by_presence], axis=0)
+    grades, ranks = np.unique(ratings[seen], return_inverse=True)
+    scales = _association(rows, seen, ranks, n_features, min_z)
+    for grade in grades[1:]:
+        sides = seen & [ratings < grade, ratings >= grade]
+        np.maximum(scales, _exclusivity(rows, sides, n_features, min_z), out=scales)
     used = scales > 0
-    kept, n_used = used[rows.feature], int(used.sum())
-    renumbered = (used.cumsum() - 1)[rows.feature[kept]]
-    scaled = rows.value[kept] * scales[rows.feature[kept]]
-    design = SparseRows(rows.n_rows, rows.row[kept], renumbered, scaled)
+    design, n_used = rows.where(seen, used), int(used.sum())
+    design.value[:] *= scales[used][design.feature]
 
     def thresholds_of(free: np.ndarray) -> np.ndarray:
         """The first threshold and the logarithms of the gaps are fitted, so the order holds."""
@@ -142,7 +165,16 @@ def _most_likely(
         by_weight = ridge * weights - design.transposed_times(by_low + by_high, n_used)
         return loss.sum() + ridge / 2 * weights @ weights, np.r_[by_weight, by_free]
 
-    best = _minimise(objective, np.zeros(n_used + len(grades) - 1))
+    # Common and rare features curve the loss very differently, so each gets a unit of its own.
+    squares = design.transposed_times(np.ones(design.n_rows), n_used, power=2)
+    squares = np.r_[squares, np.full(len(grades) - 1, design.n_rows)]
+    units = (ridge + _ROW_CURVATURE * squares) ** -0.5
+
+    def in_units(point: np.ndarray) -> tuple[float, np.ndarray]:
+        loss, gradient = objective(point * units)
+        return loss, gradient * units
+
+    best = units * _minimise(in_units, np.zeros(len(units)))
     weights = np.zeros(n_features, np.float32)
     weights[used] = best[:n_used] * scales[used]
     return OrdinalModel(grades, thresholds_of(best[n_used:]), weights)
@@ -152,30 +184,31 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(x / 2)
 
 
-def _association(rows: SparseRows, ranks: np.ndarray, n_features: int, min_z: float) -> np.ndarray:
+def _association(
+    rows: SparseRows, seen: np.ndarray, ranks: np.ndarray, n_features: int, min_z: float
+) -> np.ndarray:
     """How far from the mean each feature's rows are rated; zero if a score test doubts it."""
-    terms = rows.value * ((ranks - ranks.mean()) / ranks.std())[rows.row]
-    total, squares, mass, count = (
-        np.bincount(rows.feature, amounts, n_features)
-        for amounts in (terms, terms**2, rows.value, None)
-    )
-    is_clear = total**2 > min_z**2 * squares
-    shrinkage = count / (count + _PRIOR_ROWS)
-    return np.divide(np.abs(total) * shrinkage, mass, np.zeros(n_features), where=is_clear)
-
-
-def _exclusivity(rows: SparseRows, is_low: np.ndarray, n_features: int, min_z: float) -> np.ndarray:
-    """How much each feature keeps to the low rows, or to the others; zero if a G-test doubts it."""
-    sides = np.array([is_low, ~is_low])
-    shares = sides.mean(axis=1, keepdims=True)
-    seen = np.array([np.bincount(rows.feature, side[rows.row], n_features) for side in sides])
-    surprise = np.divide(seen, shares * seen.sum(axis=0), np.ones(seen.shape), where=seen > 0)
-    is_clear = 2 * (seen * np.log(surprise)).sum(axis=0) > min_z**2
-    in_low, in_others = np.log1p(seen / shares)
-    return np.where(is_clear, _PRESENCE_SCALE * (in_low - in_others) ** 2, 0)
-
-
-def _minimise(objective: Objective, point: np.ndarray, tolerance: float = 1e-6) -> np.ndarray:
+    deviations = np.zeros(rows.n_rows)
+    deviations[seen] = (ranks - ranks.mean()) / ranks.std()
+    total = rows.transposed_times(deviations, n_features)
+    clear = total**2 > rows.transposed_times((min_z * deviations) ** 2, n_features, power=2)
+    count, mass = (rows.transposed_times(seen, n_features, power)[clear] for power in (0, 1))
+    strengths = np.zeros(n_features, np.float32)
+    strengths[clear] = np.abs(total[clear]) / mass * count / (count + _PRIOR_ROWS)
+    return strengths
+
+
+def _exclusivity(rows: SparseRows, sides: np.ndarray, n_features: int, min_z: float) -> np.ndarray:
+    """How much each feature keeps to one of two sets of rows; zero if a G-test doubts it."""
+    shares = np.float32(sides.sum(axis=1, keepdims=True) / sides.sum())
+    found = np.array([np.float32(rows.transposed_times(side, n_features, 0)) for side in sides])
+    surprise = np.divide(found, shares * found.sum(axis=0), np.ones_like(found), where=found > 0)
+    is_clear = 2 * (found * np.log(surprise)).sum(axis=0) > min_z**2
+    in_one, in_other = np.log1p(found / shares)
+    return np.where(is_clear, _PRESENCE_SCALE * (in_one - in_other) ** 2, 0)
+
+
+def _minimise(objective: Objective, point: np.ndarray) -> np.ndarray:
     """Limited-memory BFGS on a non-negative loss, until a step no longer lowers it noticeably."""
     loss, gradient = objective(point)
     history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=20)
@@ -185,7 +218,7 @@ def _minimise(objective: Objective, point: np.ndarray, tolerance: float = 1e-6)
             step /= 2
         gain, change = loss - trial[0], trial[1] - gradient
         point, (loss, gradient) = point + step, trial
-        if gain <= tolerance * (1 + loss):
+        if gain <= min(_LEAST_GAIN, _LEAST_GAIN_SHARE * (1 + loss)):
             logger.info("a fit converged at a loss of %.4f", loss)
             return point
         if step @ change > 0:

@@ -67,18 +67,10 @@ def train_classifier(
         .groupBy("doc_id", "grade")
         .agg(F.max("text").alias("text"))
     )
-    vectors = StructType.fromDDL("features array<int>, values array<float>")
-    schema = StructType([*rated.drop("text").schema, *vectors])
-    table = map_batches(rated, _with_features, schema).toArrow().sort_by("doc_id")
-    grades = table["grade"].to_numpy()
+    rows, grades = _collect_features(rated.orderBy("doc_id"))
     if len(np.unique(grades)) < 2:
         logger.warning("fewer than two grades are rated, so no quality classifier is fitted")
         return None
-    rows = SparseRows(
-        len(table),
-        np.arange(len(table), dtype=np.int32).repeat(pc.list_value_length(table["features"])),
-        *(pc.list_flatten(table[name]).to_numpy() for name in ("features", "values")),
-    )
     return fit_ordinal(rows, grades, N_FEATURES, ridge, min_z)
 
 
@@ -154,13 +146,26 @@ def _span_buckets(data: bytes) -> Callable[[np.ndarray, np.ndarray], np.ndarray]
     return buckets
 
 
+def _collect_features(rated: DataFrame) -> tuple[SparseRows, np.ndarray]:
+    """The features and grades of a bounded sample, in its order. Its texts stay on the cluster."""
+    schema = "grade bigint, features array<int>, values array<float>"
+    texts = rated.select(F.col("grade").cast("long"), "text")
+    table = map_batches(texts, _with_features, schema).toArrow()
+    sizes = pc.list_value_length(table["features"]).to_numpy()
+    rows = SparseRows(
+        len(table),
+        np.arange(len(table), dtype=np.int32).repeat(sizes),
+        *(pc.list_flatten(table[name]).to_numpy() for name in ("features", "values")),
+    )
+    return rows, table["grade"].to_numpy()
+
+
 def _with_features(batches: Batches) -> Iterator[Columns]:
     for batch in batches:
         rows = hashed_features(batch["text"].to_pylist())
         order = np.argsort(rows.row, kind="stable")
         offsets = np.r_[0, np.bincount(rows.row).cumsum()]
         yield {
-            "doc_id": batch["doc_id"],
             "grade": batch["grade"],
             "features": pa.ListArray.from_arrays(offsets, rows.feature[order].astype(np.int32)),
             "values": pa.ListArray.from_arrays(offsets, rows.value[order].astype(np.float32)),
