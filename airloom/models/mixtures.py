@@ -2,44 +2,77 @@
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Row
+import numpy as np
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from airloom.sources.folders import stage
 
-# A fit has converged once an iteration adds less than this to the log-likelihood of a unit.
-_TOLERANCE = 0.01
+# Up to this many distinct tallies are summed in memory, and more by Spark. The fit is the same.
+LOCAL_ROWS = 400_000
 
+# A fit has converged once an iteration changes no rate or share by more than this part of it.
+_TOLERANCE = 1e-9
+_AMOUNTS = ("units", "events", "checks")
+_Sums = Row(*_AMOUNTS, *(f"all_{name}" for name in _AMOUNTS))
+_Mixtures = dict[str, list[float]]
 
-def with_failing_probability(tallies: DataFrame) -> DataFrame:
+
+def with_failing_probability(tallies: DataFrame, local_rows: int = LOCAL_ROWS) -> DataFrame:
     """Fit a mixture per ``symptom`` to the ``events`` among the ``checks`` of each row.
 
     Adds the symptom's ``healthy_rate``, and as ``failing`` the probability that the row's unit is.
-    This is expectation-maximisation with one aggregation per iteration, starting from the units at
-    over twice the mean rate.
+    This is expectation-maximisation, starting from the units at over twice the mean rate, until
+    both rates and the failing share stand still. Equal tallies are summed once, with a weight.
     """
-    rate = F.col("events") / F.col("checks")
-    usual = tallies.groupBy("symptom").agg(F.avg(rate).alias("usual"))
-    start = {"failing": (rate > 2 * F.col("usual")).cast("double"), "fit": F.lit(-math.inf)}
-    counts = stage(tallies.select("symptom", "events", "checks").hint("rebalance"))
-    sums, mixtures = _expected_sums(counts.join(usual, "symptom").withColumns(start)), {}
-    while sums:
-        improved = {symptom: _mixture(row) for symptom, row in sums.items()}
+    counts = stage(tallies.groupBy("symptom", "events", "checks").agg(F.count("*").alias("units")))
+    rate, units = F.col("events") / F.col("checks"), F.col("units")
+    usual = counts.groupBy("symptom").agg((F.sum(units * rate) / F.sum(units)).alias("usual"))
+    is_suspect = (rate > 2 * F.col("usual")).cast("double")
+    start = _expected_sums(counts.join(usual, "symptom").withColumn("failing", is_suspect))
+    sums_under = _expectation(counts, local_rows)
+    mixtures = {symptom: _mixture(sums) for symptom, sums in start.items()}
+    moving = dict(mixtures)
+    while moving:
+        improved = {name: _next(moving[name], sums) for name, sums in sums_under(moving).items()}
+        moving = {
+            symptom: mixture
+            for symptom, mixture in improved.items()
+            if not np.allclose(mixture, mixtures[symptom], _TOLERANCE, atol=0, equal_nan=True)
+        }
         mixtures |= improved
-        after = _expected_sums(_judged(counts, improved))
-        sums = {name: row for name, row in after.items() if row.fit > sums[name].fit + _TOLERANCE}
-    return _judged(tallies, mixtures).select(*tallies.columns, "healthy_rate", "failing")
+    return _judged(tallies, mixtures)
+
+
+def _expectation(counts: DataFrame, local_rows: int) -> Callable[[_Mixtures], dict[str, Row]]:
+    """A function from mixtures to the sums that are expected under them."""
+    if counts.count() > local_rows:
+        return lambda mixtures: _expected_sums(_judged(counts, mixtures))
+    columns = {
+        symptom: [rows[name].to_numpy(float) for name in _AMOUNTS]
+        for symptom, rows in counts.toPandas().groupby("symptom")
+    }
+
+    def sums(symptom: str, mixture: list[float]) -> Row:
+        units, events, checks = columns[symptom]
+        prior, per_event, per_clean = _log_odds(mixture)
+        log_odds = prior + per_event * events + per_clean * (checks - events)
+        failing = np.exp(-np.logaddexp(0, -log_odds))
+        amounts = np.array([units, units * events, units * checks])
+        return _Sums(*(amounts * failing).sum(1).tolist(), *amounts.sum(1).tolist())
+
+    return lambda mixtures: {symptom: sums(symptom, fit) for symptom, fit in mixtures.items()}
 
 
 def _expected_sums(judged: DataFrame) -> dict[str, Row]:
     """Per symptom, the units, events and checks in all, and those expected of failing units."""
-    amounts = {"units": F.lit(1), "events": F.col("events"), "checks": F.col("checks")}
+    units = F.col("units")
+    amounts = {"units": units, "events": units * F.col("events"), "checks": units * F.col("checks")}
     sums = judged.groupBy("symptom").agg(
         *(F.sum(F.col("failing") * amount).alias(name) for name, amount in amounts.items()),
         *(F.sum(amount).alias(f"all_{name}") for name, amount in amounts.items()),
-        F.avg("fit").alias("fit"),
     )
     return {row.symptom: row for row in sums.collect()}
 
@@ -55,19 +88,35 @@ def _mixture(sums: Row) -> list[float]:
     return [healthy_rate, failing_rate, share(sums.units, sums.all_units)]
 
 
-def _judged(tallies: DataFrame, mixtures: dict[str, list[float]]) -> DataFrame:
-    """The rows of the given symptoms, with their log-likelihood as ``fit``."""
-    by_symptom = F.map_from_arrays(F.lit(list(mixtures)), F.lit(list(mixtures.values())))
-    mixture = by_symptom.cast("map<string, array<double>>")[F.col("symptom")]
-    healthy_rate, failing_rate, failing_share = (mixture[place] for place in range(3))
-
-    def log_joint(rate: Column, share: Column) -> Column:
-        events, clean = F.col("events"), F.col("checks") - F.col("events")
-        return F.log(share) + events * F.log(rate) + clean * F.log1p(-rate)
+def _next(before: list[float], sums: Row) -> list[float]:
+    """The mixture after one more iteration, or the limit of the fit if its two rates are merging.
 
-    healthy = log_joint(healthy_rate, 1 - failing_share)
-    failing = log_joint(failing_rate, failing_share)
-    fit = F.greatest(healthy, failing) + F.log1p(F.exp(-F.abs(healthy - failing)))
+    Once they are closer than all checks together could tell apart, only the half counts move the
+    share. They take it to one half, which would need many iterations for each unit of the fleet.
+    """
+    healthy_rate, failing_rate, _ = mixture = _mixture(sums)
+    standard_error = np.sqrt(healthy_rate * (1 - healthy_rate) / (sums.all_checks + 1))
+    if failing_rate - healthy_rate <= before[1] - before[0] < standard_error:
+        totals = [sums[f"all_{name}"] for name in _AMOUNTS]
+        return _mixture(_Sums(*(total / 2 for total in totals), *totals))
+    return mixture
+
+
+def _log_odds(mixture: list[float]) -> list[float]:
+    """The log-odds of failing: beforehand, per event and per clean check."""
+    healthy_rate, failing_rate, failing_share = mixture
+    prior = failing_share / (1 - failing_share)
+    per_clean = (1 - failing_rate) / (1 - healthy_rate)
+    return np.log([prior, failing_rate / healthy_rate, per_clean]).tolist()
+
+
+def _judged(tallies: DataFrame, mixtures: _Mixtures) -> DataFrame:
+    """The rows of the given symptoms, with ``healthy_rate`` and ``failing``."""
+    models = [[mixture[0], *_log_odds(mixture)] for mixture in mixtures.values()]
+    by_symptom = F.map_from_arrays(F.lit(list(mixtures)), F.lit(models))
+    model = by_symptom.cast("map<string, array<double>>")[F.col("symptom")]
+    healthy_rate, prior, per_event, per_clean = (model[place] for place in range(4))
+    log_odds = prior + per_event * F.col("events") + per_clean * (F.col("checks") - F.col("events"))
     return tallies.where(F.col("symptom").isin(list(mixtures))).withColumns(
-        {"healthy_rate": healthy_rate, "failing": 1 / (1 + F.exp(healthy - failing)), "fit": fit}
+        {"healthy_rate": healthy_rate, "failing": 1 / (1 + F.exp(-log_odds))}
     )
