@@ -6,7 +6,7 @@ are the site's template and go; the unique runs stay (see ``templates``).
 
 A large host is dealt into shards, each with a suffix array of its own. The shards first report
 their runs by hash, and Spark adds these reports up. So a run is also found if no two of its pages
-are in one shard. The visible text is shuffled once, compressed, and read by both passes.
+are in one shard. The visible text is shuffled once, compressed, and read by all passes.
 """
 
 from __future__ import annotations
@@ -18,20 +18,30 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from airloom.llm.columns import url_host, utf8
+from airloom.llm.columns import url_host, url_path, utf8
 from airloom.llm.html_blocks import PLAIN, parse_blocks
+from airloom.llm.notices import (
+    article_hash,
+    counted_pages,
+    find_notices,
+    layout_hash,
+    owned_articles,
+)
 from airloom.llm.templates import REPORT, SITE_WIDE_PAGES, Shard, packed_texts
 from airloom.llm.workers import Batches, Columns, map_batches
 from airloom.sources.folders import stage
 
 SHARD_BYTES = 16 << 20
 
-_KEYS = ("page_id", "url", "host", "host_pages", "shard")
+_KEYS = ("page_id", "url", "host", "host_pages", "shard", "section", "language")
 _PARSED = (
     "page_id bigint, url string, host bigint, host_pages bigint, shard bigint, "
+    "section bigint, language bigint, layout bigint, article bigint, "
     "texts binary, slots array<bigint>, regions array<tinyint>, links array<boolean>"
 )
 _EXTRACTED = "page_id bigint, url string, text string, n_blocks bigint, n_template_blocks bigint"
+_FIRST_FOLDER = r"^/([^/]*+)/"
+_LANGUAGE = r"""(?i)<html\b[^<>]*?\blang\s*+=\s*+["']?([\w-]++)"""
 
 
 def extract_main_text(
@@ -41,7 +51,8 @@ def extract_main_text(
 
     Blocks are joined by line feeds. Of a page's ``n_blocks``, ``n_template_blocks`` went because
     repeats of at least ``min_repeat`` tokens cover them. Within the article only site-wide repeats
-    count, and not even those if they are most of it: copies keep their text.
+    count, and the notices of a slot, section, language or layout (see ``notices``). Not even those
+    go if they are most of it: copies keep their text.
 
     With ``use_markup``, blocks also go if they are marked as menus, adverts, comments and the like,
     or lie outside the page's ``article`` or ``main`` element. Lists of links beside an article go
@@ -57,18 +68,27 @@ def extract_main_text(
     )
     number = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("n_shards", F.lit(1)))
     sharded = located.join(stage(sizes.where("n_shards > 1")), "host", "left").withColumns(
-        {"shard": F.xxhash64("host", number), "html": utf8("html")}
+        {
+            "shard": F.xxhash64("host", number),
+            "section": F.xxhash64(F.regexp_extract(url_path("url"), _FIRST_FOLDER, 1)),
+            "language": F.xxhash64(F.lower(F.regexp_extract("html", _LANGUAGE, 1))),
+            "html": utf8("html"),
+        }
     )
     shards = map_batches(sharded, _parse, _PARSED, use_markup=use_markup).groupBy("shard")
 
-    def report(shard: pa.Table) -> pa.Table:
-        is_whole_host = shard["host_pages"].null_count > 0
-        return REPORT.empty_table() if is_whole_host else Shard(shard, min_repeat).report()
+    def report(shard: pa.Table, owned: pa.Table) -> pa.Table:
+        is_whole_host, counted = shard["host_pages"].null_count > 0, counted_pages(shard, owned)
+        return REPORT.empty_table() if is_whole_host else Shard(shard, min_repeat, counted).report()
 
     def extract(shard: pa.Table, host_totals: pa.Table) -> pa.Table:
-        return Shard(shard, min_repeat).main_texts(host_totals)
+        notices = set(host_totals["block"].drop_null().to_pylist())
+        runs = host_totals.filter(host_totals["block"].is_null())
+        return Shard(shard, min_repeat, counted_pages(shard, shard)).main_texts(runs, notices)
 
-    totals = _added_up(shards.applyInArrow(report, from_arrow_schema(REPORT)))
+    owned = owned_articles(shards)
+    totals = _added_up(shards.cogroup(owned).applyInArrow(report, from_arrow_schema(REPORT)))
+    totals = totals.unionByName(find_notices(shards, owned), allowMissingColumns=True)
     return shards.cogroup(totals.groupBy("asking_shard")).applyInArrow(extract, _EXTRACTED)
 
 
@@ -81,6 +101,7 @@ def _added_up(reports: DataFrame) -> DataFrame:
     totals = reports.select(
         *(F.col("shard").alias("asking_shard"), "run"),
         F.sum("n_pages").over(of_run).alias("n_pages"),
+        F.sum("n_articles").over(of_run).alias("n_articles"),
         (F.min("lowest").over(of_run) < F.max("highest").over(of_run)).alias("is_repeated"),
     )
     return totals.where(F.col("is_repeated") | (F.col("n_pages") >= SITE_WIDE_PAGES))
@@ -92,6 +113,8 @@ def _parse(batches: Batches, use_markup: bool) -> Iterator[Columns]:
         regions = [[block.region if use_markup else PLAIN for block in page] for page in pages]
         yield {
             **{name: batch[name] for name in _KEYS},
+            "layout": list(map(layout_hash, pages)),
+            "article": list(map(article_hash, pages, regions)),
             "texts": [packed_texts(page) for page in pages],
             "slots": [[block.slot for block in page] for page in pages],
             "regions": regions,

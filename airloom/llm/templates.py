@@ -19,10 +19,12 @@ from airloom.llm.repeats import covered, find_runs, run_hashes
 
 # A block is covered if repeats cover this share of its words.
 COVERED_SHARE = 0.8
-# A repeat is site-wide if it is on this share of the host's pages, and on this many at least.
+# A repeat is site-wide if it is on this share of the host's pages, and in this many distinct articles.
 SITE_WIDE_SHARE = 0.8
 SITE_WIDE_PAGES = 6
-REPORT = pa.schema(dict.fromkeys(("shard", "run", "n_pages", "lowest", "highest"), pa.int64()))
+REPORT = pa.schema(
+    dict.fromkeys(("shard", "run", "n_pages", "n_articles", "lowest", "highest"), pa.int64())
+)
 
 # Pages are dealt to shards at random, so a site-wide run is on far more than this share of each.
 _REPORTED_SHARE = 0.1
@@ -33,14 +35,19 @@ def packed_texts(blocks: list[Block]) -> bytes:
     return zstandard.compress("\n".join(block.text for block in blocks).encode(), 1)
 
 
+def block_hash(text: bytes, slot: int = 0) -> int:
+    """A signed 64-bit hash of a text in a slot."""
+    return xxh64_intdigest(text, slot % 2**64) - 2**63
+
+
 class Shard:
     """Parsed pages of one host as a stream of tokens, with its distinct runs of ``length``.
 
     A block is its slot, its words and a closing token. A run is *repeated* if pages with different
-    texts have it outside their marked articles.
+    texts have it outside their marked articles. Only ``counted`` pages are distinct articles.
     """
 
-    def __init__(self, pages: pa.Table, length: int) -> None:
+    def __init__(self, pages: pa.Table, length: int, counted: Iterable[bool]) -> None:
         self._pages, self._length = pages, length
         visible = [zstandard.decompress(packed) for packed in pages["texts"].to_pylist()]
         blocks = [text for page in visible for text in page.splitlines()]
@@ -61,6 +68,9 @@ class Shard:
         page_ends = np.diff(page_of, append=-1) != 0
         numbers, self._tokens = self._stream(words.flatten(), page_ends)
         self._run_of, self._n_pages = find_runs(numbers, page_of, length)
+        in_copy = ~np.fromiter(counted, bool)[page_of]
+        of_copies = np.unique(self._run_of[in_copy] << 32 | page_of[in_copy]) >> 32
+        self._n_articles = self._n_pages - np.bincount(of_copies, minlength=len(self._n_pages))
         self._n_pages[self._run_of[self._reaching(page_ends)]] = 0
 
         outside = ~self._reaching(page_ends | self._is_marked.repeat(self._n_words + 2))
@@ -97,25 +107,28 @@ class Shard:
         return runs, run_hashes(self._tokens, some_start[runs], self._length, host)
 
     def report(self) -> pa.Table:
-        """Each open ``run`` with its number of pages.
+        """Each open ``run`` with its numbers of pages and of distinct articles.
 
         ``lowest`` and ``highest`` are the extreme digests of those that have it outside articles.
         """
         runs, hashes = self._open_runs()
         shard = np.full(len(runs), self._pages["shard"][0].as_py())
-        columns = [shard, hashes, self._n_pages[runs], self._lowest[runs], self._highest[runs]]
-        return pa.table(columns, schema=REPORT)
+        of_runs = (self._n_pages, self._n_articles, self._lowest, self._highest)
+        return pa.table([shard, hashes, *(values[runs] for values in of_runs)], schema=REPORT)
 
-    def main_texts(self, host_totals: pa.Table) -> pa.Table:
-        """Each page's main text, given what the reports of all the host's shards add up to."""
+    def main_texts(self, host_totals: pa.Table, notices: set[int]) -> pa.Table:
+        """Each page's main text, given the host's notices and the sums of its shards' reports."""
         n_pages, is_repeated = self._n_pages.copy(), self._lowest < self._highest
         runs, hashes = self._open_runs()
         reported = runs[pc.index_in(host_totals["run"], pa.array(hashes)).to_numpy()]
         n_pages[reported] = host_totals["n_pages"].to_numpy()
+        n_articles = self._n_articles.copy()
+        n_articles[reported] = host_totals["n_articles"].to_numpy()
         is_repeated[reported] = host_totals["is_repeated"].to_numpy()
         host_pages = self._pages["host_pages"][0].as_py() or len(self._pages)
-        is_site_wide = n_pages >= max(SITE_WIDE_PAGES, SITE_WIDE_SHARE * host_pages)
-        is_template, is_kept = self._classify(*map(self._words_in, (is_repeated, is_site_wide)))
+        is_site_wide = (n_articles >= SITE_WIDE_PAGES) & (n_pages >= SITE_WIDE_SHARE * host_pages)
+        repeated, site_wide = map(self._words_in, (is_repeated, is_site_wide))
+        is_template, is_kept = self._classify(repeated, site_wide, self._among(notices))
 
         def per_page(chosen: np.ndarray | slice) -> np.ndarray:
             return np.bincount(self._page[chosen], minlength=len(self._pages))
@@ -137,7 +150,18 @@ class Shard:
         so_far = covered(chosen_runs[self._run_of], self._length).cumsum()
         return so_far[self._closings - 1] - so_far[self._openings]
 
-    def _classify(self, repeated: np.ndarray, site_wide: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _among(self, notices: set[int]) -> np.ndarray:
+        """Which blocks are notices. Those shorter than a run, like usual subheadings, are not."""
+        if not notices:
+            return np.zeros(len(self._texts), bool)
+        slots = (self._slot ^ self._pages["host"][0].as_py()).tolist()
+        hashes = map(block_hash, self._texts.cast(pa.binary()).to_pylist(), slots)
+        is_listed = np.array([block in notices for block in hashes])
+        return is_listed & (self._n_words + 2 >= self._length)
+
+    def _classify(
+        self, repeated: np.ndarray, site_wide: np.ndarray, is_notice: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
         """Which blocks are the template, and which are kept."""
         n_words, is_prose = self._n_words, self._is_candidate & ~self._is_link
         # An article that no element marks is the slot with most unique words, then most words.
@@ -146,11 +170,12 @@ class Shard:
         in_article = self._is_marked | (self._is_candidate & (merit == self._page_max(merit)))
 
         is_covered, is_site_wide = (n >= COVERED_SHARE * n_words for n in (repeated, site_wide))
-        whole, shared = (
-            np.bincount(self._page, n_words * chosen)[self._page]
-            for chosen in (in_article, in_article & is_site_wide)
+        whole, shared, with_notices = (
+            np.bincount(self._page, n_words * (in_article & chosen))[self._page]
+            for chosen in (True, is_site_wide, is_site_wide | is_notice)
         )
-        is_template = np.where(in_article, is_site_wide & (2 * shared <= whole), is_covered)
+        is_foreign = is_site_wide & (2 * shared <= whole) | is_notice & (2 * with_notices <= whole)
+        is_template = np.where(in_article, is_foreign, is_covered)
         return is_template, ~is_template & (is_prose | self._is_marked)
 
     def _page_max(self, amounts: np.ndarray) -> np.ndarray:

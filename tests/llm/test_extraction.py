@@ -100,6 +100,31 @@ def test_repeats_are_found_however_a_host_is_split(spark, shard_pages):
     assert plan_of(result).split("Initial Plan")[0].count("MapInArrow") == 1
 
 
+@pytest.mark.parametrize("shard_pages", [40, 400])
+def test_notices_inside_the_articles_of_half_a_host_go(spark, shard_pages):
+    notice = "Members of our club read all these stories a day early."
+    rows, expected = [], {}
+    for i in range(200):
+        text, half = prose(i, 60), i % 2
+        body, extra = f"<article>{paragraphs(text)}", half * f"<p>{notice}</p>"
+        cases = {
+            "slot.test/": (body + half * f"<div>{notice}</div>", text),
+            "rotating.test/": (f"{body}<div>Offer {i % 30}: {notice}</div>", text),
+            f"section.test/{half}/": (body + extra, text),
+            "language.test/": (f"<html lang={('en', 'de')[half]}>{body}{extra}", text),
+            "layout.test/": (half * "<aside>Scores</aside>" + body + extra, text),
+            # Many copies of one article make no notice of a passage that a few others quote.
+            "copies.test/": (
+                f"<article>{paragraphs(prose(min(i, 3), 60))}<blockquote>{notice}",
+                f"{prose(min(i, 3), 60)}\n{notice}",
+            ),
+        }
+        for place, (html, article) in cases.items():
+            expected[len(rows)] = article
+            rows.append((len(rows), f"https://{place}{i}", html))
+    assert texts_of(extract_main_text(pages(spark, rows), shard_pages=shard_pages)) == expected
+
+
 def test_marked_furniture_goes_even_if_it_is_unique(spark):
     html = """<body class="has-sidebar"><header><h1>Site</h1></header><nav><a href=/>Home</a></nav>
         <div id="cookieNotice">Cookies</div><div class="layout with-sidebar"><main><p>Teaser</p>
