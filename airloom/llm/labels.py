@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airloom.llm.columns import fields_of
+from airloom.llm.columns import fields_of, let, url_host
 from airloom.sources.folders import stage
 
 JUNK, TOXIC, CLEAN = range(3)
 
-_BLOCK_TAG = r"(?i)</?(?:article|blockquote|br|div|h[1-6]|li|p|section|td)\b[^<>]*+>"
-_MARKUP = r"(?is)<(script|style)\b.*?(?:</\1|\z)|<[^<>]*+>"
+# A text that a host shows beside this many different contents is boilerplate there.
+_BOILERPLATE_PAGES = 3
+
+_BLOCK_TAG = (
+    r"(?i)</?(?:article|aside|blockquote|br|div|footer|h[1-6]|header|li|main|nav|p|section|td)\b"
+    r"[^<>]*+>"
+)
+_UNSEEN = r"(?is)<(?:(script|style|title)\b.*?(?:</\1\s*+>?|\z)|!--.*?(?:-->|\z))"
+_ARTICLE = r"(?is)<article\b(?:.*</article\s*+>|.*)"
+_TAG = r"<[^<>]*+>"
 _NOT_A_LETTER = r"&#?\w++;|[^\p{L}&]++|&"
 
 
@@ -25,23 +33,93 @@ def grades_of(labels: DataFrame) -> DataFrame:
 def page_outcomes(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The ``url`` of each page that carries a labelled document, and whether that is ``bad``.
 
-    Pages and documents share no key. A page carries a document if its longest paragraph has the
-    letters of the document's longest line. Should that fit several, the majority decides.
+    Pages and documents share no key, so the blocks of a page's article (of the whole page, if none
+    is marked) are compared with the lines of documents, by their letters. The page takes the label
+    of the document with which it shares most, among those that its host repeats least (see
+    ``_overlaps``). Should that fit several, the shortest counts, and then the majority.
     """
-    visible = F.regexp_replace(F.regexp_replace("html", _BLOCK_TAG, "\0"), _MARKUP, "")
-    verdicts = stage(
-        docs.select("doc_id", _longest_passage(F.split("text", "\n")))
+    texts = stage(
+        docs.select("doc_id", _passages(F.split("text", "\n")))
         .join(grades_of(labels).dropna(), "doc_id")
-        .groupBy("passage")
-        .agg((2 * F.count_if(F.col("grade") < CLEAN) > F.count("*")).alias("bad"))
+        .groupBy(F.xxhash64("passages").alias("text"))
+        .agg(
+            F.first("passages").alias("passages"),
+            F.sum(F.when(F.col("grade") < CLEAN, 1).otherwise(-1)).alias("bad_lead"),
+        )
+    )
+    carriers = stage(
+        pages.select("url", url_host("url").alias("host"), _passages(_blocks("html")))
+    ).withColumn("content", F.xxhash64("host", "passages"))
+    verdicts = stage(
+        _overlaps(carriers.dropDuplicates(["content"]), texts)
+        .groupBy("content", "reach", "shared", "size")
+        .agg((F.sum("bad_lead") > 0).alias("bad"))
+        .groupBy("content")
+        .agg(F.max_by("bad", F.struct(-F.col("reach"), "shared", -F.col("size"))).alias("bad"))
+    )
+    return carriers.join(verdicts, "content").select("url", "bad")
+
+
+def _overlaps(contents: DataFrame, texts: DataFrame) -> DataFrame:
+    """The texts that each distinct page carries, with the letters ``shared`` of their ``size``.
+
+    A text is found by any of the lines that no other text has, or else by its rarest. So a page
+    with all its lines always finds it, and a common line does not pair all pages with all texts.
+
+    The shared letters must be most of the text, and no fewer than the rest of the page. Blocks that
+    the host repeats more widely than the shared ones are boilerplate, and not part of that rest.
+    ``reach`` is the number of the host's distinct pages that have the rarest shared block.
+    """
+    blocks = contents.select("content", "host", F.inline("passages"))
+    lines = texts.select("text", F.inline("passages"))
+    keys = (
+        _with_spread(lines, "hash")
+        .withColumn("rarest", F.min(F.struct("spread", "hash")).over(Window.partitionBy("text")))
+        .where((F.col("spread") == 1) | (F.col("hash") == F.col("rarest.hash")))
     )
-    carried = pages.select("url", _longest_passage(F.split(visible, "\0")))
-    return carried.join(verdicts, "passage").select("url", "bad")
+    pairs = blocks.join(stage(keys.select("text", "hash")), "hash").select("content", "text")
+    reach = F.min(F.when(F.col("is_shared"), F.col("spread")))
+    is_rest = F.isnull("is_shared") & (F.col("spread") <= F.col("reach"))
+    size = F.aggregate("passages.letters", F.lit(0), lambda total, letters: total + letters)
+    return (
+        _with_spread(blocks, "host", "hash")
+        .join(pairs.distinct(), "content")
+        .join(lines.drop("letters").withColumn("is_shared", F.lit(True)), ["text", "hash"], "left")
+        .withColumn("reach", reach.over(Window.partitionBy("content", "text")))
+        .groupBy("content", "text", "reach")
+        .agg(
+            F.min("spread").alias("least"),
+            F.sum(F.when(F.col("is_shared"), F.col("letters"))).alias("shared"),
+            F.sum(F.when(is_rest, F.col("letters")).otherwise(0)).alias("rest"),
+        )
+        .where((F.col("reach") == F.col("least")) | (F.col("reach") < _BOILERPLATE_PAGES))
+        .join(texts.select("text", "bad_lead", size.alias("size")), "text")
+        .where((2 * F.col("shared") > F.col("size")) & (F.col("shared") >= F.col("rest")))
+    )
+
+
+def _with_spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Add as ``spread`` the number of rows with the same keys."""
+    repeated = stage(rows.groupBy(*keys).agg(F.count("*").alias("spread")).where("spread > 1"))
+    return rows.join(repeated, list(keys), "left").fillna(1, "spread")
+
+
+def _blocks(html: str) -> Column:
+    """The visible blocks of a page's ``article`` elements, or all of them if it has none."""
+
+    def article(page: Column) -> Column:
+        return F.coalesce(F.get(F.regexp_extract_all(page, F.lit(_ARTICLE), 0), 0), page)
+
+    marked = F.regexp_replace(let(F.regexp_replace(html, _UNSEEN, ""), article), _BLOCK_TAG, "\0")
+    return F.split(F.regexp_replace(marked, _TAG, ""), "\0")
+
+
+def _passages(parts: Column) -> Column:
+    """The column ``passages``: the ``hash`` and number of the ``letters`` of each distinct part."""
 
+    def describe(letters: Column) -> Column:
+        return F.struct(F.xxhash64(letters).alias("hash"), F.length(letters).alias("letters"))
 
-def _longest_passage(passages: Column) -> Column:
-    """The column ``passage``: a hash of the longest one's letters, or null if it has none."""
-    by_length = F.transform(passages, lambda one: F.struct(F.octet_length(one), one.alias("text")))
-    letters = F.regexp_replace(F.array_max(by_length)["text"], _NOT_A_LETTER, "")
-    digest = F.nullif(F.md5(letters), F.md5(F.lit("")))
-    return fields_of(F.struct(digest.alias("passage")))
+    letters = F.transform(parts, lambda part: F.regexp_replace(part, _NOT_A_LETTER, ""))
+    distinct = F.array_distinct(F.array_remove(letters, ""))
+    return fields_of(F.struct(F.transform(distinct, describe).alias("passages")))

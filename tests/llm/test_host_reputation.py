@@ -9,7 +9,7 @@ from airloom.llm.host_reputation import beta_lower_bound, host_reputations, judg
 from airloom.llm.jobs import URL_RULES
 from airloom.llm.labels import page_outcomes
 from airloom.llm.tables import SCHEMAS
-from tests.llm.corpus import bag, documents, no_python_in_plans, pages
+from tests.llm.corpus import bag, documents, no_python_in_plans, pages, prose
 from tests.support import frame, rows_of
 
 
@@ -125,5 +125,23 @@ def test_a_page_takes_the_label_of_the_document_that_it_carries(spark):
     assert rows_of(found) == [("u0", False), ("u1", True)]
 
 
+def test_a_long_notice_neither_hides_a_label_nor_lends_its_own(spark):
+    notice = " ".join(prose(1, 80).split())
+    texts = ["buy pills\ncheap now", "win cash\nclick here", notice, "Yes", f"{notice}\nyou fool"]
+    rated = [(0, 0, 0), (1, 0, 0), (2, 1, 0), (3, 0, 0), (4, 1, 1)]
+    cases = {
+        "http://a.test/0": (f"<p>buy pills<p>cheap now<div>{notice}</div>", True),
+        "http://a.test/1": (f"<p>win cash<p>click here<div>{notice}</div>", True),
+        "http://a.test/2": (f"<p>Yes<p>nobody has rated this<div>{notice}</div>", None),
+        "http://b.test/": (f"<article><p>win cash<p>click here</article><footer>{notice}", True),
+        "http://c.test/": (f"<article><p>{notice}<p>you fool</article>", True),
+        "http://d.test/": (f"<article><p>{notice}</article>", False),
+    }
+    carriers = pages(spark, [(None, url, html) for url, (html, _) in cases.items()])
+    docs, labels = documents(spark, enumerate(texts)), frame(spark, rated, SCHEMAS["labels"])
+    expected = [(url, bad) for url, (_, bad) in cases.items() if bad is not None]
+    assert rows_of(page_outcomes(carriers, docs, labels)) == expected
+
+
 def test_no_pages_give_no_verdicts(spark):
     assert judge_urls(pages_of(spark, []), outcomes(spark, {}), URL_RULES).isEmpty()
