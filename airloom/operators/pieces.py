@@ -11,6 +11,7 @@ cuts enter the plan as constants, so a task that is run again puts each row in t
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -34,6 +35,8 @@ _PIECES_PER_GROUP = 4
 # A group that appears less often than this is done sooner whole, whatever its share of the rows.
 _FEWEST_SAMPLES = 16
 _SAMPLES_PER_CUT = 32
+# A task that only sorts its rows takes as many as this number of groups of the greatest size.
+_GROUPS_PER_TASK = 5
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -41,6 +44,17 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
 
 
+def spread_groups(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Share out the many small groups of ``by`` so that more rows make more tasks, not larger ones.
+
+    Counts ``rows`` now. An aggregate by ``by`` then runs wholly after this shuffle. Otherwise Spark
+    starts it while reading, where a task holds every group of its share of the files.
+    """
+    spark = rows.sparkSession
+    n_tasks = math.ceil(rows.count() / (_GROUPS_PER_TASK * max_group_rows(spark)))
+    return rows.repartition(max(n_tasks, spark.sparkContext.defaultParallelism), *by)
+
+
 class Pieces(NamedTuple):
     """The rows of the ``short`` groups, and if there are any, those of the ``long`` ones.
 

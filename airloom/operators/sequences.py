@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airloom.functions.series import CO2_LIMIT_PPM, HIT_LIMIT, NO, YES, flag_of, is_hit
+from airloom.functions.series import CO2_LIMIT_PPM, HIT_LIMIT, NO, SERIES_KEY, YES, flag_of, is_hit
 from airloom.functions.times import seconds_between, shifted
+from airloom.operators.pieces import spread_groups
 from airloom.operators.timeline import Timeline, following, previous, running
 from airloom.sources.broker import RECORD_ID
 
@@ -47,6 +48,21 @@ def hysteresis_changes(timeline: Timeline, verdict: Column) -> DataFrame:
     return changes.drop("_verdict", "_last_ts")
 
 
+def merge_resends(readings: DataFrame, **aggregates: Column) -> DataFrame:
+    """One row per series and ``ts``, with the ``seq`` and ``value`` of the last one sent.
+
+    ``aggregates`` add columns over all the rows merged. Counts ``readings`` now, to size the tasks.
+    """
+    # Nearly every row is a group of its own. With a struct among the aggregates Spark sorts them,
+    # which takes less memory than hashing, and with the time first it seldom compares texts.
+    measurement = ["ts", *SERIES_KEY]
+    merged = spread_groups(readings, measurement).groupBy(*measurement).agg(
+        F.max_by(F.struct("seq", "value"), "seq").alias("_last"),
+        *(aggregate.alias(name) for name, aggregate in aggregates.items()),
+    )
+    return merged.select(*SERIES_KEY, "ts", "_last.*", *aggregates)
+
+
 def first_deliveries(deliveries: DataFrame) -> DataFrame:
     """Of the deliveries of each broker record, the earliest. Tasks reduce before the shuffle."""
     others = [name for name in deliveries.columns if name not in RECORD_ID]

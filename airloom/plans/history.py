@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airloom.functions.series import CYCLE_SERIES, SERIES_KEY
 from airloom.functions.times import MINUTE_S, floor_div, micros, shifted
-from airloom.operators.sequences import last_per_time, number_runs
+from airloom.operators.sequences import last_per_time, merge_resends, number_runs
 from airloom.operators.thinning import thin
 from airloom.operators.timeline import Timeline, previous, running
 from airloom.sources.folders import output_folder
@@ -31,11 +31,8 @@ def history_compaction(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     out = output_folder(spark, out_dir, "history_compaction")
     readings = finite_readings(spark, data_dir).withColumn("sensor", F.upper("sensor"))
-    compacted = readings.groupBy(*SERIES_KEY, "ts").agg(
-        F.max("seq").alias("seq"),
-        F.max_by("value", "seq").alias("value"),
-        F.count("*").alias("n_sent"),
-        (F.min("value") != F.max("value")).alias("conflicting"),
+    compacted = merge_resends(
+        readings, n_sent=F.count("*"), conflicting=F.min("value") != F.max("value")
     )
     return write_by_date(compacted, f"{out}/readings", cluster_by=SERIES_KEY)
 

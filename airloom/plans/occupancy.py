@@ -9,7 +9,13 @@ from airloom.functions.series import CO2, HIT_LIMIT, LIGHT, PROXIMITY_METRIC, is
 from airloom.functions.times import shifted, slot_start, utc_date
 from airloom.operators.lookups import agreed_labels, as_of
 from airloom.operators.messages import alert_text
-from airloom.operators.sequences import PAIR_COLUMNS, PAIR_WITHIN_S, consecutive_pairs, mark_hits
+from airloom.operators.sequences import (
+    PAIR_COLUMNS,
+    PAIR_WITHIN_S,
+    consecutive_pairs,
+    mark_hits,
+    merge_resends,
+)
 from airloom.operators.timeline import Fold, Timeline, overall, previous, running
 from airloom.sources.folders import checkpoint, stage
 from airloom.sources.sinks import small_table
@@ -44,13 +50,8 @@ def proximity_pairs(
 
     Other metrics do not break a pair. A resend replaces its original, so it cannot pair with it.
     """
-    readings = (
-        finite_readings(spark, data_dir)
-        .where(F.col("metric") == PROXIMITY_METRIC)
-        .groupBy("device_id", "sensor", "metric", "ts")
-        .agg(F.max("seq").alias("seq"), F.max_by("value", "seq").alias("value"))
-    )
-    return _pairs_of_hits(checkpoint(readings), hit_limit, within_s)
+    readings = finite_readings(spark, data_dir).where(F.col("metric") == PROXIMITY_METRIC)
+    return _pairs_of_hits(checkpoint(merge_resends(readings)), hit_limit, within_s)
 
 
 def hits_with_ambient(

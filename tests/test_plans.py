@@ -17,7 +17,7 @@ from airloom.sources import tables
 from airloom.sources.broker import read_topics
 from airloom.sources.sinks import write_routed
 from airloom.sources.tables import SCHEMAS, read_table
-from tests.support import SMALL_PIECES, frame, plan_of, settings
+from tests.support import SMALL_PIECES, frame, plan_of, rows_of, series, settings
 
 # Makes a few thousand rows behave like a table that is too large to broadcast.
 AS_IF_LARGE = {
@@ -97,6 +97,45 @@ def test_with_long_keys_cut_the_history_is_read_three_times_at_most(
     assert 2 <= n_read.value / history.count() <= 3
 
 
+@pytest.fixture
+def merged_readings(monkeypatch):
+    """Gathers what jobs would store after merging resends, instead of storing it."""
+    gathered = []
+
+    def gather(rows, *_, **__):
+        gathered.append(rows)
+        return rows
+
+    monkeypatch.setattr("airloom.plans.history.write_by_date", gather)
+    monkeypatch.setattr("airloom.plans.occupancy.checkpoint", gather)
+    return gathered
+
+
+@pytest.mark.parametrize("name", ["history_compaction", "proximity_pairs"])
+def test_resends_are_merged_by_one_sort_and_no_rows_are_held_while_reading(
+    spark, odd_fleet, merged_readings, name
+):
+    JOBS[name](spark, odd_fleet)
+    merging, reading = plan_of(*merged_readings).split("Exchange")
+    assert not re.search("Aggregate|Sort", reading)
+    assert "HashAggregate" not in merging
+    assert merging.count("Sort [") == 1
+
+
+@pytest.mark.parametrize("n_times", [600, 2_400])
+@pytest.mark.parametrize("name", ["history_compaction", "proximity_pairs"])
+def test_a_longer_series_is_merged_by_more_tasks_of_the_same_size(
+    spark, data, small_pieces, merged_readings, name, n_times
+):
+    times, proximity = range(n_times), ("RPR0521RS", "proximity")
+    data.add("sensor_readings", series([(time, 1) for time in times], proximity, seq=n_times))
+    data.add("sensor_readings", series([(time, 9) for time in times], proximity))
+    JOBS[name](spark, data.path)
+    (merged,) = merged_readings
+    assert max(n for _, n in merged.groupBy(F.spark_partition_id()).count().collect()) < 100
+    assert rows_of(merged, "ts", "seq", "value") == [(time, n_times + time, 1) for time in times]
+
+
 def test_a_large_topic_is_written_by_several_tasks_and_a_small_one_by_one(spark, out):
     messages = spark.range(50_000, numPartitions=8).selectExpr(
         "if(id % 10000 = 0, 'quiet', 'busy') AS topic", "string(id) AS payload"
